@@ -1,0 +1,60 @@
+"""The typed inputs of the batch jobs: stored tables if ``source`` has them, else parsed topics."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from isotherm.functions.temperature import in_working_range
+from isotherm.operators.alerts import flag_alerts
+from isotherm.operators.records import accepted, check_alerts, check_feed, check_readings
+from isotherm.rules import DEFAULT_RULES, Rules
+from isotherm.sources import topics, warehouse
+from isotherm.sources.storage import Folder
+from isotherm.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Input:
+    """A raw topic, the check that types its records, and the table that stores them."""
+
+    topic: topics.Topic
+    check: Callable[[DataFrame], DataFrame]
+    table: Callable[[Folder], Table]
+
+    def checked(self, spark: SparkSession, source: str) -> DataFrame:
+        """Every raw record, with its typed fields and the reason to reject it, if any."""
+        return self.check(topics.spread(topics.read_topic(spark, source, self.topic)))
+
+    def valid(self, spark: SparkSession, source: str) -> DataFrame:
+        """The valid records, typed."""
+        if not topics.is_kafka(source) and not Folder(spark, self.topic.path(source)).exists():
+            table = self.table(Folder(spark, source))
+            if table.folder.exists():
+                return table.read()
+        return accepted(self.checked(spark, source))
+
+
+FEED = Input(topics.FEED, check_feed, warehouse.feed_table)
+READINGS = Input(topics.READINGS, check_readings, warehouse.readings_table)
+ALERTS = Input(topics.ALERTS, check_alerts, warehouse.alerts_table)
+
+
+def load_readings(spark: SparkSession, source: str) -> DataFrame:
+    """All valid readings, resent ones and those without a station id included."""
+    return READINGS.valid(spark, source)
+
+
+def load_working_readings(spark: SparkSession, source: str) -> DataFrame:
+    """The valid readings without fault values."""
+    return load_readings(spark, source).where(in_working_range("temp"))
+
+
+def load_alerts(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All valid alerts, flagged ``is_red`` and ``is_recent``."""
+    return flag_alerts(ALERTS.valid(spark, source), rules)
+
+
+def load_feed(spark: SparkSession, source: str) -> DataFrame:
+    """All valid polls. The feed may deliver a row twice; use ``distinct`` where that matters."""
+    return FEED.valid(spark, source)
