@@ -6,7 +6,7 @@ from isotherm.functions.clock import seconds_between
 from isotherm.operators.grouping import aggregate, stack
 from isotherm.operators.matching import KEYED
 from isotherm.operators.timeline import Timeline, previous, running
-from isotherm.plans.inputs import load_alerts, load_readings
+from isotherm.sources.inputs import load_alerts, load_readings
 from isotherm.rules import DEFAULT_RULES, Rules
 
 LISTED = ("seq", "ts", "station_id", "station", "location")

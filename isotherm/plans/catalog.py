@@ -11,7 +11,7 @@ from isotherm.operators.grouping import aggregate, latest, stack
 from isotherm.operators.matching import KEYED
 from isotherm.operators.skew import with_group_totals
 from isotherm.operators.timeline import Timeline, following, previous, running
-from isotherm.plans.inputs import load_feed, load_readings
+from isotherm.sources.inputs import load_feed, load_readings
 from isotherm.sources import kafka, schemas, topics
 from isotherm.sources.catalog import read_catalog
 from isotherm.sources.storage import materialize, output_folder

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators.derive import alert_records, reading_records, to_alerts, to_readings
-from isotherm.plans.inputs import load_feed
+from isotherm.sources.inputs import load_feed
 from isotherm.sources import topics
 from isotherm.sources.storage import Folder, output_folder
 

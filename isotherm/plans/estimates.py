@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.clock import utc_day
 from isotherm.operators.grouping import aggregate
 from isotherm.operators.matching import KEYED
-from isotherm.plans.inputs import load_readings
+from isotherm.sources.inputs import load_readings
 
 # The rank of a quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000

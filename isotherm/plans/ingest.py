@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.functions.temperature import is_finite
 from isotherm.operators.grouping import stack
 from isotherm.operators.records import accepted, check_readings, rejected, without_valid_json
-from isotherm.plans.inputs import ALERTS, FEED, READINGS, Input
+from isotherm.sources.inputs import ALERTS, FEED, READINGS, Input
 from isotherm.sources import schemas
 from isotherm.sources.catalog import read_catalog
-from isotherm.sources.storage import Folder, cached, output_folder
+from isotherm.sources.storage import Folder, cached, output_folder, together
 from isotherm.sources.tables import Table
 from isotherm.sources.warehouse import quarantine_table
 
@@ -81,11 +81,12 @@ def open_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 def _ingest(raw: Input, source: str, folder: Folder) -> Table:
     """Parse a topic once and send each record to its typed table or to quarantine."""
-    checked = without_valid_json(raw.checked(folder.spark, source))
+    checked = without_valid_json(raw.checked(folder.spark, source, by_day=True))
+    checked = checked.distinct() if raw.topic.redelivers else checked
     table = raw.table(folder)
-    with cached(checked.distinct() if raw.topic.redelivers else checked) as records:
-        table.insert_missing(accepted(records), ["seq"])
-        quarantine_table(folder).insert_missing(rejected(records, raw.topic.name), REJECT_KEY)
+    with cached(checked), together(folder.spark) as start:
+        start(table.insert_missing, accepted(checked), ["seq"])
+        start(quarantine_table(folder).insert_missing, rejected(checked, raw.topic.name), REJECT_KEY)
     return table
 
 

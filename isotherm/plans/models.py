@@ -10,7 +10,7 @@ from isotherm.operators.grouping import aggregate
 from isotherm.operators.matching import KEYED, list_pairs, match_tallies
 from isotherm.operators.regression import least_squares, logistic_curve
 from isotherm.operators.tallies import tally
-from isotherm.plans.inputs import load_alerts, load_working_readings
+from isotherm.sources.inputs import load_alerts, load_working_readings
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources.storage import materialize
 

@@ -21,7 +21,7 @@ from isotherm.operators.matching import (
     readings_around,
 )
 from isotherm.operators.records import accepted
-from isotherm.plans.inputs import ALERTS, READINGS, load_alerts, load_readings
+from isotherm.sources.inputs import ALERTS, READINGS, load_alerts, load_readings
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources.storage import materialize, output_folder
 from isotherm.sources.topics import read_topic

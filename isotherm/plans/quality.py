@@ -7,7 +7,7 @@ from isotherm.operators.grouping import aggregate, stack
 from isotherm.operators.lateness import with_lag
 from isotherm.operators.matching import KEYED
 from isotherm.operators.records import accepted
-from isotherm.plans.inputs import ALERTS, FEED, READINGS, load_alerts, load_feed, load_readings
+from isotherm.sources.inputs import ALERTS, FEED, READINGS, load_alerts, load_feed, load_readings
 from isotherm.sources.topics import read_topic
 
 # A resent record repeats these under a new seq.

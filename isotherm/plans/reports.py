@@ -23,12 +23,12 @@ from isotherm.operators.reporting import (
     tally_reports,
 )
 from isotherm.operators.tallies import merge_tallies
-from isotherm.plans.inputs import ALERTS, READINGS, load_alerts, load_readings
+from isotherm.sources.inputs import ALERTS, READINGS, load_alerts, load_readings
 from isotherm.reports import ALL_REPORTS, PAIR_REPORTS, Over, Report
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import kafka
 from isotherm.sources.results import ResultTopics
-from isotherm.sources.storage import materialize, output_folder
+from isotherm.sources.storage import materialize, output_folder, together
 from isotherm.sources.tables import SnapshotTable
 
 WIDE_RULES = Rules(window=timedelta(hours=1), lookback=timedelta(weeks=1))
@@ -106,12 +106,12 @@ def backfill_all_results(
     readings = materialize(without_valid_json(READINGS.checked(spark, source)))
     alerts = materialize(without_valid_json(ALERTS.checked(spark, source)))
     rejects = stack(rejected(readings, READINGS.topic.name), rejected(alerts, ALERTS.topic.name))
-    SnapshotTable(folder / "quarantine").replace(rejects)
-
     flagged = flag_alerts(accepted(alerts), rules)
     tallies = materialize(tally_reports(ALL_REPORTS, accepted(readings), flagged, rules))
-    for report in ALL_REPORTS:
-        SnapshotTable(folder / report.name).replace(report_table(report, tallies))
+    with together(spark) as start:
+        start(SnapshotTable(folder / "quarantine").replace, rejects)
+        for report in ALL_REPORTS:
+            start(SnapshotTable(folder / report.name).replace, report_table(report, tallies))
     return result_figures(result_records(ALL_REPORTS, tallies))
 
 

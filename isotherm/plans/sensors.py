@@ -18,7 +18,7 @@ from isotherm.operators.grouping import aggregate, stack
 from isotherm.operators.matching import KEYED
 from isotherm.operators.skew import with_group_totals
 from isotherm.operators.timeline import Timeline, following, previous, running
-from isotherm.plans.inputs import load_readings, load_working_readings
+from isotherm.sources.inputs import load_readings, load_working_readings
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources.catalog import read_catalog
 from isotherm.sources.storage import materialize

@@ -29,7 +29,7 @@ from isotherm.operators.tallies import (
     tally_schema,
 )
 from isotherm.operators.timeline import Timeline, running
-from isotherm.plans.inputs import load_readings, load_working_readings
+from isotherm.sources.inputs import load_readings, load_working_readings
 from isotherm.sources.storage import Folder, cached, materialize, output_folder
 from isotherm.sources.tables import KeyedTable
 

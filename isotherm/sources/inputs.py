@@ -22,9 +22,10 @@ class Input:
     check: Callable[[DataFrame], DataFrame]
     table: Callable[[Folder], Table]
 
-    def checked(self, spark: SparkSession, source: str) -> DataFrame:
+    def checked(self, spark: SparkSession, source: str, by_day: bool = False) -> DataFrame:
         """Every raw record, with its typed fields and the reason to reject it, if any."""
-        return self.check(topics.spread(topics.read_topic(spark, source, self.topic)))
+        records = topics.read_topic(spark, source, self.topic)
+        return self.check(topics.spread(records, by_day=by_day))
 
     def valid(self, spark: SparkSession, source: str) -> DataFrame:
         """The valid records, typed."""

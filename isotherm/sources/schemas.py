@@ -1,5 +1,7 @@
 """Declared schemas of the raw inputs and the typed tables, in DDL."""
 
+import re
+
 # Raw inputs. seq is a record's offset in its topic, ts its record time, and arrived_at the
 # receiver's clock when it came in.
 CATALOG = "id bigint, name string, location string"
@@ -27,5 +29,5 @@ REJECTS = (
 
 
 def column_names(schema: str) -> list[str]:
-    """The column names of one of the flat schemas above."""
-    return [column.split()[0] for column in schema.split(",")]
+    """The column names of a schema whose structs, if any, are not nested."""
+    return [column.split()[0] for column in re.sub("<.*?>", "", schema).split(",")]

@@ -31,6 +31,10 @@ class Folder:
         self._fs.mkdirs(self._hadoop_path)
         return self
 
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches ``pattern``."""
+        return bool(self._fs.globStatus((self / pattern)._hadoop_path))
+
     def glob(self, pattern: str) -> list[str]:
         """The last path component of every entry that matches ``pattern``, in order."""
         found = self._fs.globStatus((self / pattern)._hadoop_path) or []
@@ -118,13 +122,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def together(rows: DataFrame) -> Iterator[Callable[..., None]]:
-    """Yield ``start(write, *arguments)``, which runs independent writes of ``rows`` side by side.
+def together(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Yield ``start(write, *arguments)``, which runs independent writes side by side.
 
     The block ends when all have finished, and raises the first failure. The writes inherit the
     caller's job group, so stopping a streaming query cancels them too.
     """
-    inherit = inheritable_thread_target(rows.sparkSession)
+    inherit = inheritable_thread_target(spark)
     writes: list[Future] = []
     with ThreadPoolExecutor() as pool:
         yield lambda write, *arguments: writes.append(pool.submit(inherit(write), *arguments))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from isotherm.functions.clock import DAY, buckets_within, utc_day
 from isotherm.operators.grouping import latest
+from isotherm.sources.schemas import column_names
 from isotherm.sources.storage import Folder
 
 
@@ -30,8 +31,7 @@ class Table:
         self.folder = folder
         self.schema = schema
         self.dated_by = dated_by
-        self._empty = folder.spark.read.schema(f"{schema}, batch bigint").parquet()
-        self.columns = self._empty.columns[:-1]
+        self.columns = column_names(schema)
 
     def batches(self) -> list[int]:
         """The numbers of the batches written so far, in order."""
@@ -67,28 +67,36 @@ class Table:
 
     def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows, optionally only of some ``days`` and of batches below ``before``."""
-        return self.read_batches(days, before).drop("batch")
+        return self.read_numbered(days, before).drop("batch")
 
-    def read_batches(
+    def read_numbered(
         self, days: Iterable[date] | None = None, before: int | None = None
     ) -> DataFrame:
-        """Like :meth:`read`, with each row's ``batch``."""
+        """Like :meth:`read`, with the number of each row's ``batch``."""
         if days is None:
-            paths = [self.folder.path] if self.folder.exists() else []
+            rows = self._scan([self.folder] if self.folder.exists() else [])
         else:
-            paths = [(self.folder / f"day={day}").path for day in days]
-        if not paths:
-            return self._empty
-        reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint")
-        rows = reader.option("basePath", self.folder.path).parquet(*paths)
-        rows = rows.selectExpr(*self.columns, "batch")
+            rows = self._scan([self.folder / f"day={day}" for day in days])
         return rows if before is None else rows.where(f"batch < {before}")
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch, found without listing the files of the others."""
+        pattern = f"day=*/batch={batch}" if self.dated_by else f"batch={batch}"
+        found = self.folder.has(pattern)
+        return self._scan([self.folder / pattern] if found else []).drop("batch")
+
     def stream(self) -> DataFrame:
         """The table as a stream, to which every later batch is added."""
         reader = self.folder.spark.readStream.schema(self.schema)
         return reader.option("recursiveFileLookup", True).parquet(self.folder.create().path)
 
+    def _scan(self, parts: Sequence[Folder]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint")
+        if not parts:
+            return reader.parquet().limit(0)
+        rows = reader.option("basePath", self.folder.path).parquet(*(part.path for part in parts))
+        return rows.selectExpr(*self.columns, "batch")
+
 
 class SnapshotTable:
     """A table that is replaced as a whole. Its newest batch is its content."""
@@ -131,7 +139,7 @@ class KeyedTable:
 
     def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """The current rows, optionally only of some ``days`` and as they were ``before`` a batch."""
-        changes = self.changes.read_batches(days, before)
+        changes = self.changes.read_numbered(days, before)
         newest = latest(changes, self.keys, ["batch", "present"])
         return newest.where("present").drop("batch", "present")
 

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from isotherm.functions.clock import DAY, bucket
 from isotherm.sources import kafka, schemas
 from isotherm.sources.storage import Folder
 from isotherm.sources.tables import Table, adopt_batches, write_batch
@@ -11,6 +13,10 @@ from isotherm.sources.tables import Table, adopt_batches, write_batch
 # By default Spark skips a newly landed file that was last modified a week before the newest one.
 ANY_FILE_AGE = "36500d"
 
+# Sizes of compressed input, in bytes.
+SMALL_INPUT = 16 << 20
+BYTES_PER_TASK = 256 << 10
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -64,7 +70,7 @@ def stream_topic(
         records = kafka.subscribe(reader, source, topic.wire_name)
         return records.selectExpr(*schemas.column_names(topic.schema))
     reader = reader.schema(topic.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    return spread(reader.parquet(topic.path(source)), like=read_topic(spark, source, topic))
+    return reader.parquet(topic.path(source))
 
 
 def publish(records: DataFrame, folder: Folder, batch: int) -> None:
@@ -78,13 +84,15 @@ def publish(records: DataFrame, folder: Folder, batch: int) -> None:
             adopt_batches(staging / name, folder / name.removeprefix("topic="))
 
 
-def spread(records: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Share an input of only a few files among all cores before it is parsed.
+def spread(records: DataFrame, backlog: DataFrame | None = None, by_day: bool = False) -> DataFrame:
+    """Share a small input, which Spark would parse in one or two tasks, among the cores.
 
-    An input with enough splits to keep the cluster busy is returned as it is, without a shuffle.
-    A stream is judged by the backlog that it is ``like``.
+    Anything larger than ``SMALL_INPUT`` is returned as it is, without a shuffle. A stream is
+    judged by its ``backlog``. ``by_day`` keeps days together, for records that will be filed by day.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if 2 * (like or records).rdd.getNumPartitions() > cores:
+    plan = (records if backlog is None else backlog)._jdf.queryExecution().analyzed()
+    size = int(plan.stats().sizeInBytes())
+    tasks = min(size // BYTES_PER_TASK, records.sparkSession.sparkContext.defaultParallelism)
+    if size > SMALL_INPUT or tasks < 2:
         return records
-    return records.repartition(cores, "seq")
+    return records.repartitionById(tasks, F.expr(f"int({bucket('ts', DAY)})" if by_day else "hash(seq)"))

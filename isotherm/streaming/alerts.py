@@ -25,10 +25,18 @@ from isotherm.operators.sessions import unite_bursts
 from isotherm.operators.tallies import merge_tallies, repeat_tallies, tally_schema
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import schemas, topics
-from isotherm.sources.storage import cached, together
+from isotherm.sources.storage import cached
 from isotherm.sources.tables import KeyedTable
 from isotherm.sources.warehouse import pairs_table
-from isotherm.streaming.arrivals import IS_ALERT, IS_READING, IS_VALID, History, Past, arrivals, near
+from isotherm.streaming.arrivals import (
+    IS_ALERT,
+    IS_READING,
+    IS_VALID,
+    Journal,
+    Past,
+    near,
+    topic_arrivals,
+)
 from isotherm.streaming.job import StreamJob, StreamOptions
 
 BURSTS = "station_id bigint, start_ts timestamp, end_ts timestamp, alert_count bigint"
@@ -76,21 +84,19 @@ def stream_unmatched_alerts(
     An alert is listed as soon as it arrives without a reading, and struck off if one comes later.
     """
     job = StreamJob(spark, "unmatched alerts", source, output, options, rules.window)
-    history = History(job.folder, rules.window)
+    journal = Journal(job.folder, rules.window)
     table = KeyedTable(job.folder / "unmatched_alerts", UNMATCHED_ALERTS, ["seq"], dated_by="ts")
 
-    def decide(new: DataFrame, batch: int) -> None:
-        with cached(new), together(new) as start:
-            readings = new.where(IS_READING)
-            backers = stack(readings, history.recall(new, batch).readings)
-            start(history.remember, readings, batch)
-            waiting = table.read(table.changes.days_near(readings, rules.window), before=batch)
-            reopened = near(waiting, readings, rules.window)
-            undecided = stack(reopened, new.where(IS_ALERT).selectExpr(*reopened.columns))
-            unmatched = unmatched_alerts(undecided, backers, rules.window)
-            table.upsert(unmatched, batch, replacing=reopened)
-
-    records = arrivals(job.topic(topics.READINGS), job.topic(topics.ALERTS), rules)
+    def decide(valid: DataFrame, batch: int) -> None:
+        new = journal.record(valid, batch)
+        readings = new.where(IS_READING)
+        waiting = table.read(table.changes.days_near(readings, rules.window), before=batch)
+        reopened = near(waiting, readings, rules.window)
+        undecided = stack(reopened, new.where(IS_ALERT).selectExpr(*reopened.columns))
+        backers = stack(readings, journal.recall(new, batch).readings)
+        table.upsert(unmatched_alerts(undecided, backers, rules.window), batch, replacing=reopened)
+
+    records = topic_arrivals(job, rules)
     job.add_stage("decide", records.where(IS_VALID), decide)
     job.run()
     return table.read()
@@ -144,7 +150,7 @@ def stream_last_hour_red_temp_by_location(
     are kept in ``red_alert_windows``, and every change is published to ``red-alert-last-hour``.
     """
     job = StreamJob(spark, "last hour", source, output, options, rules.alert_type, rules.window)
-    history = History(job.folder, rules.window)
+    journal = Journal(job.folder, rules.window)
     table = KeyedTable(
         job.folder / "red_alert_windows",
         f"location string, window_start timestamp, {tally_schema()}",
@@ -152,15 +158,13 @@ def stream_last_hour_red_temp_by_location(
         dated_by="window_start",
     )
 
-    def update_windows(new: DataFrame, batch: int) -> None:
-        with cached(new), together(new) as start:
-            windows = _tally_windows(new, history.recall(new, batch), rules.window)
-            start(history.remember, new, batch)
-            with cached(windows), cached(add_to_stored(windows, table, batch)) as totals:
-                table.upsert(totals, batch)
-                job.publish(_window_records(totals), batch)
+    def update_windows(relevant: DataFrame, batch: int) -> None:
+        new = journal.record(relevant, batch)
+        with cached(_tally_windows(new, journal.recall(new, batch), rules.window)) as windows:
+            table.upsert(add_to_stored(windows, table, batch), batch)
+        job.publish(_window_records(table.changes.read_batch(batch)), batch)
 
-    records = arrivals(job.topic(topics.READINGS), job.topic(topics.ALERTS), rules)
+    records = topic_arrivals(job, rules)
     relevant = records.where(f"{IS_VALID} AND {KEYED} AND ({IS_READING} OR is_red)")
     job.add_stage("windows", relevant, update_windows)
     job.run()

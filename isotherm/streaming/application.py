@@ -105,7 +105,7 @@ def _add_deriving_stage(job: StreamJob, derivations: Sequence[Derivation]) -> No
         with (
             cached(delivered.distinct()) as polls,
             cached(not_yet_stored(polls, seen, ["seq"], batch)) as new,
-            together(new) as start,
+            together(job.spark) as start,
         ):
             faults = new.selectExpr("* EXCEPT (reason)", f"explode({reasons}) AS reason")
             start(seen.append, new, batch)

@@ -20,13 +20,14 @@ from isotherm.operators.records import check_alerts, check_readings, without_val
 from isotherm.operators.skew import probably_among
 from isotherm.operators.tallies import BASIC
 from isotherm.rules import Rules
-from isotherm.sources import topics
+from isotherm.sources import schemas, topics
 from isotherm.sources.storage import Folder
 from isotherm.sources.tables import Table
+from isotherm.streaming.job import StreamJob
 
-HISTORY = (
-    "source string, station_id bigint, ts timestamp, seq bigint, station string, location string, "
-    "temp double, temp_text string, is_red boolean, is_recent boolean"
+JOURNAL = (
+    f"{schemas.REJECTS}, {schemas.STATIONS}, temp double, temp_text string, type string, "
+    "is_red boolean, is_recent boolean"
 )
 
 IS_READING = f"source = '{topics.READINGS.name}'"
@@ -45,6 +46,12 @@ def arrivals(reading_records: DataFrame, alert_records: DataFrame, rules: Rules)
     return without_valid_json(both)
 
 
+def topic_arrivals(job: StreamJob, rules: Rules) -> DataFrame:
+    """The :func:`arrivals` on the input topics of ``job``."""
+    readings, alerts = (job.topic(topic, by_day=True) for topic in (topics.READINGS, topics.ALERTS))
+    return arrivals(readings, alerts, rules)
+
+
 def near(stored: DataFrame, new: DataFrame, window: timedelta) -> DataFrame:
     """All ``stored`` rows within ``window`` of a ``new`` row of their station, and a few more."""
     width = 2 * window + TICK
@@ -53,22 +60,24 @@ def near(stored: DataFrame, new: DataFrame, window: timedelta) -> DataFrame:
     return probably_among(cells, touched, ["station_id", "_cell"]).drop("_cell")
 
 
-class History:
-    """The valid, keyed records of all earlier micro-batches."""
+class Journal:
+    """Every record that has arrived, filed by day and micro-batch."""
 
     def __init__(self, folder: Folder, window: timedelta):
-        self.table = Table(folder / "history", HISTORY, dated_by="ts")
+        self.table = Table(folder / "journal", JOURNAL, dated_by="ts")
         self.window = window
 
-    def remember(self, new: DataFrame, batch: int) -> None:
-        self.table.append(new.where(KEYED), batch)
+    def record(self, checked: DataFrame, batch: int) -> DataFrame:
+        """Store a micro-batch and return it as stored, so it is parsed once and needs no cache."""
+        self.table.append(checked, batch)
+        return self.table.read_batch(batch)
 
     def recall(self, new: DataFrame, batch: int) -> "Past":
-        """What came before ``batch`` and could match one of its ``new`` records."""
-        days = self.table.days_near(new, self.window)
-        stored = self.table.read(days, before=batch)
+        """The valid records from before ``batch`` that could match one of its ``new`` ones."""
+        days = self.table.days_near(new, self.window) if batch else []
+        stored = self.table.read(days, before=batch).where(f"{IS_VALID} AND {KEYED}")
         if not days:
-            return Past(stored.limit(0), stored.limit(0))
+            return Past(stored, stored)
         return Past(
             near(stored.where(IS_READING), new.where(IS_ALERT), self.window),
             near(stored.where(IS_ALERT), new.where(IS_READING), self.window),

@@ -64,9 +64,12 @@ class StreamJob:
         self._stages: list[DataStreamWriter] = []
         self._claim_folder(" ".join([name, *map(str, settings)]))
 
-    def topic(self, topic: topics.Topic) -> DataFrame:
-        """The raw records of an input topic, as a stream."""
-        return topics.stream_topic(self.spark, self.source, topic, self.options.reader)
+    def topic(self, topic: topics.Topic, by_day: bool = False) -> DataFrame:
+        """The raw records of an input topic as a stream; ``by_day`` if they will be filed so."""
+        records = topics.stream_topic(self.spark, self.source, topic, self.options.reader)
+        if self.options.every is not None:
+            return records
+        return topics.spread(records, topics.read_topic(self.spark, self.source, topic), by_day)
 
     def add_stage(
         self,

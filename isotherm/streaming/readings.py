@@ -41,7 +41,7 @@ def stream_dedupe_readings(
     quarantine = quarantine_table(job.folder)
 
     def append_first_copies(checked: DataFrame, batch: int) -> None:
-        with cached(checked), together(checked) as start:
+        with cached(checked), together(spark) as start:
             start(quarantine.append, rejected(checked, topics.READINGS.name), batch)
             readings = accepted(checked).selectExpr(*table.columns).distinct()
             table.append(not_yet_stored(readings, table, table.columns, batch), batch)

@@ -29,10 +29,9 @@ from isotherm.reports import ALL_REPORTS, Over, Report
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import topics
 from isotherm.sources.results import ResultTopics
-from isotherm.sources.storage import cached, together
 from isotherm.sources.tables import Table
 from isotherm.sources.warehouse import quarantine_table
-from isotherm.streaming.arrivals import IS_ALERT, IS_READING, IS_VALID, History, arrivals
+from isotherm.streaming.arrivals import IS_ALERT, IS_READING, IS_VALID, Journal, topic_arrivals
 from isotherm.streaming.job import StreamJob, StreamOptions
 
 
@@ -45,7 +44,7 @@ def stream_all_results(
 ) -> DataFrame:
     """Keep all eleven reports current as one job. Invalid records go to ``quarantine``."""
     job = StreamJob(spark, "all reports", source, output, options, rules)
-    records = arrivals(job.topic(topics.READINGS), job.topic(topics.ALERTS), rules)
+    records = topic_arrivals(job, rules)
     add_report_stages(job, ALL_REPORTS, records, rules, quarantine_table(job.folder))
     job.run()
     return result_figures(ResultTopics(job.folder, ALL_REPORTS).current())
@@ -213,19 +212,18 @@ def add_report_stages(
     quarantine: Table | None = None,
 ) -> None:
     """Add to ``job`` the two queries that keep the ``wanted`` reports current from ``records``."""
-    history = History(job.folder, rules.window)
+    journal = Journal(job.folder, rules.window)
     schema = f"report int, group_key string, {tally_schema(measures_for(wanted))}"
     increments = Table(job.folder / "increments", schema)
 
     def tally_batch(checked: DataFrame, batch: int) -> None:
-        with cached(checked), together(checked) as start:
-            new = checked.where(IS_VALID)
-            match = history.recall(new, batch).match_new
-            start(history.remember, new, batch)
-            if quarantine:
-                start(quarantine.append, checked.where(f"NOT {IS_VALID}"), batch)
-            readings, alerts = new.where(IS_READING), new.where(IS_ALERT)
-            increments.append(tally_reports(wanted, readings, alerts, rules, match), batch)
+        checked = journal.record(checked, batch)
+        if quarantine:
+            quarantine.append(checked.where(f"NOT {IS_VALID}"), batch)
+        new = checked.where(IS_VALID)
+        match = journal.recall(new, batch).match_new
+        readings, alerts = new.where(IS_READING), new.where(IS_ALERT)
+        increments.append(tally_reports(wanted, readings, alerts, rules, match), batch)
 
     job.add_stage("tally", records, tally_batch)
     _add_publishing_stage(job, wanted, merge_tallies(increments.stream(), TALLY_KEYS))
@@ -254,7 +252,7 @@ def _run(
         alerts = accepted(check_alerts(job.topic(topics.ALERTS)))
         _add_publishing_stage(job, wanted, tally_records(wanted, alerts))
     else:
-        records = arrivals(job.topic(topics.READINGS), job.topic(topics.ALERTS), rules)
+        records = topic_arrivals(job, rules)
         add_report_stages(job, wanted, records, rules)
     job.run()
     return ResultTopics(job.folder, wanted)
