@@ -119,8 +119,7 @@ def list_pairs(
         alerts.selectExpr("*", f"explode({buckets_within('alert_ts', window, length)}) AS _bucket"),
         ["station_id", "_bucket"],
     )
-    is_near = f"abs({micros_between('alert_ts', 'ts')}) <= {micros(window)}"
-    return candidates.where(is_near).drop("_bucket")
+    return candidates.where(_is_near(window)).drop("_bucket")
 
 
 def join_live(
@@ -133,23 +132,31 @@ def join_live(
     """
     width = 4 * window + TICK
     delay = f"{-(-micros(patience) // 1000)} milliseconds"
+    # Spark's first watermark is the start of 1970, and would drop anything older as late.
+    event_time = "greatest(ts, timestamp_millis(1))"
     readings = readings.where(KEYED).selectExpr(
-        *READING_SIDE, f"{bucket('ts', width)} AS _bucket", f"pmod(hash(seq), {lanes}) AS _lane"
+        *READING_SIDE,
+        f"{event_time} AS _read_at",
+        f"{bucket('ts', width)} AS _bucket",
+        f"pmod(hash(seq), {lanes}) AS _lane",
     )
-    alerts = (
-        alerts.where(KEYED)
-        .selectExpr(*ALERT_SIDE, f"explode({buckets_within('ts', window, width)}) AS _bucket")
-        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane")
+    alerts = alerts.where(KEYED).selectExpr(
+        *ALERT_SIDE,
+        f"{event_time} AS _raised_at",
+        f"explode({buckets_within('ts', window, width)}) AS _bucket",
+        f"explode(sequence(0, {lanes - 1})) AS _lane",
     )
+    # The range between the event times is what tells Spark when it can drop a record.
     reach = f"make_interval(0, 0, 0, 0, 0, 0, {window.total_seconds():.6f})"
     is_pair = F.expr(
         "r.station_id = a.station_id AND r._bucket = a._bucket AND r._lane = a._lane"
-        f" AND ts >= alert_ts - {reach} AND ts <= alert_ts + {reach}"
+        f" AND _read_at >= _raised_at - {reach} AND _read_at <= _raised_at + {reach}"
+        f" AND {_is_near(window)}"
     )
     pairs = (
-        readings.withWatermark("ts", delay)
+        readings.withWatermark("_read_at", delay)
         .alias("r")
-        .join(alerts.withWatermark("alert_ts", delay).alias("a"), is_pair)
+        .join(alerts.withWatermark("_raised_at", delay).alias("a"), is_pair)
     )
     return pairs.drop(F.col("a.station_id")).selectExpr(*column_names(PAIRS))
 
@@ -207,3 +214,7 @@ def readings_around(alerts: DataFrame, readings: DataFrame, window: timedelta) -
         ),
     )
     return merge_tallies(parts, alerts.columns, "min(nearest) AS nearest")
+
+
+def _is_near(window: timedelta) -> str:
+    return f"abs({micros_between('alert_ts', 'ts')}) <= {micros(window)}"

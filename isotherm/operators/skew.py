@@ -35,11 +35,8 @@ class Sample:
 
 def sample_shares(rows: DataFrame) -> Sample:
     """Sample ``rows``, which are scanned twice and so should come straight from files."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
     count = max(rows.count(), 1)
-    shares = min(max(SHARES_PER_TASK * tasks, count // ROWS_PER_SHARE), MAX_SHARES)
+    shares = min(max(SHARES_PER_TASK * _tasks(rows), count // ROWS_PER_SHARE), MAX_SHARES)
     size = min(count, SAMPLES_PER_SHARE * shares)
     return Sample(rows.sample(size / count, seed=0), -(-size // shares))
 
@@ -60,6 +57,9 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         left = _copy(left, right_hot, keys, "_right")
         right = _deal(right, right_hot, keys, "_right")
         lanes.append("_right")
+    if lanes:
+        # Judging by the size of the input, Spark might broadcast a side or merge the lanes again.
+        left, right = (side.repartition(_tasks(side), *keys, *lanes) for side in (left, right))
     return left.join(right, [*keys, *lanes]).drop(*lanes)
 
 
@@ -102,6 +102,12 @@ def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def _tasks(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], lanes: str) -> DataFrame | None:
     """The keys that outgrow one share, with the number of ``lanes`` each needs."""
     sample = sample_shares(rows.selectExpr(*keys))

@@ -96,7 +96,9 @@ class Timeline:
         for step in (1 << bit for bit in reversed(range(most.bit_length()))):
             advance = f"_slice + IF(get(_cuts, _slice + {step - 1}) <= _at, {step}, 0)"
             rows = rows.withColumn("_slice", F.expr(advance))
-        return cls(rows.drop("_cuts", "_at"), keys, order, is_cut=True)
+        # The generator keeps the optimizer from expanding the steps into one exponential expression.
+        rows = rows.selectExpr("* EXCEPT (_cuts, _at, _slice)", "explode(array(_slice)) AS _slice")
+        return cls(rows, keys, order, is_cut=True)
 
     def add(self, **scans: Scan) -> "Timeline":
         """Add one column per scan. A later call may use the columns of an earlier one."""

@@ -131,12 +131,10 @@ def publish_results(
     tallies = tally_reports(ALL_REPORTS, readings, alerts, rules)
 
     results = ResultTopics(output_folder(spark, output), ALL_REPORTS)
-    export = results.next_batch()
-    results.publish(result_records(ALL_REPORTS, tallies), export)
-    records = results.read().where(f"batch = {export}")
+    records = results.export(result_records(ALL_REPORTS, tallies))
     if forward_to:
         kafka.send(records, forward_to)
-    return records.selectExpr(
+    return records.where("record_value IS NOT NULL").selectExpr(
         "topic", "record_key", "field", "coalesce(temp, n) AS figure", "record_value"
     )
 

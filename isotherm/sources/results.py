@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from isotherm.operators.grouping import latest
+from isotherm.operators.grouping import latest, stack
 from isotherm.reports import TOPIC_PREFIX, Report
 from isotherm.sources.storage import Folder
 from isotherm.sources.topics import publish
@@ -13,6 +13,7 @@ from isotherm.sources.topics import publish
 RESULT_RECORDS = (
     "report int, record_key string, field string, n bigint, temp double, record_value string"
 )
+RESULT_KEY = ("report", "record_key", "field")
 
 
 class ResultTopics:
@@ -22,12 +23,18 @@ class ResultTopics:
         self.folder = folder
         self.names = [report.topic for report in reports]
 
-    def publish(self, records: DataFrame, batch: int) -> None:
-        publish(records, self.folder, batch)
+    def export(self, records: DataFrame) -> DataFrame:
+        """Publish ``records`` as the whole new state, and return all that was published.
 
-    def next_batch(self) -> int:
+        A key that an earlier export had and this one lacks gets a tombstone: a null value.
+        """
         names = self.folder.glob(f"{TOPIC_PREFIX}*/batch=*")
-        return max((int(name.removeprefix("batch=")) for name in names), default=-1) + 1
+        batch = max((int(name.removeprefix("batch=")) for name in names), default=-1) + 1
+        if batch:
+            tombstones = self.current().selectExpr("topic", *RESULT_KEY)
+            records = latest(stack(records, tombstones), RESULT_KEY, ["record_value"])
+        publish(records, self.folder, batch)
+        return self.read().where(f"batch = {batch}")
 
     def read(self) -> DataFrame:
         """Every update ever published, with its ``topic`` and ``batch``."""
@@ -42,4 +49,4 @@ class ResultTopics:
 
     def current(self) -> DataFrame:
         """The update last published for each report, key and field."""
-        return latest(self.read(), ["report", "record_key", "field"], ["batch"])
+        return latest(self.read(), RESULT_KEY, ["batch"]).where("record_value IS NOT NULL")

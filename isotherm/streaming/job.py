@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
-from threading import Event
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +23,8 @@ STATE_STORE_DEFAULTS = {
 
 HEALTH_CHECK_SECONDS = 0.5
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -113,7 +115,7 @@ class StreamJob:
                 query.stop()
 
     def _start(self, stage: DataStreamWriter) -> StreamingQuery:
-        with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _STARTING, _session_defaults(self.spark, STATE_STORE_DEFAULTS):
             return stage.start()
 
     def _claim_folder(self, owner: str) -> None:

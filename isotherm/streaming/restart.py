@@ -8,7 +8,7 @@ from isotherm.functions.clock import instant
 from isotherm.operators.grouping import stack
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import topics
-from isotherm.sources.storage import scratch_folder
+from isotherm.sources.storage import materialize, scratch_folder
 from isotherm.streaming.reports import stream_all_results
 
 DEFAULT_STOP_AT = datetime(2024, 1, 16)
@@ -34,7 +34,7 @@ def resume_results_after_stop(
         for topic in (topics.READINGS, topics.ALERTS):
             records = topics.read_topic(spark, source, topic).where(delivery)
             records.write.mode("append").parquet(topic.path(inbox))
-        # A DataFrame keeps the files it was created on, so run 2 does not change what run 1 shows.
-        results = stream_all_results(spark, inbox, output, rules)
+        # Left lazy, both runs would scan the same folders and Spark would reuse one for the other.
+        results = materialize(stream_all_results(spark, inbox, output, rules))
         runs.append(results.selectExpr(f"{run} AS run", "*"))
     return stack(*runs)
