@@ -21,7 +21,7 @@ from isotherm.functions.clock import (
     shift,
 )
 from isotherm.operators.grouping import aggregate, fan_out, stack
-from isotherm.operators.skew import balanced_join
+from isotherm.operators.skew import balanced_join, with_salt
 from isotherm.operators.tallies import BASIC, MEASURES, merge_tallies, tally, unit_tallies
 from isotherm.operators.timeline import Timeline, running
 from isotherm.sources.schemas import PAIRS, column_names
@@ -94,9 +94,11 @@ def match_tallies(
 
 def unmatched_alerts(alerts: DataFrame, readings: DataFrame, window: timedelta) -> DataFrame:
     """The alerts that match no reading, which includes all without a station id."""
-    instants = alerts.where(KEYED).selectExpr("station_id", "ts").distinct()
+    keys = ["station_id", "ts", "_salt"]
+    salted = with_salt(alerts, "seq")
+    instants = salted.where(KEYED).selectExpr(*keys).distinct()
     backed = count_nearby(instants, readings, window, {"backers": "true"}).where("backers > 0")
-    return alerts.join(backed, ["station_id", "ts"], "left_anti").selectExpr(*alerts.columns)
+    return salted.join(backed, keys, "left_anti").selectExpr(*alerts.columns)
 
 
 def list_pairs(

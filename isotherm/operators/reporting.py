@@ -1,8 +1,8 @@
 """Compute any set of the reports in :mod:`isotherm.reports`, and shape the results.
 
 Reports travel as *report tallies*: one row per ``report`` and ``group_key`` with the measures
-of :mod:`isotherm.operators.tallies`. All reports over the same input share one aggregation, and
-all reports over pairs share one match.
+of :mod:`isotherm.operators.tallies`. Reports with the same input and group share one aggregation,
+and all reports over pairs share one match.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.grouping import fan_out, stack
 from isotherm.operators.matching import match_tallies
-from isotherm.operators.tallies import MEASURES, merge_tallies, repeat_tallies, unit_tallies
+from isotherm.operators.tallies import MEASURES, merge_tallies, repeat_tallies, tally
 from isotherm.reports import PAIRED_ALERTS, TOPIC_PREFIX, Figure, Over, Report
 from isotherm.rules import Rules
 
@@ -27,8 +27,12 @@ def measures_for(reports: Sequence[Report]) -> list[str]:
 
 def tally_records(reports: Sequence[Report], records: DataFrame) -> DataFrame:
     """Report tallies of ``reports`` that are all over readings or all over alerts."""
-    groups = (f"{report.number} AS report, {report.group} AS group_key" for report in reports)
-    return merge_tallies(fan_out(unit_tallies(records, measures_for(reports)), groups), TALLY_KEYS)
+    parts = []
+    for group in sorted({report.group for report in reports}):
+        sharing = [report for report in reports if report.group == group]
+        tallies = tally(records, [f"{group} AS group_key"], measures_for(sharing))
+        parts.append(fan_out(tallies, (f"{report.number} AS report" for report in sharing)))
+    return stack(*parts)
 
 
 def tally_pairs(

@@ -63,6 +63,11 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.join(right, [*keys, *lanes]).drop(*lanes)
 
 
+def with_salt(rows: DataFrame, member: str) -> DataFrame:
+    """Add ``_salt``, which divides any group into up to ``SALTS`` parts by its ``member`` column."""
+    return rows.selectExpr("*", f"pmod(xxhash64({member}), {SALTS}) AS _salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -77,8 +82,7 @@ def with_group_totals(
     the subtotals, at most ``SALTS`` per group, meet in a window. ``rows`` are read twice, so
     they are materialized unless they are ``stored`` already.
     """
-    rows = rows if stored else materialize(rows)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({member}), {SALTS}) AS _salt")
+    salted = with_salt(rows if stored else materialize(rows), member)
     parts = [*keys, "_salt"]
     subtotals = (f"{fold}({value}) AS {name}" for name, (fold, value) in totals.items())
     whole_group = f"OVER (PARTITION BY {', '.join(keys)})"

@@ -1,10 +1,11 @@
 """Spark session set-up for the command line. The jobs themselves run on any session."""
 
-from pyspark import SparkConf
+import os
+
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.app.name": "isotherm",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,7 +21,12 @@ DEFAULTS = {
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` beat ``spark-submit``'s, which beat the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # The settings of spark-submit and spark-defaults.conf only show once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
+    if conf.get("spark.master", "local").startswith("local"):
+        conf.setIfMissing("spark.sql.shuffle.partitions", str(os.cpu_count()))
     return SparkSession.builder.config(conf=conf).getOrCreate()

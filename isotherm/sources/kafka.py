@@ -15,15 +15,20 @@ MAX_PARTITIONS = 1 << 16
 RECORD_TIME_HEADER = "record-time-micros"
 
 
-def subscribe(reader: DataFrameReader | DataStreamReader, address: str, topic: str) -> DataFrame:
-    """Load ``topic`` from ``kafka://host:port[,...]``, starting at its oldest record."""
-    options = {
+def subscribe(
+    reader: DataFrameReader | DataStreamReader,
+    address: str,
+    topic: str,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load ``topic`` from ``kafka://host:port[,...]``, by default from its oldest record on."""
+    defaults = {
         "kafka.bootstrap.servers": address.removeprefix(SCHEME),
         "subscribe": topic,
         "startingOffsets": "earliest",
         "includeHeaders": "true",
     }
-    return from_kafka(reader.format("kafka").options(**options).load())
+    return from_kafka(reader.format("kafka").options(**defaults | (options or {})).load())
 
 
 def send(records: DataFrame, address: str) -> None:

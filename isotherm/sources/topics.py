@@ -65,12 +65,11 @@ def stream_topic(
     spark: SparkSession, source: str, topic: Topic, options: dict[str, str] | None = None
 ) -> DataFrame:
     """``topic`` as a stream. ``options`` go to Spark's reader, such as ``maxFilesPerTrigger``."""
-    reader = spark.readStream.options(**(options or {}))
     if is_kafka(source):
-        records = kafka.subscribe(reader, source, topic.wire_name)
+        records = kafka.subscribe(spark.readStream, source, topic.wire_name, options)
         return records.selectExpr(*schemas.column_names(topic.schema))
-    reader = reader.schema(topic.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(topic.path(source))
+    options = {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE} | (options or {})
+    return spark.readStream.schema(topic.schema).options(**options).parquet(topic.path(source))
 
 
 def publish(records: DataFrame, folder: Folder, batch: int) -> None:

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from isotherm.sources import kafka, topics
 from isotherm.sources.storage import cached, output_folder
 
-# State grows with the number of stations, so it is kept off the heap unless the session says
-# otherwise.
-STATE_STORE_DEFAULTS = {
+# Options for the queries, where the session has not chosen its own.
+QUERY_DEFAULTS = {
+    # State grows with the number of stations, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -115,7 +115,7 @@ class StreamJob:
                 query.stop()
 
     def _start(self, stage: DataStreamWriter) -> StreamingQuery:
-        with _STARTING, _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _STARTING, _session_defaults(self.spark, QUERY_DEFAULTS):
             return stage.start()
 
     def _claim_folder(self, owner: str) -> None:

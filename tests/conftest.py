@@ -46,5 +46,6 @@ def sources(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 
 
 def pytest_configure(config: pytest.Config) -> None:
-    config.addinivalue_line("markers", "alone: must not run alongside other tests")
-    config.pluginmanager.register(SideBySide())
+    if not config.pluginmanager.has_plugin("side_by_side"):
+        config.addinivalue_line("markers", "alone: must not run alongside other tests")
+        config.pluginmanager.register(SideBySide(), "side_by_side")
