@@ -79,7 +79,7 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job. Without ``--output`` the first rows of its result are shown and nothing is kept."""
+    """Run a job. Without ``--output`` its first rows are shown and nothing is kept."""
     options = build_parser().parse_args(argv)
     arguments = job_arguments(options)
     spark = build_session()

@@ -27,10 +27,9 @@ def clipped_means(
     if large.isEmpty():
         return _clip_in_rows(histogram, key, deviations)
     large = materialize(large)
-    return stack(
-        _clip_in_rows(histogram.join(large, key, "left_anti"), key, deviations),
-        _clip_across_tasks(histogram.join(large, key, "left_semi"), key, deviations).join(large, key),
-    )
+    in_rows = _clip_in_rows(histogram.join(large, key, "left_anti"), key, deviations)
+    across_tasks = _clip_across_tasks(histogram.join(large, key, "left_semi"), key, deviations)
+    return stack(in_rows, across_tasks.join(large, key))
 
 
 def _clip_in_rows(histogram: DataFrame, key: str, deviations: float) -> DataFrame:

@@ -15,10 +15,10 @@ def to_readings(feed: DataFrame, temp: str = "sensor_temp") -> DataFrame:
     return texts.selectExpr(*INHERITED, "double(temp_text) + 0D AS temp", "temp_text")
 
 
-def to_alerts(feed: DataFrame, state: str = "sensor_state", raised_at: str = "arrived_at") -> DataFrame:
-    """One alert per poll with a ``state``, dated by the instant ``raised_at`` on a UTC clock."""
+def to_alerts(feed: DataFrame, state: str = "sensor_state") -> DataFrame:
+    """One alert per poll for which the SQL expression ``state`` is not null, dated on arrival."""
     return feed.where(f"({state}) IS NOT NULL").selectExpr(
-        *INHERITED, f"{state} AS type", f"{utc_clock(raised_at)} AS date"
+        *INHERITED, f"{state} AS type", f"{utc_clock('arrived_at')} AS date"
     )
 
 

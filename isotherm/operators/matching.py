@@ -207,13 +207,14 @@ def readings_around(alerts: DataFrame, readings: DataFrame, window: timedelta) -
         ranked = f"struct({distance} AS distance, {side}.seq, {side}.temp)"
         return f"IF({distance} <= {micros(window)}, {ranked}, NULL)"
 
-    parts = scanned.rows().where(f"_role != {reading}").selectExpr(
+    def share(m: str) -> str:
+        return f"CASE _role WHEN {opening} THEN _tail_{m} WHEN {closing} THEN _head_{m} END"
+
+    parts = scanned.rows().where(f"_role != {reading}")
+    parts = parts.selectExpr(
         "_alert.*",
         f"least({candidate('_before')}, {candidate('_after')}) AS nearest",
-        *(
-            f"CASE _role WHEN {opening} THEN _tail_{name} WHEN {closing} THEN _head_{name} END {name}"
-            for name in BASIC
-        ),
+        *(f"{share(m)} AS {m}" for m in BASIC),
     )
     return merge_tallies(parts, alerts.columns, "min(nearest) AS nearest")
 

@@ -41,7 +41,7 @@ def check_readings(records: DataFrame) -> DataFrame:
     )
     faults = {
         "bad_json": "NOT _is_object",
-        "missing_field": "NOT _is_complete",
+        "missing_field": "station IS NULL OR location IS NULL OR temperature IS NULL",
         "bad_id": BAD_KEY,
         "bad_temperature": f"NOT {is_finite('temp')}",
     }
@@ -54,10 +54,11 @@ def check_alerts(records: DataFrame) -> DataFrame:
         "* EXCEPT (date)",
         f"{parse_integer('record_key')} AS station_id",
         f"{parse_local_date_time('date')} AS date",
+        "date AS date_text",
     )
     faults = {
         "bad_json": "NOT _is_object",
-        "missing_field": "NOT _is_complete",
+        "missing_field": "station IS NULL OR location IS NULL OR type IS NULL OR date_text IS NULL",
         "bad_id": BAD_KEY,
         "bad_date": "date IS NULL",
     }
@@ -103,29 +104,30 @@ def without_valid_json(checked: DataFrame) -> DataFrame:
 
 
 def _read_fields(records: DataFrame, fields: Sequence[str], number: str | None = None) -> DataFrame:
-    """Add the text ``fields`` of a flat JSON value, ``_is_object`` and ``_is_complete``.
+    """Add the text ``fields`` of a flat JSON value, and whether it ``_is_object`` at all.
 
     Nearly every record is compact: these fields in this order, with no spaces or escapes. Cutting
     such a record at its quotes costs half as much as a JSON parser, so the parser only gets the
     records that the pieces do not rebuild exactly. The field ``number`` may be a bare number.
     """
-    rebuilt = ",".join(f""""{field}":"', _{field}, '\"""" for field in fields)
     pieces = records.selectExpr("*", """split(record_value, '"') AS _pieces""").selectExpr(
         "* EXCEPT (_pieces)",
         *(f"get(_pieces, {4 * index + 3}) AS _{field}" for index, field in enumerate(fields)),
     )
-    is_compact = f"record_value = concat('{{{rebuilt}}}') AND NOT contains(record_value, r'\\')"
+    members = ", ',', ".join(f"""'"{field}":"', _{field}, '"'""" for field in fields)
+    rebuilt = f"concat('{{', {members}, '}}')"
+    is_compact = f"record_value <=> {rebuilt} AND contains(record_value, r'\\') IS FALSE"
+
     text = quote_json_number("record_value", number) if number else "record_value"
     parsed = parse_json_object(text, ", ".join(f"{field} string" for field in fields))
     return (
-        pieces.selectExpr("*", f"({is_compact}) IS TRUE AS _is_compact")
+        pieces.selectExpr("*", f"{is_compact} AS _is_compact")
         .selectExpr("*", f"IF(_is_compact, NULL, {parsed}) AS _object")
         .selectExpr(
             *records.columns,
             "_is_compact OR _object IS NOT NULL AS _is_object",
             *(f"IF(_is_compact, _{field}, _object.{field}) AS {field}" for field in fields),
         )
-        .selectExpr("*", " AND ".join(f"{field} IS NOT NULL" for field in fields) + " AS _is_complete")
     )
 
 

@@ -21,7 +21,8 @@ TALLY_KEYS = ("report", "group_key")
 
 def measures_for(reports: Sequence[Report]) -> list[str]:
     """The tally measures that ``reports`` need."""
-    needed = {m for report in reports for figure in report.figures for m in figure.statistic.measures}
+    figures = (figure for report in reports for figure in report.figures)
+    needed = {name for figure in figures for name in figure.statistic.measures}
     return [name for name in MEASURES if name == "n" or name in needed]
 
 

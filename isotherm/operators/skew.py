@@ -64,7 +64,7 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def with_salt(rows: DataFrame, member: str) -> DataFrame:
-    """Add ``_salt``, which divides any group into up to ``SALTS`` parts by its ``member`` column."""
+    """Add ``_salt``, which divides a group into up to ``SALTS`` parts by the column ``member``."""
     return rows.selectExpr("*", f"pmod(xxhash64({member}), {SALTS}) AS _salt")
 
 

@@ -50,7 +50,7 @@ def unit_tallies(readings: DataFrame, measures: Iterable[str] = BASIC) -> DataFr
 
 
 def merge_tallies(tallies: DataFrame, keys: Sequence[str], *also: str) -> DataFrame:
-    """One tally per ``keys``, of whichever measures ``tallies`` has, plus the aggregates ``also``."""
+    """One tally per ``keys``, of the measures that ``tallies`` has, and the aggregates ``also``."""
     present = [name for name in MEASURES if name in tallies.columns]
     return aggregate(tallies, keys, *(f"{MEASURES[m].merge}({m}) AS {m}" for m in present), *also)
 

@@ -96,7 +96,7 @@ class Timeline:
         for step in (1 << bit for bit in reversed(range(most.bit_length()))):
             advance = f"_slice + IF(get(_cuts, _slice + {step - 1}) <= _at, {step}, 0)"
             rows = rows.withColumn("_slice", F.expr(advance))
-        # The generator keeps the optimizer from expanding the steps into one exponential expression.
+        # Without the generator, the optimizer expands the steps into an exponential expression.
         rows = rows.selectExpr("* EXCEPT (_cuts, _at, _slice)", "explode(array(_slice)) AS _slice")
         return cls(rows, keys, order, is_cut=True)
 

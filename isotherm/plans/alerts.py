@@ -6,8 +6,8 @@ from isotherm.functions.clock import seconds_between
 from isotherm.operators.grouping import aggregate, stack
 from isotherm.operators.matching import KEYED
 from isotherm.operators.timeline import Timeline, previous, running
-from isotherm.sources.inputs import load_alerts, load_readings
 from isotherm.rules import DEFAULT_RULES, Rules
+from isotherm.sources.inputs import load_alerts, load_readings
 
 LISTED = ("seq", "ts", "station_id", "station", "location")
 
@@ -49,7 +49,7 @@ def red_alert_episodes(spark: SparkSession, source: str, rules: Rules = DEFAULT_
     clears = "int(is_red IS FALSE)"
     rows = timeline.add(on_red=running("last", "is_red"), cleared=running("sum", clears)).rows()
 
-    # An episode is numbered by the clearing alerts before it, so the one that ends it belongs to it.
+    # Episodes are numbered by the clearing alerts before them, so each includes its own ending.
     episodes = aggregate(
         rows.where("on_red OR NOT is_red"),
         ["station_id", f"cleared - {clears} AS episode"],

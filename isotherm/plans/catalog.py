@@ -11,9 +11,9 @@ from isotherm.operators.grouping import aggregate, latest, stack
 from isotherm.operators.matching import KEYED
 from isotherm.operators.skew import with_group_totals
 from isotherm.operators.timeline import Timeline, following, previous, running
-from isotherm.sources.inputs import load_feed, load_readings
 from isotherm.sources import kafka, schemas, topics
 from isotherm.sources.catalog import read_catalog
+from isotherm.sources.inputs import load_feed, load_readings
 from isotherm.sources.storage import materialize, output_folder
 from isotherm.sources.tables import KeyedTable, SnapshotTable
 
@@ -143,7 +143,8 @@ def station_identity_groups(
 
     # Linking every bearer of a name to its first one connects them without listing all pairs.
     named = bearers.where("station != ''")
-    firsts = with_group_totals(named, ["station"], "station_id", stored=True, b=("min", "station_id"))
+    smallest_id = ("min", "station_id")
+    firsts = with_group_totals(named, ["station"], "station_id", stored=True, b=smallest_id)
     links = firsts.where("station_id != b").selectExpr("station_id AS a", "b")
     components = connected_components(materialize(links)).toDF("station_id", "component")
 
@@ -154,6 +155,6 @@ def station_identity_groups(
         .selectExpr("station_id", "coalesce(component, station_id) AS component")
     )
     groups = with_group_totals(
-        members, ["component"], "station_id", group_id=("min", "station_id"), group_size=("sum", "1")
+        members, ["component"], "station_id", group_id=smallest_id, group_size=("sum", "1")
     )
     return groups.drop("component")

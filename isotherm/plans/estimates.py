@@ -51,5 +51,5 @@ def approx_busiest_stations(spark: SparkSession, source: str, share: float = 0.0
     """
     readings = load_readings(spark, source).where(KEYED)
     counts = aggregate(readings, ["station_id"], "count(*) AS estimated_count")
-    total = counts.agg(F.sum("estimated_count")).scalar()
-    return counts.withColumn("total_count", total).where(f"estimated_count >= {share}D * total_count")
+    counts = counts.withColumn("total_count", counts.agg(F.sum("estimated_count")).scalar())
+    return counts.where(f"estimated_count >= {share}D * total_count")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.functions.temperature import is_finite
 from isotherm.operators.grouping import stack
 from isotherm.operators.records import accepted, check_readings, rejected, without_valid_json
-from isotherm.sources.inputs import ALERTS, FEED, READINGS, Input
 from isotherm.sources import schemas
 from isotherm.sources.catalog import read_catalog
+from isotherm.sources.inputs import ALERTS, FEED, READINGS, Input
 from isotherm.sources.storage import Folder, cached, output_folder, together
 from isotherm.sources.tables import Table
 from isotherm.sources.warehouse import quarantine_table
@@ -36,7 +36,8 @@ def ingest_alerts(spark: SparkSession, source: str, output: str | None = None) -
 
 def ingest_rejects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Collect the invalid records of all three topics, as sent, in the table ``quarantine``."""
-    rejects = (rejected(raw.checked(spark, source), raw.topic.name) for raw in (FEED, READINGS, ALERTS))
+    inputs = (FEED, READINGS, ALERTS)
+    rejects = (rejected(raw.checked(spark, source), raw.topic.name) for raw in inputs)
     quarantine = quarantine_table(output_folder(spark, output))
     quarantine.insert_missing(stack(*rejects).distinct(), REJECT_KEY)
     return quarantine.read().drop("arrived_at")
@@ -83,10 +84,10 @@ def _ingest(raw: Input, source: str, folder: Folder) -> Table:
     """Parse a topic once and send each record to its typed table or to quarantine."""
     checked = without_valid_json(raw.checked(folder.spark, source, by_day=True))
     checked = checked.distinct() if raw.topic.redelivers else checked
-    table = raw.table(folder)
+    table, quarantine = raw.table(folder), quarantine_table(folder)
     with cached(checked), together(folder.spark) as start:
         start(table.insert_missing, accepted(checked), ["seq"])
-        start(quarantine_table(folder).insert_missing, rejected(checked, raw.topic.name), REJECT_KEY)
+        start(quarantine.insert_missing, rejected(checked, raw.topic.name), REJECT_KEY)
     return table
 
 

@@ -21,8 +21,8 @@ from isotherm.operators.matching import (
     readings_around,
 )
 from isotherm.operators.records import accepted
-from isotherm.sources.inputs import ALERTS, READINGS, load_alerts, load_readings
 from isotherm.rules import DEFAULT_RULES, Rules
+from isotherm.sources.inputs import ALERTS, READINGS, load_alerts, load_readings
 from isotherm.sources.storage import materialize, output_folder
 from isotherm.sources.topics import read_topic
 from isotherm.sources.warehouse import pairs_table
@@ -99,7 +99,8 @@ def red_alert_exposure_by_station(
     figures = []
     for side, condition in (("exposed", "reds > 0"), ("other", "reds = 0")):
         count, total = (f"sum({measure}) FILTER (WHERE {condition})" for measure in ("n", "total"))
-        figures += [f"coalesce({count}, 0) AS {side}_count", f"{total} / {count} AS {side}_avg_temp"]
+        figures.append(f"coalesce({count}, 0) AS {side}_count")
+        figures.append(f"{total} / {count} AS {side}_avg_temp")
     return aggregate(matched, ["station"], *figures)
 
 

@@ -3,7 +3,8 @@ WITH RECURSIVE kept AS (
     UNION ALL
     SELECT station, temp, rounds + 1
     FROM (
-        SELECT *, abs(temp - avg(temp) OVER own) > 3 * stddev_pop(temp) OVER own + 1e-6 AS is_outlier
+        SELECT *,
+               abs(temp - avg(temp) OVER own) > 3 * stddev_pop(temp) OVER own + 1e-6 AS is_outlier
         FROM kept
         WINDOW own AS (PARTITION BY station)
     )

@@ -9,7 +9,9 @@ gaps AS (
     WINDOW in_order AS (PARTITION BY location ORDER BY hour)
 ),
 filled AS (
-    SELECT *, unnest(range(hour + 1, next_hour)) AS empty_hour FROM gaps WHERE next_hour - hour <= 24
+    SELECT *, unnest(range(hour + 1, next_hour)) AS empty_hour
+    FROM gaps
+    WHERE next_hour - hour <= 24
 )
 SELECT location, to_timestamp(hour * 3600) AS hour_start, n AS reading_count, mean AS avg_temp
 FROM measured

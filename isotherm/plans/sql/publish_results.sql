@@ -1,14 +1,22 @@
 WITH figures AS (
     -- include all_figures
 ),
-winners AS (
-    SELECT 7 AS report, station AS group_key, first(temp_text ORDER BY temp, reading_seq) AS sent
+texts AS (
+    SELECT 4 AS report, location AS group_key, 'minTemperature' AS field,
+           (min(temp)::FLOAT * 9::FLOAT / 5::FLOAT + 32::FLOAT)::VARCHAR AS sent
+    FROM readings GROUP BY location
+    UNION ALL
+    SELECT 4, location, 'maxTemperature',
+           (max(temp)::FLOAT * 9::FLOAT / 5::FLOAT + 32::FLOAT)::VARCHAR
+    FROM readings GROUP BY location
+    UNION ALL
+    SELECT 7, station, 'minTemperature', first(temp_text ORDER BY temp, reading_seq)
     FROM pairs WHERE type = 'red' GROUP BY station
     UNION ALL
-    SELECT 8, location, first(temp_text ORDER BY temp DESC, reading_seq)
+    SELECT 8, location, 'maxTemp', first(temp_text ORDER BY temp DESC, reading_seq)
     FROM pairs WHERE is_recent GROUP BY location
     UNION ALL
-    SELECT 9, type, first(temp_text ORDER BY temp, reading_seq)
+    SELECT 9, type, 'minTemp', first(temp_text ORDER BY temp, reading_seq)
     FROM pairs WHERE type = 'red' GROUP BY type
 ),
 members AS (
@@ -16,10 +24,8 @@ members AS (
            CASE WHEN report IN (2, 4, 8) THEN 'location'
                 WHEN report = 6 THEN 'type' ELSE 'station' END AS group_field,
            CASE WHEN field = 'count' THEN to_json(n)
-                WHEN report = 4 THEN to_json((
-                    round((temp - 32) * 5 / 9, 12)::FLOAT * 9::FLOAT / 5::FLOAT + 32::FLOAT)::VARCHAR)
                 ELSE to_json(coalesce(sent, temp::VARCHAR)) END AS value
-    FROM figures LEFT JOIN winners USING (report, group_key)
+    FROM figures LEFT JOIN texts USING (report, group_key, field)
 )
 SELECT 'results-requirement-' || report AS topic, group_key AS record_key, field,
        coalesce(temp, n) AS figure,

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT station_id, lag(ts) OVER (PARTITION BY station_id ORDER BY ts) AS gap_start, ts AS gap_end
+    SELECT station_id, lag(ts) OVER (PARTITION BY station_id ORDER BY ts) AS gap_start,
+           ts AS gap_end
     FROM readings
     WHERE station_id IS NOT NULL
 )

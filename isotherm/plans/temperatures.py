@@ -21,13 +21,7 @@ from isotherm.operators.clipping import clipped_means
 from isotherm.operators.grouping import aggregate, fan_out
 from isotherm.operators.incremental import add_to_stored
 from isotherm.operators.matching import KEYED
-from isotherm.operators.tallies import (
-    BASIC,
-    MEASURES,
-    STATISTICS,
-    tally,
-    tally_schema,
-)
+from isotherm.operators.tallies import BASIC, MEASURES, STATISTICS, tally, tally_schema
 from isotherm.operators.timeline import Timeline, running
 from isotherm.sources.inputs import load_readings, load_working_readings
 from isotherm.sources.storage import Folder, cached, materialize, output_folder
@@ -85,7 +79,8 @@ def station_trailing_avg_temp(
 
 def daily_temp_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Daily statistics per station, with subtotals per location, per day and overall."""
-    stations = tally(load_readings(spark, source), [f"{utc_day('ts')} AS day", "location", "station"])
+    readings = load_readings(spark, source)
+    stations = tally(readings, [f"{utc_day('ts')} AS day", "location", "station"])
     level = "CASE grouping_id() WHEN 0 THEN 'station' WHEN 1 THEN 'location' WHEN 3 THEN 'day' END"
     levels = stations.rollup("day", "location", "station").agg(
         F.expr(f"coalesce({level}, 'total') AS level"),
@@ -104,7 +99,7 @@ def hottest_stations_by_location(spark: SparkSession, source: str, top: int = 3)
     )
     # Spark applies the limit on a rank before the shuffle, so a large location is no burden.
     position = "row_number() OVER (PARTITION BY location ORDER BY max_temp DESC, peak_ts, station)"
-    ranked = peaks.selectExpr("location", f"{position} AS position", "station", "max_temp", "peak_ts")
+    ranked = peaks.selectExpr("location", f"{position} AS position", "* EXCEPT (location)")
     return ranked.where(f"position <= {top}")
 
 

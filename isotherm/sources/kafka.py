@@ -56,6 +56,6 @@ def to_kafka(records: DataFrame) -> DataFrame:
     """The rows that Kafka's sink expects, keeping ``ts`` where the records have one."""
     columns = ["topic", "record_key AS key", "record_value AS value"]
     if "ts" in records.columns:
-        micros = "binary(string(unix_micros(ts)))"
-        columns.append(f"array(struct('{RECORD_TIME_HEADER}' AS key, {micros} AS value)) AS headers")
+        header = f"struct('{RECORD_TIME_HEADER}' AS key, binary(string(unix_micros(ts))) AS value)"
+        columns.append(f"array({header}) AS headers")
     return records.selectExpr(*columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from isotherm.operators.grouping import latest, stack
 from isotherm.reports import TOPIC_PREFIX, Report
 from isotherm.sources.storage import Folder
+from isotherm.sources.tables import batch_numbers
 from isotherm.sources.topics import publish
 
 # Beside its JSON, a record keeps the typed values: n rows covered, and temp unless it is a count.
@@ -28,8 +29,7 @@ class ResultTopics:
 
         A key that an earlier export had and this one lacks gets a tombstone: a null value.
         """
-        names = self.folder.glob(f"{TOPIC_PREFIX}*/batch=*")
-        batch = max((int(name.removeprefix("batch=")) for name in names), default=-1) + 1
+        batch = max(batch_numbers(self.folder, f"{TOPIC_PREFIX}*/batch="), default=-1) + 1
         if batch:
             tombstones = self.current().selectExpr("topic", *RESULT_KEY)
             records = latest(stack(records, tombstones), RESULT_KEY, ["record_value"])

@@ -4,7 +4,8 @@ import os
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from uuid import uuid4
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A path, with the few file system calls that Spark's readers and writers do not offer."""
@@ -69,9 +72,12 @@ class Folder:
             self._fs.delete(folder._hadoop_path, True)
 
     def temporary(self) -> "Folder":
-        """A new subfolder that is removed when the application ends."""
+        """A new subfolder that lasts until its :func:`scratch_scope` or the application ends."""
         folder = (self / f"isotherm-{uuid4().hex}").create()
-        self._fs.deleteOnExit(folder._hadoop_path)
+        if (scope := _scratch_scope.get()) is None:
+            self._fs.deleteOnExit(folder._hadoop_path)
+        else:
+            scope.callback(self._fs.delete, folder._hadoop_path, True)
         return folder
 
     @cached_property
@@ -84,7 +90,7 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new temporary folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root is None:
@@ -95,6 +101,14 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, root).temporary()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, so a service piles up none."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
     """The folder a job writes to: ``output``, or scratch space if only the result is wanted."""
     return scratch_folder(spark) if output is None else Folder(spark, output).create()

@@ -11,11 +11,14 @@ from time import time_ns
 
 from pyspark.sql import DataFrame
 
-from isotherm.functions.clock import DAY, buckets_within, utc_day
+from isotherm.functions.clock import DAY, bucket, buckets_within
 from isotherm.operators.grouping import latest
 from isotherm.sources.schemas import column_names
 from isotherm.sources.storage import Folder
 
+# By default a file stream skips a new file that was last modified a week before the newest one.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Table:
     """An append-only table, which any Parquet reader can open.
@@ -32,35 +35,18 @@ class Table:
         self.schema = schema
         self.dated_by = dated_by
         self.columns = column_names(schema)
-
-    def batches(self) -> list[int]:
-        """The numbers of the batches written so far, in order."""
-        names = self.folder.glob("day=*/batch=*" if self.dated_by else "batch=*")
-        return sorted({int(name.removeprefix("batch=")) for name in names})
-
-    def days(self) -> list[date]:
-        """The days that have rows."""
-        return [date.fromisoformat(name.removeprefix("day=")) for name in self.folder.glob("day=*")]
-
-    def days_near(self, rows: DataFrame, reach: timedelta = timedelta(0)) -> list[date]:
-        """The stored days that come within ``reach`` of one of ``rows``."""
-        stored = self.days()
-        if not stored:
-            return []
-        near = rows.selectExpr(f"explode({buckets_within(self.dated_by, reach, DAY)}) AS day")
-        numbers = {row.day for row in near.distinct().collect()}
-        return [day for day in stored if (day - date(1970, 1, 1)).days in numbers]
+        self._batch_prefix = "day=*/batch=" if dated_by else "batch="
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows`` as batch number ``batch``, unless that batch is there already."""
-        folders = {"day": utc_day(self.dated_by)} if self.dated_by else {}
+        folders = {"day": _filing_day(bucket(self.dated_by, DAY))} if self.dated_by else {}
         with self.folder.staging() as staging:
             write_batch(rows.selectExpr(*self.columns), staging, batch, folders)
             adopt_batches(staging, self.folder)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose key the table lacks."""
-        if self.batches():
+        if self.folder.has("*=*"):
             rows = rows.join(self.read(), list(keys), "left_anti")
         # Numbering by the clock keeps clear of the micro-batches a stream may add to this table.
         self.append(rows, time_ns() // 1000)
@@ -81,18 +67,40 @@ class Table:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch, found without listing the files of the others."""
-        pattern = f"day=*/batch={batch}" if self.dated_by else f"batch={batch}"
-        found = self.folder.has(pattern)
-        return self._scan([self.folder / pattern] if found else []).drop("batch")
+        pattern = f"{self._batch_prefix}{batch}"
+        return self._scan([self.folder / pattern] if self.folder.has(pattern) else []).drop("batch")
 
     def stream(self) -> DataFrame:
         """The table as a stream, to which every later batch is added."""
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.folder.create().path)
+        reader = self.folder.spark.readStream.schema(self.schema).options(**EVERY_FILE)
+        return reader.parquet(self.folder.create().path)
+
+    def batches(self) -> set[int]:
+        """The numbers of the batches written so far."""
+        return batch_numbers(self.folder, self._batch_prefix)
+
+    def days_near(self, rows: DataFrame, reach: timedelta = timedelta(0)) -> list[date]:
+        """The stored days that come within ``reach`` of one of ``rows``."""
+        if not (stored := self._days()):
+            return []
+        numbers = rows.selectExpr(f"explode({buckets_within(self.dated_by, reach, DAY)}) AS number")
+        near = {day for (day,) in numbers.selectExpr(_filing_day("number")).distinct().collect()}
+        return [day for day in stored if day in near]
+
+    def days_from(self, rows: DataFrame, ts: str) -> list[date]:
+        """The stored days from that of the earliest ``ts`` in ``rows`` onwards."""
+        if not (stored := self._days()):
+            return []
+        (first,) = rows.selectExpr(f"min({_filing_day(bucket(ts, DAY))})").first()
+        return [day for day in stored if first is not None and day >= first]
+
+    def _days(self) -> list[date]:
+        return [date.fromisoformat(name.removeprefix("day=")) for name in self.folder.glob("day=*")]
 
     def _scan(self, parts: Sequence[Folder]) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint")
         if not parts:
+            # The limit shows the optimizer that there is nothing here, so it drops the branch.
             return reader.parquet().limit(0)
         rows = reader.option("basePath", self.folder.path).parquet(*(part.path for part in parts))
         return rows.selectExpr(*self.columns, "batch")
@@ -104,25 +112,24 @@ class SnapshotTable:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def version(self) -> int:
-        """The number of the newest batch, or -1 if there is none."""
-        names = self.folder.glob("batch=*")
-        return max((int(name.removeprefix("batch=")) for name in names), default=-1)
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content, and return them as stored."""
-        target = self.folder / f"batch={self.version() + 1}"
+        target = self.folder / f"batch={max(batch_numbers(self.folder), default=-1) + 1}"
         with self.folder.staging() as staging:
             rows.write.parquet(staging.path)
             staging.move_to(target)
         return self.folder.spark.read.schema(rows.schema).parquet(target.path)
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / f"batch={self.version()}").path)
+        newest = self.folder / f"batch={max(batch_numbers(self.folder), default=0)}"
+        return self.folder.spark.read.parquet(newest.path)
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a log of changes in which the newest wins."""
+    """A table with one row per key, kept as a log of changes in which the newest wins.
+
+    If it is ``dated_by`` a column, a key must never move to another day.
+    """
 
     def __init__(
         self, folder: Folder, schema: str, keys: Sequence[str], dated_by: str | None = None
@@ -138,12 +145,17 @@ class KeyedTable:
         self.changes.append(changes, batch)
 
     def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, optionally only of some ``days`` and as they were ``before`` a batch."""
+        """The current rows, optionally only of some ``days`` and as of ``before`` a batch."""
         changes = self.changes.read_numbered(days, before)
         newest = latest(changes, self.keys, ["batch", "present"])
         return newest.where("present").drop("batch", "present")
 
 
+def batch_numbers(folder: Folder, prefix: str = "batch=") -> set[int]:
+    """The numbers of the batch folders that match the glob ``prefix``."""
+    return {int(name.removeprefix("batch=")) for name in folder.glob(f"{prefix}*")}
+
+
 def write_batch(rows: DataFrame, staging: Folder, batch: int, folders: dict[str, str]) -> None:
     """Write ``rows`` to ``<folders>/batch=N``, where ``folders`` maps names to expressions."""
     folders = {**folders, "batch": f"{batch}L"}
@@ -154,9 +166,16 @@ def write_batch(rows: DataFrame, staging: Folder, batch: int, folders: dict[str,
 
 def adopt_batches(staging: Folder, target: Folder) -> None:
     """Move the batch folders that ``target`` lacks from ``staging`` to the same place in it."""
-    present = set(target.create().glob("*=*"))
+    target.create()
     for name in staging.glob("*=*"):
-        if name not in present:
-            (staging / name).move_to(target / name)
+        written, place = staging / name, target / name
+        if not place.exists():
+            written.move_to(place)
         elif not name.startswith("batch="):
-            adopt_batches(staging / name, target / name)
+            adopt_batches(written, place)
+
+
+def _filing_day(number: str) -> str:
+    """The date of a day number. Absurd times are filed under the calendar's first or last day."""
+    first, last = ((limit - date(1970, 1, 1)).days for limit in (date.min, date.max))
+    return f"date_from_unix_date(int(least(greatest({number}, {first}), {last})))"

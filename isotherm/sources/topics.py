@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.clock import DAY, bucket
 from isotherm.sources import kafka, schemas
 from isotherm.sources.storage import Folder
-from isotherm.sources.tables import Table, adopt_batches, write_batch
-
-# By default Spark skips a newly landed file that was last modified a week before the newest one.
-ANY_FILE_AGE = "36500d"
+from isotherm.sources.tables import EVERY_FILE, Table, adopt_batches, write_batch
 
 # Sizes of compressed input, in bytes.
 SMALL_INPUT = 16 << 20
@@ -68,8 +65,8 @@ def stream_topic(
     if is_kafka(source):
         records = kafka.subscribe(spark.readStream, source, topic.wire_name, options)
         return records.selectExpr(*schemas.column_names(topic.schema))
-    options = {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE} | (options or {})
-    return spark.readStream.schema(topic.schema).options(**options).parquet(topic.path(source))
+    reader = spark.readStream.schema(topic.schema).options(**EVERY_FILE | (options or {}))
+    return reader.parquet(topic.path(source))
 
 
 def publish(records: DataFrame, folder: Folder, batch: int) -> None:
@@ -87,11 +84,13 @@ def spread(records: DataFrame, backlog: DataFrame | None = None, by_day: bool =
     """Share a small input, which Spark would parse in one or two tasks, among the cores.
 
     Anything larger than ``SMALL_INPUT`` is returned as it is, without a shuffle. A stream is
-    judged by its ``backlog``. ``by_day`` keeps days together, for records that will be filed by day.
+    judged by its ``backlog``. ``by_day`` keeps each day in one task, so that records about to be
+    filed by day end up in few files.
     """
     plan = (records if backlog is None else backlog)._jdf.queryExecution().analyzed()
     size = int(plan.stats().sizeInBytes())
     tasks = min(size // BYTES_PER_TASK, records.sparkSession.sparkContext.defaultParallelism)
     if size > SMALL_INPUT or tasks < 2:
         return records
-    return records.repartitionById(tasks, F.expr(f"int({bucket('ts', DAY)})" if by_day else "hash(seq)"))
+    task = f"int({bucket('ts', DAY)})" if by_day else "hash(seq)"
+    return records.repartitionById(tasks, F.expr(task))

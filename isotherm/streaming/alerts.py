@@ -13,7 +13,6 @@ from isotherm.functions.clock import (
     micros,
     shift,
     utc_clock,
-    utc_day,
 )
 from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import aggregate, stack
@@ -122,9 +121,7 @@ def stream_red_alert_bursts(
     def extend_bursts(alerts: DataFrame, batch: int) -> None:
         with cached(unite_bursts(alerts, gap)) as new:
             reach = aggregate(new, ["station_id"], f"{shift('min(start_ts)', -gap)} AS earliest")
-            days = table.changes.days()
-            first_day = days and reach.selectExpr(utc_day("min(earliest)")).first()[0]
-            stored = table.read([day for day in days if first_day and day >= first_day], batch)
+            stored = table.read(table.changes.days_from(reach, "earliest"), before=batch)
             touched = stored.join(reach, "station_id").where("end_ts >= earliest").drop("earliest")
             table.upsert(unite_bursts(stack(new, touched), gap), batch, replacing=touched)
 

@@ -85,7 +85,7 @@ def stream_derive_alerts(
     output: str | None = None,
     options: StreamOptions | None = None,
 ) -> DataFrame:
-    """Publish one dated alert per poll of the feed, keyed by station id, and return them decoded."""
+    """Publish one dated alert per poll, keyed by station id, and return them decoded."""
     job = StreamJob(spark, "derive alerts", source, output, options)
     _add_deriving_stage(job, [TO_ALERTS])
     job.run()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.sources import kafka, topics
-from isotherm.sources.storage import cached, output_folder
+from isotherm.sources.storage import cached, output_folder, scratch_scope
 
 # Options for the queries, where the session has not chosen its own.
 QUERY_DEFAULTS = {
@@ -82,7 +82,7 @@ class StreamJob:
     ) -> None:
         """Hand each micro-batch of ``rows`` to ``write``, which must be safe to repeat."""
         checkpoint = (self.folder / "_checkpoints" / name).path
-        writer = rows.writeStream.outputMode(mode).foreachBatch(write)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(write))
         self._stages.append(writer.option("checkpointLocation", checkpoint))
 
     def publish(self, records: DataFrame, batch: int) -> None:

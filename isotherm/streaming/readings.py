@@ -19,7 +19,8 @@ from isotherm.streaming.arrivals import IS_ALERT, IS_READING, IS_VALID, arrivals
 from isotherm.streaming.job import StreamJob, StreamOptions
 
 DISTINCT_READINGS = (
-    "station_id bigint, ts timestamp, station string, location string, temp_text string, temp double"
+    "station_id bigint, ts timestamp, station string, location string, "
+    "temp_text string, temp double"
 )
 STATION_STATS = (
     "station_id bigint, in_catalog boolean, station string, location string, "

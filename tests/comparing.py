@@ -57,7 +57,8 @@ def _kind(data_type: pa.DataType) -> str:
 def _rows(table: pa.Table) -> list[tuple]:
     columns = []
     for name, column in zip(table.column_names, table.columns, strict=True):
-        values = (column.cast("int64") if pa.types.is_timestamp(column.type) else column).to_pylist()
+        is_time = pa.types.is_timestamp(column.type)
+        values = (column.cast("int64") if is_time else column).to_pylist()
         if name == "record_value" and "reason" not in table.column_names:
             values = [_members(text) for text in values]
         columns.append(values)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from isotherm.session import build_session
+from tests import side_by_side
 from tests.networks import Network, awkward_network, network_by_hand
-from tests.side_by_side import SideBySide
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,6 @@ def sources(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 
 
 def pytest_configure(config: pytest.Config) -> None:
-    if not config.pluginmanager.has_plugin("side_by_side"):
+    if not config.pluginmanager.is_registered(side_by_side):
         config.addinivalue_line("markers", "alone: must not run alongside other tests")
-        config.pluginmanager.register(SideBySide(), "side_by_side")
+        config.pluginmanager.register(side_by_side)

@@ -112,11 +112,14 @@ def network_by_hand() -> Network:
     return network
 
 
-NAMES = ["Alpha", "alpha", "Alpha ", "", 'Say "hi"\\\t\n', "Café", "Café", "\U0001f321", "￮"]
+NAMES = ["Alpha", "alpha", "Alpha ", "", 'Say "hi"\\\t\n', "Café", "Cafe\N{COMBINING ACUTE ACCENT}"]
+# These two sort one way by code point and the other way in UTF-16.
+NAMES += ["\N{THERMOMETER}", "\N{HALFWIDTH WHITE CIRCLE}"]
 PLACES = ["North", "north", "", "Süd, 2"]
 IDS = [0, -5, 2, 3, 4, 2**63 - 1, -(2**63), None]
 TEMPERATURES = ["10,0", "10.0", " 10 ", 10.0, "-0.0", "-9.8", "-10", "51", "51.1", "1500", "-1,2E3"]
 ALERT_TYPES = ["red", "red", "red", "green", "green", "RED", "red ", ""]
+ODD_DATES = ["2024-01-30T22:00", "2099-01-01T00:00", "2024-02-30T00:00"]
 SENSOR_TEMPS = [0.25, 0.35, -0.04, 20.0, 18.4375, -9.95, None, math.nan, math.inf]
 BROKEN_VALUES = [None, "", "null", "[]", "{}", '{"station":"Alpha"', '{"payload":7}', "{} {}"]
 BROKEN_KEYS = ["", "st-1", " 1", "+1", "1.0", str(2**63)]
@@ -128,11 +131,12 @@ LANDMARKS = [
     datetime(2024, 1, 30, 22, tzinfo=UTC),
     NOW,
 ]
-OFFSETS = [0, 0, 0, 1e-6, 5, 10, 10.000001, 20, 21, 600, 600.000001, 3600, 7200, 86400, 86400.000001]
+OFFSETS = [0, 0, 0, 1e-6, 5, 10, 10.000001, 20, 21, 600, 600.000001, 3600, 7200]
+OFFSETS += [86400, 86400.000001]
 
 
 def awkward_network(seed: int = 0, size: int = 700) -> Network:
-    """A hot station, ties, copies, boundary times, odd texts and broken records, in random order."""
+    """A hot station, ties, copies, boundary times, odd texts and broken records, shuffled."""
     pick = random.Random(seed)
     network = Network()
     for station_id in [1, 77, *IDS[1:-1]]:
@@ -157,7 +161,7 @@ def awkward_network(seed: int = 0, size: int = 700) -> Network:
         network.reading(key, ts, pick.choice([*TEMPERATURES, "NaN", *[ordinary] * 12]), **about)
     for _ in range(size // 2):
         key, ts, about = origin()
-        date = pick.choice([None] * 6 + ["2024-01-30T22:00", "2099-01-01T00:00", "2024-02-30T00:00"])
+        date = pick.choice([None] * 6 + ODD_DATES)
         network.alert(key, ts, pick.choice(ALERT_TYPES), date=date, **about)
         key, ts, about = origin()
         state = pick.choice([*ALERT_TYPES, None])

@@ -12,37 +12,34 @@ from inspect import signature
 import pytest
 
 THREADS = 6
-
-
-class SideBySide:
-    def __init__(self) -> None:
-        self.independent: list[pytest.Function] = []
-        self.outcomes: dict[pytest.Function, Future] = {}
-
-    @pytest.hookimpl(trylast=True)
-    def pytest_collection_modifyitems(self, items: list[pytest.Function]) -> None:
-        items.sort(key=_is_independent)
-        self.independent = list(filter(_is_independent, items))
-        for test in self.independent:
-            test.fixturenames.append("start_independent_tests")
-
-    @pytest.fixture(scope="session")
-    def start_independent_tests(self, spark, sources, tmp_path_factory) -> Iterator[None]:
-        pool = ThreadPoolExecutor(THREADS)
-        for test in self.independent:
-            known = {"spark": spark, "sources": sources, "tmp_path": tmp_path_factory.mktemp("test")}
-            known |= _parameters(test)
-            arguments = {name: known[name] for name in signature(test.function).parameters}
-            self.outcomes[test] = pool.submit(test.function, **arguments)
-        yield
-        pool.shutdown(cancel_futures=True)
-
-    @pytest.hookimpl(tryfirst=True)
-    def pytest_pyfunc_call(self, pyfuncitem: pytest.Function) -> bool | None:
-        if pyfuncitem not in self.outcomes:
-            return None
-        self.outcomes[pyfuncitem].result()
-        return True
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=_is_independent)
+    for test in filter(_is_independent, items):
+        test.fixturenames.append("start_independent_tests")
+
+
+@pytest.fixture(scope="session")
+def start_independent_tests(request, spark, sources, tmp_path_factory) -> Iterator[None]:
+    pool = ThreadPoolExecutor(THREADS)
+    for test in filter(_is_independent, request.session.items):
+        known = {"spark": spark, "sources": sources, "tmp_path": tmp_path_factory.mktemp("test")}
+        known |= _parameters(test)
+        arguments = {name: known[name] for name in signature(test.function).parameters}
+        test.stash[OUTCOME] = pool.submit(test.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
 
 
 def _parameters(test: pytest.Function) -> dict[str, object]:

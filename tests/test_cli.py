@@ -54,6 +54,7 @@ def test_a_result_is_shown_or_stored(spark, run, sources, tmp_path, capsys):
     run("alert_count_by_type", "--source", sources["small"])
     assert "alert_count" in capsys.readouterr().out
 
-    run("hottest_stations_by_location", "--source", sources["small"], "--top", 1, "--output", tmp_path)
-    stored = SnapshotTable(Folder(spark, tmp_path / "hottest_stations_by_location")).read()
+    job = "hottest_stations_by_location"
+    run(job, "--source", sources["small"], "--top", 1, "--output", tmp_path)
+    stored = SnapshotTable(Folder(spark, tmp_path / job)).read()
     assert {row.position for row in stored.collect()} == {1}

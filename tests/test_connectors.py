@@ -26,8 +26,8 @@ def test_record_time_survives_a_trip_through_kafka(spark):
         "SELECT 't' AS topic, '7' AS record_key, 'é' AS record_value, timestamp_micros(123) AS ts"
     )
     back = kafka.from_kafka(as_consumed(kafka.to_kafka(record)))
-    row = back.selectExpr("record_key", "record_value", "unix_micros(ts)", "unix_seconds(arrived_at)")
-    assert row.first() == ("7", "é", 123, 500)
+    times = ("unix_micros(ts)", "unix_seconds(arrived_at)")
+    assert back.selectExpr("record_key", "record_value", *times).first() == ("7", "é", 123, 500)
 
 
 def test_other_producers_records_get_kafkas_time_and_a_unique_seq(spark):
@@ -65,6 +65,6 @@ def test_the_catalog_is_read_from_a_database_in_ranges_of_ids(spark, size):
     stations.coalesce(1).write.jdbc(url, "weather_stations")
 
     catalog = read_catalog(spark, url)
-    assert catalog.dtypes == [("station_id", "bigint"), ("station", "string"), ("location", "string")]
+    assert catalog.schema.toDDL() == "station_id BIGINT,station STRING,location STRING"
     assert sorted(catalog.collect()) == stations.collect()
     assert catalog.rdd.getNumPartitions() == (16 if size else 1)

@@ -5,12 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from isotherm.operators.matching import (
-    list_pairs,
-    match_tallies,
-    readings_around,
-    unmatched_alerts,
-)
+from isotherm.operators.matching import list_pairs, match_tallies, readings_around, unmatched_alerts
 from isotherm.operators.tallies import merge_tallies, repeat_tallies
 
 WINDOWS = [timedelta(0), timedelta(microseconds=3), timedelta(seconds=10), timedelta(hours=1)]
@@ -77,11 +72,10 @@ def test_alerts_summarize_their_readings(spark, window):
     assert sorted(row.seq for row in rows) == sorted(matches)
     for row in rows:
         temps = [temp for _, _, temp in matches[row.seq]]
-        summary = (row.n, row.total, row.lowest, row.highest, row.nearest)
-        if temps:
-            assert summary == (len(temps), sum(temps), min(temps), max(temps), min(matches[row.seq]))
-        else:
-            assert summary == (None,) * 5
+        summary = (row.n, row.total, row.lowest, row.highest)
+        expected = (len(temps), sum(temps), min(temps), max(temps)) if temps else (None,) * 4
+        assert summary == expected
+        assert row.nearest == min(matches[row.seq], default=None)
 
 
 @pytest.mark.parametrize("window", WINDOWS, ids=str)

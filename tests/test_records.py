@@ -30,12 +30,13 @@ def test_temperatures(spark):
         '"5."': (5.0, "5."),
         '"1500"': (1500.0, "1500"),
         '"-0,0"': (0.0, "-0,0"),
-        r'"1"': (1.0, "1"),
+        r'"\u0031"': (1.0, "1"),
         "18.50": (18.5, "18.50"),
         " 1e2 ": (100.0, "1e2"),
         "-0": (0.0, "-0"),
     }
-    texts = ["1,204.5", "", " ", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1 2", "\t1", "1\n", "١"]
+    texts = ["1,204.5", "", " ", "NaN", "Infinity", "1e999", "1d", "0x1p3"]
+    texts += ["1 2", "\t1", "1\n", "١"]
     invalid = [*map(json.dumps, texts), "true", "[1]", "1e999"]
     values = [f'{{"station":"A","location":"B","temperature":{t}}}' for t in [*valid, *invalid]]
     rows = checked(spark, check_readings, [("1", value) for value in values])
@@ -45,7 +46,7 @@ def test_temperatures(spark):
 
 
 def test_keys(spark):
-    valid = {None: None, "7": 7, "-7": -7, "0": 0, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    valid = {None: None} | {str(number): number for number in (7, -7, 0, 2**63 - 1, -(2**63))}
     invalid = ["", "null", "st-1", " 7", "7 ", "7\n", "+7", "7.0", "7L", "-", str(2**63), "٧"]
     rows = checked(spark, check_readings, [(key, GOOD) for key in [*valid, *invalid]])
 

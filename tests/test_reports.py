@@ -19,7 +19,7 @@ TABLES = {
     1: [("Alpha", 4), ("Beta", 1), ("Delta", 1), ("Gamma", 1)],
     2: [("North", 4), ("South", 1), ("West", 1), ("East", 1)],
     3: [("Alpha", -9.8, 40.0), ("Beta", 30.0, 30.0), ("Delta", 0.0, 0.0), ("Gamma", -5.5, -5.5)],
-    4: [("North", 14.36, 86.0), ("South", 32.0, 32.0), ("West", 104.0, 104.0), ("East", 22.1, 22.1)],
+    4: [("North", 14.36, 86), ("South", 32, 32), ("West", 104, 104), ("East", 22.1, 22.1)],
     5: [("Alpha", 2), ("Beta", 1), ("Delta", 1), ("Gamma", 1)],
     6: [("green", 1), ("red", 4)],
     7: [("Alpha", 10.0), ("Gamma", -5.5)],

@@ -96,7 +96,8 @@ def test_the_published_catalog_reads_back_as_a_feed(spark, sources):
         assert json.loads(row.record_value) == {"payload": payload}
 
     polls = accepted(check_feed(stations.select("record_value")))
-    assert sorted(polls.collect()) == sorted(stations.where("usable").select(polls.columns).collect())
+    usable = stations.where("usable").select(polls.columns)
+    assert sorted(polls.collect()) == sorted(usable.collect())
 
 
 @pytest.mark.parametrize(

@@ -2,8 +2,9 @@ from isotherm.operators.skew import balanced_join, probably_among, with_group_to
 
 
 def test_a_balanced_join_equals_a_plain_one(spark):
-    left = spark.range(400).selectExpr("nullif(IF(id < 300, id DIV 150, id), 399) AS key", "id AS a")
-    right = spark.range(400).selectExpr("IF(id < 200, id DIV 100 * 300, id - 200) AS key", "id AS b")
+    ids = spark.range(400)
+    left = ids.selectExpr("nullif(IF(id < 300, id DIV 150, id), 399) AS key", "id AS a")
+    right = ids.selectExpr("IF(id < 200, id DIV 100 * 300, id - 200) AS key", "id AS b")
     joined = balanced_join(left, right, ["key"])
     assert sorted(joined.collect()) == sorted(left.join(right, "key").collect())
 
@@ -20,7 +21,8 @@ def test_a_balanced_join_spreads_the_output_of_one_key(spark):
 def test_group_totals_equal_a_window(spark):
     rows = spark.range(5000).selectExpr("IF(id < 3000, 0, id DIV 7) AS key", "id")
     totals = with_group_totals(rows, ["key"], "id", size=("sum", "1"), least=("min", "id"))
-    plain = rows.selectExpr("*", "count(*) OVER (PARTITION BY key)", "min(id) OVER (PARTITION BY key)")
+    group = "OVER (PARTITION BY key)"
+    plain = rows.selectExpr("*", f"count(*) {group}", f"min(id) {group}")
     assert sorted(totals.collect()) == sorted(plain.collect())
 
 

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from isotherm.jobs import all_jobs
 from isotherm.plans.pairs import alert_reading_pairs, backfill_late_pairs
-from isotherm.reports import ALL_REPORTS
+from isotherm.plans.reports import WIDE_RULES, wide_window_alert_results
+from isotherm.reports import ALL_REPORTS, PAIR_REPORTS
 from isotherm.rules import Rules
 from isotherm.sources import topics
 from isotherm.sources.results import ResultTopics
@@ -82,6 +83,17 @@ def test_one_file_per_micro_batch_gives_the_same_reports_and_rejects(spark, tmp_
     assert sorted(rejects.select("source", "seq", "reason").collect()) == sorted(expected)
 
 
+def test_a_wide_window_is_matched_across_micro_batches_too(spark, tmp_path):
+    network = awkward_network(seed=4, size=200)
+    for share in (0.5, 1):
+        inbox = network.write(tmp_path / "in", share)
+        stream_all_results(spark, inbox, str(tmp_path / "out"), WIDE_RULES)
+
+    current = ResultTopics(Folder(spark, tmp_path / "out"), PAIR_REPORTS).current()
+    figures = current.selectExpr("report", "record_key AS group_key", "temp", "n AS pair_count")
+    assert_matches_sql(figures, wide_window_alert_results, inbox)
+
+
 @pytest.mark.alone
 def test_the_service_keeps_running_until_it_is_told_to_stop(spark, tmp_path):
     network, output = Network(), Folder(spark, tmp_path / "out")
@@ -121,7 +133,7 @@ def test_a_failing_stage_stops_the_others(spark, sources):
     assert not spark.streams.active
 
 
-def test_an_output_folder_is_not_resumed_by_another_job_or_under_other_rules(spark, sources, tmp_path):
+def test_another_job_or_other_rules_cannot_resume_an_output(spark, sources, tmp_path):
     stream_all_results(spark, sources["empty"], str(tmp_path))
     with pytest.raises(ValueError, match="holds the output"):
         stream_all_results(spark, sources["empty"], str(tmp_path), Rules(alert_type="amber"))
@@ -151,7 +163,8 @@ def test_the_live_match_forgets_old_records_and_the_backfill_completes_it(spark,
     assert sorted(row.temp for row in held) == [991, 1000]
 
     for _ in range(2):
-        assert [row.temp for row in backfill_late_pairs(spark, inbox, output).collect()] == [105] * 2
+        late = backfill_late_pairs(spark, inbox, output)
+        assert [row.temp for row in late.collect()] == [105, 105]
     assert_matches_sql(pairs_table(Folder(spark, output)).read(), alert_reading_pairs, inbox)
 
 
@@ -160,7 +173,8 @@ def test_a_late_alert_unites_two_stored_bursts(spark, tmp_path):
     for delivery in ([midnight - 600, midnight + 600], [midnight]):
         for seconds in delivery:
             network.alert(1, at(seconds))
-        bursts = stream_red_alert_bursts(spark, network.write(tmp_path / "in"), str(tmp_path / "out"))
+        inbox = network.write(tmp_path / "in")
+        bursts = stream_red_alert_bursts(spark, inbox, str(tmp_path / "out"))
         sizes.append([row.alert_count for row in bursts.collect()])
     assert sizes == [[1, 1], [3]]
 

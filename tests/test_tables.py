@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from isotherm.sources.storage import Folder, materialize, scratch_folder, together
+from isotherm.sources.storage import Folder, materialize, scratch_folder, scratch_scope, together
 from isotherm.sources.tables import KeyedTable, SnapshotTable, Table
 
 SCHEMA = "id bigint, ts timestamp"
@@ -73,6 +73,14 @@ def test_only_the_days_near_a_batch_are_opened(spark, folder):
     assert len(table.read(days).inputFiles()) == 2
 
 
+def test_absurd_times_are_filed_and_found_again(spark, folder):
+    table = Table(folder, SCHEMA, "ts")
+    absurd = spark.range(-1, 2, 2).selectExpr("id", "timestamp_seconds(id * 1700000000000) AS ts")
+    table.append(absurd, 0)
+    assert table.days_from(absurd, "ts") == [date.min, date.max]
+    assert ids(table.read(table.days_near(absurd)).select("id")) == [-1, 1]
+
+
 def test_only_missing_keys_are_inserted(spark, folder):
     table = Table(folder, SCHEMA)
     table.insert_missing(on_days(spark, 1, 2), ["id"])
@@ -98,7 +106,8 @@ def test_the_newest_change_of_a_key_wins(spark, folder):
     table.upsert(noted("old", 1, 2, 3), 9)
     table.upsert(noted("new", 2, 4), 10, replacing=noted("old", 2, 3))
 
-    assert sorted(table.read().select("id", "note").collect()) == [(1, "old"), (2, "new"), (4, "new")]
+    notes = table.read().select("id", "note").collect()
+    assert sorted(notes) == [(1, "old"), (2, "new"), (4, "new")]
     assert ids(table.read(before=10)) == [1, 2, 3]
 
 
@@ -108,6 +117,14 @@ def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        within = scratch_folder(spark)
+        assert within.exists()
+    assert before.exists() and scratch_folder(spark).exists() and not within.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

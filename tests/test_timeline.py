@@ -27,10 +27,8 @@ def random_rows(spark, size):
     """Two hot keys, one of them null, with many equal times and mostly null values."""
     pick = random.Random(size)
     keys = ["hot"] * 20 + [None] * 10 + list("abcdefghij")
-    rows = [
-        (pick.choice(keys), pick.randrange(9), seq, pick.choice([pick.randint(-9, 9), *[None] * 30]))
-        for seq in range(size)
-    ]
+    values = [*range(-9, 10), *[None] * 500]
+    rows = [(pick.choice(keys), pick.randrange(9), seq, pick.choice(values)) for seq in range(size)]
     return spark.createDataFrame(rows, "key string, time int, seq int, value long")
 
 
