@@ -4,6 +4,8 @@ Spark's casts accept more than the record formats allow (padding, ``NaN``, ``1d`
 so every cast sits behind a pattern.
 """
 
+from collections.abc import Sequence
+
 INTEGER = r"-?\d+"
 DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 LOCAL_DATE_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?"
@@ -39,6 +41,19 @@ def parse_json_object(text: str, fields: str) -> str:
     return f"transform(array(from_json({array}, '{schema}', {options})), {whole})[0]"
 
 
+def is_compact_json(text: str, fields: Sequence[str]) -> str:
+    """Whether ``text`` has just these string fields, in this order, with no spacing or escapes."""
+    members = ",".join(rf'"{field}":"[^"\\]*"' for field in fields)
+    return rf"({text} RLIKE r'\A\{{{members}\}}\z') IS TRUE"
+
+
+def compact_json_field(text: str, fields: Sequence[str], field: str) -> str:
+    """One value of a compact object, found by counting quotes from the nearer end."""
+    before, after = fields.index(field), len(fields) - fields.index(field) - 1
+    outer, inner = (4 * before + 4, -1) if before < after else (-4 * after - 2, 1)
+    return f"""substring_index(substring_index({text}, '"', {outer}), '"', {inner})"""
+
+
 def quote_json_number(text: str, field: str) -> str:
     """Put quotes around a bare number in ``field``, so that parsing keeps its digits as sent."""
     pattern = rf'("{field}"\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'

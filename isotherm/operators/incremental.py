@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions.clock import HOUR, bucket
 from isotherm.operators.grouping import stack
 from isotherm.operators.skew import probably_among
 from isotherm.operators.tallies import merge_tallies
@@ -27,13 +28,14 @@ def add_to_stored(tallies: DataFrame, table: KeyedTable, batch: int) -> DataFram
 def not_yet_stored(rows: DataFrame, table: Table, keys: Sequence[str], batch: int) -> DataFrame:
     """The ``rows`` whose ``keys`` are new to ``table``. Nulls equal each other.
 
-    Rows with equal keys must be filed under the same day. Since the table is the memory, copies
-    are recognized however late they come, and the executors hold no state.
+    Rows with equal keys must have equal times. Since the table is the memory, copies are
+    recognized however late they come, and the executors hold no state.
     """
     days = table.days_near(rows)
     if not days:
         return rows
-    stored = probably_among(table.read(days, before=batch), rows, keys)
+    hour = bucket(table.dated_by, HOUR)
+    stored = probably_among(table.read(days, before=batch), rows, keys, section=hour)
     theirs = stored.selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
     same = F.expr(" AND ".join(f"{key} <=> _stored_{key}" for key in keys))
     return rows.join(theirs, same, "left_anti")

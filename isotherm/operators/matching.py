@@ -110,8 +110,8 @@ def list_pairs(
 ) -> DataFrame:
     """One row per alert and matching reading, with the given columns of each side.
 
-    A time bucket in the join key spreads a hot station and keeps the comparisons in proportion
-    to the matches. A reading lies in one bucket only, so no pair is found twice.
+    A time bucket in the join key spreads a hot station, and an alert is compared only with the
+    readings of two buckets. A reading lies in just one, so no pair is found twice.
     """
     length = 2 * window + TICK
     readings = materialize(readings.where(KEYED).selectExpr(*reading_columns))

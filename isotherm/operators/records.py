@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.parsing import (
+    compact_json_field,
+    is_compact_json,
     parse_decimal,
     parse_integer,
     parse_json_object,
@@ -106,28 +108,19 @@ def without_valid_json(checked: DataFrame) -> DataFrame:
 def _read_fields(records: DataFrame, fields: Sequence[str], number: str | None = None) -> DataFrame:
     """Add the text ``fields`` of a flat JSON value, and whether it ``_is_object`` at all.
 
-    Nearly every record is compact: these fields in this order, with no spaces or escapes. Cutting
-    such a record at its quotes costs half as much as a JSON parser, so the parser only gets the
-    records that the pieces do not rebuild exactly. The field ``number`` may be a bare number.
+    Nearly every record is compact, and cutting such a record at its quotes costs half as much as
+    parsing it. The JSON parser gets all others. The field ``number`` may hold a bare number.
     """
-    pieces = records.selectExpr("*", """split(record_value, '"') AS _pieces""").selectExpr(
-        "* EXCEPT (_pieces)",
-        *(f"get(_pieces, {4 * index + 3}) AS _{field}" for index, field in enumerate(fields)),
-    )
-    members = ", ',', ".join(f"""'"{field}":"', _{field}, '"'""" for field in fields)
-    rebuilt = f"concat('{{', {members}, '}}')"
-    is_compact = f"record_value <=> {rebuilt} AND contains(record_value, r'\\') IS FALSE"
-
     text = quote_json_number("record_value", number) if number else "record_value"
     parsed = parse_json_object(text, ", ".join(f"{field} string" for field in fields))
+    values = (
+        f"IF(_is_compact, {compact_json_field('record_value', fields, f)}, _object.{f}) AS {f}"
+        for f in fields
+    )
     return (
-        pieces.selectExpr("*", f"{is_compact} AS _is_compact")
+        records.selectExpr("*", f"{is_compact_json('record_value', fields)} AS _is_compact")
         .selectExpr("*", f"IF(_is_compact, NULL, {parsed}) AS _object")
-        .selectExpr(
-            *records.columns,
-            "_is_compact OR _object IS NOT NULL AS _is_object",
-            *(f"IF(_is_compact, _{field}, _object.{field}) AS {field}" for field in fields),
-        )
+        .selectExpr(*records.columns, "_is_compact OR _object IS NOT NULL AS _is_object", *values)
     )
 
 

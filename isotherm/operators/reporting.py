@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.grouping import fan_out, stack
-from isotherm.operators.matching import match_tallies
+from isotherm.operators.matching import KEYED, match_tallies
 from isotherm.operators.tallies import MEASURES, merge_tallies, repeat_tallies, tally
 from isotherm.reports import PAIRED_ALERTS, TOPIC_PREFIX, Figure, Over, Report
 from isotherm.rules import Rules
@@ -45,7 +45,7 @@ def tally_pairs(
 ) -> DataFrame:
     """Report tallies of ``reports`` over pairs. A reading counts once per alert that it matches."""
     matched = match(
-        readings,
+        readings.where(KEYED),
         alerts,
         rules.window,
         counts={report.over.value: PAIRED_ALERTS[report.over] for report in reports},

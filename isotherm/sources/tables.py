@@ -28,26 +28,35 @@ class Table:
         schema: Its columns, in DDL.
         dated_by: A timestamp column. If given, rows are filed under its UTC day, so that readers
             can open just the days they need.
+        in_time_order: Whether rows come straight from a topic, so that each task holds only a few
+            days. Otherwise they are first gathered by day, to avoid a file per task and day.
     """
 
-    def __init__(self, folder: Folder, schema: str, dated_by: str | None = None):
+    def __init__(
+        self, folder: Folder, schema: str, dated_by: str | None = None, in_time_order: bool = False
+    ):
         self.folder = folder
         self.schema = schema
         self.dated_by = dated_by
+        self.in_time_order = in_time_order
         self.columns = column_names(schema)
         self._batch_prefix = "day=*/batch=" if dated_by else "batch="
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows`` as batch number ``batch``, unless that batch is there already."""
-        folders = {"day": _filing_day(bucket(self.dated_by, DAY))} if self.dated_by else {}
+        rows = rows.selectExpr(*self.columns)
+        if self.dated_by:
+            rows = rows.selectExpr("*", f"{_filing_day(bucket(self.dated_by, DAY))} AS day")
+            rows = rows if self.in_time_order else rows.hint("rebalance", "day")
         with self.folder.staging() as staging:
-            write_batch(rows.selectExpr(*self.columns), staging, batch, folders)
+            write_batch(rows, staging, batch, ["day"] if self.dated_by else [])
             adopt_batches(staging, self.folder)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of ``rows`` whose key the table lacks."""
+        """Add those of ``rows`` whose key the table lacks. A key must keep to one day."""
         if self.folder.has("*=*"):
-            rows = rows.join(self.read(), list(keys), "left_anti")
+            stored = self.read(self.days_near(rows) if self.dated_by else None)
+            rows = rows.join(stored, list(keys), "left_anti")
         # Numbering by the clock keeps clear of the micro-batches a stream may add to this table.
         self.append(rows, time_ns() // 1000)
 
@@ -156,12 +165,10 @@ def batch_numbers(folder: Folder, prefix: str = "batch=") -> set[int]:
     return {int(name.removeprefix("batch=")) for name in folder.glob(f"{prefix}*")}
 
 
-def write_batch(rows: DataFrame, staging: Folder, batch: int, folders: dict[str, str]) -> None:
-    """Write ``rows`` to ``<folders>/batch=N``, where ``folders`` maps names to expressions."""
-    folders = {**folders, "batch": f"{batch}L"}
-    others = [column for column in rows.columns if column not in folders]
-    filed = rows.selectExpr(*others, *(f"{sql} AS {name}" for name, sql in folders.items()))
-    filed.write.partitionBy(*folders).parquet(staging.path)
+def write_batch(rows: DataFrame, staging: Folder, batch: int, filed_by: Sequence[str]) -> None:
+    """Write ``rows`` to a folder ``batch=N`` below the folders of the columns ``filed_by``."""
+    numbered = rows.selectExpr("*", f"{batch}L AS batch")
+    numbered.write.partitionBy(*filed_by, "batch").parquet(staging.path)
 
 
 def adopt_batches(staging: Folder, target: Folder) -> None:

@@ -75,7 +75,7 @@ def publish(records: DataFrame, folder: Folder, batch: int) -> None:
     One Spark job serves all topics. A topic that already has this ``batch`` is left alone.
     """
     with folder.staging() as staging:
-        write_batch(records, staging, batch, {"topic": "topic"})
+        write_batch(records, staging, batch, ["topic"])
         for name in staging.glob("topic=*"):
             adopt_batches(staging / name, folder / name.removeprefix("topic="))
 

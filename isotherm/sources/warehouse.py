@@ -10,11 +10,11 @@ def feed_table(folder: Folder) -> Table:
 
 
 def readings_table(folder: Folder) -> Table:
-    return Table(folder / "readings", schemas.READINGS, dated_by="ts")
+    return Table(folder / "readings", schemas.READINGS, dated_by="ts", in_time_order=True)
 
 
 def alerts_table(folder: Folder) -> Table:
-    return Table(folder / "alerts", schemas.ALERTS, dated_by="ts")
+    return Table(folder / "alerts", schemas.ALERTS, dated_by="ts", in_time_order=True)
 
 
 def pairs_table(folder: Folder) -> Table:

@@ -12,7 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from isotherm.functions.clock import TICK, bucket, buckets_within
+from isotherm.functions.clock import HOUR, TICK, bucket, buckets_within
 from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import stack
 from isotherm.operators.matching import KEYED, match_tallies
@@ -57,14 +57,15 @@ def near(stored: DataFrame, new: DataFrame, window: timedelta) -> DataFrame:
     width = 2 * window + TICK
     touched = new.selectExpr("station_id", f"explode({buckets_within('ts', window, width)}) _cell")
     cells = stored.selectExpr("*", f"{bucket('ts', width)} AS _cell")
-    return probably_among(cells, touched, ["station_id", "_cell"]).drop("_cell")
+    hour = f"_cell DIV {max(HOUR // width, 1)}"
+    return probably_among(cells, touched, ["station_id", "_cell"], section=hour).drop("_cell")
 
 
 class Journal:
     """Every record that has arrived, filed by day and micro-batch."""
 
     def __init__(self, folder: Folder, window: timedelta):
-        self.table = Table(folder / "journal", JOURNAL, dated_by="ts")
+        self.table = Table(folder / "journal", JOURNAL, dated_by="ts", in_time_order=True)
         self.window = window
 
     def record(self, checked: DataFrame, batch: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every job with a fixed result gives the same rows as its SQL statement."""
 
+import re
+
 import pytest
 
 from isotherm.jobs import all_jobs
@@ -10,12 +12,19 @@ JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if result_sql(job)]
 OPEN_ENDED = [name for name in JOBS if name not in STATED]
 
+# All rows may meet in one task only after each task has reduced its own to a single one.
+INTO_ONE_TASK = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys=\[\], functions=\[partial_)"
+UNSCALABLE = re.compile(f"CartesianProduct|NestedLoopJoin|EvalPython|{INTO_ONE_TASK}")
+
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
 def test_job_matches_its_sql(spark, sources, dataset, name):
     source = sources[dataset]
-    assert_matches_sql(JOBS[name](spark, source), JOBS[name], source)
+    result = JOBS[name](spark, source)
+    assert_matches_sql(result, JOBS[name], source)
+
+    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)

@@ -1,3 +1,4 @@
+from isotherm.operators import skew
 from isotherm.operators.skew import balanced_join, probably_among, with_group_totals
 
 
@@ -31,3 +32,11 @@ def test_the_filter_keeps_every_wanted_row_and_few_others(spark):
     kept = probably_among(spark.range(200_000), wanted, ["id"])
     assert wanted.exceptAll(kept).isEmpty()
     assert kept.count() < 20_100
+
+
+def test_a_flood_in_one_section_does_not_blunt_the_filter_for_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 8 * skew.FILTER_SECTIONS)
+    wanted = spark.range(1_000_000, 2_000_000).union(spark.range(5))
+    kept = probably_among(spark.range(100_000), wanted, ["id"], section="id DIV 1000000")
+    assert spark.range(5).exceptAll(kept).isEmpty()
+    assert kept.count() < 2000
