@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from isotherm.sources.schemas import SENSOR_FIELDS
 
+FORMAT = "kafka"
 SCHEME = "kafka://"
 
 # Offsets repeat across partitions, so seq leaves room for the partition number below the offset.
@@ -28,12 +29,12 @@ def subscribe(
         "startingOffsets": "earliest",
         "includeHeaders": "true",
     }
-    return from_kafka(reader.format("kafka").options(**defaults | (options or {})).load())
+    return from_kafka(reader.format(FORMAT).options(**defaults | (options or {})).load())
 
 
 def send(records: DataFrame, address: str) -> None:
     """Write each record to the Kafka topic that it names, at least once."""
-    writer = to_kafka(records).write.format("kafka")
+    writer = to_kafka(records).write.format(FORMAT).mode("append")
     writer.option("kafka.bootstrap.servers", address.removeprefix(SCHEME)).save()
 
 

@@ -59,7 +59,8 @@ def run_application(
     readings, alerts = (
         topic.published_in(job.folder).stream() for topic in (topics.READINGS, topics.ALERTS)
     )
-    add_report_stages(job, ALL_REPORTS, arrivals(readings, alerts, rules), rules)
+    records = arrivals(readings, alerts, rules)
+    add_report_stages(job, ALL_REPORTS, records, rules, in_time_order=False)
     job.run()
     return result_figures(ResultTopics(job.folder, ALL_REPORTS).current())
 

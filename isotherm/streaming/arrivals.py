@@ -64,8 +64,8 @@ def near(stored: DataFrame, new: DataFrame, window: timedelta) -> DataFrame:
 class Journal:
     """Every record that has arrived, filed by day and micro-batch."""
 
-    def __init__(self, folder: Folder, window: timedelta):
-        self.table = Table(folder / "journal", JOURNAL, dated_by="ts", in_time_order=True)
+    def __init__(self, folder: Folder, window: timedelta, in_time_order: bool = True):
+        self.table = Table(folder / "journal", JOURNAL, "ts", in_time_order)
         self.window = window
 
     def record(self, checked: DataFrame, batch: int) -> DataFrame:

@@ -121,7 +121,9 @@ class StreamJob:
     def _claim_folder(self, owner: str) -> None:
         marker = self.folder / "_job.txt"
         if not marker.exists():
-            marker.write_text(owner)
+            with self.folder.staging() as draft:
+                draft.write_text(owner)
+                draft.move_to(marker)
         elif (present := marker.read_text()) != owner:
             raise ValueError(f"{self.folder.path} holds the output of {present}, not of {owner}")
 

@@ -71,7 +71,8 @@ def stream_catalog_station_stats(
     def upsert_labelled(changed: DataFrame, batch: int) -> None:
         labels = read_catalog(spark, catalog or source).selectExpr("*", "true AS is_listed")
         with cached(changed):
-            labels = probably_among(labels, changed, ["station_id"])
+            # The first micro-batch is the backlog, which touches nearly every station anyway.
+            labels = probably_among(labels, changed, ["station_id"]) if batch else labels
             labelled = changed.join(labels, "station_id", "left")
             table.upsert(labelled.selectExpr("*", "is_listed IS TRUE AS in_catalog"), batch)
 

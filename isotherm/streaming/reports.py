@@ -210,9 +210,13 @@ def add_report_stages(
     records: DataFrame,
     rules: Rules,
     quarantine: Table | None = None,
+    in_time_order: bool = True,
 ) -> None:
-    """Add to ``job`` the two queries that keep the ``wanted`` reports current from ``records``."""
-    journal = Journal(job.folder, rules.window)
+    """Add to ``job`` the two queries that keep the ``wanted`` reports current from ``records``.
+
+    Records that have been shuffled since they left their topic are not ``in_time_order``.
+    """
+    journal = Journal(job.folder, rules.window, in_time_order)
     schema = f"report int, group_key string, {tally_schema(measures_for(wanted))}"
     increments = Table(job.folder / "increments", schema)
 

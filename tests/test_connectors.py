@@ -1,12 +1,85 @@
-"""Kafka's row formats, checked without a broker, and the catalog in an embedded database."""
+"""Kafka, through a stand-in for its connector, and the catalog in an embedded database."""
 
+from collections import Counter
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceArrowWriter,
+    DataSourceReader,
+    DataSourceStreamReader,
+    InputPartition,
+    WriterCommitMessage,
+)
 
 from isotherm.operators.records import accepted, check_feed
-from isotherm.sources import kafka
+from isotherm.plans.reports import red_alert_min_temp_by_station
+from isotherm.sources import kafka, topics
 from isotherm.sources.catalog import read_catalog
 from isotherm.streaming import StreamOptions
-from isotherm.streaming.reports import stream_alert_count_by_type
+from isotherm.streaming.reports import stream_all_results
+from tests.comparing import assert_matches_sql
+
+BROKER = "kafka://broker.invalid:9092"
+
+
+@pytest.fixture
+def sent(spark, sources, tmp_path, monkeypatch) -> Path:
+    """Serve the ``by hand`` topics in place of Kafka, and return the folder of what is sent."""
+    paths = {t.wire_name: t.path(sources["by hand"]) for t in (topics.READINGS, topics.ALERTS)}
+
+    class Consumer:
+        def __init__(self, options):
+            assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
+            self.path = paths[options["subscribe"]]
+
+        def partitions(self, *offsets):
+            return [InputPartition(0)]
+
+        def read(self, partition):
+            for row in pq.read_table(self.path).to_pylist():
+                key, value = row["record_key"].encode(), row["record_value"].encode()
+                yield key, value, 0, row["seq"], row["ts"], None
+
+    class BatchConsumer(Consumer, DataSourceReader):
+        pass
+
+    class StreamConsumer(Consumer, DataSourceStreamReader):
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def latestOffset(self):
+            return {"offset": 1}
+
+    class Producer(DataSourceArrowWriter):
+        def write(self, batches):
+            for batch in batches:
+                pq.write_table(pa.table(batch), tmp_path / f"{uuid4()}.parquet")
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        def schema(self):
+            return (
+                "key binary, value binary, partition int, offset bigint, timestamp timestamp,"
+                " headers array<struct<key string, value binary>>"
+            )
+
+        def reader(self, schema):
+            return BatchConsumer(self.options)
+
+        def streamReader(self, schema):
+            return StreamConsumer(self.options)
+
+        def writer(self, schema, overwrite):
+            return Producer()
+
+    spark.dataSource.register(StandIn)
+    monkeypatch.setattr(kafka, "FORMAT", StandIn.name())
+    return tmp_path
 
 
 def as_consumed(produced):
@@ -46,14 +119,18 @@ def test_other_producers_records_get_kafkas_time_and_a_unique_seq(spark):
     assert polls.select("seq").distinct().count() == 4
 
 
-def test_published_updates_are_forwarded(spark, sources, monkeypatch):
-    sent = []
-    monkeypatch.setattr(kafka, "send", lambda rows, _: sent.extend(kafka.to_kafka(rows).collect()))
-    options = StreamOptions(forward_to="kafka://broker.invalid:9092")
-    counts = dict(stream_alert_count_by_type(spark, sources["small"], options=options).collect())
+def test_a_batch_job_reads_from_kafka(spark, sources, sent):
+    job = red_alert_min_temp_by_station
+    assert_matches_sql(job(spark, BROKER), job, sources["by hand"])
+
+
+def test_the_reports_run_from_kafka_to_kafka(spark, sources, sent):
+    results = stream_all_results(spark, BROKER, options=StreamOptions(forward_to=BROKER))
+    assert_matches_sql(results, stream_all_results, sources["by hand"])
 
-    assert len(sent) == len(counts)
-    assert ("results-requirement-6", "red", f'{{"type":"red","count":{counts["red"]}}}') in sent
+    records = Counter(tuple(row.values()) for row in pq.read_table(sent).to_pylist())
+    assert records.total() == results.count()
+    assert records["results-requirement-9", "red", '{"minTemp":"-5,5"}'] == 1
 
 
 @pytest.mark.parametrize("size", [0, 100])
