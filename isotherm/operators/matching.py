@@ -22,7 +22,7 @@ from isotherm.functions.clock import (
 )
 from isotherm.operators.grouping import aggregate, fan_out, stack
 from isotherm.operators.skew import balanced_join, with_salt
-from isotherm.operators.tallies import BASIC, MEASURES, merge_tallies, tally, unit_tallies
+from isotherm.operators.tallies import BASIC, tally
 from isotherm.operators.timeline import Timeline, running
 from isotherm.sources.schemas import PAIRS, column_names
 from isotherm.sources.storage import materialize
@@ -68,9 +68,8 @@ def count_nearby(
         )
         timeline = Timeline(rows, [*keys, "_bucket"], ["ts", "_is_probe"])
     else:
-        timeline = Timeline.of(
-            stack(marked, fan_out(instants, [up, down])), keys, ["ts", "_is_probe"]
-        )
+        rows = stack(marked, fan_out(instants, [up, down]).drop("_from"))
+        timeline = Timeline.of(rows, keys, ["ts", "_is_probe"])
     sums = {name: running("sum", f"coalesce(_step * _{name}, 0)") for name in counts}
     return timeline.add(**sums).rows().where("_is_probe").selectExpr(*probes.columns, *counts)
 
@@ -163,61 +162,5 @@ def join_live(
     return pairs.drop(F.col("a.station_id")).selectExpr(*column_names(PAIRS))
 
 
-def readings_around(alerts: DataFrame, readings: DataFrame, window: timedelta) -> DataFrame:
-    """Add to each alert the basic tally of its readings, and its ``nearest`` (``seq, temp``).
-
-    With buckets as long as an alert's reach, that reach is the tail of one bucket and the head
-    of the next. The alert therefore sends a probe to each: one reads a backward scan from where
-    the reach opens, the other a forward scan up to where it closes. Two more probes, at the
-    alert's own time, pick up the neighbouring readings. Alerts must be unique by ``seq``.
-    """
-    length = 2 * window + TICK
-    opening, reading, centre, closing = range(4)
-    first = bucket(shift("ts", -window), length)
-    probes = fan_out(
-        alerts.selectExpr("station_id", "seq", "ts", f"struct({', '.join(alerts.columns)}) _alert"),
-        [
-            f"{first} AS _bucket, {shift('ts', -window)} AS _time, {opening} AS _role",
-            f"{first} AS _bucket, ts AS _time, {centre} AS _role",
-            f"{first} + 1 AS _bucket, ts AS _time, {centre} AS _role",
-            f"{first} + 1 AS _bucket, {shift('ts', window)} AS _time, {closing} AS _role",
-        ],
-    ).drop("ts")
-    points = readings.where(KEYED).selectExpr(
-        "station_id",
-        "seq",
-        "temp",
-        f"{bucket('ts', length)} AS _bucket",
-        "ts AS _time",
-        f"{reading} AS _role",
-    )
-    rows = stack(probes, unit_tallies(points))
-    timeline = Timeline.of(rows, ["station_id", "_bucket"], ["_time", "_role", "seq"])
-
-    neighbour = f"IF(_role = {reading}, struct(_time, {{tie}} AS tie, seq, temp), NULL)"
-    scanned = timeline.add(
-        _before=running("max", neighbour.format(tie="~seq")),
-        _after=running("min", neighbour.format(tie="seq"), backward=True),
-        **{f"_head_{name}": running(MEASURES[name].merge, name) for name in BASIC},
-        **{f"_tail_{name}": running(MEASURES[name].merge, name, backward=True) for name in BASIC},
-    )
-
-    def candidate(side: str) -> str:
-        distance = f"abs({micros_between('_alert.ts', f'{side}._time')})"
-        ranked = f"struct({distance} AS distance, {side}.seq, {side}.temp)"
-        return f"IF({distance} <= {micros(window)}, {ranked}, NULL)"
-
-    def share(m: str) -> str:
-        return f"CASE _role WHEN {opening} THEN _tail_{m} WHEN {closing} THEN _head_{m} END"
-
-    parts = scanned.rows().where(f"_role != {reading}")
-    parts = parts.selectExpr(
-        "_alert.*",
-        f"least({candidate('_before')}, {candidate('_after')}) AS nearest",
-        *(f"{share(m)} AS {m}" for m in BASIC),
-    )
-    return merge_tallies(parts, alerts.columns, "min(nearest) AS nearest")
-
-
 def _is_near(window: timedelta) -> str:
     return f"abs({micros_between('alert_ts', 'ts')}) <= {micros(window)}"

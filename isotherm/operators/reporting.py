@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.grouping import fan_out, stack
 from isotherm.operators.matching import KEYED, match_tallies
-from isotherm.operators.tallies import MEASURES, merge_tallies, repeat_tallies, tally
+from isotherm.operators.tallies import BASIC, MEASURES, merge_tallies, repeat_tallies, tally
 from isotherm.reports import PAIRED_ALERTS, TOPIC_PREFIX, Figure, Over, Report
 from isotherm.rules import Rules
 
@@ -42,15 +42,19 @@ def tally_pairs(
     alerts: DataFrame,
     rules: Rules,
     match: Callable[..., DataFrame] = match_tallies,
+    as_sent: bool = True,
 ) -> DataFrame:
-    """Report tallies of ``reports`` over pairs. A reading counts once per alert that it matches."""
+    """Report tallies of ``reports`` over pairs. A reading counts once per alert that it matches.
+
+    Only publishing needs the extreme temperatures ``as_sent``, and it is cheaper to go without.
+    """
     matched = match(
         readings.where(KEYED),
         alerts,
         rules.window,
         counts={report.over.value: PAIRED_ALERTS[report.over] for report in reports},
         by=sorted({report.group for report in reports if not report.is_network_wide}),
-        measures=measures_for(reports),
+        measures=[name for name in measures_for(reports) if as_sent or name in BASIC],
     )
     groups = (
         f"{report.number} AS report, {report.group} AS group_key, {report.over.value} AS times"

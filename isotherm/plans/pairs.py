@@ -13,14 +13,9 @@ from isotherm.functions.temperature import band_start
 from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import aggregate
 from isotherm.operators.lateness import default_patience, with_lag
-from isotherm.operators.matching import (
-    ALERT_SIDE,
-    READING_SIDE,
-    list_pairs,
-    match_tallies,
-    readings_around,
-)
+from isotherm.operators.matching import ALERT_SIDE, READING_SIDE, list_pairs, match_tallies
 from isotherm.operators.records import accepted
+from isotherm.operators.surroundings import readings_around
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources.inputs import ALERTS, READINGS, load_alerts, load_readings
 from isotherm.sources.storage import materialize, output_folder

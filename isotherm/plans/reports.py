@@ -12,7 +12,7 @@ from isotherm import reports
 from isotherm.functions.temperature import fahrenheit
 from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import aggregate, stack
-from isotherm.operators.matching import match_tallies, readings_around
+from isotherm.operators.matching import match_tallies
 from isotherm.operators.records import accepted, rejected, without_valid_json
 from isotherm.operators.reporting import (
     report_table,
@@ -22,6 +22,7 @@ from isotherm.operators.reporting import (
     tally_records,
     tally_reports,
 )
+from isotherm.operators.surroundings import readings_around
 from isotherm.operators.tallies import merge_tallies
 from isotherm.reports import ALL_REPORTS, PAIR_REPORTS, Over, Report
 from isotherm.rules import DEFAULT_RULES, Rules
@@ -127,7 +128,7 @@ def publish_results(
     Each export is a new batch of the topics. ``forward_to`` is a Kafka address that also gets it.
     """
     readings = materialize(load_readings(spark, source).drop("arrived_at"))
-    alerts = materialize(load_alerts(spark, source, rules))
+    alerts = materialize(load_alerts(spark, source, rules).drop("arrived_at", "seq", "date"))
     tallies = tally_reports(ALL_REPORTS, readings, alerts, rules)
 
     results = ResultTopics(output_folder(spark, output), ALL_REPORTS)
@@ -144,8 +145,10 @@ def wide_window_alert_results(
 ) -> DataFrame:
     """Reports 7, 8, 9 and 11 with an hour's window and a week's lookback, and their pair counts."""
     readings, alerts = load_readings(spark, source), load_alerts(spark, source, rules)
-    records = result_records(PAIR_REPORTS, tally_pairs(PAIR_REPORTS, readings, alerts, rules))
-    return records.selectExpr("report", "record_key AS group_key", "temp", "n AS pair_count")
+    tallies = tally_pairs(PAIR_REPORTS, readings, alerts, rules, as_sent=False)
+    values = (f"WHEN {each.number} THEN {each.figures[0].statistic.value}" for each in PAIR_REPORTS)
+    temp = f"CASE report {' '.join(values)} END AS temp"
+    return tallies.selectExpr("report", "group_key", temp, "n AS pair_count")
 
 
 def station_report(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -215,5 +218,5 @@ def _report(
         tallies = tally_records([report], load_alerts(spark, source))
     else:
         readings, alerts = load_readings(spark, source), load_alerts(spark, source, rules)
-        tallies = tally_pairs([report], readings, alerts, rules)
+        tallies = tally_pairs([report], readings, alerts, rules, as_sent=False)
     return report_table(report, tallies)

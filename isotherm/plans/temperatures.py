@@ -7,24 +7,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import (
-    DAY,
-    HOUR,
-    bucket,
-    bucket_start,
-    instant,
-    micros,
-    shift,
-    utc_day,
-)
+from isotherm.functions.clock import DAY, HOUR, bucket, bucket_start, instant, micros, utc_day
 from isotherm.operators.clipping import clipped_means
-from isotherm.operators.grouping import aggregate, fan_out
+from isotherm.operators.grouping import aggregate
 from isotherm.operators.incremental import add_to_stored
-from isotherm.operators.matching import KEYED
+from isotherm.operators.surroundings import with_trailing_totals
 from isotherm.operators.tallies import BASIC, MEASURES, STATISTICS, tally, tally_schema
 from isotherm.operators.timeline import Timeline, running
 from isotherm.sources.inputs import load_readings, load_working_readings
-from isotherm.sources.storage import Folder, cached, materialize, output_folder
+from isotherm.sources.storage import Folder, cached, output_folder
 from isotherm.sources.tables import KeyedTable
 
 # The arrival times, in UTC, at which one load ends and the next begins.
@@ -42,39 +33,10 @@ def station_running_stats(spark: SparkSession, source: str) -> DataFrame:
 def station_trailing_avg_temp(
     spark: SparkSession, source: str, span: timedelta = 2 * HOUR
 ) -> DataFrame:
-    """For each reading, its station's mean over the ``span`` up to and including its time.
-
-    With buckets as long as the span, that is the head of the reading's own bucket plus the tail
-    of the one before. So a temperature is placed once where it enters and once, a span later,
-    where it expires; a forward scan adds up the former and a backward scan the latter. A sliding
-    frame would add up the whole span again for every row.
-    """
-    readings = load_readings(spark, source).where(KEYED)
-    readings = materialize(readings.selectExpr("seq", "station_id", "ts", "temp"))
-    enters, expires, asks = range(3)
-    events = fan_out(
-        readings,
-        [
-            f"ts AS moment, {enters} AS role",
-            f"{shift('ts', span)} AS moment, {expires} AS role",
-            f"ts AS moment, {asks} AS role",
-        ],
-    ).selectExpr("seq", "station_id", "temp", "moment", "role", f"{bucket('moment', span)} AS part")
-    timeline = Timeline.of(events, ["station_id", "part"], ["moment", "role", "seq"], stored=True)
-    sums = timeline.add(
-        head_count=running("sum", f"int(role = {enters})"),
-        head_total=running("sum", f"IF(role = {enters}, temp, 0)"),
-        tail_count=running("sum", f"int(role = {expires})", backward=True),
-        tail_total=running("sum", f"IF(role = {expires}, temp, 0)", backward=True),
-    )
-    answers = sums.rows().where(f"role = {asks}")
-    return answers.selectExpr(
-        "seq",
-        "station_id",
-        "moment AS ts",
-        "head_count + tail_count AS reading_count",
-        "(head_total + tail_total) / (head_count + tail_count) AS avg_temp",
-    )
+    """For each reading, its station's mean over the ``span`` up to and including its time."""
+    totals = with_trailing_totals(load_readings(spark, source), span)
+    figures = ("n AS reading_count", "total / n AS avg_temp")
+    return totals.selectExpr("seq", "station_id", "ts", *figures)
 
 
 def daily_temp_rollup(spark: SparkSession, source: str) -> DataFrame:

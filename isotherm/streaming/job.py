@@ -115,7 +115,11 @@ class StreamJob:
                 query.stop()
 
     def _start(self, stage: DataStreamWriter) -> StreamingQuery:
-        with _STARTING, _session_defaults(self.spark, QUERY_DEFAULTS):
+        defaults, context = dict(QUERY_DEFAULTS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Spark's 200 state stores would take one machine many seconds per micro-batch.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _STARTING, _session_defaults(self.spark, defaults):
             return stage.start()
 
     def _claim_folder(self, owner: str) -> None:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,10 +28,12 @@ from tests.comparing import assert_matches_sql
 BROKER = "kafka://broker.invalid:9092"
 
 
-@pytest.fixture
-def sent(spark, sources, tmp_path, monkeypatch) -> Path:
-    """Serve the ``by hand`` topics in place of Kafka, and return the folder of what is sent."""
-    paths = {t.wire_name: t.path(sources["by hand"]) for t in (topics.READINGS, topics.ALERTS)}
+def kafka_stand_in(source: str, sent: Path) -> type[DataSource]:
+    """A connector that serves the topics in ``source`` and files what it is given in ``sent``.
+
+    Its classes are local so that they are shipped to Spark's workers whole, not by name.
+    """
+    paths = {topic.wire_name: topic.path(source) for topic in (topics.READINGS, topics.ALERTS)}
 
     class Consumer:
         def __init__(self, options):
@@ -58,7 +61,7 @@ def sent(spark, sources, tmp_path, monkeypatch) -> Path:
     class Producer(DataSourceArrowWriter):
         def write(self, batches):
             for batch in batches:
-                pq.write_table(pa.table(batch), tmp_path / f"{uuid4()}.parquet")
+                pq.write_table(pa.table(batch), sent / f"{uuid4()}.parquet")
             return WriterCommitMessage()
 
     class StandIn(DataSource):
@@ -77,9 +80,7 @@ def sent(spark, sources, tmp_path, monkeypatch) -> Path:
         def writer(self, schema, overwrite):
             return Producer()
 
-    spark.dataSource.register(StandIn)
-    monkeypatch.setattr(kafka, "FORMAT", StandIn.name())
-    return tmp_path
+    return StandIn
 
 
 def as_consumed(produced):
@@ -119,16 +120,16 @@ def test_other_producers_records_get_kafkas_time_and_a_unique_seq(spark):
     assert polls.select("seq").distinct().count() == 4
 
 
-def test_a_batch_job_reads_from_kafka(spark, sources, sent):
-    job = red_alert_min_temp_by_station
-    assert_matches_sql(job(spark, BROKER), job, sources["by hand"])
-
+def test_jobs_run_from_kafka_to_kafka(spark, sources, tmp_path):
+    connector = kafka_stand_in(sources["by hand"], sent=tmp_path)
+    spark.dataSource.register(connector)
+    with patch.object(kafka, "FORMAT", connector.name()):
+        coldest = red_alert_min_temp_by_station(spark, BROKER)
+        results = stream_all_results(spark, BROKER, options=StreamOptions(forward_to=BROKER))
 
-def test_the_reports_run_from_kafka_to_kafka(spark, sources, sent):
-    results = stream_all_results(spark, BROKER, options=StreamOptions(forward_to=BROKER))
+    assert_matches_sql(coldest, red_alert_min_temp_by_station, sources["by hand"])
     assert_matches_sql(results, stream_all_results, sources["by hand"])
-
-    records = Counter(tuple(row.values()) for row in pq.read_table(sent).to_pylist())
+    records = Counter(tuple(row.values()) for row in pq.read_table(tmp_path).to_pylist())
     assert records.total() == results.count()
     assert records["results-requirement-9", "red", '{"minTemp":"-5,5"}'] == 1
 

@@ -5,7 +5,8 @@ from datetime import timedelta
 
 import pytest
 
-from isotherm.operators.matching import list_pairs, match_tallies, readings_around, unmatched_alerts
+from isotherm.operators.matching import list_pairs, match_tallies, unmatched_alerts
+from isotherm.operators.surroundings import readings_around
 from isotherm.operators.tallies import merge_tallies, repeat_tallies
 
 WINDOWS = [timedelta(0), timedelta(microseconds=3), timedelta(seconds=10), timedelta(hours=1)]
