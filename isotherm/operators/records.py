@@ -100,6 +100,11 @@ def rejected(checked: DataFrame, source: str) -> DataFrame:
     )
 
 
+def once_per_seq(records: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a row. Unlike ``distinct``, this keeps the sign of a zero."""
+    return records.dropDuplicates(["seq"])
+
+
 def without_valid_json(checked: DataFrame) -> DataFrame:
     """Keep the raw value only where quarantine needs it, which makes a cached copy much smaller."""
     return checked.withColumn("record_value", F.expr("IF(reason IS NULL, NULL, record_value)"))

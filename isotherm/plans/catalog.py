@@ -9,6 +9,7 @@ from isotherm.operators.components import connected_components
 from isotherm.operators.derive import with_envelope
 from isotherm.operators.grouping import aggregate, latest, stack
 from isotherm.operators.matching import KEYED
+from isotherm.operators.records import once_per_seq
 from isotherm.operators.skew import with_group_totals
 from isotherm.operators.timeline import Timeline, following, previous, running
 from isotherm.sources import kafka, schemas, topics
@@ -84,7 +85,7 @@ def station_history(spark: SparkSession, source: str, output: str | None = None)
     polls = load_feed(spark, source).selectExpr("station_id", "ts", "seq", "station", "location")
     label = "struct(station, location)"
     numbered = (
-        Timeline.of(polls.distinct(), ["station_id"], ["ts", "seq"])
+        Timeline.of(once_per_seq(polls), ["station_id"], ["ts", "seq"])
         .add(before=previous(label), after=following(f"struct(ts, {label} AS label)"))
         .add(changes=running("sum", f"int(before IS DISTINCT FROM {label})"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators.derive import alert_records, reading_records, to_alerts, to_readings
+from isotherm.operators.records import once_per_seq
 from isotherm.sources import topics
 from isotherm.sources.inputs import load_feed
 from isotherm.sources.storage import Folder, output_folder
@@ -10,12 +11,12 @@ from isotherm.sources.storage import Folder, output_folder
 
 def derive_readings(spark: SparkSession, source: str, temp: str = "sensor_temp") -> DataFrame:
     """One typed reading per poll with a finite ``temp``, which may be any SQL expression."""
-    return to_readings(load_feed(spark, source).distinct(), temp)
+    return to_readings(once_per_seq(load_feed(spark, source)), temp)
 
 
 def derive_alerts(spark: SparkSession, source: str, state: str = "sensor_state") -> DataFrame:
     """One typed alert, dated on arrival, per poll with a ``state``, which may be any SQL."""
-    return to_alerts(load_feed(spark, source).distinct(), state)
+    return to_alerts(once_per_seq(load_feed(spark, source)), state)
 
 
 def publish_readings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

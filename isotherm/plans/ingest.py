@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.functions.temperature import is_finite
 from isotherm.operators.grouping import stack
-from isotherm.operators.records import accepted, check_readings, rejected, without_valid_json
+from isotherm.operators.records import (
+    accepted,
+    check_readings,
+    once_per_seq,
+    rejected,
+    without_valid_json,
+)
 from isotherm.sources import schemas
 from isotherm.sources.catalog import read_catalog
 from isotherm.sources.inputs import ALERTS, FEED, READINGS, Input
@@ -83,7 +89,7 @@ def open_quarantine(spark: SparkSession, output: str) -> DataFrame:
 def _ingest(raw: Input, source: str, folder: Folder) -> Table:
     """Parse a topic once and send each record to its typed table or to quarantine."""
     checked = without_valid_json(raw.checked(folder.spark, source, by_day=True))
-    checked = checked.distinct() if raw.topic.redelivers else checked
+    checked = once_per_seq(checked) if raw.topic.redelivers else checked
     table, quarantine = raw.table(folder), quarantine_table(folder)
     with cached(checked), together(folder.spark) as start:
         start(table.insert_missing, accepted(checked), ["seq"])

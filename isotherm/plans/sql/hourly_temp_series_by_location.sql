@@ -1,5 +1,6 @@
 WITH measured AS (
-    SELECT location, floor(epoch_us(ts) / 3600e6)::BIGINT AS hour, count(*) AS n, avg(temp) AS mean
+    SELECT location, (epoch(time_bucket(INTERVAL 1 HOUR, ts)) / 3600)::BIGINT AS hour,
+           count(*) AS n, avg(temp) AS mean
     FROM working_readings
     GROUP BY ALL
 ),

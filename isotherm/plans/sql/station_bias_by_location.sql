@@ -1,5 +1,5 @@
 WITH hourly AS (
-    SELECT location, station_id, floor(epoch_us(ts) / 3600e6) AS hour, avg(temp) AS own
+    SELECT location, station_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour, avg(temp) AS own
     FROM working_readings
     WHERE station_id IS NOT NULL
     GROUP BY ALL

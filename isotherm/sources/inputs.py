@@ -57,5 +57,5 @@ def load_alerts(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES)
 
 
 def load_feed(spark: SparkSession, source: str) -> DataFrame:
-    """All valid polls. The feed may deliver a row twice; use ``distinct`` where that matters."""
+    """All valid polls. A row may be delivered twice; use ``once_per_seq`` where that matters."""
     return FEED.valid(spark, source)

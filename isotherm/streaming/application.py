@@ -9,7 +9,14 @@ from isotherm.functions.temperature import is_finite
 from isotherm.operators.derive import alert_records, reading_records, to_alerts, to_readings
 from isotherm.operators.grouping import stack
 from isotherm.operators.incremental import not_yet_stored
-from isotherm.operators.records import accepted, check_alerts, check_feed, check_readings, rejected
+from isotherm.operators.records import (
+    accepted,
+    check_alerts,
+    check_feed,
+    check_readings,
+    once_per_seq,
+    rejected,
+)
 from isotherm.operators.reporting import result_figures
 from isotherm.reports import ALL_REPORTS
 from isotherm.rules import DEFAULT_RULES, Rules
@@ -104,7 +111,7 @@ def _add_deriving_stage(job: StreamJob, derivations: Sequence[Derivation]) -> No
 
     def derive_batch(delivered: DataFrame, batch: int) -> None:
         with (
-            cached(delivered.distinct()) as polls,
+            cached(once_per_seq(delivered)) as polls,
             cached(not_yet_stored(polls, seen, ["seq"], batch)) as new,
             together(job.spark) as start,
         ):

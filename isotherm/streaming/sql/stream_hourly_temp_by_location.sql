@@ -1,4 +1,4 @@
-SELECT location, to_timestamp(floor(epoch_us(ts) / 3600e6) * 3600) AS hour_start,
+SELECT location, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start,
        count(*) AS reading_count, min(temp) AS min_temp, max(temp) AS max_temp,
        avg(temp) AS avg_temp
 FROM readings

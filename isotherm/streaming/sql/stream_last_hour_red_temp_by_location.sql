@@ -1,9 +1,4 @@
-WITH placed AS (
-    SELECT location, temp, floor(epoch_us(alert_ts) / 900e6) - unnest([0, 1, 2, 3]) AS quarter
-    FROM pairs
-    WHERE type = 'red'
-)
-SELECT location, to_timestamp(quarter * 900) AS window_start, count(*) AS pair_count,
-       max(temp) AS max_temp, avg(temp) AS avg_temp
-FROM placed
+SELECT location, time_bucket(INTERVAL 15 MINUTE, alert_ts) - to_minutes(age) AS window_start,
+       count(*) AS pair_count, max(temp) AS max_temp, avg(temp) AS avg_temp
+FROM (SELECT *, unnest([0, 15, 30, 45]) AS age FROM pairs WHERE type = 'red')
 GROUP BY ALL

@@ -120,7 +120,7 @@ IDS = [0, -5, 2, 3, 4, 2**63 - 1, -(2**63), None]
 TEMPERATURES = ["10,0", "10.0", " 10 ", 10.0, "-0.0", "-9.8", "-10", "51", "51.1", "1500", "-1,2E3"]
 ALERT_TYPES = ["red", "red", "red", "green", "green", "RED", "red ", ""]
 ODD_DATES = ["2024-01-30T22:00", "2099-01-01T00:00", "2024-02-30T00:00"]
-SENSOR_TEMPS = [0.25, 0.35, -0.04, 20.0, 18.4375, -9.95, None, math.nan, math.inf]
+SENSOR_TEMPS = [0.25, 0.35, -0.04, -0.0, 20.0, 18.4375, -9.95, None, math.nan, math.inf]
 BROKEN_VALUES = [None, "", "null", "[]", "{}", '{"station":"Alpha"', '{"payload":7}', "{} {}"]
 BROKEN_KEYS = ["", "st-1", " 1", "+1", "1.0", str(2**63)]
 
@@ -182,7 +182,7 @@ def awkward_network(seed: int = 0, size: int = 700) -> Network:
 
 
 def _add_set_pieces(network: Network) -> None:
-    """Add what chance would hardly produce: stuck sensors, nested outliers and a chain of names."""
+    """Add what chance would hardly produce, such as stuck sensors and a chain of names."""
     for hours in (0, 6, 6, 12, 18, 24):
         network.reading(20, at(-hours * 3600), "7,0" if hours else "7.0", "Stuck")
         network.reading(21, at(-min(hours, 18) * 4800), "7.0", "Too few times")
@@ -191,4 +191,7 @@ def _add_set_pieces(network: Network) -> None:
     for link in range(6):
         network.poll(40 - link, at(0), f"Chain {link}")
         network.poll(40 - link, at(1), f"Chain {link + 1}")
+    for year in (1500, 9000):
+        network.reading(24, datetime(year, 3, 1, tzinfo=UTC), "1e-320", "Wrong clock")
+        network.alert(24, datetime(year, 2, 28, 23, 59, 59, 999999, UTC), station="Wrong clock")
     network.alert(23, at(0), station="Alerts only")
