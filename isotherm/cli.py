@@ -110,8 +110,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             add("--alert-type", default=rules.alert_type, help="the type that counts as red")
         elif name == "options":
             add("--every", type=duration, help="keep running, with micro-batches this far apart")
-            add("--reader", type=setting, action="append", default=[], metavar="KEY=VALUE")
+            add("--reader", type=setting, action="append", default=[], help="source KEY=VALUE")
             add("--forward-to", help="kafka://host:port that also gets the published records")
         elif name not in ("spark", "source", "output"):
-            flag = f"--{name.replace('_', '-')}"
-            add(flag, default=parameter.default, **OPTION_TYPES[parameter.annotation])
+            flag, default = f"--{name.replace('_', '-')}", parameter.default
+            add(flag, default=default, help=f"({default})", **OPTION_TYPES[parameter.annotation])

@@ -106,6 +106,7 @@ def list_pairs(
     window: timedelta,
     reading_columns: Sequence[str] = READING_SIDE,
     alert_columns: Sequence[str] = ALERT_SIDE,
+    keys: Sequence[str] = ("station_id",),
 ) -> DataFrame:
     """One row per alert and matching reading, with the given columns of each side.
 
@@ -118,7 +119,7 @@ def list_pairs(
     candidates = balanced_join(
         readings.selectExpr("*", f"{bucket('ts', length)} AS _bucket"),
         alerts.selectExpr("*", f"explode({buckets_within('alert_ts', window, length)}) AS _bucket"),
-        ["station_id", "_bucket"],
+        [*keys, "_bucket"],
     )
     return candidates.where(_is_near(window)).drop("_bucket")
 

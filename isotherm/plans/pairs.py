@@ -50,17 +50,22 @@ def backfill_late_pairs(
     limit = micros(default_patience(rules.window) if patience is None else patience)
     sides = (READINGS, ALERTS)
     records = with_lag({raw.topic.name: read_topic(spark, source, raw.topic) for raw in sides})
+    records = records.selectExpr("*", f"lag_micros >= {limit} AS is_late")
     readings, alerts = (
         accepted(raw.check(records.where(f"source = '{raw.topic.name}'"))) for raw in sides
     )
-    pairs = list_pairs(
+    # Every reading looks for late alerts, but only a late one looks for punctual alerts as well.
+    # So the bulk of the pairs, those of two punctual records, is never formed.
+    sought = "explode(IF(is_late, array(true, false), array(true))) AS alert_late"
+    late = list_pairs(
         readings,
         flag_alerts(alerts, rules),
         rules.window,
-        [*READING_SIDE, f"lag_micros >= {limit} AS reading_late"],
-        [*ALERT_SIDE, f"lag_micros >= {limit} AS alert_late"],
+        [*READING_SIDE, "is_late AS reading_late", sought],
+        [*ALERT_SIDE, "is_late AS alert_late"],
+        keys=["station_id", "alert_late"],
     )
-    late = materialize(pairs.where("alert_late OR reading_late"))
+    late = materialize(late)
     pairs_table(output_folder(spark, output)).insert_missing(late, PAIR_KEY)
     return late.selectExpr(
         *PAIR_KEY, "station_id", "station", "location", "temp", "type", "alert_late", "reading_late"

@@ -85,6 +85,7 @@ class StreamJob:
         """Hand each micro-batch of ``rows`` to ``write``, which must be safe to repeat."""
         checkpoint = (self.folder / "_checkpoints" / name).path
         writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(write))
+        writer = writer.queryName(f"{name} to {self.folder.path}")
         self._stages.append(writer.option("checkpointLocation", checkpoint))
 
     def publish(self, records: DataFrame, batch: int) -> None:

@@ -12,7 +12,7 @@ from isotherm.operators.tallies import STATISTICS, tally, tally_schema
 from isotherm.rules import DEFAULT_RULES
 from isotherm.sources import schemas, topics
 from isotherm.sources.catalog import read_catalog
-from isotherm.sources.storage import cached, together
+from isotherm.sources.storage import cached, materialize, together
 from isotherm.sources.tables import KeyedTable, Table
 from isotherm.sources.warehouse import quarantine_table
 from isotherm.streaming.arrivals import IS_ALERT, IS_READING, IS_VALID, arrivals
@@ -70,11 +70,12 @@ def stream_catalog_station_stats(
 
     def upsert_labelled(changed: DataFrame, batch: int) -> None:
         labels = read_catalog(spark, catalog or source).selectExpr("*", "true AS is_listed")
-        with cached(changed):
-            # The first micro-batch is the backlog, which touches nearly every station anyway.
-            labels = probably_among(labels, changed, ["station_id"]) if batch else labels
-            labelled = changed.join(labels, "station_id", "left")
-            table.upsert(labelled.selectExpr("*", "is_listed IS TRUE AS in_catalog"), batch)
+        # The first micro-batch is the backlog, which touches nearly every station anyway.
+        if batch:
+            changed = materialize(changed)
+            labels = probably_among(labels, changed, ["station_id"])
+        labelled = changed.join(labels, "station_id", "left")
+        table.upsert(labelled.selectExpr("*", "is_listed IS TRUE AS in_catalog"), batch)
 
     readings = accepted(check_readings(job.topic(topics.READINGS))).where(KEYED)
     totals = tally(readings, ["station_id"]).selectExpr("station_id", *STATISTICS)

@@ -1,10 +1,13 @@
 """Streaming jobs across stops, crashes, late records and many micro-batches."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -168,6 +171,24 @@ def test_the_live_match_forgets_old_records_and_the_backfill_completes_it(spark,
     assert_matches_sql(pairs_table(Folder(spark, output)).read(), alert_reading_pairs, inbox)
 
 
+def test_over_many_micro_batches_the_live_match_misses_only_late_pairs(spark, sources, tmp_path):
+    for topic in (topics.READINGS, topics.ALERTS):
+        records = pq.read_table(topic.path(sources["small"])).sort_by("seq").combine_chunks()
+        folder = Path(topic.path(tmp_path))
+        folder.mkdir()
+        for index, part in enumerate(records.to_batches(len(records) // 4 + 1)):
+            pq.write_table(pa.table(part), folder / f"{index}.parquet")
+            os.utime(folder / f"{index}.parquet", (index + 1, index + 1))
+
+    options = StreamOptions(reader={"maxFilesPerTrigger": "1"})
+    emitted = stream_alert_reading_pairs(spark, str(tmp_path), options=options).collect()
+    found = {row[:2] for row in emitted}
+    late = {row[:2] for row in backfill_late_pairs(spark, str(tmp_path)).collect()}
+    every = set(query_valid(sources["small"], "SELECT alert_seq, reading_seq FROM pairs"))
+    assert len(found) == len(emitted)
+    assert every - late <= found <= every
+
+
 def test_a_late_alert_unites_two_stored_bursts(spark, tmp_path):
     network, midnight, sizes = Network(), 3600, []
     for delivery in ([midnight - 600, midnight + 600], [midnight]):
