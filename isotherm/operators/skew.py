@@ -98,10 +98,12 @@ def probably_among(
 ) -> DataFrame:
     """Keep all ``rows`` whose ``keys`` occur in ``wanted``, and by chance a few more.
 
-    This is a Bloom filter with one hash. It thins a large table without shuffling it, and what
-    is broadcast has a fixed greatest size however large ``wanted`` is. ``section`` is an integer
-    that follows from the keys, such as their hour. Each section gets its own part of the filter,
-    so a flood of wanted keys in the newest hour does not blunt it for the hours before.
+    This is a Bloom filter with one hash, so the keys must have the same types on both sides. It
+    thins a large table without shuffling it, and what is broadcast has a fixed greatest size
+    however large ``wanted`` is.
+
+    ``section`` is an integer that follows from the keys, such as their hour. Each section gets its
+    own part of the filter, so a flood of keys in the newest hour does not blunt it for the others.
     """
     digest = f"xxhash64({', '.join(keys)})"
     words = FILTER_WORDS // FILTER_SECTIONS

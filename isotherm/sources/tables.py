@@ -1,6 +1,6 @@
 """Parquet tables that can be written again after a failure without losing or doubling rows.
 
-Every write is a numbered batch. It goes to a hidden staging folder and is then renamed to
+Rows are added in numbered batches. Each goes to a hidden staging folder and is then renamed to
 ``[day=.../]batch=N``. A batch that is already there is left alone, which makes a retried
 micro-batch harmless. Nothing is overwritten or deleted, so a failed run cannot damage a table.
 """
@@ -116,23 +116,32 @@ class Table:
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole. Its newest batch is its content."""
+    """A table that is replaced as a whole. Its content is the highest folder ``version-N``.
+
+    The folders are not named like partitions, so Spark cannot read several at once by mistake.
+    """
+
+    PREFIX = "version-"
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content, and return them as stored."""
-        target = self.folder / f"batch={max(batch_numbers(self.folder), default=-1) + 1}"
+        target = self.folder / f"{self.PREFIX}{self._version() + 1}"
         with self.folder.staging() as staging:
             rows.write.parquet(staging.path)
             staging.move_to(target)
         return self.folder.spark.read.schema(rows.schema).parquet(target.path)
 
     def read(self) -> DataFrame:
-        newest = self.folder / f"batch={max(batch_numbers(self.folder), default=0)}"
+        newest = self.folder / f"{self.PREFIX}{self._version()}"
         return self.folder.spark.read.parquet(newest.path)
 
+    def _version(self) -> int:
+        names = self.folder.glob(f"{self.PREFIX}*")
+        return max((int(name.removeprefix(self.PREFIX)) for name in names), default=0)
+
 
 class KeyedTable:
     """A table with one row per key, kept as a log of changes in which the newest wins.
@@ -160,7 +169,7 @@ class KeyedTable:
         return newest.where("present").drop("batch", "present")
 
 
-def batch_numbers(folder: Folder, prefix: str = "batch=") -> set[int]:
+def batch_numbers(folder: Folder, prefix: str) -> set[int]:
     """The numbers of the batch folders that match the glob ``prefix``."""
     return {int(name.removeprefix("batch=")) for name in folder.glob(f"{prefix}*")}
 

@@ -8,7 +8,7 @@ from isotherm.functions.clock import instant
 from isotherm.operators.grouping import stack
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import topics
-from isotherm.sources.storage import materialize, scratch_folder
+from isotherm.sources.storage import materialize, scratch_folder, together
 from isotherm.streaming.reports import stream_all_results
 
 DEFAULT_STOP_AT = datetime(2024, 1, 16)
@@ -24,17 +24,22 @@ def resume_results_after_stop(
 
     The records that arrived before ``stop_at`` land in an inbox, and the reports work them off
     and stop. Then the rest lands, and new queries resume from the saved checkpoints. They read
-    only the new files, and match alerts and readings across the stop.
+    only the new files, and match alerts and readings across the stop. Run 2 is reported after
+    one more restart without new input, which must change nothing.
     """
     drill = scratch_folder(spark)
     inbox, output = (drill / "inbox").path, (drill / "output").path
-    before_stop = f"arrived_at < {instant(stop_at)}"
-    runs = []
-    for run, delivery in enumerate((before_stop, f"NOT {before_stop}"), start=1):
-        for topic in (topics.READINGS, topics.ALERTS):
-            records = topics.read_topic(spark, source, topic).where(delivery)
-            records.write.mode("append").parquet(topic.path(inbox))
-        # Left lazy, both runs would scan the same folders and Spark would reuse one for the other.
-        results = materialize(stream_all_results(spark, inbox, output, rules))
-        runs.append(results.selectExpr(f"{run} AS run", "*"))
-    return stack(*runs)
+
+    def deliver(condition: str) -> None:
+        with together(spark) as start:
+            for topic in (topics.READINGS, topics.ALERTS):
+                records = topics.read_topic(spark, source, topic).where(condition)
+                start(records.write.mode("append").parquet, topic.path(inbox))
+
+    deliver(f"arrived_at < {instant(stop_at)}")
+    # Left lazy, both results would scan the same folders and Spark would reuse one for the other.
+    at_the_stop = materialize(stream_all_results(spark, inbox, output, rules))
+    deliver(f"arrived_at >= {instant(stop_at)}")
+    stream_all_results(spark, inbox, output, rules)
+    at_the_end = stream_all_results(spark, inbox, output, rules)
+    return stack(at_the_stop.selectExpr("1 AS run", "*"), at_the_end.selectExpr("2 AS run", "*"))
