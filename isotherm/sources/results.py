@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from isotherm.operators.grouping import latest, stack
 from isotherm.reports import TOPIC_PREFIX, Report
-from isotherm.sources.storage import Folder
+from isotherm.sources.storage import OWNER_FILE, Folder
 from isotherm.sources.tables import batch_numbers
 from isotherm.sources.topics import publish
 
@@ -28,7 +28,12 @@ class ResultTopics:
         """Publish ``records`` as the whole new state, and return all that was published.
 
         A key that an earlier export had and this one lacks gets a tombstone: a null value.
+
+        Raises:
+            ValueError: If a streaming job publishes here. It numbers the batches itself.
         """
+        if (self.folder / OWNER_FILE).exists():
+            raise ValueError(f"{self.folder.path} belongs to a streaming job")
         batch = max(batch_numbers(self.folder, f"{TOPIC_PREFIX}*/batch="), default=-1) + 1
         if batch:
             tombstones = self.current().selectExpr("topic", *RESULT_KEY)

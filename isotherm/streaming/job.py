@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.sources import kafka, topics
-from isotherm.sources.storage import cached, output_folder, scratch_scope
+from isotherm.sources.storage import OWNER_FILE, cached, output_folder, scratch_scope
 
 # Options for the queries, where the session has not chosen its own.
 QUERY_DEFAULTS = {
@@ -23,6 +23,7 @@ QUERY_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+CHECKPOINTS = "_checkpoints"
 HEALTH_CHECK_SECONDS = 0.5
 
 _STARTING = Lock()
@@ -30,7 +31,7 @@ _STARTING = Lock()
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a streaming job runs. None of this affects its results.
+    """How a streaming job runs. These may change from one start to the next.
 
     Attributes:
         every: The time between micro-batches. ``None`` works off what is available and returns.
@@ -83,7 +84,7 @@ class StreamJob:
         mode: str = "append",
     ) -> None:
         """Hand each micro-batch of ``rows`` to ``write``, which must be safe to repeat."""
-        checkpoint = (self.folder / "_checkpoints" / name).path
+        checkpoint = (self.folder / CHECKPOINTS / name).path
         writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(write))
         writer = writer.queryName(f"{name} to {self.folder.path}")
         self._stages.append(writer.option("checkpointLocation", checkpoint))
@@ -126,7 +127,10 @@ class StreamJob:
             return stage.start()
 
     def _claim_folder(self, owner: str) -> None:
-        marker = self.folder / "_job.txt"
+        # Micro-batches would be numbered from 0 again, and be taken for repeats of the old ones.
+        if not (self.folder / CHECKPOINTS).exists() and self.folder.has("*/*=*"):
+            raise ValueError(f"{self.folder.path} has tables but no checkpoints; use a new folder")
+        marker = self.folder / OWNER_FILE
         if not marker.exists():
             with self.folder.staging() as draft:
                 draft.write_text(owner)

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from isotherm.jobs import all_jobs
 from isotherm.plans.pairs import alert_reading_pairs, backfill_late_pairs
-from isotherm.plans.reports import WIDE_RULES, wide_window_alert_results
+from isotherm.plans.reports import WIDE_RULES, publish_results, wide_window_alert_results
 from isotherm.reports import ALL_REPORTS, PAIR_REPORTS
 from isotherm.rules import Rules
 from isotherm.sources import topics
@@ -142,6 +142,14 @@ def test_another_job_or_other_rules_cannot_resume_an_output(spark, sources, tmp_
         stream_all_results(spark, sources["empty"], str(tmp_path), Rules(alert_type="amber"))
     with pytest.raises(ValueError, match="holds the output"):
         stream_alert_count_by_type(spark, sources["empty"], str(tmp_path))
+    with pytest.raises(ValueError, match="belongs to a streaming job"):
+        publish_results(spark, sources["empty"], str(tmp_path))
+
+
+def test_a_stream_does_not_start_afresh_on_top_of_existing_tables(spark, sources, tmp_path):
+    publish_results(spark, sources["by hand"], str(tmp_path))
+    with pytest.raises(ValueError, match="no checkpoints"):
+        stream_all_results(spark, sources["by hand"], str(tmp_path))
 
 
 def test_the_live_match_forgets_old_records_and_the_backfill_completes_it(spark, tmp_path):
