@@ -74,6 +74,8 @@ def iso_text(clock: str) -> str:
 
 
 def _floor_micros(ts: str, width: timedelta) -> str:
+    if width < TICK:
+        raise ValueError(f"a span of time must be positive, not {width}")
     return f"(unix_micros({ts}) - pmod(unix_micros({ts}), {micros(width)}))"
 
 

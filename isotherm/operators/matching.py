@@ -132,6 +132,8 @@ def join_live(
     Streaming joins get no adaptive skew handling, so besides the time bucket, each reading goes
     to one of a fixed number of ``lanes`` and each alert to all of them.
     """
+    if lanes < 1:
+        raise ValueError(f"lanes must be positive, not {lanes}")
     width = 4 * window + TICK
     delay = f"{-(-micros(patience) // 1000)} milliseconds"
     # Spark's first watermark is the start of 1970, and would drop anything older as late.

@@ -1,12 +1,13 @@
 """Every job with a fixed result gives the same rows as its SQL statement."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from isotherm.jobs import all_jobs
 from isotherm.statements import result_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_table, run_sql
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if result_sql(job)]
@@ -30,3 +31,31 @@ def test_job_matches_its_sql(spark, sources, dataset, name):
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_estimates_and_models_of_nothing_are_empty(spark, sources, name):
     assert JOBS[name](spark, sources["empty"]).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "parameters", "default_sql", "changed_sql"),
+    [
+        ("reading_gaps", {"longer_than": timedelta(hours=1)}, "> 86400", "> 3600"),
+        ("station_trailing_avg_temp", {"span": timedelta(seconds=10)}, "7199999999", "9999999"),
+        ("hourly_temp_series_by_location", {"longest_gap": timedelta(hours=2)}, "<= 24", "<= 2"),
+        ("stream_red_alert_bursts", {"gap": timedelta(0)}, "600e6", "0"),
+        ("stuck_sensors", {"fewest_times": 2}, ">= 5", ">= 2"),
+        ("clipped_avg_temp_by_station", {"deviations": 2.0}, "3 * stddev", "2 * stddev"),
+        ("backfill_late_pairs", {"patience": timedelta(days=9)}, ">= 21", ">= 777600"),
+    ],
+)
+def test_other_parameters(spark, sources, name, parameters, default_sql, changed_sql):
+    source, sql = sources["medium"], result_sql(JOBS[name])
+    assert default_sql in sql
+    expected = run_sql(source, sql.replace(default_sql, changed_sql))
+    assert_same_table(JOBS[name](spark, source, **parameters).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "parameters"),
+    [("reading_gaps", {"longer_than": timedelta(0)}), ("stream_alert_reading_pairs", {"lanes": 0})],
+)
+def test_zero_is_refused_where_it_would_lose_rows(spark, sources, name, parameters):
+    with pytest.raises(ValueError, match="must be positive"):
+        JOBS[name](spark, sources["empty"], **parameters)
