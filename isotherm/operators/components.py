@@ -15,16 +15,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``edges (a, b)`` with one node of its ``component``.
 
     In each step every node moves to its neighbour of least rank, and edges that have shrunk to
-    a point disappear. Ranks are hashed anew each time, so a constant share of the nodes goes on
-    average and even a long chain takes only a logarithmic number of steps. The first step ranks
-    by id, which finishes at once any star that has its smallest id at the centre.
+    a point disappear. Two steps with the same ranks finish any star. Then ranks are hashed anew,
+    so a constant share of the nodes goes on average and even a long chain takes only a
+    logarithmic number of steps. The first ranks are the ids themselves.
 
     The only per-node work is a minimum, which combines before the shuffle, so a node may have
     any number of neighbours.
     """
     moves = []
     for step in count():
-        rank = f"xxhash64(neighbour, {step})" if step else "neighbour"
+        rank = f"xxhash64(neighbour, {step // 2})" if step > 1 else "neighbour"
         ends = (f"{node} AS node, {other} AS neighbour" for node in "ab" for other in "ab")
         move = materialize(
             aggregate(fan_out(edges, ends), ["node"], f"min_by(neighbour, {rank}) AS component")
