@@ -21,6 +21,9 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
 SPAN = max(WIDTHS)
 
+# Pooling keeps so many maxima per filter, which tells one stray word from a habit.
+MAXIMA = 3
+
 # A word is known by its whole spelling and by stems of so many bytes.
 STEMS = (None, 6, 4)
 COUNT_ROWS = 1 << 20
@@ -28,8 +31,8 @@ TRAINED_ROWS, TRAINED_CHANNELS = 1 << 18, 5
 CHANNELS = len(STEMS) + TRAINED_CHANNELS
 
 # The counts of a spelling are smoothed as if it also occurred in so many average texts.
-SMOOTHING = 2.0
-FILTER_RATE, EMBEDDING_RATE = 0.01, 0.5
+SMOOTHING = 4.0
+FILTER_RATE, EMBEDDING_RATE = 0.01, 0.1
 
 
 @dataclass
@@ -57,14 +60,14 @@ class ConvolutionalClassifier:
             windows, rows, bounds = model._embed(np.vstack(ratios), np.vstack(rows), bounds)
             best, pooled = model._pool(windows, bounds)
 
-            errors = (sigmoid(pooled @ model.weights + model.intercept) - labels[batch]) / len(batch)
-            blame = np.outer(errors, model.weights) * (pooled > 0)
+            errors = (model._output(pooled) - labels[batch]) / len(batch)
+            blame = errors[:, None, None] * model.weights * (pooled > 0)
             slopes = (blame[..., None] * model.filters).reshape(*best.shape, SPAN, 1, CHANNELS)
             touched = rows[best[..., None] + np.arange(SPAN)]
             np.subtract.at(model.embeddings, touched, EMBEDDING_RATE * slopes[..., len(STEMS) :])
             model.embeddings[0] = 0
-            filters = np.einsum("tf,tfc->fc", blame, windows[best]) * shape
-            adam.step([filters, blame.sum(0), errors @ pooled, errors.sum()])
+            filters = np.einsum("tkf,tkfc->fc", blame, windows[best]) * shape
+            adam.step([filters, blame.sum((0, 1)), np.tensordot(errors, pooled, 1), errors.sum()])
         return model
 
     def scores(self, texts: pa.Array) -> pa.Array:
@@ -74,7 +77,7 @@ class ConvolutionalClassifier:
             spellings, bounds = _spellings(chunk)
             windows, _, bounds = self._embed(*self._inputs(spellings), bounds)
             pooled.append(self._pool(windows, bounds)[1])
-        return pa.array(sigmoid(np.vstack(pooled) @ self.weights + self.intercept).round(6))
+        return pa.array(self._output(np.concatenate(pooled)).round(6))
 
     @classmethod
     def _untrained(cls, texts: pa.Array, labels: np.ndarray, seed: int):
@@ -91,7 +94,7 @@ class ConvolutionalClassifier:
         filters = random.normal(0, 0.2, shape.shape) * shape
         embeddings = random.normal(0, 0.02, (TRAINED_ROWS, TRAINED_CHANNELS)).astype(np.float32)
         embeddings[0] = 0
-        biases, weights = np.zeros((2, len(widths)))
+        biases, weights = np.zeros(len(widths)), np.zeros((MAXIMA, len(widths)))
         shares = totals / totals.sum()
         return cls(counts, shares, embeddings, filters, biases, weights, np.zeros(1)), shape
 
@@ -116,13 +119,19 @@ class ConvolutionalClassifier:
         return windows[::CHANNELS], rows, bounds + (SPAN - 1) * np.arange(len(bounds))
 
     def _pool(self, windows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text and filter, the window that responds most, and the rectified response."""
+        """For each text and filter, the windows that respond most, and their rectified responses."""
         responses = self.filters.astype(np.float32) @ np.ascontiguousarray(windows).T
-        best = [first + responses[:, first:last].argmax(1) for first, last in pairwise(bounds)]
-        best = np.array(best, np.intp).reshape(-1, len(self.filters))
-        strongest = np.einsum("tfc,fc->tf", windows[best], self.filters)
+        best = np.zeros((len(bounds) - 1, MAXIMA, len(responses)), np.intp)
+        for rank in range(MAXIMA):
+            for text, (first, last) in enumerate(pairwise(bounds)):
+                best[text, rank] = first + responses[:, first:last].argmax(1)
+            responses[np.arange(len(responses)), best[:, rank]] = -np.inf
+        strongest = np.einsum("tkfc,fc->tkf", windows[best], self.filters)
         return best, np.maximum(strongest + self.biases, 0)
 
+    def _output(self, pooled: np.ndarray) -> np.ndarray:
+        return sigmoid((pooled * self.weights).sum((1, 2)) + self.intercept)
+
 
 def _spellings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Two counter rows for each spelling of each word, and where each text's words begin."""
