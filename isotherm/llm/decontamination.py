@@ -85,7 +85,7 @@ def find_contamination(
         "max(coverage) AS coverage",
         "IF(any(verbatim), 'verbatim', 'reparameterised') AS leak",
     )
-    rows, found = look_up(docs, findings, F.lit(0), doc_id=F.col("doc_id"), row=row_digest())
+    rows, found = look_up(docs, findings, doc_id=F.col("doc_id"), row=row_digest())
     return with_results(
         rows,
         contaminated=found.isNotNull(),

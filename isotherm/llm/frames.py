@@ -69,27 +69,37 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, Column]:
+    """Give each row the one row of ``table`` that has its ``keys``, as a scratch struct.
+
+    Null keys match each other, and the struct is null where nothing matches. The keys are worked
+    out before the join, so a text that only goes into a key is not shuffled.
+    """
+    name, held = _scratch_name(), {key: _scratch_name() for key in keys}
+    keyed = rows.withColumns({held[key]: value for key, value in keys.items()})
+    matches = [F.col(held[key]).eqNullSafe(F.col(name)[key]) for key in keys]
+    return keyed.join(table.select(F.struct("*").alias(name)), matches, "left"), F.col(name)
+
+
 def look_up(
-    rows: DataFrame, table: DataFrame, spread_by: Column, **keys: Column
+    rows: DataFrame, table: DataFrame, spread_by: Column | None = None, **keys: Column
 ) -> tuple[DataFrame, Column]:
-    """Give each row the one row of ``table`` that has its ``keys``, as a scratch struct.
+    """Like :func:`attach`, but a table that is measured to be small is broadcast.
 
-    Null keys match each other, and the struct is null where nothing matches. A table that is
-    measured to be small is broadcast. A larger one is joined on the keys and a salt taken from
-    ``spread_by``, so a key that holds a third of the rows is still shared among many tasks.
+    Where many rows may share a key, give ``spread_by``. A larger table is then also joined on a salt
+    taken from it, so a key that holds a third of the rows is still shared among many tasks.
     """
     table = materialize(table)
-    name = _scratch_name()
-    found, entries = F.col(name), table.select(F.struct("*").alias(name))
     if fits_broadcast(table):
-        matches = [value.eqNullSafe(found[key]) for key, value in keys.items()]
-        return rows.join(F.broadcast(entries), matches, "left"), found
-
-    salt, lane = F.pmod(F.xxhash64(spread_by), F.lit(SALTS)), _scratch_name()
-    lanes = rows.select(salt.alias(lane), *(value.alias(key) for key, value in keys.items()))
-    copies = lanes.distinct().join(entries, [F.col(key).eqNullSafe(found[key]) for key in keys])
-    matches = [salt == F.col(lane), *(value.eqNullSafe(found[key]) for key, value in keys.items())]
-    return rows.join(copies.select(lane, name), matches, "left"), found
+        return attach(rows, F.broadcast(table), **keys)
+    if spread_by is None:
+        return attach(rows, table, **keys)
+
+    salted = keys | {"salt": F.pmod(F.xxhash64(spread_by), F.lit(SALTS))}
+    lanes = rows.select(*(value.alias(key) for key, value in salted.items())).distinct()
+    lanes, entry = attach(lanes, table, **{key: F.col(key) for key in keys})
+    copies = lanes.where(entry.isNotNull()).select("salt", entry.alias("entry"))
+    return attach(rows, copies.select("salt", "entry.*"), **salted)
 
 
 def _scratch_name() -> str:

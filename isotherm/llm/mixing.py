@@ -96,7 +96,7 @@ def mix_sources(
     lanes = lanes.selectExpr("source AS name", "lane", earlier_lanes)
     lanes = lanes.join(sources, F.expr("name <=> source")).select("number", "lane", "start")
     rows, source = look_up(rows, sources, own["order"], source=F.col("source"))
-    rows, lane = look_up(rows, lanes, F.lit(0), number=source["number"], lane=own["lane"])
+    rows, lane = look_up(rows, lanes, number=source["number"], lane=own["lane"])
     in_lane = Window.partitionBy(source["number"], own["lane"]).orderBy(own["order"], own["size"])
     before = F.sum(own["size"]).over(in_lane.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("taken", lane["start"] + F.coalesce(before, F.lit(0)))

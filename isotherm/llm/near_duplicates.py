@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.frames import look_up, row_digest, whole_text, with_results
+from isotherm.llm.frames import attach, look_up, row_digest, whole_text, with_results
 from isotherm.llm.minmax import MinMaxHash
 from isotherm.operators.components import connected_components
 from isotherm.operators.grouping import aggregate
@@ -64,7 +64,7 @@ def near_duplicates(
     rows, group = look_up(sketches, _first_ids(nodes, groups), F.col("row"), node=F.col("node"))
     component_id = F.coalesce(group["first_id"], "doc_id")
     verdicts = rows.select("doc_id", "row", "size", component_id.alias("component_id")).distinct()
-    docs, verdict = look_up(docs, verdicts, F.lit(0), doc_id=F.col("doc_id"), row=row_digest())
+    docs, verdict = attach(docs, verdicts, doc_id=F.col("doc_id"), row=row_digest())
     return with_results(
         docs,
         n_shingles=verdict["size"],

@@ -113,7 +113,7 @@ def _risky_terms_by_document(
     terms = docs.select(row_digest(), F.explode(vocabulary(whole_text()))).toDF("row", "term")
     found = balanced_join(materialize(terms), risky, ["term"])
     listed = aggregate(found, ["row"], "collect_set(term) AS terms")
-    rows, own = look_up(docs, listed, F.lit(0), row=row_digest())
+    rows, own = look_up(docs, listed, row=row_digest())
     return rows, own["terms"]
 
 

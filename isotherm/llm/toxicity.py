@@ -29,7 +29,7 @@ def score_toxicity(
     model = ConvolutionalClassifier.fit(*labelled_sample(docs, labels, training), training)
     scoring = F.arrow_udf(lambda texts: model.scores(texts), "double")(whole_text())
 
-    rows, known = look_up(docs, known_labels(labels), F.lit(0), doc_id=F.col("doc_id"))
+    rows, known = look_up(docs, known_labels(labels), doc_id=F.col("doc_id"))
     labelled = rows.where(known.isNotNull()).select("lang", known["label"], scoring)
     labelled = labelled.toDF("lang", "label", "score")
     thresholds = language_thresholds(labelled, default_threshold, min_labels)
