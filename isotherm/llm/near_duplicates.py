@@ -5,16 +5,17 @@ bucket is capped and none is expanded into all its pairs. It is settled in three
 
 1. Each member is compared with the bucket's *centre*, the member with most company in all its
    buckets. This joins a group of near copies, however large, in linear time.
-2. A member leaves if too few of its shingles occur in other groups for any link to be possible.
-   This clears the buckets that a common passage fills.
-3. While a bucket still spans several groups, some members from outside its leading group are
-   compared with those of other groups, and leave.
+2. Where a bucket still spans several groups, its members are filed anew under their rarest
+   shingles, of which two linked nodes must share one (Xiao, Wang, Lin and Yu, "Efficient similarity
+   joins for near duplicate detection", WWW 2008). This clears what a common passage has filled.
+3. Under each such shingle, the members outside the leading group are compared with those of other
+   groups whose size allows a link. If these pairs are many, some members go first, and the groups
+   that they join up need no further comparison.
 
 So two members of a bucket end up in different groups only if they are proven not to be linked.
 """
 
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,11 @@ from isotherm.sources.storage import materialize
 
 SKETCH = "node binary, size long, buckets array<long>"
 
-# How many members per bucket take their turn in the first round of step 3, and in later rounds.
-FIRST_TURNS, LATER_TURNS = 64, 1000
+# The first round of step 3 forms so many pairs per member, and each later one so many times more.
+PAIRS_PER_MEMBER, GROWTH = 32, 8
+
+# A number from 0 up to 1 that says when a node takes its turn.
+TURN = "pmod(xxhash64(node), 1e9) / 1e9"
 
 
 def near_duplicates(
@@ -96,13 +100,12 @@ def _per_bucket(stored_members: DataFrame, **totals: tuple[str, str]) -> DataFra
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets that span several groups, with the bucket's ``leader``."""
-    labelled = members.drop("component", "leader", "smallest").join(groups, "node", "left")
+    labelled = members.drop("component", "leader").join(groups, "node", "left")
     totals = _per_bucket(
         materialize(labelled.withColumn("component", F.coalesce("component", "node"))),
         low=("min", "component"),
         high=("max", "component"),
-        leader=("max", "struct(company, component)"),
-        smallest=("min", "size"),
+        leader=("max", "struct(company, node, component)"),
     )
     return materialize(totals.where("low != high").drop("low", "high"))
 
@@ -127,35 +130,39 @@ class _Linker:
         members = _unsettled(members.drop("centre"), groups)
         if members.isEmpty():
             return groups
-        members = members.join(self._foreign_shingles(members), "node")
-        members = members.where(f"100 * foreign >= {self.percent} * size")
-        for turns in chain([FIRST_TURNS], repeat(LATER_TURNS)):
-            members = _unsettled(members, groups).where(self._enough("foreign", "size + smallest"))
-            turn = F.expr("row_number() OVER (PARTITION BY bucket ORDER BY company DESC, node)")
-            outsiders = members.where("component != leader.component").withColumn("turn", turn)
-            outsiders = materialize(outsiders.where(f"turn <= {turns}"))
-            last_turn = outsiders.agg(F.max("turn")).first()[0]
-            if last_turn is None:
+        members, done, allowed = self._by_rare_shingles(members), 0.0, PAIRS_PER_MEMBER
+        while done < 1:
+            members = _unsettled(members, groups)
+            probes = materialize(self._probes(members).where(F.col("turn") >= done))
+            pending = probes.agg(F.sum("partners")).first()[0]
+            if not pending:
                 break
-            found = self._confirmed(self._possible_links(outsiders, members))
+            done += (1 - done) * allowed * members.count() / pending
+            allowed *= GROWTH
+            found = self._confirmed(self._pairs(probes.where(F.col("turn") < done), members))
             if not found.isEmpty():
                 links = links.union(found)
                 groups = materialize(connected_components(links))
-            if last_turn < turns:
-                break
-            members = members.join(outsiders, ["bucket", "node"], "left_anti")
         return groups
 
     def _enough(self, common: str, sizes: str) -> str:
         """Whether sets whose sizes add up to ``sizes`` are linked by ``common`` shingles."""
         return f"{100 + self.percent} * {common} >= {self.percent} * ({sizes})"
 
-    def _possible_links(self, outsiders: DataFrame, members: DataFrame) -> DataFrame:
-        others = outsiders.selectExpr("bucket", "struct(node, size, component, foreign) AS other")
+    def _probes(self, members: DataFrame) -> DataFrame:
+        """For each outsider in a bucket, every ``size`` of member that it could be linked with."""
+        sizes = aggregate(members, ["bucket", "size"], "count(*) AS partners")
+        outsiders = members.where("component != leader.component").selectExpr(
+            "bucket", "struct(node, size, component, most) AS other", f"{TURN} AS turn"
+        )
+        fitting = self._enough("least(size, other.most)", "size + other.size")
+        return outsiders.join(sizes, "bucket").where(fitting)
+
+    def _pairs(self, probes: DataFrame, members: DataFrame) -> DataFrame:
         return (
-            balanced_join(members, others, ["bucket"])
+            balanced_join(members, probes, ["bucket", "size"])
             .where("component != other.component")
-            .where(self._enough("least(foreign, other.foreign)", "size + other.size"))
+            .where(self._enough("most", "size + other.size"))
             .selectExpr("node AS a", "other.node AS b", "size + other.size AS sizes")
         )
 
@@ -168,8 +175,12 @@ class _Linker:
         compared = pairs.select("a", "b", "sizes", overlap("left", "right").alias("common"))
         return materialize(compared.where(self._enough("common", "sizes")).select("a", "b"))
 
-    def _foreign_shingles(self, members: DataFrame) -> DataFrame:
-        """How many of each node's shingles also occur in another group among ``members``."""
+    def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
+        """The nodes of ``members`` in new buckets, one for each shingle that could open a link.
+
+        Only shingles that occur in several groups matter. If one of them is the rarest that a node
+        shares with another, the two have at ``most`` that one and the node's commoner ones in common.
+        """
         hashing = self.hashing
 
         @F.arrow_udf("array<long>")
@@ -177,10 +188,11 @@ class _Linker:
             sets = [shingles.view(np.int64) for shingles in hashing.sets(texts)]
             return pa.array(sets, pa.list_(pa.int64()))
 
-        nodes = members.select("node", F.xxhash64("component").alias("owner")).distinct()
-        sets = self.texts.join(nodes, "node").withColumn("text", shingles_of("text"))
-        shingles = materialize(sets).selectExpr("node", "owner", "explode(text) AS shingle")
-        owners = aggregate(shingles, ["shingle"], "min(owner) != max(owner) AS several")
-        contested = materialize(owners.where("several").select("shingle"))
-        found = balanced_join(shingles.drop("owner"), contested, ["shingle"])
-        return aggregate(found, ["node"], "count(*) AS foreign")
+        nodes = members.selectExpr("node", "size", "company", "xxhash64(component) AS owner")
+        sets = self.texts.join(nodes.distinct(), "node").withColumn("text", shingles_of("text"))
+        entries = materialize(sets).selectExpr("* EXCEPT (text)", "explode(text) AS bucket")
+        uses = aggregate(entries, ["bucket"], "count(*) AS n", "min(owner) != max(owner) AS several")
+        contested = materialize(uses.where("several").drop("several"))
+        most = "row_number() OVER (PARTITION BY node ORDER BY n DESC, bucket) AS most"
+        ranked = balanced_join(entries.drop("owner"), contested, ["bucket"]).selectExpr("*", most)
+        return ranked.where(f"100 * most >= {self.percent} * size").drop("n")
