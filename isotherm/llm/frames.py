@@ -53,15 +53,21 @@ def covered(starts: Column, width: int) -> Column:
 
 
 def once(rows: DataFrame, value: Column) -> tuple[DataFrame, Column]:
-    """Hold a costly ``value`` in a scratch column that Catalyst will not inline into its users."""
+    """Hold a costly ``value`` in a scratch column, so that it is evaluated once per row.
+
+    Catalyst copies an expression into each filter and lambda that uses it, unless it takes the
+    expression for non-deterministic.
+    """
     name = _scratch_name()
-    return rows.withColumn(name, F.explode(F.array(value))), F.col(name)
+    return rows.withColumn(name, F.when(F.spark_partition_id() >= 0, value)), F.col(name)
 
 
 def with_results(rows: DataFrame, **results: Column) -> DataFrame:
-    """Set the ``results`` and drop all scratch columns."""
+    """Put the ``results`` last, in place of any columns so named, and drop all scratch columns."""
+    held = {_scratch_name(): name for name in results}
     scratch = [name for name in rows.columns if name.startswith(_SCRATCH)]
-    return rows.withColumns(results).drop(*scratch)
+    rows = rows.withColumns({temporary: results[name] for temporary, name in held.items()})
+    return rows.drop(*scratch, *results).withColumnsRenamed(held)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
