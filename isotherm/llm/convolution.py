@@ -95,6 +95,8 @@ class ConvolutionalClassifier:
         embeddings = random.normal(0, 0.02, (TRAINED_ROWS, TRAINED_CHANNELS)).astype(np.float32)
         embeddings[0] = 0
         biases, weights = np.zeros(len(widths)), np.zeros((MAXIMA, len(widths)))
+        # The first filters start out as plain detectors, one for each static channel.
+        filters[: len(STEMS)] = np.eye(len(STEMS), SPAN * CHANNELS)
         shares = totals / totals.sum()
         return cls(counts, shares, embeddings, filters, biases, weights, np.zeros(1)), shape
 

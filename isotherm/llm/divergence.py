@@ -40,7 +40,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_character_distance: float = 0.2
+    max_character_distance: float = 0.18
     max_word_distance: float = 0.35
     min_characters_to_compare: int = 100
     min_words_to_compare: int = 50

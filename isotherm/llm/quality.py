@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.frames import once, whole_text, with_results
 from isotherm.llm.learning import Adam, Training, labelled_sample, sigmoid
-from isotherm.llm.random_indexing import WordVectors
+from isotherm.llm.random_indexing import POOLED_PARTS, WordVectors
 
 HIDDEN_UNITS = 32
-RATE, DECAY, INPUT_NOISE = 0.01, 0.1, 0.5
+RATE, DECAY, INPUT_NOISE = 0.01, 0.1, 0.1
 
 # One example in so many is kept from the network, to set the temperature.
 CALIBRATION_EVERY = 5
@@ -54,7 +54,9 @@ class Network:
         known = features if len(features) else np.zeros((1, width))
         inner = random.normal(0, width**-0.5, (width, HIDDEN_UNITS))
         layers = [inner, np.zeros(HIDDEN_UNITS), np.zeros(HIDDEN_UNITS), np.zeros(1)]
-        network = cls(known.mean(0), known.std(0) + 1e-3, layers)
+        # Each part of the pooled vector gets the same total variance, however wide it is.
+        scale = (known.std(0) + 1e-3) * np.repeat(np.sqrt(POOLED_PARTS), POOLED_PARTS)
+        network = cls(known.mean(0), scale, layers)
 
         held = np.arange(1, len(labels) + 1) % CALIBRATION_EVERY == 0
         inputs, answers = network._standardise(features[~held]), labels[~held]

@@ -29,6 +29,9 @@ KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.
 KIND_OF = np.array([sum(n * (chr(b) in k) for n, k in enumerate(KINDS, 1)) for b in range(256)])
 FORMS = (len(KINDS) + 1) ** 2
 
+# The widths of the four parts of a pooled vector.
+POOLED_PARTS = (DIMENSIONS, DIMENSIONS, 1, 1)
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -61,7 +64,7 @@ class WordVectors:
                 mean = vectors[first:last].sum(0).ravel() / max(last - first, 1)
                 pairs = likeness[first : max(first, last - 1)]
                 pooled.append(np.append(mean, pairs.sum(0) / max(len(pairs), 1)))
-        return np.array(pooled, np.float64).reshape(-1, 2 * DIMENSIONS + 2)
+        return np.array(pooled, np.float64).reshape(-1, sum(POOLED_PARTS))
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,13 +39,14 @@ class Policy:
 
     Besides direct identifiers, the lower-case words in ``protected`` are entities. A term occurs
     *with* an entity if it is among the ``reach`` terms before or after it. That counts as evidence
-    once it is seen in ``min_texts`` different texts.
+    once it is seen in ``min_texts`` different texts. One is the safe choice, since a rare name
+    may well appear just once, beside its owner's address.
     """
 
     protected: frozenset[str] = frozenset()
     max_disclosure: float = 0.95
     reach: int = 10
-    min_texts: int = 2
+    min_texts: int = 1
     stem_length: int = 3
 
     def generalise(self, term: str) -> str:
@@ -143,7 +144,8 @@ def _tally(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.Rec
 
 def _contexts(text: str, mentions: list[Span], policy: Policy) -> set[tuple]:
     words = list(_terms_outside(text, mentions))
-    starts, witness, found = [word.start() for word in words], _digest(text), set()
+    starts, found = [word.start() for word in words], set()
+    witness = _digest(text) if policy.min_texts > 1 else 0
     for mention in mentions:
         entity, place = _digest(identity(text, mention)), bisect_left(starts, mention.start)
         found.add((entity, None, None))
