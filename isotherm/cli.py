@@ -9,8 +9,9 @@ import re
 import signal
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
+from isotherm.functions.clock import current_time
 from isotherm.jobs import Job, all_jobs
 from isotherm.rules import Rules
 from isotherm.session import build_session
@@ -32,7 +33,7 @@ def as_of(text: str) -> datetime | None:
     """Read an ISO time, ``now``, or ``arrival`` for each alert's own arrival time."""
     if text == "arrival":
         return None
-    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return current_time() if text == "now" else datetime.fromisoformat(text)
 
 
 def setting(text: str) -> tuple[str, str]:
@@ -49,8 +50,8 @@ OPTION_TYPES = {
     float: {"type": float},
     timedelta: {"type": duration},
     timedelta | None: {"type": duration},
-    datetime: {"type": datetime.fromisoformat},
-    Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "*"},
+    datetime | None: {"type": datetime.fromisoformat},
+    Sequence[datetime] | None: {"type": datetime.fromisoformat, "nargs": "*"},
 }
 
 
@@ -72,7 +73,10 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
         given = given | {"rules": Rules(**{rule.name: given[rule.name] for rule in fields(Rules)})}
     if "every" in given:
         running = StreamOptions(
-            every=options.every, reader=dict(options.reader), forward_to=options.forward_to
+            every=options.every,
+            late_every=options.late_every,
+            reader=dict(options.reader),
+            forward_to=options.forward_to,
         )
         given = given | {"options": running}
     return {name: given[name] for name in list(inspect.signature(options.job).parameters)[1:]}
@@ -110,6 +114,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             add("--alert-type", default=rules.alert_type, help="the type that counts as red")
         elif name == "options":
             add("--every", type=duration, help="keep running, with micro-batches this far apart")
+            late = "time between searches for the pairs of late records"
+            add("--late-every", type=duration, default=StreamOptions.late_every, help=late)
             add("--reader", type=setting, action="append", default=[], help="source KEY=VALUE")
             add("--forward-to", help="kafka://host:port that also gets the published records")
         elif name not in ("spark", "source", "output"):

@@ -1,5 +1,6 @@
 """Time arithmetic in UTC microseconds, so no result depends on the session's time zone."""
 
+import os
 from datetime import UTC, datetime, timedelta
 
 TICK = timedelta(microseconds=1)
@@ -7,6 +8,28 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# An ISO time in this environment variable stops the clock, to replay old data as it was seen then.
+PINNED_TIME = "ISOTHERM_NOW"
+
+
+def pinned_time() -> datetime | None:
+    text = os.environ.get(PINNED_TIME)
+    return _in_utc(datetime.fromisoformat(text)).replace(tzinfo=UTC) if text else None
+
+
+def current_time() -> datetime:
+    return pinned_time() or datetime.now(UTC)
+
+
+def start_of_day(moment: datetime) -> datetime:
+    """The last UTC midnight at or before ``moment``."""
+    return _in_utc(moment).replace(hour=0, minute=0, second=0, microsecond=0)
+
+
+def days_ago(days: int) -> datetime:
+    """The start of the UTC day so many ``days`` before today."""
+    return start_of_day(current_time()) - days * DAY
+
 
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""

@@ -32,12 +32,14 @@ def parse_json_object(text: str, fields: str) -> str:
     """The struct of ``fields`` (in DDL), provided ``text`` is exactly one JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. Parsing the text as the
-    first element of an array shows whether the parser arrives cleanly at the second.
+    first element of an array shows whether the parser arrives cleanly at the second. That holds
+    the text's own digest, which the text cannot contain.
     """
-    array = f"""concat('[', {text}, ',{{"end of record":true}}]')"""
-    schema = f"array<struct<{fields}, `end of record` boolean>>"
+    digest = f"sha2({text}, 256)"
+    array = f"""concat('[', {text}, ',{{"end of record":"', {digest}, '"}}]')"""
+    schema = f"array<struct<{fields}, `end of record` string>>"
     options = "map('allowSingleQuotes', 'false', 'allowUnquotedControlChars', 'true')"
-    whole = "v -> IF(size(v) = 2 AND get(v, 1).`end of record`, get(v, 0), NULL)"
+    whole = f"v -> IF(size(v) = 2 AND get(v, 1).`end of record` = {digest}, get(v, 0), NULL)"
     return f"transform(array(from_json({array}, '{schema}', {options})), {whole})[0]"
 
 

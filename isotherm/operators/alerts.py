@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import clock_time, shift, utc_clock
-from isotherm.rules import Rules
+from isotherm.functions.clock import clock_time, pinned_time, shift, utc_clock
+from isotherm.rules import Moment, Rules
 
 
 def flag_alerts(alerts: DataFrame, rules: Rules) -> DataFrame:
     """Add ``is_red`` and ``is_recent``. Recency goes by the sender's date; future dates pass."""
     if rules.as_of is None:
         cutoff = utc_clock(shift("arrived_at", -rules.lookback))
+    elif rules.as_of is Moment.NOW and alerts.isStreaming and not pinned_time():
+        cutoff = utc_clock(shift("current_timestamp()", -rules.lookback))
     else:
-        cutoff = clock_time(rules.as_of - rules.lookback)
+        cutoff = clock_time(rules.now() - rules.lookback)
     return alerts.withColumns(
         {"is_red": F.col("type") == rules.alert_type, "is_recent": F.expr(f"date > {cutoff}")}
     )

@@ -8,18 +8,26 @@ from isotherm.sources import topics
 
 INHERITED = ("seq", "ts", "arrived_at", "station_id", "station", "location")
 
+# The usual SQL for what a poll measured, which alert it raised, and that alert's date.
+SENSOR_TEMP, SENSOR_STATE, ON_ARRIVAL = "sensor_temp", "sensor_state", utc_clock("arrived_at")
 
-def to_readings(feed: DataFrame, temp: str = "sensor_temp") -> DataFrame:
+
+def to_readings(feed: DataFrame, temp: str = SENSOR_TEMP) -> DataFrame:
     """One reading, to one decimal, per poll for which the SQL expression ``temp`` is finite."""
+    temp = f"double({temp})"
     texts = feed.where(is_finite(temp)).selectExpr(*INHERITED, f"{one_decimal(temp)} AS temp_text")
     return texts.selectExpr(*INHERITED, "double(temp_text) + 0D AS temp", "temp_text")
 
 
-def to_alerts(feed: DataFrame, state: str = "sensor_state") -> DataFrame:
-    """One alert per poll for which the SQL expression ``state`` is not null, dated on arrival."""
-    return feed.where(f"({state}) IS NOT NULL").selectExpr(
-        *INHERITED, f"{state} AS type", f"{utc_clock('arrived_at')} AS date"
-    )
+def to_alerts(feed: DataFrame, state: str = SENSOR_STATE, date: str = ON_ARRIVAL) -> DataFrame:
+    """One alert per poll for which the SQL expression ``state`` is not null.
+
+    ``date`` is SQL too: a clock time, or an instant, which is read on a UTC clock.
+    """
+    alerts = feed.where(f"({state}) IS NOT NULL")
+    is_instant = alerts.selectExpr(date).dtypes[0][1] == "timestamp"
+    date = utc_clock(date) if is_instant else f"CAST({date} AS TIMESTAMP_NTZ)"
+    return alerts.selectExpr(*INHERITED, f"string({state}) AS type", f"{date} AS date")
 
 
 def reading_records(readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Combine a new batch with a stored table, reading only the days that the batch touches.
+"""Combine a new batch with a stored table, reading only the times that the batch touches.
 
 Stored rows are always read as they were before the batch, so a repeated batch gives the same
 result as its first attempt.
@@ -9,20 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import HOUR, bucket
 from isotherm.operators.grouping import stack
-from isotherm.operators.skew import probably_among
 from isotherm.operators.tallies import merge_tallies
+from isotherm.sources.storage import materialize
 from isotherm.sources.tables import KeyedTable, Table
 
 
-def add_to_stored(tallies: DataFrame, table: KeyedTable, batch: int) -> DataFrame:
-    """The new totals of the keys in ``tallies``, given what ``table`` held for them."""
-    days = table.changes.days_near(tallies)
+def add_to_stored(tallies: DataFrame, table: KeyedTable, batch: int, *also: str) -> DataFrame:
+    """The new totals of the keys in ``tallies``, given what ``table`` held for them.
+
+    ``also`` are the aggregates that merge any further columns.
+    """
+    days, condition = table.changes.locate(tallies)
     if not days:
         return tallies
-    both = stack(tallies.selectExpr("*", "true AS is_new"), table.read(days, before=batch))
-    return merge_tallies(both, table.keys, "any(is_new) AS is_new").where("is_new").drop("is_new")
+    both = stack(tallies.selectExpr("*", "true AS is_new"), table.read(days, batch, condition))
+    merged = merge_tallies(both, table.keys, *also, "any(is_new) AS is_new")
+    return merged.where("is_new").drop("is_new")
 
 
 def not_yet_stored(rows: DataFrame, table: Table, keys: Sequence[str], batch: int) -> DataFrame:
@@ -31,11 +34,22 @@ def not_yet_stored(rows: DataFrame, table: Table, keys: Sequence[str], batch: in
     Rows with equal keys must have equal times. Since the table is the memory, copies are
     recognized however late they come, and the executors hold no state.
     """
-    days = table.days_near(rows)
-    if not days:
-        return rows
-    hour = bucket(table.dated_by, HOUR)
-    stored = probably_among(table.read(days, before=batch), rows, keys, section=hour)
+    stored = table.read_near(rows, before=batch)
     theirs = stored.selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
     same = F.expr(" AND ".join(f"{key} <=> _stored_{key}" for key in keys))
-    return rows.join(theirs, same, "left_anti")
+    # The semi-join lets Spark broadcast a batch that is small, and so leave the table unshuffled.
+    return rows.join(theirs.join(rows.select(*keys), same, "left_semi"), same, "left_anti")
+
+
+def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """The raw ``records`` whose ``seq`` is not among the ``seen`` ones.
+
+    Those above the highest seen are found by a filter at the scan. Below it, only ``seq`` is
+    compared, which finds what another partition or a broken-off run has left behind.
+    """
+    (highest,) = seen.selectExpr("max(seq)").first()
+    if highest is None:
+        return records
+    newer, older = (records.where(test) for test in (records.seq > highest, records.seq <= highest))
+    gaps = materialize(older.select("seq").join(seen, "seq", "left_anti"))
+    return newer if gaps.isEmpty() else stack(newer, older.join(gaps, "seq", "left_semi"))

@@ -14,13 +14,14 @@ def default_patience(window: timedelta) -> timedelta:
     return 2 * window + timedelta(seconds=1)
 
 
-def with_lag(topics: dict[str, DataFrame]) -> DataFrame:
-    """The raw records of named ``topics``, with their ``source`` and ``lag_micros``.
+def lags(topics: dict[str, DataFrame], partition: str) -> DataFrame:
+    """The ``source``, ``seq`` and ``lag_micros`` of each raw record of the named ``topics``.
 
-    The lag is how far a record's ``ts`` trails the greatest one that its topic had delivered by
-    then. That is one running maximum over a whole topic, so each topic is a hot key.
+    The lag is how far a record's ``ts`` trails the greatest one that its ``partition`` of the topic
+    had delivered by then. That is one running maximum over a whole partition, so each is a hot key.
     """
-    records = stack(*(rows.selectExpr("*", f"'{name}' AS source") for name, rows in topics.items()))
-    timeline = Timeline.of(records, ["source"], ["seq"], stored=True)
+    columns = ("seq", "ts", f"{partition} AS part")
+    named = (rows.selectExpr(f"'{name}' AS source", *columns) for name, rows in topics.items())
+    timeline = Timeline.of(stack(*named), ["source", "part"], ["seq"], stored=True)
     scanned = timeline.add(newest=running("max", "ts")).rows()
-    return scanned.selectExpr(*records.columns, f"{micros_between('ts', 'newest')} AS lag_micros")
+    return scanned.selectExpr("source", "seq", f"{micros_between('ts', 'newest')} AS lag_micros")

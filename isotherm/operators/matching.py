@@ -5,33 +5,23 @@ and :func:`join_live` produce them, for jobs whose output is the pairs themselve
 else sorts both sides together and takes running totals, at a cost that is linear in the input.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import (
-    MINUTE,
-    TICK,
-    bucket,
-    buckets_within,
-    micros,
-    micros_between,
-    shift,
-)
+from isotherm.functions.clock import TICK, bucket, buckets_within, micros, micros_between, shift
 from isotherm.operators.grouping import aggregate, fan_out, stack
-from isotherm.operators.skew import balanced_join, with_salt
-from isotherm.operators.tallies import BASIC, tally
+from isotherm.operators.skew import balanced_join
+from isotherm.operators.stretches import Stretches
+from isotherm.operators.tallies import BASIC, unit_tallies
 from isotherm.operators.timeline import Timeline, running
 from isotherm.sources.schemas import PAIRS, column_names
 from isotherm.sources.storage import materialize
 
 KEYED = "station_id IS NOT NULL"
 
-# Up to this window, one station's distinct instants within two windows always fit one task.
-NARROW_WINDOW = MINUTE
-
 READING_SIDE = ("station_id", "ts", "seq AS reading_seq", "station", "location", "temp")
 ALERT_SIDE = ("station_id", "ts AS alert_ts", "seq AS alert_seq", "type", "date", "is_recent")
 
@@ -47,31 +37,26 @@ def count_nearby(
 
     ``counts`` maps each new column to the condition that an event must meet. An event steps the
     count up where its reach begins and down just after it ends, and a probe reads the running
-    sum. Probes should already be combined per instant, so that copies cannot crowd one task.
+    sum. Sums run per time bucket. A bucket that is measured to be crowded is cut further, if need
+    be between probes of one instant, which is why they must have a ``seq``.
     """
     length = 2 * window + TICK
-    any_condition = " OR ".join(f"({condition})" for condition in counts.values())
     instants = aggregate(
-        events.where(f"{KEYED} AND ({any_condition})"),
+        events.where(_qualifies(counts)),
         [*keys, f"{shift('ts', -window)} AS _from"],
         *(f"count_if({condition}) AS _{name}" for name, condition in counts.items()),
     )
+    # A reach spans two buckets at most. Stepping up in both lets each bucket start from zero.
+    first = bucket("_from", length)
     up, down = "1 AS _step, _from AS ts", f"-1 AS _step, {shift('_from', length)} AS ts"
-    marked = probes.selectExpr("*", "true AS _is_probe")
-    if window <= NARROW_WINDOW:
-        # A reach spans two buckets at most. Stepping up in both lets each bucket start from zero.
-        first = bucket("_from", length)
-        steps = [f"{up}, {first} AS _bucket"]
-        steps += [f"{step}, {first} + 1 AS _bucket" for step in (up, down)]
-        rows = stack(
-            marked.selectExpr("*", f"{bucket('ts', length)} AS _bucket"), fan_out(instants, steps)
-        )
-        timeline = Timeline(rows, [*keys, "_bucket"], ["ts", "_is_probe"])
-    else:
-        rows = stack(marked, fan_out(instants, [up, down]).drop("_from"))
-        timeline = Timeline.of(rows, keys, ["ts", "_is_probe"])
+    steps = [f"{up}, {first} AS _bucket"]
+    steps += [f"{step}, {first} + 1 AS _bucket" for step in (up, down)]
+    placed = probes.selectExpr("*", f"{bucket('ts', length)} AS _bucket")
+    rows = stack(placed, fan_out(instants, steps).drop("_from"))
+    # Steps have no seq, so they come before the probes of their instant.
+    timeline = Timeline.of(rows, [*keys, "_bucket"], ["ts", "seq"])
     sums = {name: running("sum", f"coalesce(_step * _{name}, 0)") for name in counts}
-    return timeline.add(**sums).rows().where("_is_probe").selectExpr(*probes.columns, *counts)
+    return timeline.add(**sums).rows().where("_step IS NULL").selectExpr(*probes.columns, *counts)
 
 
 def match_tallies(
@@ -80,24 +65,55 @@ def match_tallies(
     window: timedelta,
     counts: dict[str, str],
     by: Sequence[str] = (),
-    measures: Iterable[str] = BASIC,
+    measures: Sequence[str] = BASIC,
     keys: Sequence[str] = ("station_id",),
 ) -> DataFrame:
-    """Tally all readings per instant and ``by``, with the ``counts`` of alerts that they match.
+    """The tally of every single reading, with ``by`` and the ``counts`` of alerts that it matches.
 
     Repeating a tally by one of its counts gives the tally of the corresponding pairs.
     """
-    instants = tally(readings, [*keys, "ts", *by], measures)
-    return count_nearby(instants, alerts, window, counts, keys)
+    text = [] if set(measures) <= set(BASIC) else ["temp_text"]
+    inputs = [name for name in ("seq", "temp", *text) if name not in by]
+    probes = readings.selectExpr(*keys, "ts", *by, *inputs)
+    return unit_tallies(count_nearby(probes, alerts, window, counts, keys), measures).drop(*inputs)
+
+
+def match_paired(
+    readings: DataFrame, alerts: DataFrame, window: timedelta, counts: dict[str, str], **options
+) -> DataFrame:
+    """Like :func:`match_tallies`, but readings far from every counted alert are dropped first.
+
+    ``alerts`` are read twice, so they should come from files.
+    """
+    counted = alerts.where(_qualifies(counts))
+    return match_tallies(near(readings, counted, window), counted, window, counts, **options)
+
+
+def match_retained(
+    readings: DataFrame, alerts: DataFrame, window: timedelta, counts: dict[str, str], **options
+) -> DataFrame:
+    """:func:`match_paired` on whole topics. Readings at times without alerts are not even parsed."""
+    flags = {name: f"is_{name}" for name in counts}
+    flagged = (f"{counts[name]} AS {flag}" for name, flag in flags.items())
+    alerts = materialize(alerts.where(_qualifies(counts)).selectExpr("station_id", "ts", *flagged))
+    readings = readings.where(Stretches.near(alerts, window).condition())
+    return match_paired(readings, alerts, window, flags, **options)
+
+
+def near(rows: DataFrame, others: DataFrame, window: timedelta) -> DataFrame:
+    """All ``rows`` within ``window`` of one of their station's ``others``, and a few more."""
+    width = 2 * window + TICK
+    reaches = others.selectExpr("station_id", f"{bucket(shift('ts', -window), width)} AS _first")
+    # Listing the cells only after the aggregate leaves Spark free to split a skewed join.
+    cells = reaches.distinct().selectExpr("station_id", "explode(array(_first, _first + 1)) _cell")
+    placed = rows.selectExpr("*", f"{bucket('ts', width)} AS _cell")
+    return placed.join(cells, ["station_id", "_cell"], "left_semi").select(*rows.columns)
 
 
 def unmatched_alerts(alerts: DataFrame, readings: DataFrame, window: timedelta) -> DataFrame:
     """The alerts that match no reading, which includes all without a station id."""
-    keys = ["station_id", "ts", "_salt"]
-    salted = with_salt(alerts, "seq")
-    instants = salted.where(KEYED).selectExpr(*keys).distinct()
-    backed = count_nearby(instants, readings, window, {"backers": "true"}).where("backers > 0")
-    return salted.join(backed, keys, "left_anti").selectExpr(*alerts.columns)
+    counted = count_nearby(alerts, readings, window, {"backers": "true"})
+    return counted.where("backers = 0").drop("backers")
 
 
 def list_pairs(
@@ -165,5 +181,9 @@ def join_live(
     return pairs.drop(F.col("a.station_id")).selectExpr(*column_names(PAIRS))
 
 
+def _qualifies(counts: dict[str, str]) -> str:
+    return f"{KEYED} AND ({' OR '.join(f'({condition})' for condition in counts.values())})"
+
+
 def _is_near(window: timedelta) -> str:
     return f"abs({micros_between('alert_ts', 'ts')}) <= {micros(window)}"

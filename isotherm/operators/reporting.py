@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.grouping import fan_out, stack
-from isotherm.operators.matching import KEYED, match_tallies
+from isotherm.operators.matching import KEYED, match_retained
 from isotherm.operators.tallies import BASIC, MEASURES, merge_tallies, repeat_tallies, tally
 from isotherm.reports import PAIRED_ALERTS, TOPIC_PREFIX, Figure, Over, Report
 from isotherm.rules import Rules
@@ -41,7 +41,7 @@ def tally_pairs(
     readings: DataFrame,
     alerts: DataFrame,
     rules: Rules,
-    match: Callable[..., DataFrame] = match_tallies,
+    match: Callable[..., DataFrame] = match_retained,
     as_sent: bool = True,
 ) -> DataFrame:
     """Report tallies of ``reports`` over pairs. A reading counts once per alert that it matches.
@@ -69,7 +69,7 @@ def tally_reports(
     readings: DataFrame,
     alerts: DataFrame,
     rules: Rules,
-    match: Callable[..., DataFrame] = match_tallies,
+    match: Callable[..., DataFrame] = match_retained,
 ) -> DataFrame:
     """Report tallies of any ``reports``, from typed readings and flagged alerts."""
     parts = []

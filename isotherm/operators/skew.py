@@ -21,10 +21,6 @@ SAMPLES_PER_SHARE = 32
 
 SALTS = 1024
 
-# 2^22 words of 64 bits: the broadcast side of ``probably_among`` cannot have more rows than that.
-FILTER_WORDS = 1 << 22
-FILTER_SECTIONS = 128
-
 
 @dataclass(frozen=True)
 class Sample:
@@ -93,28 +89,6 @@ def with_group_totals(
     return salted.join(per_part, parts).drop("_salt")
 
 
-def probably_among(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], section: str | None = None
-) -> DataFrame:
-    """Keep all ``rows`` whose ``keys`` occur in ``wanted``, and by chance a few more.
-
-    This is a Bloom filter with one hash, so the keys must have the same types on both sides. It
-    thins a large table without shuffling it, and what is broadcast has a fixed greatest size
-    however large ``wanted`` is.
-
-    ``section`` is an integer that follows from the keys, such as their hour. Each section gets its
-    own part of the filter, so a flood of keys in the newest hour does not blunt it for the others.
-    """
-    digest = f"xxhash64({', '.join(keys)})"
-    words = FILTER_WORDS // FILTER_SECTIONS
-    part = f"pmod({section or f'shiftright({digest}, 40)'}, {FILTER_SECTIONS})"
-    word = f"{part} * {words} + pmod(shiftright({digest}, 6), {words})"
-    bit = f"shiftleft(1L, int({digest} & 63))"
-    bitmap = aggregate(wanted, [f"{word} AS _word"], f"bit_or({bit}) AS _bits")
-    is_set = F.expr(f"{word} = _word AND {bit} & _bits != 0")
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def _tasks(rows: DataFrame) -> int:
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

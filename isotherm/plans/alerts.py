@@ -1,9 +1,11 @@
 """Lists of alerts, and each station's alert state over time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.functions.clock import seconds_between
-from isotherm.operators.grouping import aggregate, stack
+from isotherm.functions.clock import instant, seconds_between, utc_clock
+from isotherm.operators.grouping import aggregate, fan_out, stack
 from isotherm.operators.matching import KEYED
 from isotherm.operators.timeline import Timeline, previous, running
 from isotherm.rules import DEFAULT_RULES, Rules
@@ -81,6 +83,56 @@ def alert_type_transitions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def concurrent_red_stations(
+    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES, fewest: int = 2
+) -> DataFrame:
+    """The periods in which ``fewest`` or more stations of a location were on red at once.
+
+    Each alert moves its station into or out of a location's count, so stations are never paired.
+    """
+    alerts = load_alerts(spark, source, rules).where(KEYED)
+    alerts = alerts.selectExpr("station_id", "ts", "seq", "struct(location, is_red) AS state")
+    changes = Timeline.of(alerts, ["station_id"], ["ts", "seq"]).add(before=previous("state")).rows()
+    moves = fan_out(changes, ["state AS side, 1 AS step", "before AS side, -1 AS step"])
+    steps = aggregate(moves.where("side.is_red"), ["side.location", "ts"], "sum(step) AS step")
+    opens = f"int(on_red >= {fewest} AND on_red - step < {fewest})"
+    timeline = Timeline.of(steps, ["location"], ["ts"]).add(on_red=running("sum", "step"))
+    levels = timeline.add(period=running("sum", opens)).rows()
+    return aggregate(
+        levels.where(f"greatest(on_red, on_red - step) >= {fewest}"),
+        ["location", "period"],
+        "min(ts) AS start_ts",
+        f"min(ts) FILTER (WHERE on_red < {fewest}) AS end_ts",
+        "max(on_red) AS peak_stations",
+        "min_by(ts, struct(-on_red, ts)) AS peak_ts",
+    ).drop("period")
+
+
+def station_clock_skew(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How far each station's clock runs ahead, and how many alerts that makes wrongly recent or old.
+
+    The median is exact. It is taken from running counts, so a hot station needs no single task.
+    """
+    truly_recent = f"ts > {instant(rules.now() - rules.lookback)}"
+    skews = aggregate(
+        load_alerts(spark, source, replace(rules, as_of=rules.now())).where(KEYED),
+        ["station_id", f"timestampdiff(MICROSECOND, {utc_clock('ts')}, date) AS skew"],
+        "count(*) AS n",
+        f"count_if(is_recent AND NOT {truly_recent}) AS admitted",
+        f"count_if({truly_recent} AND NOT is_recent) AS missed",
+    )
+    counts = {"up_to": running("sum", "n"), "down_to": running("sum", "n", backward=True)}
+    in_the_middle = "up_to - n <= down_to AND down_to - n <= up_to"
+    return aggregate(
+        Timeline.of(skews, ["station_id"], ["skew"]).add(**counts).rows(),
+        ["station_id"],
+        "sum(n) AS alert_count",
+        f"avg(skew / 1e6) FILTER (WHERE {in_the_middle}) AS median_skew_seconds",
+        "sum(admitted) AS wrongly_recent_count",
+        "sum(missed) AS wrongly_old_count",
+    )
+
+
 def _interleave(alerts: DataFrame, readings: DataFrame) -> Timeline:
     """Each station's alerts and readings in time order, alerts first where times are equal."""
     rows = stack(

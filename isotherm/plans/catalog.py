@@ -3,8 +3,11 @@
 Jobs that read the catalog take it from ``source``, or from ``catalog``: a folder or a JDBC URL.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.functions.clock import current_time, instant
 from isotherm.operators.components import connected_components
 from isotherm.operators.derive import with_envelope
 from isotherm.operators.grouping import aggregate, latest, stack
@@ -12,7 +15,7 @@ from isotherm.operators.matching import KEYED
 from isotherm.operators.records import once_per_seq
 from isotherm.operators.skew import with_group_totals
 from isotherm.operators.timeline import Timeline, following, previous, running
-from isotherm.sources import kafka, schemas, topics
+from isotherm.sources import schemas, topics
 from isotherm.sources.catalog import read_catalog
 from isotherm.sources.inputs import load_feed, load_readings
 from isotherm.sources.storage import materialize, output_folder
@@ -20,12 +23,17 @@ from isotherm.sources.tables import KeyedTable, SnapshotTable
 
 
 def station_catalog(
-    spark: SparkSession, source: str, output: str | None = None, forward_to: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    forward_to: str | None = None,
+    poll_time: datetime | None = None,
 ) -> DataFrame:
-    """Check and store the catalog, and publish every station in the feed's envelope.
+    """Check and store the catalog, and append a poll of every station to the feed topic.
 
     ``usable`` marks the stations that have both a name and a location; polls of the others end
-    up in quarantine. ``forward_to`` is a Kafka address that also gets the records.
+    up in quarantine. ``forward_to`` is a Kafka address that also gets the records. They carry
+    ``poll_time``, by default now, and a time that the topic has already is not published again.
 
     Raises:
         ValueError: If an id is null or repeated. Nothing is written then.
@@ -40,12 +48,19 @@ def station_catalog(
     folder = output_folder(spark, output)
     typed = stations.selectExpr("*", "station IS NOT NULL AND location IS NOT NULL AS usable")
     published = with_envelope(SnapshotTable(folder / "stations").replace(typed))
-    records = published.selectExpr(
-        f"'{topics.FEED.wire_name}' AS topic", "string(station_id) AS record_key", "record_value"
-    )
-    records = SnapshotTable(folder / topics.FEED.wire_name).replace(records)
-    if forward_to:
-        kafka.send(records, forward_to)
+    moment = instant(poll_time or current_time())
+    earlier = topics.FEED.published_in(folder).read()
+    last_seq, is_repeat = earlier.selectExpr("nvl(max(seq), -1)", f"any(ts = {moment})").first()
+    if not is_repeat:
+        records = published.selectExpr(
+            f"'{topics.FEED.wire_name}' AS topic",
+            f"{last_seq + 1} + monotonically_increasing_id() AS seq",
+            "string(station_id) AS record_key",
+            "record_value",
+            f"{moment} AS ts",
+            f"{moment} AS arrived_at",
+        )
+        topics.add_records(records, topics.FEED, folder, forward_to)
     return published
 
 

@@ -2,36 +2,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators.derive import alert_records, reading_records, to_alerts, to_readings
+from isotherm.operators.derive import (
+    ON_ARRIVAL,
+    SENSOR_STATE,
+    SENSOR_TEMP,
+    alert_records,
+    reading_records,
+    to_alerts,
+    to_readings,
+)
 from isotherm.operators.records import once_per_seq
 from isotherm.sources import topics
 from isotherm.sources.inputs import load_feed
 from isotherm.sources.storage import Folder, output_folder
 
 
-def derive_readings(spark: SparkSession, source: str, temp: str = "sensor_temp") -> DataFrame:
+def derive_readings(spark: SparkSession, source: str, temp: str = SENSOR_TEMP) -> DataFrame:
     """One typed reading per poll with a finite ``temp``, which may be any SQL expression."""
     return to_readings(once_per_seq(load_feed(spark, source)), temp)
 
 
-def derive_alerts(spark: SparkSession, source: str, state: str = "sensor_state") -> DataFrame:
-    """One typed alert, dated on arrival, per poll with a ``state``, which may be any SQL."""
-    return to_alerts(once_per_seq(load_feed(spark, source)), state)
+def derive_alerts(
+    spark: SparkSession, source: str, state: str = SENSOR_STATE, date: str = ON_ARRIVAL
+) -> DataFrame:
+    """One typed alert per poll with a ``state``. That and its ``date`` may be any SQL."""
+    return to_alerts(once_per_seq(load_feed(spark, source)), state, date)
 
 
-def publish_readings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Add the derived readings that the reading topic in ``output`` lacks, as keyed JSON."""
-    records = reading_records(derive_readings(spark, source))
-    return _publish(records, topics.READINGS, output_folder(spark, output))
+def publish_readings(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    forward_to: str | None = None,
+    temp: str = SENSOR_TEMP,
+) -> DataFrame:
+    """Add the derived readings that the reading topic in ``output`` lacks, as keyed JSON.
 
+    ``forward_to`` is a Kafka address that also gets them.
+    """
+    records = reading_records(derive_readings(spark, source, temp))
+    return _publish(records, topics.READINGS, output_folder(spark, output), forward_to)
 
-def publish_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Add the derived alerts that the alert topic in ``output`` lacks, as keyed JSON."""
-    records = alert_records(derive_alerts(spark, source))
-    return _publish(records, topics.ALERTS, output_folder(spark, output))
 
+def publish_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    forward_to: str | None = None,
+    state: str = SENSOR_STATE,
+    date: str = ON_ARRIVAL,
+) -> DataFrame:
+    """Add the derived alerts that the alert topic in ``output`` lacks, as keyed JSON.
 
-def _publish(records: DataFrame, topic: topics.Topic, folder: Folder) -> DataFrame:
+    ``forward_to`` is a Kafka address that also gets them.
+    """
+    records = alert_records(derive_alerts(spark, source, state, date))
+    return _publish(records, topics.ALERTS, output_folder(spark, output), forward_to)
+
+
+def _publish(
+    records: DataFrame, topic: topics.Topic, folder: Folder, forward_to: str | None
+) -> DataFrame:
     published = topic.published_in(folder)
-    published.insert_missing(records, ["seq"])
+    topics.add_records(published.missing(records, ["seq"]), topic, folder, forward_to)
     return published.read()

@@ -7,18 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.functions.temperature import is_finite
 from isotherm.operators.grouping import stack
-from isotherm.operators.records import (
-    accepted,
-    check_readings,
-    once_per_seq,
-    rejected,
-    without_valid_json,
-)
+from isotherm.operators.records import check_readings, rejected
 from isotherm.sources import schemas
 from isotherm.sources.catalog import read_catalog
 from isotherm.sources.inputs import ALERTS, FEED, READINGS, Input
-from isotherm.sources.storage import Folder, cached, output_folder, together
+from isotherm.sources.intake import store_records
+from isotherm.sources.storage import Folder, output_folder
 from isotherm.sources.tables import Table
+from isotherm.sources.topics import read_topic
 from isotherm.sources.warehouse import quarantine_table
 
 REJECT_KEY = ("source", "seq")
@@ -87,14 +83,7 @@ def open_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _ingest(raw: Input, source: str, folder: Folder) -> Table:
-    """Parse a topic once and send each record to its typed table or to quarantine."""
-    checked = without_valid_json(raw.checked(folder.spark, source, by_day=True))
-    checked = once_per_seq(checked) if raw.topic.redelivers else checked
-    table, quarantine = raw.table(folder), quarantine_table(folder)
-    with cached(checked), together(folder.spark) as start:
-        start(table.insert_missing, accepted(checked), ["seq"])
-        start(quarantine.insert_missing, rejected(checked, raw.topic.name), REJECT_KEY)
-    return table
+    return store_records(raw, read_topic(folder.spark, source, raw.topic), folder)
 
 
 def _repairs_table(folder: Folder) -> Table:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.functions.clock import instant, utc_day, utc_hour_of_day
+from isotherm.functions.clock import days_ago, instant, utc_day, utc_hour_of_day
 from isotherm.operators.clustering import k_means
 from isotherm.operators.grouping import aggregate
 from isotherm.operators.matching import KEYED, list_pairs, match_tallies
@@ -14,8 +14,8 @@ from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources.inputs import load_alerts, load_working_readings
 from isotherm.sources.storage import materialize
 
-# Models learn from what happened before this UTC time and are applied to the rest.
-DEFAULT_TRAIN_UNTIL = datetime(2024, 1, 24)
+# Unless told otherwise, models learn from all but the last so many days and are applied to those.
+UNSEEN_DAYS = 7
 
 
 def daily_cycle_by_location(spark: SparkSession, source: str, fewest_hours: int = 12) -> DataFrame:
@@ -59,13 +59,14 @@ def red_alert_model(
     spark: SparkSession,
     source: str,
     rules: Rules = DEFAULT_RULES,
-    train_until: datetime = DEFAULT_TRAIN_UNTIL,
+    train_until: datetime | None = None,
 ) -> DataFrame:
     """Learn how likely an alert is to be red at a nearby temperature, and score the later pairs.
 
     The model is a logistic curve. It learns from pair counts per tenth of a degree, a histogram
     that the working range limits to some 600 rows, so the training pairs are never listed.
     """
+    train_until = train_until or days_ago(UNSEEN_DAYS)
     readings = load_working_readings(spark, source).where(KEYED)
     readings = materialize(readings.selectExpr("seq", "station_id", "ts", "temp"))
     alerts = load_alerts(spark, source, rules)
@@ -111,7 +112,7 @@ def station_climate_clusters(spark: SparkSession, source: str, classes: int = 4)
 
 
 def next_day_temp_forecast(
-    spark: SparkSession, source: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
+    spark: SparkSession, source: str, train_until: datetime | None = None
 ) -> DataFrame:
     """Forecast each location's daily mean from its two days before, beside what was measured.
 
@@ -130,7 +131,7 @@ def next_day_temp_forecast(
         f"lag(day, 2) {by_day} = date_sub(day, 2) AS is_unbroken",
     )
     cases = materialize(cases.where("is_unbroken"))
-    first_unseen = utc_day(instant(train_until))
+    first_unseen = utc_day(instant(train_until or days_ago(UNSEEN_DAYS)))
     training = cases.where(f"day < {first_unseen}")
     forecast = least_squares(training, ["one_before", "two_before"], "avg_temp")
     return cases.where(f"day >= {first_unseen}").selectExpr(

@@ -10,28 +10,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.functions.clock import micros
 from isotherm.functions.temperature import band_start
-from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import aggregate
-from isotherm.operators.lateness import default_patience, with_lag
-from isotherm.operators.matching import ALERT_SIDE, READING_SIDE, list_pairs, match_tallies
-from isotherm.operators.records import accepted
+from isotherm.operators.lateness import default_patience, lags
+from isotherm.operators.matching import (
+    ALERT_SIDE,
+    READING_SIDE,
+    list_pairs,
+    match_retained,
+    match_tallies,
+)
 from isotherm.operators.surroundings import readings_around
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources.inputs import ALERTS, READINGS, load_alerts, load_readings
-from isotherm.sources.storage import materialize, output_folder
-from isotherm.sources.topics import read_topic
+from isotherm.sources.storage import OWNER_FILE, materialize, output_folder
+from isotherm.sources.tables import SnapshotTable, Table
+from isotherm.sources.topics import partition_of, read_topic
 from isotherm.sources.warehouse import pairs_table
 
 PAIR_KEY = ("alert_seq", "reading_seq")
 
+# Tells from which source and under which rules the table of pairs was made.
+ORIGIN_FILE = "_origin.txt"
+
 
 def alert_reading_pairs(
     spark: SparkSession, source: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Match every alert with its readings over the whole history, into the table ``pairs``."""
+    """Match every alert with its readings over the whole history, into the table ``pairs``.
+
+    A table made from the same source under the same rules gets the pairs it lacks. Any other is
+    replaced.
+
+    Raises:
+        ValueError: If a streaming job writes to ``output``.
+    """
+    folder, rules = output_folder(spark, output), rules.with_clock_read()
+    if (folder / OWNER_FILE).exists():
+        raise ValueError(f"{folder.path} belongs to a streaming job")
     readings, alerts = load_readings(spark, source), load_alerts(spark, source, rules)
-    table = pairs_table(output_folder(spark, output))
-    table.insert_missing(list_pairs(readings, alerts, rules.window), PAIR_KEY)
+    pairs, table = list_pairs(readings, alerts, rules.window), pairs_table(folder)
+    origin, note = f"{source} {rules}", table.folder / ORIGIN_FILE
+    if note.exists() and note.read_text() == origin:
+        table.insert_missing(pairs, PAIR_KEY)
+    else:
+        with SnapshotTable(table.folder).replacing() as staging:
+            Table(staging, table.schema).insert_missing(pairs, PAIR_KEY)
+            staging.add_file(ORIGIN_FILE, origin)
     return table.read()
 
 
@@ -48,18 +72,20 @@ def backfill_late_pairs(
     ``stream_alert_reading_pairs`` once that has caught up, and the table holds every pair.
     """
     limit = micros(default_patience(rules.window) if patience is None else patience)
-    sides = (READINGS, ALERTS)
-    records = with_lag({raw.topic.name: read_topic(spark, source, raw.topic) for raw in sides})
-    records = records.selectExpr("*", f"lag_micros >= {limit} AS is_late")
+    topics = {raw.topic.name: read_topic(spark, source, raw.topic) for raw in (READINGS, ALERTS)}
+    trailing = lags(topics, partition_of(source)).where(f"lag_micros >= {limit}")
+    trailing = materialize(trailing.selectExpr("source", "seq", "true AS is_late"))
+    valid = (load_readings(spark, source), load_alerts(spark, source, rules))
     readings, alerts = (
-        accepted(raw.check(records.where(f"source = '{raw.topic.name}'"))) for raw in sides
+        rows.join(trailing.where(f"source = '{name}'"), "seq", "left").fillna({"is_late": False})
+        for name, rows in zip(topics, valid)
     )
     # Every reading looks for late alerts, but only a late one looks for punctual alerts as well.
     # So the bulk of the pairs, those of two punctual records, is never formed.
     sought = "explode(IF(is_late, array(true, false), array(true))) AS alert_late"
     late = list_pairs(
         readings,
-        flag_alerts(alerts, rules),
+        alerts,
         rules.window,
         [*READING_SIDE, "is_late AS reading_late", sought],
         [*ALERT_SIDE, "is_late AS alert_late"],
@@ -111,7 +137,7 @@ def red_share_by_temp_band(
     readings = load_readings(spark, source).selectExpr("*", f"{band_start('temp')} AS band_start")
     counts = {"alerts": "true", "reds": "is_red"}
     alerts = load_alerts(spark, source, rules)
-    matched = match_tallies(readings, alerts, rules.window, counts, ["band_start"])
+    matched = match_retained(readings, alerts, rules.window, counts, by=["band_start"])
     bands = aggregate(
         matched.where("alerts > 0"),
         ["band_start"],

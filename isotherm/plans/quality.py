@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.functions.clock import utc_day
 from isotherm.operators.grouping import aggregate, stack
-from isotherm.operators.lateness import with_lag
+from isotherm.operators.lateness import lags
 from isotherm.operators.matching import KEYED
 from isotherm.operators.records import accepted
 from isotherm.sources.inputs import ALERTS, FEED, READINGS, load_alerts, load_feed, load_readings
-from isotherm.sources.topics import read_topic
+from isotherm.sources.topics import partition_of, read_topic
 
-# A resent record repeats these under a new seq.
-CONTENT = ("record_key", "record_value", "ts")
+# A resent record repeats these under a new seq. The digest spares the shuffle a long value.
+CONTENT = "struct(record_key, unhex(sha2(record_value, 256)) AS digest, ts) AS content"
 
 # Each band's exclusive upper bound on the lag, in seconds. A live match waits 21 by default.
 LAG_BANDS = {"under_21s": 21, "under_1h": 3600, "under_1d": 86400}
@@ -27,7 +27,7 @@ def ingest_quality_by_day(spark: SparkSession, source: str) -> DataFrame:
         if raw.topic.redelivers:
             records = aggregate(records, ["source", "day", "seq", "reason"], "count(*) AS copies")
         contents = read_topic(spark, source, raw.topic)
-        originals = aggregate(contents, CONTENT, "min_by(arrived_at, seq) AS arrived_at")
+        originals = aggregate(contents, [CONTENT], "min_by(arrived_at, seq) AS arrived_at")
         parts += [records, originals.selectExpr(name, day, "true AS is_original")]
     return aggregate(
         stack(*parts),
@@ -41,9 +41,8 @@ def ingest_quality_by_day(spark: SparkSession, source: str) -> DataFrame:
 
 def late_record_profile(spark: SparkSession, source: str) -> DataFrame:
     """How far out of order readings and alerts arrive, to choose how long a live match waits."""
-    records = with_lag(
-        {raw.topic.name: read_topic(spark, source, raw.topic) for raw in (READINGS, ALERTS)}
-    )
+    topics = {raw.topic.name: read_topic(spark, source, raw.topic) for raw in (READINGS, ALERTS)}
+    records = lags(topics, partition_of(source))
     bands = " ".join(f"WHEN seconds < {bound} THEN '{name}'" for name, bound in LAG_BANDS.items())
     return aggregate(
         records.selectExpr("source", "lag_micros / 1e6 AS seconds"),
@@ -56,9 +55,10 @@ def late_record_profile(spark: SparkSession, source: str) -> DataFrame:
 def resend_inflation_by_station(spark: SparkSession, source: str) -> DataFrame:
     """How much resent records inflate each station's counts and shift its mean."""
     readings, alerts = (
-        accepted(raw.check(aggregate(read_topic(spark, source, raw.topic), CONTENT, copies)))
-        for raw, copies in ((READINGS, "count(*) AS readings"), (ALERTS, "count(*) AS alerts"))
+        accepted(raw.checked(spark, source).selectExpr("*", CONTENT)) for raw in (READINGS, ALERTS)
     )
+    readings = aggregate(readings, ["content", "station", "temp"], "count(*) AS readings")
+    alerts = aggregate(alerts, ["content", "station"], "count(*) AS alerts")
     return aggregate(
         stack(readings, alerts),
         ["station"],

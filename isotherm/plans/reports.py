@@ -29,11 +29,14 @@ from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import kafka
 from isotherm.sources.inputs import ALERTS, READINGS, load_alerts, load_readings
 from isotherm.sources.results import ResultTopics
-from isotherm.sources.storage import materialize, output_folder, together
+from isotherm.sources.storage import Folder, materialize, output_folder, together
 from isotherm.sources.tables import SnapshotTable
 
 WIDE_RULES = Rules(window=timedelta(hours=1), lookback=timedelta(weeks=1))
 
+# Temperatures agree if they differ by no more than this share of one plus their size.
+TOLERANCE = 1e-6
+
 
 def reading_count_by_station(spark: SparkSession, source: str) -> DataFrame:
     """Report 1: the number of readings per station."""
@@ -127,12 +130,8 @@ def publish_results(
 
     Each export is a new batch of the topics. ``forward_to`` is a Kafka address that also gets it.
     """
-    readings = materialize(load_readings(spark, source).drop("arrived_at"))
-    alerts = materialize(load_alerts(spark, source, rules).drop("arrived_at", "seq", "date"))
-    tallies = tally_reports(ALL_REPORTS, readings, alerts, rules)
-
     results = ResultTopics(output_folder(spark, output), ALL_REPORTS)
-    records = results.export(result_records(ALL_REPORTS, tallies))
+    records = results.export(_all_records(spark, source, rules))
     if forward_to:
         kafka.send(records, forward_to)
     return records.where("record_value IS NOT NULL").selectExpr(
@@ -140,6 +139,25 @@ def publish_results(
     )
 
 
+def published_result_drift(
+    spark: SparkSession, source: str, published: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The figures that a live job last published and a rebuild from the topics disagree on.
+
+    ``published`` is the live job's output folder, by default ``source``. It is only read. Figures
+    are taken from the JSON, as a consumer sees them, and a side that lacks the key gives null.
+    """
+    live = ResultTopics(Folder(spark, published or source), ALL_REPORTS).current()
+    text = "from_json(record_value, 'map<string, string>')[field]"
+    is_float = f"report = {reports.TEMP_RANGE_F_BY_LOCATION.number}"
+    figure = f"IF({is_float}, double(float({text})), double({text}))"
+    key = ("report", "record_key AS group_key", "field")
+    rebuilt = _all_records(spark, source, rules).selectExpr(*key, f"{figure} AS rebuilt")
+    both = live.selectExpr(*key, f"{figure} AS published").join(rebuilt, rebuilt.columns[:3], "full")
+    allowed = f"IF(field = 'count', 0, {TOLERANCE} * (1 + abs(rebuilt)))"
+    return both.where(f"(published = rebuilt OR abs(published - rebuilt) <= {allowed}) IS NOT TRUE")
+
+
 def wide_window_alert_results(
     spark: SparkSession, source: str, rules: Rules = WIDE_RULES
 ) -> DataFrame:
@@ -209,6 +227,12 @@ def alert_type_report(spark: SparkSession, source: str, rules: Rules = DEFAULT_R
     )
 
 
+def _all_records(spark: SparkSession, source: str, rules: Rules) -> DataFrame:
+    readings = materialize(load_readings(spark, source).drop("arrived_at"))
+    alerts = materialize(load_alerts(spark, source, rules).drop("arrived_at", "seq", "date"))
+    return result_records(ALL_REPORTS, tally_reports(ALL_REPORTS, readings, alerts, rules))
+
+
 def _report(
     spark: SparkSession, source: str, report: Report, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -7,7 +7,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import DAY, HOUR, bucket, bucket_start, instant, micros, utc_day
+from isotherm.functions.clock import (
+    DAY,
+    HOUR,
+    bucket,
+    bucket_start,
+    days_ago,
+    instant,
+    micros,
+    utc_day,
+)
 from isotherm.operators.clipping import clipped_means
 from isotherm.operators.grouping import aggregate
 from isotherm.operators.incremental import add_to_stored
@@ -16,10 +25,13 @@ from isotherm.operators.tallies import BASIC, MEASURES, STATISTICS, tally, tally
 from isotherm.operators.timeline import Timeline, running
 from isotherm.sources.inputs import load_readings, load_working_readings
 from isotherm.sources.storage import Folder, cached, output_folder
-from isotherm.sources.tables import KeyedTable
+from isotherm.sources.tables import KeyedTable, Table
 
-# The arrival times, in UTC, at which one load ends and the next begins.
-DEFAULT_LOAD_BREAKS = (datetime(2024, 1, 11), datetime(2024, 1, 21))
+# Unless told otherwise, one load ends and the next begins so many days back.
+LOAD_BREAK_DAYS = (20, 10)
+LOADED_READINGS = (
+    "seq bigint, arrived_at timestamp, ts timestamp, station string, temp double, load int"
+)
 
 
 def station_running_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -102,15 +114,28 @@ def merge_daily_station_stats(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    load_breaks: Sequence[datetime] = DEFAULT_LOAD_BREAKS,
+    load_breaks: Sequence[datetime] | None = None,
 ) -> DataFrame:
-    """Build the table ``daily_station_stats`` load by load, cutting loads by arrival time."""
-    table = daily_stats_table(output_folder(spark, output))
+    """Build the table ``daily_station_stats`` load by load, cutting loads by arrival time.
+
+    The table ``loaded_readings`` lists what each batch covered. So a later run merges just the
+    readings that a load has gained, as a further batch, and first completes one that broke off.
+    """
+    folder = output_folder(spark, output)
+    table, loaded = daily_stats_table(folder), Table(folder / "loaded_readings", LOADED_READINGS)
+    if batch := max(loaded.batches(), default=0):
+        merge_daily_load(table, loaded.read_batch(batch), batch)
+
     readings = load_readings(spark, source)
-    for number, (start, end) in enumerate(pairwise([None, *load_breaks, None]), start=1):
-        load = readings.where(f"arrived_at >= {instant(start)}") if start else readings
-        load = load.where(f"arrived_at < {instant(end)}") if end else load
-        merge_daily_load(table, load, number)
+    breaks = map(days_ago, LOAD_BREAK_DAYS) if load_breaks is None else load_breaks
+    for number, (start, end) in enumerate(pairwise([None, *breaks, None]), start=1):
+        arrival = f"arrived_at >= {instant(start)}" if start else "true"
+        arrival += f" AND arrived_at < {instant(end)}" if end else ""
+        gained = readings.where(arrival).join(loaded.read().where(arrival), "seq", "left_anti")
+        loaded.append(gained.selectExpr("*", f"{number} AS load"), batch + 1)
+        if batch + 1 in loaded.batches():
+            batch += 1
+            merge_daily_load(table, loaded.read_batch(batch), batch)
     day = f"{utc_day('day_start')} AS day"
     return table.read().selectExpr("station", day, *STATISTICS, "last_load")
 
@@ -121,15 +146,15 @@ def daily_stats_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder / "daily_station_stats", schema, ["station", "day_start"], "day_start")
 
 
-def merge_daily_load(table: KeyedTable, readings: DataFrame, load: int) -> None:
-    """Add one load of readings to their own days. Applying a load again changes nothing.
+def merge_daily_load(table: KeyedTable, readings: DataFrame, batch: int) -> None:
+    """Add one batch of readings of one ``load`` to their own days. A repeat changes nothing.
 
     Raises:
-        ValueError: If ``load`` is new but a higher number was applied already.
+        ValueError: If ``batch`` is new but a higher number was applied already.
     """
     applied = table.changes.batches()
-    if load not in applied and load < max(applied, default=load):
-        raise ValueError(f"load {load} comes too late: load {max(applied)} is already applied")
-    with cached(tally(readings, ["station", f"{bucket_start('ts', DAY)} AS day_start"])) as tallies:
-        totals = add_to_stored(tallies, table, load)
-        table.upsert(totals.selectExpr("*", f"{load} AS last_load"), load)
+    if batch not in applied and batch < max(applied, default=batch):
+        raise ValueError(f"batch {batch} comes too late: batch {max(applied)} is already applied")
+    keys = ["station", f"{bucket_start('ts', DAY)} AS day_start", "load AS last_load"]
+    with cached(tally(readings, keys)) as tallies:
+        table.upsert(add_to_stored(tallies, table, batch, "max(last_load) AS last_load"), batch)

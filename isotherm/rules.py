@@ -1,10 +1,14 @@
 """The business rules that decide which alerts count and which readings they match."""
 
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+from enum import Enum
 
-# A fixed default keeps a replay reproducible. The command line uses the clock instead.
-DEFAULT_AS_OF = datetime(2024, 1, 31)
+from isotherm.functions.clock import current_time
+
+
+class Moment(Enum):
+    NOW = "now"
 
 
 @dataclass(frozen=True)
@@ -14,14 +18,15 @@ class Rules:
     Attributes:
         window: An alert matches its station's readings at most this far away in record time.
         lookback: An alert is recent if its date is strictly after ``as_of - lookback``.
-        as_of: The moment the results describe, in UTC unless it carries a zone. ``None`` judges
-            each alert against its own arrival time, as a service that never stops does.
+        as_of: The moment the results describe, in UTC unless it carries a zone. By default it is
+            the clock's, as a job or a micro-batch starts. ``None`` judges each alert against its
+            own arrival time, as a service that never stops does.
         alert_type: The exact type text that makes an alert red.
     """
 
     window: timedelta = timedelta(seconds=10)
     lookback: timedelta = timedelta(hours=2)
-    as_of: datetime | None = DEFAULT_AS_OF
+    as_of: datetime | Moment | None = Moment.NOW
     alert_type: str = "red"
 
     def __post_init__(self) -> None:
@@ -30,7 +35,11 @@ class Rules:
 
     def now(self) -> datetime:
         """Return ``as_of``, or the clock where there is none."""
-        return self.as_of or datetime.now(UTC)
+        return self.as_of if isinstance(self.as_of, datetime) else current_time()
+
+    def with_clock_read(self) -> "Rules":
+        """These rules as they stand at this moment."""
+        return replace(self, as_of=current_time()) if self.as_of is Moment.NOW else self
 
 
 DEFAULT_RULES = Rules()

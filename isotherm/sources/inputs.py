@@ -22,14 +22,13 @@ class Input:
     check: Callable[[DataFrame], DataFrame]
     table: Callable[[Folder], Table]
 
-    def checked(self, spark: SparkSession, source: str, by_day: bool = False) -> DataFrame:
+    def checked(self, spark: SparkSession, source: str) -> DataFrame:
         """Every raw record, with its typed fields and the reason to reject it, if any."""
-        records = topics.read_topic(spark, source, self.topic)
-        return self.check(topics.spread(records, by_day=by_day))
+        return self.check(topics.read_topic(spark, source, self.topic))
 
     def valid(self, spark: SparkSession, source: str) -> DataFrame:
         """The valid records, typed."""
-        if not topics.is_kafka(source) and not Folder(spark, self.topic.path(source)).exists():
+        if not topics.is_kafka(source) and not self.topic.found_in(spark, source).exists():
             table = self.table(Folder(spark, source))
             if table.folder.exists():
                 return table.read()

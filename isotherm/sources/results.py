@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from isotherm.operators.grouping import latest, stack
 from isotherm.reports import TOPIC_PREFIX, Report
+from isotherm.sources.batches import batch_numbers
+from isotherm.sources.changes import compact, compaction_is_due, newest_changes, read_parts
 from isotherm.sources.storage import OWNER_FILE, Folder
-from isotherm.sources.tables import batch_numbers
 from isotherm.sources.topics import publish
 
 # Beside its JSON, a record keeps the typed values: n rows covered, and temp unless it is a count.
@@ -15,6 +16,7 @@ RESULT_RECORDS = (
     "report int, record_key string, field string, n bigint, temp double, record_value string"
 )
 RESULT_KEY = ("report", "record_key", "field")
+TOPIC = f"concat('{TOPIC_PREFIX}', report) AS topic"
 
 
 class ResultTopics:
@@ -39,19 +41,23 @@ class ResultTopics:
             tombstones = self.current().selectExpr("topic", *RESULT_KEY)
             records = latest(stack(records, tombstones), RESULT_KEY, ["record_value"])
         publish(records, self.folder, batch)
-        return self.read().where(f"batch = {batch}")
+        self.compact_if_due(batch)
+        written = [part for log in self._logs() if (part := log / f"batch={batch}").exists()]
+        return read_parts(self.folder.spark, written, RESULT_RECORDS).selectExpr("*", TOPIC)
+
+    def compact_if_due(self, batch: int) -> None:
+        if compaction_is_due(batch):
+            compact(self.folder.spark, self._logs(), RESULT_RECORDS, RESULT_KEY, batch)
 
     def read(self) -> DataFrame:
         """Every update ever published, with its ``topic`` and ``batch``."""
-        present = set(self.names) & set(self.folder.glob(f"{TOPIC_PREFIX}*"))
-        paths = [(self.folder / name).path for name in sorted(present)]
-        reader = self.folder.spark.read.schema(RESULT_RECORDS).option("recursiveFileLookup", True)
-        return reader.parquet(*paths).selectExpr(
-            "*",
-            f"concat('{TOPIC_PREFIX}', report) AS topic",
-            r"bigint(regexp_extract(_metadata.file_path, r'batch=(\d+)/[^/]+$')) AS batch",
-        )
+        return read_parts(self.folder.spark, self._logs(), RESULT_RECORDS).selectExpr("*", TOPIC)
 
     def current(self) -> DataFrame:
         """The update last published for each report, key and field."""
-        return latest(self.read(), RESULT_KEY, ["batch"]).where("record_value IS NOT NULL")
+        newest = newest_changes(self.folder.spark, self._logs(), RESULT_RECORDS, RESULT_KEY)
+        return newest.where("record_value IS NOT NULL").selectExpr("*", TOPIC)
+
+    def _logs(self) -> list[Folder]:
+        present = set(self.names) & set(self.folder.glob(f"{TOPIC_PREFIX}*"))
+        return [self.folder / name for name in sorted(present)]

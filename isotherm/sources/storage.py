@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cached_property
+from functools import cache, cached_property
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -50,6 +50,16 @@ class Folder:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def set_modified(self, millis: int) -> None:
+        self._fs.setTimes(self._hadoop_path, millis, -1)
+
+    def add_file(self, name: str, text: str) -> None:
+        """Make a small file appear in this folder all at once, unless it is there already."""
+        if not (self / name).exists():
+            with self.staging() as draft:
+                draft.write_text(text)
+                draft.move_to(self / name)
+
     def write_text(self, text: str) -> None:
         """Create a small file here. Fails if there is one already."""
         stream = self._fs.create(self._hadoop_path, False)
@@ -99,11 +109,16 @@ def scratch_folder(spark: SparkSession) -> Folder:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="isotherm-"))
-        root = context.getCheckpointDir()
+        root = f"file://{_local_scratch().name}"
     return Folder(spark, root).temporary()
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """Where a session on one machine keeps its scratch folders. It goes when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="isotherm-", ignore_cleanup_errors=True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made in this block when it ends, so a service piles up none."""

@@ -1,23 +1,23 @@
 """Parquet tables that can be written again after a failure without losing or doubling rows.
 
-Rows are added in numbered batches. Each goes to a hidden staging folder and is then renamed to
-``[day=.../]batch=N``. A batch that is already there is left alone, which makes a retried
-micro-batch harmless. Nothing is overwritten or deleted, so a failed run cannot damage a table.
+Nothing is overwritten or deleted, so a failed run cannot damage a table.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
-from time import time_ns
+from math import inf
 
 from pyspark.sql import DataFrame
 
-from isotherm.functions.clock import DAY, bucket, buckets_within
-from isotherm.operators.grouping import latest
+from isotherm.functions.clock import DAY, bucket, micros
+from isotherm.operators.stretches import Stretches
+from isotherm.sources.batches import adopt_batches, batch_numbers, unused_batch_number, write_batch
+from isotherm.sources.changes import compact, compaction_is_due, newest_changes
 from isotherm.sources.schemas import column_names
 from isotherm.sources.storage import Folder
 
-# By default a file stream skips a new file that was last modified a week before the newest one.
-EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+EPOCH = date(1970, 1, 1)
 
 
 class Table:
@@ -26,39 +26,52 @@ class Table:
     Args:
         folder: Where the table lives.
         schema: Its columns, in DDL.
-        dated_by: A timestamp column. If given, rows are filed under its UTC day, so that readers
-            can open just the days they need.
-        in_time_order: Whether rows come straight from a topic, so that each task holds only a few
-            days. Otherwise they are first gathered by day, to avoid a file per task and day.
+        dated_by: A timestamp column. If given, rows are filed under its UTC day and sorted by it,
+            so that readers can open just the days they need, and in those just the pages.
     """
 
-    def __init__(
-        self, folder: Folder, schema: str, dated_by: str | None = None, in_time_order: bool = False
-    ):
+    def __init__(self, folder: Folder, schema: str, dated_by: str | None = None):
         self.folder = folder
         self.schema = schema
         self.dated_by = dated_by
-        self.in_time_order = in_time_order
         self.columns = column_names(schema)
         self._batch_prefix = "day=*/batch=" if dated_by else "batch="
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add ``rows`` as batch number ``batch``, unless that batch is there already."""
-        rows = rows.selectExpr(*self.columns)
+    def append(self, rows: DataFrame, batch: int | None) -> None:
+        """Add ``rows`` as batch number ``batch``, unless that batch is there already.
+
+        Without a number, each row goes by its own column ``batch``.
+        """
+        rows = rows.selectExpr(*self.columns, *(["batch"] if batch is None else []))
         if self.dated_by:
-            rows = rows.selectExpr("*", f"{_filing_day(bucket(self.dated_by, DAY))} AS day")
-            rows = rows if self.in_time_order else rows.hint("rebalance", "day")
+            rows = rows.selectExpr("*", f"{_filing_day(self.dated_by)} AS day")
+            rows = rows.hint("rebalance", "day")
         with self.folder.staging() as staging:
-            write_batch(rows, staging, batch, ["day"] if self.dated_by else [])
+            write_batch(rows, staging, batch, ["day"] if self.dated_by else [], self.dated_by)
             adopt_batches(staging, self.folder)
 
+    @contextmanager
+    def taking(self, rows: DataFrame, condition: str) -> Iterator[DataFrame]:
+        """Add the ``rows`` that meet ``condition`` to a dated table, and yield the others.
+
+        Both come from one write, so ``rows`` are computed once and need no cache.
+        """
+        day = f"IF({condition}, {_filing_day(self.dated_by)}, DATE '{EPOCH}') AS day"
+        rows = rows.selectExpr(*self.columns, f"{condition} AS taken", day).hint("rebalance", "day")
+        with self.folder.staging() as staging:
+            write_batch(rows, staging, unused_batch_number(), ["taken", "day"], self.dated_by)
+            adopt_batches(staging / "taken=true", self.folder)
+            yield Table(staging / "taken=false", self.schema, self.dated_by).read()
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key the table lacks. Rows with equal keys have equal times."""
+        if not self.folder.has("*=*"):
+            return rows
+        stored = self.read_near(rows) if self.dated_by else self.read()
+        return rows.join(stored, list(keys), "left_anti")
+
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of ``rows`` whose key the table lacks. A key must keep to one day."""
-        if self.folder.has("*=*"):
-            stored = self.read(self.days_near(rows) if self.dated_by else None)
-            rows = rows.join(stored, list(keys), "left_anti")
-        # Numbering by the clock keeps clear of the micro-batches a stream may add to this table.
-        self.append(rows, time_ns() // 1000)
+        self.append(self.missing(rows, keys), unused_batch_number())
 
     def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows, optionally only of some ``days`` and of batches below ``before``."""
@@ -68,44 +81,53 @@ class Table:
         self, days: Iterable[date] | None = None, before: int | None = None
     ) -> DataFrame:
         """Like :meth:`read`, with the number of each row's ``batch``."""
-        if days is None:
-            rows = self._scan([self.folder] if self.folder.exists() else [])
-        else:
-            rows = self._scan([self.folder / f"day={day}" for day in days])
+        rows = self._scan(self.parts(days))
         return rows if before is None else rows.where(f"batch < {before}")
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows of one batch, found without listing the files of the others."""
-        pattern = f"{self._batch_prefix}{batch}"
+    def read_near(
+        self, rows: DataFrame, reach: timedelta = timedelta(0), before: int | None = None
+    ) -> DataFrame:
+        """The stored rows within ``reach`` of the time of one of ``rows``, and a few more."""
+        days, condition = self.locate(rows, reach)
+        return self.read(days, before).where(condition)
+
+    def read_batch(self, *batches: int) -> DataFrame:
+        """The rows of some batches, found without listing the files of the others."""
+        pattern = f"{self._batch_prefix}{{{','.join(map(str, batches))}}}"
         return self._scan([self.folder / pattern] if self.folder.has(pattern) else []).drop("batch")
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options: object) -> DataFrame:
         """The table as a stream, to which every later batch is added."""
-        reader = self.folder.spark.readStream.schema(self.schema).options(**EVERY_FILE)
-        return reader.parquet(self.folder.create().path)
+        reader = self.folder.spark.readStream.schema(self.schema)
+        return reader.options(recursiveFileLookup=True, **options).parquet(self.folder.create().path)
 
     def batches(self) -> set[int]:
         """The numbers of the batches written so far."""
         return batch_numbers(self.folder, self._batch_prefix)
 
-    def days_near(self, rows: DataFrame, reach: timedelta = timedelta(0)) -> list[date]:
-        """The stored days that come within ``reach`` of one of ``rows``."""
-        if not (stored := self._days()):
-            return []
-        numbers = rows.selectExpr(f"explode({buckets_within(self.dated_by, reach, DAY)}) AS number")
-        near = {day for (day,) in numbers.selectExpr(_filing_day("number")).distinct().collect()}
-        return [day for day in stored if day in near]
+    def days(self) -> list[date]:
+        return [date.fromisoformat(name.removeprefix("day=")) for name in self.folder.glob("day=*")]
+
+    def parts(self, days: Iterable[date] | None) -> list[Folder]:
+        """The folders of some ``days``, or else of the whole table."""
+        if days is None:
+            return [self.folder] if self.folder.exists() else []
+        return [self.folder / f"day={day}" for day in days]
+
+    def locate(self, rows: DataFrame, reach: timedelta = timedelta(0)) -> tuple[list[date], str]:
+        """The stored days, and a condition on the time, that cover all within reach of ``rows``."""
+        stored = self.days()
+        stretches = Stretches.near(rows, reach, self.dated_by) if stored else Stretches([])
+        days = [day for day in stored if stretches.touch(*_filed_under(day))]
+        return days, stretches.condition(self.dated_by)
 
     def days_from(self, rows: DataFrame, ts: str) -> list[date]:
         """The stored days from that of the earliest ``ts`` in ``rows`` onwards."""
-        if not (stored := self._days()):
+        if not (stored := self.days()):
             return []
-        (first,) = rows.selectExpr(f"min({_filing_day(bucket(ts, DAY))})").first()
+        (first,) = rows.selectExpr(f"min({_filing_day(ts)})").first()
         return [day for day in stored if first is not None and day >= first]
 
-    def _days(self) -> list[date]:
-        return [date.fromisoformat(name.removeprefix("day=")) for name in self.folder.glob("day=*")]
-
     def _scan(self, parts: Sequence[Folder]) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint")
         if not parts:
@@ -116,37 +138,52 @@ class Table:
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole. Its content is the highest folder ``version-N``.
+    """A table that is replaced as a whole. Its folder holds the current rows and nothing else.
 
-    The folders are not named like partitions, so Spark cannot read several at once by mistake.
+    Earlier versions stay beside it in ``_replaced``, a folder that Parquet readers skip.
     """
 
     PREFIX = "version-"
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        parent, _, name = folder.path.rpartition("/")
+        self._history = Folder(folder.spark, parent) / "_replaced" / name
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content, and return them as stored."""
-        target = self.folder / f"{self.PREFIX}{self._version() + 1}"
-        with self.folder.staging() as staging:
+        with self.replacing() as staging:
             rows.write.parquet(staging.path)
-            staging.move_to(target)
-        return self.folder.spark.read.schema(rows.schema).parquet(target.path)
+        return self.folder.spark.read.schema(rows.schema).parquet(self.folder.path)
+
+    @contextmanager
+    def replacing(self) -> Iterator[Folder]:
+        """Yield a new folder, which takes the table's place if the block succeeds."""
+        with self._history.staging() as staging:
+            yield staging
+            if self.folder.exists():
+                self.folder.move_to(self._history / f"{self.PREFIX}{self._last_replaced() + 1}")
+            staging.move_to(self.folder)
 
     def read(self) -> DataFrame:
-        newest = self.folder / f"{self.PREFIX}{self._version()}"
-        return self.folder.spark.read.parquet(newest.path)
+        """The current rows. If a replacement broke off halfway, these are the ones before it."""
+        if not self.folder.exists():
+            return self.previous()
+        return self.folder.spark.read.parquet(self.folder.path)
 
-    def _version(self) -> int:
-        names = self.folder.glob(f"{self.PREFIX}*")
+    def previous(self) -> DataFrame:
+        version = self._history / f"{self.PREFIX}{self._last_replaced()}"
+        return self.folder.spark.read.parquet(version.path)
+
+    def _last_replaced(self) -> int:
+        names = self._history.glob(f"{self.PREFIX}*")
         return max((int(name.removeprefix(self.PREFIX)) for name in names), default=0)
 
 
 class KeyedTable:
     """A table with one row per key, kept as a log of changes in which the newest wins.
 
-    If it is ``dated_by`` a column, a key must never move to another day.
+    If it is ``dated_by`` a column, a key must never move to another time.
     """
 
     def __init__(
@@ -161,37 +198,37 @@ class KeyedTable:
         if replacing is not None:
             changes = changes.unionByName(replacing.selectExpr("*", "false AS present"))
         self.changes.append(changes, batch)
+        if compaction_is_due(batch):
+            compact(rows.sparkSession, self._logs(None), self.changes.schema, self.keys, batch)
 
-    def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, days: Iterable[date] | None = None, before: int | None = None, condition: str = "true"
+    ) -> DataFrame:
         """The current rows, optionally only of some ``days`` and as of ``before`` a batch."""
-        changes = self.changes.read_numbered(days, before)
-        newest = latest(changes, self.keys, ["batch", "present"])
+        spark, schema = self.changes.folder.spark, self.changes.schema
+        newest = newest_changes(spark, self._logs(days), schema, self.keys, before, condition)
         return newest.where("present").drop("batch", "present")
 
+    def read_near(
+        self, rows: DataFrame, reach: timedelta = timedelta(0), before: int | None = None
+    ) -> DataFrame:
+        """The current rows within ``reach`` of the time of one of ``rows``, and a few more."""
+        days, condition = self.changes.locate(rows, reach)
+        return self.read(days, before, condition)
 
-def batch_numbers(folder: Folder, prefix: str) -> set[int]:
-    """The numbers of the batch folders that match the glob ``prefix``."""
-    return {int(name.removeprefix("batch=")) for name in folder.glob(f"{prefix}*")}
-
-
-def write_batch(rows: DataFrame, staging: Folder, batch: int, filed_by: Sequence[str]) -> None:
-    """Write ``rows`` to a folder ``batch=N`` below the folders of the columns ``filed_by``."""
-    numbered = rows.selectExpr("*", f"{batch}L AS batch")
-    numbered.write.partitionBy(*filed_by, "batch").parquet(staging.path)
+    def _logs(self, days: Iterable[date] | None) -> list[Folder]:
+        """Each day is a log of its own."""
+        every_day = days is None and self.changes.dated_by
+        return self.changes.parts(self.changes.days() if every_day else days)
 
 
-def adopt_batches(staging: Folder, target: Folder) -> None:
-    """Move the batch folders that ``target`` lacks from ``staging`` to the same place in it."""
-    target.create()
-    for name in staging.glob("*=*"):
-        written, place = staging / name, target / name
-        if not place.exists():
-            written.move_to(place)
-        elif not name.startswith("batch="):
-            adopt_batches(written, place)
+def _filing_day(ts: str) -> str:
+    """The UTC date of ``ts``. Absurd times are filed under the calendar's first or last day."""
+    first, last = ((limit - EPOCH).days for limit in (date.min, date.max))
+    return f"date_from_unix_date(int(least(greatest({bucket(ts, DAY)}, {first}), {last})))"
 
 
-def _filing_day(number: str) -> str:
-    """The date of a day number. Absurd times are filed under the calendar's first or last day."""
-    first, last = ((limit - date(1970, 1, 1)).days for limit in (date.min, date.max))
-    return f"date_from_unix_date(int(least(greatest({number}, {first}), {last})))"
+def _filed_under(day: date) -> tuple[float, float]:
+    """The first and the last microsecond that are filed under ``day``."""
+    start = micros(day - EPOCH)
+    return -inf if day == date.min else start, inf if day == date.max else start + micros(DAY) - 1

@@ -3,16 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from isotherm.functions.clock import DAY, bucket
 from isotherm.sources import kafka, schemas
-from isotherm.sources.storage import Folder
-from isotherm.sources.tables import EVERY_FILE, Table, adopt_batches, write_batch
+from isotherm.sources.batches import adopt_batches, unused_batch_number, write_batch
+from isotherm.sources.storage import Folder, materialize
+from isotherm.sources.tables import Table
 
-# Sizes of compressed input, in bytes.
-SMALL_INPUT = 16 << 20
-BYTES_PER_TASK = 256 << 10
+# By default a file stream skips a new file that was last modified a week before the newest one.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -21,7 +19,7 @@ class Topic:
 
     Attributes:
         name: Its name in quarantine. An input folder holds it as ``<name>.parquet``.
-        wire_name: The name that its producers and consumers know it by.
+        wire_name: The name that its producers and consumers know it by, in Kafka and in folders.
         schema: The columns of its raw records.
         redelivers: Whether a whole row, ``seq`` included, can come more than once.
     """
@@ -35,9 +33,14 @@ class Topic:
         """Where an input folder holds this topic."""
         return f"{folder}/{self.name}.parquet"
 
+    def found_in(self, spark: SparkSession, source: str) -> Folder:
+        """Where ``source`` has this topic: as an input table, or else as a job published it."""
+        table, published = Folder(spark, self.path(source)), Folder(spark, source) / self.wire_name
+        return published if not table.exists() and published.exists() else table
+
     def published_in(self, folder: Folder) -> Table:
         """The records that were published to this topic in an output folder."""
-        return Table(folder / self.wire_name, self.schema)
+        return Table(folder / self.wire_name, schemas.RECORDS)
 
 
 FEED = Topic("station_feed", "dbInfo_weather_station", schemas.FEED_RECORDS, redelivers=True)
@@ -49,13 +52,18 @@ def is_kafka(source: str) -> bool:
     return str(source).startswith(kafka.SCHEME)
 
 
+def partition_of(source: str) -> str:
+    """SQL for a record's partition, within which ``seq`` is the order of arrival."""
+    return f"int(pmod(seq, {kafka.MAX_PARTITIONS}))" if is_kafka(source) else "int(0)"
+
+
 def read_topic(spark: SparkSession, source: str, topic: Topic) -> DataFrame:
     """Every retained record of ``topic``. ``source`` is a folder or ``kafka://host:port``."""
     if is_kafka(source):
         records = kafka.subscribe(spark.read, source, topic.wire_name)
         return records.selectExpr(*schemas.column_names(topic.schema))
     reader = spark.read.schema(topic.schema).option("recursiveFileLookup", True)
-    return reader.parquet(topic.path(source))
+    return reader.parquet(topic.found_in(spark, source).path)
 
 
 def stream_topic(
@@ -66,7 +74,7 @@ def stream_topic(
         records = kafka.subscribe(spark.readStream, source, topic.wire_name, options)
         return records.selectExpr(*schemas.column_names(topic.schema))
     reader = spark.readStream.schema(topic.schema).options(**EVERY_FILE | (options or {}))
-    return reader.parquet(topic.path(source))
+    return reader.parquet(topic.found_in(spark, source).path)
 
 
 def publish(records: DataFrame, folder: Folder, batch: int) -> None:
@@ -80,17 +88,14 @@ def publish(records: DataFrame, folder: Folder, batch: int) -> None:
             adopt_batches(staging / name, folder / name.removeprefix("topic="))
 
 
-def spread(records: DataFrame, backlog: DataFrame | None = None, by_day: bool = False) -> DataFrame:
-    """Share a small input, which Spark would parse in one or two tasks, among the cores.
+def add_records(
+    records: DataFrame, topic: Topic, folder: Folder, forward_to: str | None = None
+) -> None:
+    """Append ``records`` to ``topic`` in ``folder``, and to the Kafka address ``forward_to``.
 
-    Anything larger than ``SMALL_INPUT`` is returned as it is, without a shuffle. A stream is
-    judged by its ``backlog``. ``by_day`` keeps each day in one task, so that records about to be
-    filed by day end up in few files.
+    Kafka comes first, so that it gets each record at least once even if the job fails halfway.
     """
-    plan = (records if backlog is None else backlog)._jdf.queryExecution().analyzed()
-    size = int(plan.stats().sizeInBytes())
-    tasks = min(size // BYTES_PER_TASK, records.sparkSession.sparkContext.defaultParallelism)
-    if size > SMALL_INPUT or tasks < 2:
-        return records
-    task = f"int({bucket('ts', DAY)})" if by_day else "hash(seq)"
-    return records.repartitionById(tasks, F.expr(task))
+    if forward_to:
+        records = materialize(records)
+        kafka.send(records, forward_to)
+    topic.published_in(folder).append(records, unused_batch_number())

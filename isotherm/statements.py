@@ -1,8 +1,9 @@
 """The plain SQL statement of each job's result.
 
 A job whose result is fixed has a file of the same name in the ``sql`` folder beside its module.
-The SQL is for DuckDB, over the raw tables, with the job's default parameters. It takes the most
-direct route and ignores scale, so it serves both as a definition and as a check of the job.
+The SQL is for DuckDB, over the raw tables, with the job's default parameters and the clock at
+2024-01-31 00:00 UTC. It takes the most direct route and ignores scale, so it serves both as a
+definition and as a check of the job.
 """
 
 import inspect

@@ -18,8 +18,8 @@ from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import aggregate, stack
 from isotherm.operators.incremental import add_to_stored
 from isotherm.operators.lateness import default_patience
-from isotherm.operators.matching import KEYED, join_live, unmatched_alerts
-from isotherm.operators.records import accepted, check_alerts, check_readings
+from isotherm.operators.matching import KEYED, join_live, near, unmatched_alerts
+from isotherm.operators.records import accepted, check_alerts
 from isotherm.operators.sessions import unite_bursts
 from isotherm.operators.tallies import merge_tallies, repeat_tallies, tally_schema
 from isotherm.rules import DEFAULT_RULES, Rules
@@ -33,11 +33,15 @@ from isotherm.streaming.arrivals import (
     IS_VALID,
     Journal,
     Past,
-    near,
     topic_arrivals,
 )
+from isotherm.streaming.backlog import in_time_order
 from isotherm.streaming.job import StreamJob, StreamOptions
 
+PAIRABLE = (
+    f"source string, seq bigint, ts timestamp, {schemas.STATIONS}, temp double, type string, "
+    "date timestamp_ntz, is_recent boolean"
+)
 BURSTS = "station_id bigint, start_ts timestamp, end_ts timestamp, alert_count bigint"
 UNMATCHED_ALERTS = f"seq bigint, ts timestamp, {schemas.STATIONS}, type string"
 
@@ -54,16 +58,19 @@ def stream_alert_reading_pairs(
     options: StreamOptions | None = None,
     patience: timedelta | None = None,
     lanes: int = 4,
+    file_rows: int = 100_000,
 ) -> DataFrame:
     """Append alert-reading pairs to the table ``pairs`` as they form, with bounded state.
 
     A record that trails its topic by ``patience`` or more may be given up on;
     ``backfill_late_pairs`` adds what was missed. A crowded moment of one station is shared among
-    ``lanes`` tasks, at the price of holding each alert that many times.
+    ``lanes`` tasks, at the price of holding each alert that many times. A backlog is worked off
+    oldest first, in micro-batches of ``file_rows`` per core.
     """
-    job = StreamJob(spark, "pairs", source, output, options, rules, f"lanes={lanes}")
-    readings = accepted(check_readings(job.topic(topics.READINGS)))
-    alerts = flag_alerts(accepted(check_alerts(job.topic(topics.ALERTS))), rules)
+    job = StreamJob(spark, "ordered pairs", source, output, options, rules, f"lanes={lanes}")
+    arrived = topic_arrivals(job, rules, all_files=True).where(f"{IS_VALID} AND {KEYED}")
+    records = in_time_order(job, arrived, PAIRABLE, file_rows)
+    readings, alerts = records.where(IS_READING), records.where(IS_ALERT)
     patience = default_patience(rules.window) if patience is None else patience
     table = pairs_table(job.folder)
     job.add_stage("match", join_live(readings, alerts, rules.window, patience, lanes), table.append)
@@ -89,7 +96,7 @@ def stream_unmatched_alerts(
     def decide(valid: DataFrame, batch: int) -> None:
         new = journal.record(valid, batch)
         readings = new.where(IS_READING)
-        waiting = table.read(table.changes.days_near(readings, rules.window), before=batch)
+        waiting = table.read_near(readings, rules.window, before=batch)
         reopened = near(waiting, readings, rules.window)
         undecided = stack(reopened, new.where(IS_ALERT).selectExpr(*reopened.columns))
         backers = stack(readings, journal.recall(new, batch).readings)
@@ -186,7 +193,7 @@ def _tally_windows(new: DataFrame, past: Past, window: timedelta) -> DataFrame:
         each_quarter(new.where(IS_READING)),
         own_quarter(new.where(IS_ALERT)),
         window,
-        {"reds": "is_red"},
+        counts={"reds": "is_red"},
         by=["location"],
         keys=["station_id", "quarter"],
     )

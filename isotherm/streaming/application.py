@@ -2,11 +2,21 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.functions.clock import current_time
 from isotherm.functions.temperature import is_finite
-from isotherm.operators.derive import alert_records, reading_records, to_alerts, to_readings
+from isotherm.operators.derive import (
+    ON_ARRIVAL,
+    SENSOR_STATE,
+    SENSOR_TEMP,
+    alert_records,
+    reading_records,
+    to_alerts,
+    to_readings,
+)
 from isotherm.operators.grouping import stack
 from isotherm.operators.incremental import not_yet_stored
 from isotherm.operators.records import (
@@ -18,6 +28,7 @@ from isotherm.operators.records import (
     rejected,
 )
 from isotherm.operators.reporting import result_figures
+from isotherm.plans.catalog import station_catalog
 from isotherm.reports import ALL_REPORTS
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import topics
@@ -39,14 +50,16 @@ class Derivation:
     reason: str
 
 
-TO_READINGS = Derivation(
-    lambda polls: reading_records(to_readings(polls)),
-    fails=f"NOT {is_finite('sensor_temp')}",
-    reason="no_temperature",
-)
-TO_ALERTS = Derivation(
-    lambda polls: alert_records(to_alerts(polls)), fails="sensor_state IS NULL", reason="no_state"
-)
+def reading_from(temp: str) -> Derivation:
+    fails = f"NOT {is_finite(f'double({temp})')}"
+    return Derivation(
+        lambda polls: reading_records(to_readings(polls, temp)), fails, "no_temperature"
+    )
+
+
+def alert_from(state: str, date: str) -> Derivation:
+    fails = f"({state}) IS NULL"
+    return Derivation(lambda polls: alert_records(to_alerts(polls, state, date)), fails, "no_state")
 
 
 def run_application(
@@ -55,21 +68,42 @@ def run_application(
     output: str | None = None,
     rules: Rules = DEFAULT_RULES,
     options: StreamOptions | None = None,
+    temp: str = SENSOR_TEMP,
+    state: str = SENSOR_STATE,
+    date: str = ON_ARRIVAL,
 ) -> DataFrame:
     """Publish a reading and an alert per poll, and keep all eleven reports current from them.
 
-    Three queries run in a chain. The first derives and publishes; the other two read the
-    published topics back as streams, exactly as they would another producer's.
+    The first query derives and publishes; the others read the published topics back as streams,
+    exactly as they would another producer's. ``temp``, ``state`` and ``date`` are SQL over a poll's
+    columns, so a feed with only id, name and location will do.
     """
-    job = StreamJob(spark, "application", source, output, options, rules)
-    _add_deriving_stage(job, [TO_READINGS, TO_ALERTS])
-    readings, alerts = (
-        topic.published_in(job.folder).stream() for topic in (topics.READINGS, topics.ALERTS)
-    )
-    records = arrivals(readings, alerts, rules)
-    add_report_stages(job, ALL_REPORTS, records, rules, in_time_order=False)
-    job.run()
-    return result_figures(ResultTopics(job.folder, ALL_REPORTS).current())
+    job = StreamJob(spark, "application", source, output, options, rules, temp, state, date)
+    return _serve(job, rules, [reading_from(temp), alert_from(state, date)])
+
+
+def run_from_catalog(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    options: StreamOptions | None = None,
+    temp: str = SENSOR_TEMP,
+    state: str = SENSOR_STATE,
+    date: str = ON_ARRIVAL,
+    poll_times: Sequence[datetime] | None = None,
+) -> DataFrame:
+    """Poll the catalog into the feed topic, now or at ``poll_times``, and run the service on it.
+
+    The catalog has no measurements, so give ``temp``, ``state`` and ``date`` as SQL over a poll's
+    ``station_id``, ``station``, ``location`` and ``ts``. Another call with the same ``output`` adds
+    its new polls to the reports.
+    """
+    job = StreamJob(spark, "catalog service", source, output, options, rules, temp, state, date)
+    for moment in poll_times or [current_time()]:
+        station_catalog(spark, source, job.folder.path, job.options.forward_to, moment)
+    job.source = job.folder.path
+    return _serve(job, rules, [reading_from(temp), alert_from(state, date)])
 
 
 def stream_derive_readings(
@@ -77,10 +111,11 @@ def stream_derive_readings(
     source: str,
     output: str | None = None,
     options: StreamOptions | None = None,
+    temp: str = SENSOR_TEMP,
 ) -> DataFrame:
     """Publish one reading per poll of the feed, keyed by station id, and return them decoded."""
-    job = StreamJob(spark, "derive readings", source, output, options)
-    _add_deriving_stage(job, [TO_READINGS])
+    job = StreamJob(spark, "derive readings", source, output, options, temp)
+    _add_deriving_stage(job, [reading_from(temp)])
     job.run()
     return check_readings(topics.READINGS.published_in(job.folder).read()).selectExpr(
         "seq", "ts", "record_key", "station", "location", "temp_text AS temperature", "record_value"
@@ -92,16 +127,28 @@ def stream_derive_alerts(
     source: str,
     output: str | None = None,
     options: StreamOptions | None = None,
+    state: str = SENSOR_STATE,
+    date: str = ON_ARRIVAL,
 ) -> DataFrame:
     """Publish one dated alert per poll, keyed by station id, and return them decoded."""
-    job = StreamJob(spark, "derive alerts", source, output, options)
-    _add_deriving_stage(job, [TO_ALERTS])
+    job = StreamJob(spark, "derive alerts", source, output, options, state, date)
+    _add_deriving_stage(job, [alert_from(state, date)])
     job.run()
     return check_alerts(topics.ALERTS.published_in(job.folder).read()).selectExpr(
         "seq", "ts", "record_key", "station", "location", "type", "date", "record_value"
     )
 
 
+def _serve(job: StreamJob, rules: Rules, derivations: Sequence[Derivation]) -> DataFrame:
+    _add_deriving_stage(job, derivations)
+    readings, alerts = (
+        topic.published_in(job.folder).stream() for topic in (topics.READINGS, topics.ALERTS)
+    )
+    add_report_stages(job, ALL_REPORTS, arrivals(readings, alerts, rules), rules)
+    job.run()
+    return result_figures(ResultTopics(job.folder, ALL_REPORTS).current())
+
+
 def _add_deriving_stage(job: StreamJob, derivations: Sequence[Derivation]) -> None:
     """The feed delivers at least once, so the table ``seen_polls`` lists each seq handled."""
     seen = Table(job.folder / "seen_polls", "seq bigint, ts timestamp", dated_by="ts")

@@ -2,23 +2,23 @@
 
 A stream-stream join either drops late records or keeps every record in its state store for
 ever. The jobs that must count each pair, however late, keep the past in a Parquet table instead,
-filed by day. A micro-batch reads back only the days it touches, and of those only the rows near
-its own. Executors hold no join state, and no pair is ever listed.
+filed by day and sorted by time. A micro-batch reads back only the stretches of time that it
+touches, and keeps of those only the rows near its own. Executors hold no join state, and no pair is
+ever listed.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from isotherm.functions.clock import HOUR, TICK, bucket, buckets_within
+from isotherm.functions.clock import MINUTE, shift
 from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import stack
-from isotherm.operators.matching import KEYED, match_tallies
+from isotherm.operators.matching import KEYED, match_paired, near
 from isotherm.operators.records import check_alerts, check_readings, without_valid_json
-from isotherm.operators.skew import probably_among
-from isotherm.operators.tallies import BASIC
 from isotherm.rules import Rules
 from isotherm.sources import schemas, topics
 from isotherm.sources.storage import Folder
@@ -27,12 +27,16 @@ from isotherm.streaming.job import StreamJob
 
 JOURNAL = (
     f"{schemas.REJECTS}, {schemas.STATIONS}, temp double, temp_text string, type string, "
-    "is_red boolean, is_recent boolean"
+    "is_red boolean, is_recent boolean, is_late boolean"
 )
 
+# A record is late if it arrives more than this after its own time.
+GRACE = 5 * MINUTE
+
 IS_READING = f"source = '{topics.READINGS.name}'"
 IS_ALERT = f"source = '{topics.ALERTS.name}'"
 IS_VALID = "reason IS NULL"
+IS_PUNCTUAL = "is_late IS NOT TRUE"
 
 
 def arrivals(reading_records: DataFrame, alert_records: DataFrame, rules: Rules) -> DataFrame:
@@ -46,39 +50,43 @@ def arrivals(reading_records: DataFrame, alert_records: DataFrame, rules: Rules)
     return without_valid_json(both)
 
 
-def topic_arrivals(job: StreamJob, rules: Rules) -> DataFrame:
+def topic_arrivals(job: StreamJob, rules: Rules, all_files: bool = False) -> DataFrame:
     """The :func:`arrivals` on the input topics of ``job``."""
-    readings, alerts = (job.topic(topic, by_day=True) for topic in (topics.READINGS, topics.ALERTS))
+    readings, alerts = (job.topic(topic, all_files) for topic in (topics.READINGS, topics.ALERTS))
     return arrivals(readings, alerts, rules)
 
 
-def near(stored: DataFrame, new: DataFrame, window: timedelta) -> DataFrame:
-    """All ``stored`` rows within ``window`` of a ``new`` row of their station, and a few more."""
-    width = 2 * window + TICK
-    touched = new.selectExpr("station_id", f"explode({buckets_within('ts', window, width)}) _cell")
-    cells = stored.selectExpr("*", f"{bucket('ts', width)} AS _cell")
-    hour = f"_cell DIV {max(HOUR // width, 1)}"
-    return probably_among(cells, touched, ["station_id", "_cell"], section=hour).drop("_cell")
-
-
 class Journal:
     """Every record that has arrived, filed by day and micro-batch."""
 
-    def __init__(self, folder: Folder, window: timedelta, in_time_order: bool = True):
-        self.table = Table(folder / "journal", JOURNAL, "ts", in_time_order)
+    def __init__(self, folder: Folder, window: timedelta):
+        self.table = Table(folder / "journal", JOURNAL, "ts")
         self.window = window
+        self._announced = folder / "journal_batches"
 
     def record(self, checked: DataFrame, batch: int) -> DataFrame:
-        """Store a micro-batch and return it as stored, so it is parsed once and needs no cache."""
-        self.table.append(checked, batch)
+        """Store a micro-batch and return it as stored, so it is parsed once and needs no cache.
+
+        The first has no past to search, so none of its records counts as late.
+        """
+        is_late = f"{batch} > 0 AND {shift('ts', GRACE)} < arrived_at AS is_late"
+        self.table.append(checked.selectExpr("*", is_late), batch)
         return self.table.read_batch(batch)
 
-    def recall(self, new: DataFrame, batch: int) -> "Past":
-        """The valid records from before ``batch`` that could match one of its ``new`` ones."""
-        days = self.table.days_near(new, self.window) if batch else []
-        stored = self.table.read(days, before=batch).where(f"{IS_VALID} AND {KEYED}")
-        if not days:
-            return Past(stored, stored)
+    def announce(self, batch: int) -> None:
+        self._announced.add_file(f"{batch}.txt", str(batch))
+
+    def announcements(self) -> DataFrame:
+        """A stream with the ``number`` of each announced batch."""
+        lines = self._announced.spark.readStream.text(self._announced.create().path)
+        return lines.selectExpr("bigint(value) AS number")
+
+    def recall(self, new: DataFrame, batch: int, condition: str = "true") -> "Past":
+        """The valid records from before ``batch`` that could match one of the ``new`` ones."""
+        if not batch:
+            return Past(new.limit(0), new.limit(0))
+        stored = self.table.read_near(new.where(KEYED), self.window, before=batch)
+        stored = stored.where(f"{IS_VALID} AND {KEYED} AND {condition}")
         return Past(
             near(stored.where(IS_READING), new.where(IS_ALERT), self.window),
             near(stored.where(IS_ALERT), new.where(IS_READING), self.window),
@@ -93,34 +101,35 @@ class Past:
     alerts: DataFrame
 
     def match_new(
-        self,
-        readings: DataFrame,
-        alerts: DataFrame,
-        window: timedelta,
-        counts: dict[str, str],
-        by: Sequence[str] = (),
-        measures: Iterable[str] = BASIC,
-        keys: Sequence[str] = ("station_id",),
+        self, readings: DataFrame, alerts: DataFrame, window: timedelta, **options
     ) -> DataFrame:
-        """Like ``match_tallies``, but counting only the pairs that the given records complete.
+        """Like ``match_paired``, but counting only the pairs that the given records complete.
 
-        A new reading pairs with every alert near it, an earlier one with the new alerts only. So
-        each pair counts exactly once: in the micro-batch that brings its second half.
+        So each pair counts exactly once: in the micro-batch that brings its second half.
         """
-        fresh = {f"new_{name}": f"is_new AND ({condition})" for name, condition in counts.items()}
-        matched = match_tallies(
-            _mark_new(readings, self.readings),
-            _mark_new(alerts, self.alerts),
-            window,
-            counts | fresh,
-            [*by, "is_new"],
-            measures,
-            keys,
-        )
-        return matched.selectExpr(
-            f"* EXCEPT (is_new, {', '.join(counts | fresh)})",
-            *(f"IF(is_new, {name}, new_{name}) AS {name}" for name in counts),
-        )
+        both = _mark_new(readings, self.readings), _mark_new(alerts, self.alerts)
+        return _where_either("is_new", partial(match_paired, *both, window), **options)
+
+    def match_late(
+        self, readings: DataFrame, alerts: DataFrame, window: timedelta, **options
+    ) -> DataFrame:
+        """Like :meth:`match_new`, but counting only the pairs with a late record."""
+        return _where_either("is_late", partial(self.match_new, readings, alerts, window), **options)
+
+
+def _where_either(
+    flag: str,
+    match: Callable[..., DataFrame],
+    counts: dict[str, str],
+    by: Sequence[str] = (),
+    **options,
+) -> DataFrame:
+    """Let a reading with ``flag`` count every alert near it, and any other only those with it."""
+    flagged = {f"{flag}_{name}": f"{flag} AND ({condition})" for name, condition in counts.items()}
+    return match(counts=counts | flagged, by=[*by, flag], **options).selectExpr(
+        f"* EXCEPT ({flag}, {', '.join(counts | flagged)})",
+        *(f"IF({flag}, {name}, {flag}_{name}) AS {name}" for name in counts),
+    )
 
 
 def _mark_new(new: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ QUERY_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+FILE_LIMITS = ("maxfilespertrigger", "maxbytespertrigger")
+
 CHECKPOINTS = "_checkpoints"
 HEALTH_CHECK_SECONDS = 0.5
 
@@ -38,12 +40,15 @@ class StreamOptions:
         stop: Setting this event ends a job that runs with ``every``.
         reader: Options for Spark's source, such as ``maxFilesPerTrigger``.
         forward_to: A Kafka address that gets a copy of every published record.
+        late_every: With ``every``, the time between searches of the past for the pairs of late
+            records. The reports over pairs take such a record up this much later at most.
     """
 
     every: timedelta | None = None
     stop: Event = field(default_factory=Event)
     reader: dict[str, str] = field(default_factory=dict)
     forward_to: str | None = None
+    late_every: timedelta = timedelta(hours=6)
 
 
 class StreamJob:
@@ -66,15 +71,17 @@ class StreamJob:
         self.source = source
         self.options = options or StreamOptions()
         self.folder = output_folder(spark, output)
+        self.cores = spark.sparkContext.defaultParallelism
+        reader = self.options.reader
+        self.file_limits = {key: reader[key] for key in reader if key.lower() in FILE_LIMITS}
         self._stages: list[DataStreamWriter] = []
         self._claim_folder(" ".join([name, *map(str, settings)]))
 
-    def topic(self, topic: topics.Topic, by_day: bool = False) -> DataFrame:
-        """The raw records of an input topic as a stream; ``by_day`` if they will be filed so."""
-        records = topics.stream_topic(self.spark, self.source, topic, self.options.reader)
-        if self.options.every is not None:
-            return records
-        return topics.spread(records, topics.read_topic(self.spark, self.source, topic), by_day)
+    def topic(self, topic: topics.Topic, all_files: bool = False) -> DataFrame:
+        """The raw records of an input topic as a stream, if asked with ``all_files`` at once."""
+        lifted = self.file_limits if all_files else {}
+        reader = {key: value for key, value in self.options.reader.items() if key not in lifted}
+        return topics.stream_topic(self.spark, self.source, topic, reader)
 
     def add_stage(
         self,
@@ -82,11 +89,17 @@ class StreamJob:
         rows: DataFrame,
         write: Callable[[DataFrame, int], None],
         mode: str = "append",
+        at_most_every: timedelta = timedelta(0),
     ) -> None:
         """Hand each micro-batch of ``rows`` to ``write``, which must be safe to repeat."""
         checkpoint = (self.folder / CHECKPOINTS / name).path
         writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(write))
         writer = writer.queryName(f"{name} to {self.folder.path}")
+        if self.options.every is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            pause = max(self.options.every, at_most_every) // timedelta(milliseconds=1)
+            writer = writer.trigger(processingTime=f"{pause} milliseconds")
         self._stages.append(writer.option("checkpointLocation", checkpoint))
 
     def publish(self, records: DataFrame, batch: int) -> None:
@@ -102,14 +115,12 @@ class StreamJob:
         """Run all stages. If one fails, the others are stopped and its error is raised."""
         queries: list[StreamingQuery] = []
         try:
-            if self.options.every is None:
-                for stage in self._stages:
-                    queries.append(self._start(stage.trigger(availableNow=True)))
+            for stage in self._stages:
+                queries.append(self._start(stage))
+                if self.options.every is None:
                     queries[-1].awaitTermination()
+            if self.options.every is None:
                 return
-            interval = f"{self.options.every // timedelta(milliseconds=1)} milliseconds"
-            for stage in self._stages:
-                queries.append(self._start(stage.trigger(processingTime=interval)))
             while not self.options.stop.wait(HEALTH_CHECK_SECONDS):
                 if ended := [query for query in queries if not query.isActive]:
                     ended[0].awaitTermination()
@@ -119,10 +130,10 @@ class StreamJob:
                 query.stop()
 
     def _start(self, stage: DataStreamWriter) -> StreamingQuery:
-        defaults, context = dict(QUERY_DEFAULTS), self.spark.sparkContext
-        if context.master.startswith("local"):
+        defaults = dict(QUERY_DEFAULTS)
+        if self.spark.sparkContext.master.startswith("local"):
             # Spark's 200 state stores would take one machine many seconds per micro-batch.
-            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+            defaults["spark.sql.shuffle.partitions"] = str(self.cores)
         with _STARTING, _session_defaults(self.spark, defaults):
             return stage.start()
 
@@ -130,13 +141,10 @@ class StreamJob:
         # Micro-batches would be numbered from 0 again, and be taken for repeats of the old ones.
         if not (self.folder / CHECKPOINTS).exists() and self.folder.has("*/*=*"):
             raise ValueError(f"{self.folder.path} has tables but no checkpoints; use a new folder")
-        marker = self.folder / OWNER_FILE
-        if not marker.exists():
-            with self.folder.staging() as draft:
-                draft.write_text(owner)
-                draft.move_to(marker)
-        elif (present := marker.read_text()) != owner:
+        self.folder.add_file(OWNER_FILE, owner)
+        if (present := (self.folder / OWNER_FILE).read_text()) != owner:
             raise ValueError(f"{self.folder.path} holds the output of {present}, not of {owner}")
+        (self.folder / CHECKPOINTS).create()
 
 
 @contextmanager

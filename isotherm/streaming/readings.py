@@ -7,7 +7,6 @@ from isotherm.operators.grouping import aggregate
 from isotherm.operators.incremental import add_to_stored, not_yet_stored
 from isotherm.operators.matching import KEYED
 from isotherm.operators.records import accepted, check_readings, rejected, without_valid_json
-from isotherm.operators.skew import probably_among
 from isotherm.operators.tallies import STATISTICS, tally, tally_schema
 from isotherm.rules import DEFAULT_RULES
 from isotherm.sources import schemas, topics
@@ -70,10 +69,8 @@ def stream_catalog_station_stats(
 
     def upsert_labelled(changed: DataFrame, batch: int) -> None:
         labels = read_catalog(spark, catalog or source).selectExpr("*", "true AS is_listed")
-        # The first micro-batch is the backlog, which touches nearly every station anyway.
-        if batch:
-            changed = materialize(changed)
-            labels = probably_among(labels, changed, ["station_id"])
+        changed = materialize(changed)
+        labels = labels.join(changed, "station_id", "left_semi")
         labelled = changed.join(labels, "station_id", "left")
         table.upsert(labelled.selectExpr("*", "is_listed IS TRUE AS in_catalog"), batch)
 

@@ -4,8 +4,10 @@ Totals live in Spark's state store, without a watermark, so a late record always
 micro-batch publishes one update per changed key to the report's topic.
 
 Spark allows no unwindowed aggregate after a stream-stream match, so the reports over pairs take
-two queries. The first appends each micro-batch's tallies to the table ``increments``, and the
-second streams that table and adds them up.
+three queries. The first appends each micro-batch's tallies to the table ``increments``, and the
+last streams that table and adds them up. The first matches punctual records only, whose partners
+lie in the last few minutes of the journal. Late records are scattered over days, so the second
+query finds their pairs at a slower pace, with one search of the past for many micro-batches.
 """
 
 from collections.abc import Sequence
@@ -15,23 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import reports
 from isotherm.operators.grouping import aggregate
+from isotherm.operators.matching import KEYED
 from isotherm.operators.records import accepted, check_alerts, check_readings
 from isotherm.operators.reporting import (
     TALLY_KEYS,
     measures_for,
     result_figures,
     result_records,
+    tally_pairs,
     tally_records,
     tally_reports,
 )
 from isotherm.operators.tallies import merge_tallies, tally_schema
-from isotherm.reports import ALL_REPORTS, Over, Report
+from isotherm.reports import ALL_REPORTS, PAIRED_ALERTS, Over, Report
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import topics
 from isotherm.sources.results import ResultTopics
+from isotherm.sources.storage import together
 from isotherm.sources.tables import Table
 from isotherm.sources.warehouse import quarantine_table
-from isotherm.streaming.arrivals import IS_ALERT, IS_READING, IS_VALID, Journal, topic_arrivals
+from isotherm.streaming.arrivals import (
+    IS_ALERT,
+    IS_PUNCTUAL,
+    IS_READING,
+    IS_VALID,
+    Journal,
+    topic_arrivals,
+)
 from isotherm.streaming.job import StreamJob, StreamOptions
 
 
@@ -210,31 +222,52 @@ def add_report_stages(
     records: DataFrame,
     rules: Rules,
     quarantine: Table | None = None,
-    in_time_order: bool = True,
 ) -> None:
-    """Add to ``job`` the two queries that keep the ``wanted`` reports current from ``records``.
-
-    Records that have been shuffled since they left their topic are not ``in_time_order``.
-    """
-    journal = Journal(job.folder, rules.window, in_time_order)
+    """Add to ``job`` the three queries that keep the ``wanted`` reports current from ``records``."""
+    journal = Journal(job.folder, rules.window)
     schema = f"report int, group_key string, {tally_schema(measures_for(wanted))}"
     increments = Table(job.folder / "increments", schema)
 
     def tally_batch(checked: DataFrame, batch: int) -> None:
         checked = journal.record(checked, batch)
-        if quarantine:
-            quarantine.append(checked.where(f"NOT {IS_VALID}"), batch)
         new = checked.where(IS_VALID)
-        match = journal.recall(new, batch).match_new
-        readings, alerts = new.where(IS_READING), new.where(IS_ALERT)
-        increments.append(tally_reports(wanted, readings, alerts, rules, match), batch)
+
+        def match_punctual(readings: DataFrame, alerts: DataFrame, *window, **options) -> DataFrame:
+            past = journal.recall(new.where(IS_PUNCTUAL), batch, IS_PUNCTUAL)
+            sides = (side.where(IS_PUNCTUAL) for side in (readings, alerts))
+            return past.match_new(*sides, *window, **options)
+
+        with together(job.spark) as start:
+            if quarantine:
+                start(quarantine.append, checked.where(f"NOT {IS_VALID}"), batch)
+            increments.append(tally_reports(wanted, *_sides(new), rules, match_punctual), 2 * batch)
+        if batch:
+            journal.announce(batch)
+
+    def tally_late(announced: DataFrame, batch: int) -> None:
+        first, last = announced.selectExpr("min(number)", "max(number)").first()
+        if first is None:
+            return
+        new = journal.table.read_batch(*range(first, last + 1)).where(IS_VALID)
+        paired = [report for report in wanted if report.is_over_pairs]
+        tallies = tally_pairs(paired, *_sides(new), rules, journal.recall(new, first).match_late)
+        increments.append(tallies, 2 * batch + 1)
 
     job.add_stage("tally", records, tally_batch)
+    job.add_stage("late", journal.announcements(), tally_late, at_most_every=job.options.late_every)
     _add_publishing_stage(job, wanted, merge_tallies(increments.stream(), TALLY_KEYS))
 
 
+def _sides(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return records.where(IS_READING), records.where(IS_ALERT)
+
+
 def _add_publishing_stage(job: StreamJob, wanted: Sequence[Report], totals: DataFrame) -> None:
-    job.add_stage("publish", result_records(wanted, totals), job.publish, mode="update")
+    def publish(records: DataFrame, batch: int) -> None:
+        job.publish(records, batch)
+        ResultTopics(job.folder, wanted).compact_if_due(batch)
+
+    job.add_stage("publish", result_records(wanted, totals), publish, mode="update")
 
 
 def _run(
@@ -256,8 +289,9 @@ def _run(
         alerts = accepted(check_alerts(job.topic(topics.ALERTS)))
         _add_publishing_stage(job, wanted, tally_records(wanted, alerts))
     else:
-        records = topic_arrivals(job, rules)
-        add_report_stages(job, wanted, records, rules)
+        paired = " OR ".join(PAIRED_ALERTS[report.over] for report in wanted)
+        relevant = f"{IS_VALID} AND {KEYED} AND ({IS_READING} OR {paired})"
+        add_report_stages(job, wanted, topic_arrivals(job, rules).where(relevant), rules)
     job.run()
     return ResultTopics(job.folder, wanted)
 
@@ -277,7 +311,7 @@ def _keep(
     """
 
     def last(field: str, value: str) -> str:
-        return f"max_by({value}, batch) FILTER (WHERE field = '{field}')"
+        return f"max({value}) FILTER (WHERE field = '{field}')"
 
     typed = (
         f"{last(figure.field, 'temp' if figure.statistic.text else 'n')} AS {figure.column}"
@@ -288,5 +322,5 @@ def _keep(
         f"{data_type}(get_json_object({last(field, 'record_value')}, '$.{field}')) AS {column}"
         for column, (field, data_type) in published.items()
     )
-    updates = _run(spark, source, output, options, wanted, rules).read()
+    updates = _run(spark, source, output, options, wanted, rules).current()
     return aggregate(updates, [f"record_key AS {wanted[0].group}"], *typed, *decoded)

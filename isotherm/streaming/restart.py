@@ -4,21 +4,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.functions.clock import instant
+from isotherm.functions.clock import days_ago, instant
 from isotherm.operators.grouping import stack
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import topics
 from isotherm.sources.storage import materialize, scratch_folder, together
 from isotherm.streaming.reports import stream_all_results
 
-DEFAULT_STOP_AT = datetime(2024, 1, 16)
+# Unless told otherwise, the drill stops half a month back.
+DAYS_SINCE_STOP = 15
 
 
 def resume_results_after_stop(
     spark: SparkSession,
     source: str,
     rules: Rules = DEFAULT_RULES,
-    stop_at: datetime = DEFAULT_STOP_AT,
+    stop_at: datetime | None = None,
 ) -> DataFrame:
     """All reports as they stand at ``stop_at`` (``run`` 1) and after resuming (``run`` 2).
 
@@ -27,7 +28,7 @@ def resume_results_after_stop(
     only the new files, and match alerts and readings across the stop. Run 2 is reported after
     one more restart without new input, which must change nothing.
     """
-    drill = scratch_folder(spark)
+    stop_at, drill = stop_at or days_ago(DAYS_SINCE_STOP), scratch_folder(spark)
     inbox, output = (drill / "inbox").path, (drill / "output").path
 
     def deliver(condition: str) -> None:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from isotherm.functions.clock import PINNED_TIME
 from isotherm.session import build_session
 from tests import side_by_side
 from tests.networks import Network, awkward_network, network_by_hand
@@ -32,20 +33,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Sources(dict):
+    """Input folders by name. A test that asks for sample data is skipped where there is none."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return str(Path(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "medium": "sf0.01"}[name]))
+
+
 @pytest.fixture(scope="session")
-def sources(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Input folders by name."""
-    data = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(data / "sf0.001"),
-        "medium": str(data / "sf0.01"),
-        "awkward": awkward_network().write(tmp_path_factory.mktemp("awkward")),
-        "by hand": network_by_hand().write(tmp_path_factory.mktemp("by_hand")),
-        "empty": Network().write(tmp_path_factory.mktemp("empty")),
-    }
+def sources(tmp_path_factory: pytest.TempPathFactory) -> Sources:
+    networks = {"awkward": awkward_network(), "by hand": network_by_hand(), "empty": Network()}
+    return Sources(
+        (name, network.write(tmp_path_factory.mktemp("network"))) for name, network in networks.items()
+    )
 
 
 def pytest_configure(config: pytest.Config) -> None:
+    os.environ[PINNED_TIME] = "2024-01-31T00:00"
     if not config.pluginmanager.is_registered(side_by_side):
         config.addinivalue_line("markers", "alone: must not run alongside other tests")
         config.pluginmanager.register(side_by_side)

@@ -27,7 +27,7 @@ SCHEMAS = {
 }
 TOPICS = ("station_feed", "reading_records", "alert_records")
 
-# An hour before the default as_of, so that alerts raised around now are recent.
+# An hour before the time at which the tests stop the clock, so alerts around it are recent.
 NOW = datetime(2024, 1, 30, 23, tzinfo=UTC)
 
 

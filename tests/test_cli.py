@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from isotherm import cli
+from isotherm.functions.clock import PINNED_TIME
 from isotherm.jobs import all_jobs
 from isotherm.rules import Rules
 from isotherm.sources.storage import Folder
@@ -39,7 +40,8 @@ def test_options_become_rules_and_stream_options():
     assert given["options"].reader == {"maxFilesPerTrigger": "9"}
 
 
-def test_a_service_judges_recency_on_arrival_and_a_batch_job_now():
+def test_a_service_judges_recency_on_arrival_and_a_batch_job_now(monkeypatch):
+    monkeypatch.delenv(PINNED_TIME)
     assert arguments("stream_all_results")["rules"].as_of is None
     assert arguments("recent_red_alerts")["rules"].as_of.year > 2024
 

@@ -17,7 +17,9 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from isotherm.operators.lateness import lags
 from isotherm.operators.records import accepted, check_feed
+from isotherm.plans.derive import publish_alerts, publish_readings
 from isotherm.plans.reports import red_alert_min_temp_by_station
 from isotherm.sources import kafka, topics
 from isotherm.sources.catalog import read_catalog
@@ -120,6 +122,31 @@ def test_other_producers_records_get_kafkas_time_and_a_unique_seq(spark):
     assert polls.select("seq").distinct().count() == 4
 
 
+def test_uneven_but_punctual_partitions_show_no_lag(spark):
+    consumed = spark.range(200).selectExpr(
+        "binary(NULL) AS key",
+        "binary(NULL) AS value",
+        "CAST(NULL AS array<struct<key string, value binary>>) AS headers",
+        "int(id % 20 = 0) AS partition",
+        "IF(id % 20 = 0, id DIV 20, id) AS offset",
+        "timestamp_seconds(id * 60) AS timestamp",
+    )
+    records = lags({"topic": kafka.from_kafka(consumed)}, topics.partition_of(BROKER))
+    assert [row.lag_micros for row in records.collect()] == [0] * 200
+
+
+@pytest.mark.parametrize("job", [publish_readings, publish_alerts])
+def test_batch_publishers_forward_each_new_record(spark, sources, tmp_path, monkeypatch, job):
+    (sent := tmp_path / "sent").mkdir()
+    connector = kafka_stand_in(sources["awkward"], sent)
+    spark.dataSource.register(connector)
+    monkeypatch.setattr(kafka, "FORMAT", connector.name())
+    for _ in range(2):
+        published = job(spark, sources["awkward"], str(tmp_path / "out"), BROKER)
+    values = sorted(row.record_value for row in published.collect())
+    assert values and sorted(pq.read_table(sent)["value"].to_pylist()) == values
+
+
 def test_jobs_run_from_kafka_to_kafka(spark, sources, tmp_path):
     connector = kafka_stand_in(sources["by hand"], sent=tmp_path)
     spark.dataSource.register(connector)

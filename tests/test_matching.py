@@ -5,7 +5,8 @@ from datetime import timedelta
 
 import pytest
 
-from isotherm.operators.matching import list_pairs, match_tallies, unmatched_alerts
+from isotherm.operators.matching import list_pairs, match_retained, match_tallies, unmatched_alerts
+from isotherm.operators.stretches import MAX_RANGES, Stretches
 from isotherm.operators.surroundings import readings_around
 from isotherm.operators.tallies import merge_tallies, repeat_tallies
 
@@ -64,6 +65,10 @@ def test_readings_count_their_alerts(spark, window):
     expected = [(s, len(partners(s)), sum(a < 40 for a in partners(s))) for s in range(150)]
     assert sorted((row.seq, row.every, row.early) for row in rows) == expected
 
+    thinned = match_retained(readings, alerts, window, counts, by=["seq"]).where("every > 0")
+    paired = [row for row in expected if row[1]]
+    assert sorted(thinned.select("seq", "every", "early").collect()) == paired
+
 
 @pytest.mark.parametrize("window", WINDOWS, ids=str)
 def test_alerts_summarize_their_readings(spark, window):
@@ -94,3 +99,22 @@ def test_ten_billion_pairs_are_counted_without_being_listed(spark, window):
     matched = match_tallies(crowd, crowd, window, {"alerts": "true"})
     assert merge_tallies(repeat_tallies(matched, "alerts"), []).first().n == 10**10
     assert merge_tallies(readings_around(crowd.drop("temp"), crowd, window), []).first().n == 10**10
+
+
+@pytest.mark.parametrize("ts", ["timestamp_micros(id)", "timestamp_micros(0)"])
+def test_a_burst_within_one_bucket_is_shared_among_tasks(spark, ts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    burst = session.range(40_000).selectExpr("id AS seq", "1L AS station_id", f"{ts} ts", "2D temp")
+    matched = match_tallies(burst, burst.where("seq < 3"), WINDOWS[2], {"alerts": "true"})
+    tasks = matched.selectExpr("spark_partition_id() AS task", "alerts").groupBy("task").sum("alerts")
+    pairs = [row[1] for row in tasks.collect()]
+    assert sum(pairs) == 120_000 and max(pairs) < sum(pairs) / 3
+
+
+def test_many_stretches_become_a_short_filter_that_loses_no_row(spark):
+    rows = spark.range(100).selectExpr("timestamp_seconds(id * id * 3600) AS ts")
+    condition = Stretches.near(rows, timedelta(seconds=1)).condition()
+    assert condition.count(" OR ") == MAX_RANGES - 1
+    assert rows.where(condition).count() == 100
+    assert rows.selectExpr("ts - INTERVAL 2 SECONDS AS ts").where(condition).count() == 100 - MAX_RANGES

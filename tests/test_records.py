@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -58,6 +59,8 @@ def test_keys(spark):
 def test_anything_but_exactly_one_object_is_bad_json(spark, check):
     values = [None, "", " ", "null", "42", '"text"', "[]", f"[{GOOD}]", "heartbeat", GOOD[:-1]]
     values += [GOOD + tail for tail in ("x", "}", "]", ",", GOOD, f",{GOOD}", ",{}]")]
+    for marker in ("true", f'"{sha256(GOOD.encode()).hexdigest()}"'):
+        values.append(f'{GOOD},{{"end of record":{marker}}}] junk')
     rows = checked(spark, check, [("1", value) for value in values])
     assert [row.reason for row in rows] == ["bad_json"] * len(values)
 

@@ -1,17 +1,20 @@
 """The eleven reports on ``network_by_hand``, against results worked out on paper."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
+from isotherm.functions.clock import PINNED_TIME
 from isotherm.plans import reports as jobs
 from isotherm.reports import ALL_REPORTS
 from isotherm.rules import Rules
 from isotherm.sources.results import ResultTopics
 from isotherm.sources.storage import Folder
 from isotherm.sources.tables import SnapshotTable
-from isotherm.streaming.reports import stream_all_results
+from isotherm.streaming.reports import stream_all_results, stream_recent_alert_max_temp_by_location
 from tests.comparing import assert_same_rows
+from tests.networks import Network, at
 
 RULES = Rules(as_of=datetime(2024, 1, 1, 12))
 
@@ -52,8 +55,9 @@ def test_a_backfill_stores_each_report_and_replaces_earlier_output(spark, source
 
     stored = Folder(spark, tmp_path) / "reports"
     for report in ALL_REPORTS:
-        rows = SnapshotTable(stored / report.name).read().collect()
+        rows = spark.read.parquet((stored / report.name).path).collect()
         assert_same_rows([tuple(row) for row in rows], TABLES[report.number])
+        assert pq.read_table((stored / report.name).path).num_rows == len(rows)
     rejects = SnapshotTable(stored / "quarantine").read().collect()
     assert [row.reason for row in rejects] == ["bad_temperature"]
 
@@ -99,3 +103,28 @@ def test_the_rules_are_parameters(spark, sources):
 def test_negative_spans_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Rules(window=timedelta(seconds=-1))
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.recent_alert_max_temp_by_location, stream_recent_alert_max_temp_by_location]
+)
+def test_recency_follows_the_clock_by_default(spark, tmp_path, monkeypatch, job):
+    monkeypatch.delenv(PINNED_TIME)
+    network = Network()
+    for hours, place in ((1, "Recent"), (3, "Old")):
+        moment = datetime.now(UTC) - timedelta(hours=hours)
+        network.alert(1, moment)
+        network.reading(1, moment, "5", location=place)
+    assert job(spark, network.write(tmp_path)).select("location").collect() == [("Recent",)]
+
+
+def test_drift_lists_what_a_live_job_has_not_seen_yet(spark, tmp_path):
+    network, output = Network(), str(tmp_path / "out")
+    network.reading(1, at(0), "-9,8")
+    network.alert(1, at(60), "green")
+    stream_all_results(spark, inbox := network.write(tmp_path / "in"), output)
+    assert jobs.published_result_drift(spark, inbox, output).collect() == []
+
+    network.alert(1, at(60), "amber")
+    drift = jobs.published_result_drift(spark, network.write(tmp_path / "in"), output)
+    assert sorted(drift.collect()) == [(5, "Alpha", "count", 1, 2), (6, "amber", "count", None, 1)]

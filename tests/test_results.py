@@ -1,6 +1,5 @@
 """Every job with a fixed result gives the same rows as its SQL statement."""
 
-import re
 from datetime import timedelta
 
 import pytest
@@ -8,24 +7,23 @@ import pytest
 from isotherm.jobs import all_jobs
 from isotherm.statements import result_sql
 from tests.comparing import assert_matches_sql, assert_same_table, run_sql
+from tests.plans import UNSCALABLE, plan_of, watched_session
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if result_sql(job)]
 OPEN_ENDED = [name for name in JOBS if name not in STATED]
 
-# All rows may meet in one task only after each task has reduced its own to a single one.
-INTO_ONE_TASK = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys=\[\], functions=\[partial_)"
-UNSCALABLE = re.compile(f"CartesianProduct|NestedLoopJoin|EvalPython|{INTO_ONE_TASK}")
-
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
 def test_job_matches_its_sql(spark, sources, dataset, name):
     source = sources[dataset]
-    result = JOBS[name](spark, source)
+    with watched_session(spark) as (session, written):
+        result = JOBS[name](session, source)
     assert_matches_sql(result, JOBS[name], source)
 
-    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+    checked = [*written, result] if dataset == "awkward" else [result]
+    assert not [plan for plan in map(plan_of, checked) if UNSCALABLE.search(plan)]
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)

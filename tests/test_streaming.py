@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,6 +20,7 @@ from isotherm.rules import Rules
 from isotherm.sources import topics
 from isotherm.sources.results import ResultTopics
 from isotherm.sources.storage import Folder
+from isotherm.sources.tables import Table
 from isotherm.sources.warehouse import pairs_table, quarantine_table
 from isotherm.streaming import StreamOptions
 from isotherm.streaming.alerts import (
@@ -31,6 +33,7 @@ from isotherm.streaming.job import StreamJob
 from isotherm.streaming.reports import stream_alert_count_by_type, stream_all_results
 from tests.comparing import assert_matches_sql, query_valid
 from tests.networks import Network, at, awkward_network
+from tests.plans import rows_scanned
 
 RESUMABLE = [
     "run_application",
@@ -179,23 +182,64 @@ def test_the_live_match_forgets_old_records_and_the_backfill_completes_it(spark,
     assert_matches_sql(pairs_table(Folder(spark, output)).read(), alert_reading_pairs, inbox)
 
 
-def test_over_many_micro_batches_the_live_match_misses_only_late_pairs(spark, sources, tmp_path):
+@pytest.mark.parametrize("reader", [{}, {"maxFilesPerTrigger": "6"}], ids=str)
+def test_a_backlog_is_matched_in_bounded_steps_whatever_its_file_times(
+    spark, sources, tmp_path, reader
+):
     for topic in (topics.READINGS, topics.ALERTS):
         records = pq.read_table(topic.path(sources["small"])).sort_by("seq").combine_chunks()
         folder = Path(topic.path(tmp_path))
         folder.mkdir()
-        for index, part in enumerate(records.to_batches(len(records) // 4 + 1)):
+        for index, part in enumerate(records.to_batches(len(records) // 12 + 1)):
             pq.write_table(pa.table(part), folder / f"{index}.parquet")
-            os.utime(folder / f"{index}.parquet", (index + 1, index + 1))
+            os.utime(folder / f"{index}.parquet", (index * 5 % 12 + 1,) * 2)
 
-    options = StreamOptions(reader={"maxFilesPerTrigger": "1"})
-    emitted = stream_alert_reading_pairs(spark, str(tmp_path), options=options).collect()
+    output, file_rows = tmp_path / "out", 600 // max(spark.sparkContext.defaultParallelism, 6)
+    emitted = stream_alert_reading_pairs(
+        spark, str(tmp_path), str(output), options=StreamOptions(reader=reader), file_rows=file_rows
+    ).collect()
     found = {row[:2] for row in emitted}
     late = {row[:2] for row in backfill_late_pairs(spark, str(tmp_path)).collect()}
     every = set(query_valid(sources["small"], "SELECT alert_seq, reading_seq FROM pairs"))
     assert len(found) == len(emitted)
     assert every - late <= found <= every
 
+    checkpoint = output / "_checkpoints" / "match"
+    state = spark.read.format("statestore").option("joinSide", "left")
+    batches = [entry.name for entry in (checkpoint / "commits").glob("[0-9]*")]
+    held = [state.option("batchId", batch).load(str(checkpoint)).count() for batch in batches]
+    ((readings,),) = query_valid(sources["small"], "SELECT count(*) FROM readings")
+    assert 0 < max(held) < readings / 3
+
+
+def test_a_punctual_micro_batch_reads_no_more_as_the_day_goes_on(spark, tmp_path):
+    network, recalled, read_near = Network(), [], Table.read_near
+
+    def counting(table, *arguments, **options):
+        rows = read_near(table, *arguments, **options)
+        if tmp_path in Path(table.folder.path).parents:
+            recalled.append(rows_scanned(rows))
+        return rows
+
+    three_days_ago = at(-3 * 86400)
+    network.alert(1, three_days_ago)
+    for batch in range(20):
+        for seconds in range(batch * 100 - 2000, batch * 100 - 1900, 5):
+            network.reading(1, at(seconds), seconds % 37)
+            network.alert(1, at(seconds + 1))
+        network.reading(1, three_days_ago, -batch, arrived_at=at(seconds))
+        inbox = network.write(tmp_path / "in")
+        for file in Path(inbox).glob(f"*/part-{batch:03}.parquet"):
+            os.utime(file, (batch + 1, batch + 1))
+
+    options = StreamOptions(reader={"maxFilesPerTrigger": "1"})
+    with patch.object(Table, "read_near", counting):
+        stream_all_results(spark, inbox, str(tmp_path / "out"), options=options)
+    assert len(recalled) == 20 and set(recalled[:19]) == {40}
+    lose_last_commits(tmp_path / "out")
+    results = stream_all_results(spark, inbox, str(tmp_path / "out"), options=options)
+    assert_matches_sql(results, stream_all_results, inbox)
+
 
 def test_a_late_alert_unites_two_stored_bursts(spark, tmp_path):
     network, midnight, sizes = Network(), 3600, []

@@ -4,9 +4,11 @@ from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from isotherm.sources.changes import COMPACT_EVERY
 from isotherm.sources.storage import Folder, materialize, scratch_folder, scratch_scope, together
 from isotherm.sources.tables import KeyedTable, SnapshotTable, Table
 
@@ -66,7 +68,7 @@ def test_a_failed_write_leaves_no_trace(spark, folder):
 def test_only_the_days_near_a_batch_are_opened(spark, folder):
     table = Table(folder, SCHEMA, "ts")
     table.append(on_days(spark, 1, 2, 3, 9), 0)
-    days = table.days_near(on_days(spark, 3, 7), timedelta(seconds=10))
+    days, _ = table.locate(on_days(spark, 3, 7), timedelta(seconds=10))
 
     assert days == [date(1970, 1, 3), date(1970, 1, 4)]
     assert ids(table.read(days)) == [2, 3]
@@ -78,7 +80,7 @@ def test_absurd_times_are_filed_and_found_again(spark, folder):
     absurd = spark.range(-1, 2, 2).selectExpr("id", "timestamp_seconds(id * 1700000000000) AS ts")
     table.append(absurd, 0)
     assert table.days_from(absurd, "ts") == [date.min, date.max]
-    assert ids(table.read(table.days_near(absurd)).select("id")) == [-1, 1]
+    assert ids(table.read_near(absurd).select("id")) == [-1, 1]
 
 
 def test_only_missing_keys_are_inserted(spark, folder):
@@ -91,10 +93,34 @@ def test_only_missing_keys_are_inserted(spark, folder):
 
 def test_a_snapshot_is_replaced_even_by_nothing(spark, folder):
     snapshot = SnapshotTable(folder)
-    first = snapshot.replace(on_days(spark, 1))
+    snapshot.replace(on_days(spark, 1))
     snapshot.replace(on_days(spark))
-    assert ids(snapshot.read()) == []
-    assert ids(first) == [1]
+    assert ids(snapshot.read()) == ids(spark.read.parquet(folder.path)) == []
+    assert ids(snapshot.previous()) == [1]
+
+
+def test_the_files_of_a_dated_table_are_sorted_by_time(spark, folder):
+    shuffled = spark.range(500).selectExpr("id", "timestamp_seconds(id * 7919 % 500) AS ts")
+    Table(folder, SCHEMA, "ts").append(shuffled, 0)
+    (file,) = Path(folder.path).rglob("*.parquet")
+    times = pq.read_table(file)["ts"].to_pylist()
+    assert times == sorted(times)
+
+
+@pytest.mark.parametrize("dated_by", [None, "ts"])
+def test_the_files_that_a_read_opens_do_not_grow_with_the_log(spark, tmp_path, dated_by):
+    table = KeyedTable(Folder(spark, tmp_path), f"{SCHEMA}, note int", ["id"], dated_by)
+    opened = []
+    for batch in range(2 * COMPACT_EVERY + 1):
+        rows = on_days(spark, *([1] if batch else [1, 2])).selectExpr("*", f"{batch} AS note")
+        table.upsert(rows, batch)
+        opened.append(len(table.read().inputFiles()))
+
+    assert opened[-1] == opened[COMPACT_EVERY] <= 3
+    for before in (COMPACT_EVERY - 1, COMPACT_EVERY, batch + 1):
+        notes = table.read(before=before).select("id", "note").collect()
+        assert sorted(notes) == [(1, before - 1), (2, 0)]
+    assert spark.read.parquet(str(tmp_path)).count() == batch + 2
 
 
 def test_the_newest_change_of_a_key_wins(spark, folder):
