@@ -1,15 +1,20 @@
 """Batch jobs that store something can be run again, and can build on each other's output."""
 
 import json
+from datetime import datetime, timedelta
 
 import pytest
 
 from isotherm.jobs import all_jobs
 from isotherm.operators.records import accepted, check_alerts, check_feed, check_readings
-from isotherm.plans import catalog, derive, ingest, quality, reports, temperatures
+from isotherm.plans import catalog, derive, ingest, pairs, quality, reports, retention, temperatures
+from isotherm.rules import Rules
 from isotherm.sources.inputs import load_readings
 from isotherm.sources.storage import Folder
 from isotherm.sources.warehouse import quarantine_table, readings_table
+from isotherm.streaming.application import run_application, run_from_catalog
+from isotherm.streaming.recovery import recover_lost_polls
+from isotherm.streaming.reports import stream_all_results
 from tests.comparing import assert_matches_sql
 from tests.networks import Network, at, awkward_network
 
@@ -22,6 +27,8 @@ INCREMENTAL = [
     "publish_readings",
     "merge_feed_into_catalog",
     "alert_reading_pairs",
+    "merge_daily_station_stats",
+    "expire_old_readings",
 ]
 
 
@@ -111,3 +118,92 @@ def test_the_published_catalog_reads_back_as_a_feed(spark, sources):
 def test_published_records_parse_back_to_the_same_rows(spark, sources, typed, publish, check):
     parsed = accepted(check(publish(spark, sources["awkward"])))
     assert sorted(parsed.collect()) == sorted(typed(spark, sources["awkward"]).collect())
+
+
+def test_pairs_follow_the_current_rules(spark, sources, tmp_path):
+    job, source = pairs.alert_reading_pairs, sources["awkward"]
+    for earlier in (Rules(as_of=datetime(2024, 1, 12)), Rules(window=timedelta(seconds=60))):
+        job(spark, source, str(tmp_path), earlier)
+        assert_matches_sql(job(spark, source, str(tmp_path)), job, source)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "pairs")).drop("batch"), job, source)
+
+
+def test_a_record_that_turns_up_below_the_last_seq_is_ingested(spark, tmp_path):
+    network = Network()
+    for seq, temperature in ((5, "1"), (3, "2"), (4, "n/a")):
+        network.reading(1, at(0), temperature, seq=seq)
+        stored = ingest.ingest_readings(spark, network.write(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(stored.select("seq", "temp").collect()) == [(3, 2), (5, 1)]
+    assert [row.seq for row in ingest.open_quarantine(spark, str(tmp_path / "out")).collect()] == [4]
+
+
+def test_an_interrupted_expiry_is_completed(spark, sources, tmp_path, monkeypatch):
+    job, source, moves = retention.expire_old_readings, sources["awkward"], []
+    move = retention.adopt_batches
+
+    def fail_on_the_third_day(*folders):
+        moves.append(folders)
+        if len(moves) == 3:
+            raise OSError("lost")
+        move(*folders)
+
+    monkeypatch.setattr(retention, "adopt_batches", fail_on_the_third_day)
+    with pytest.raises(OSError, match="lost"):
+        job(spark, source, str(tmp_path), retention=timedelta(days=12))
+    result = job(spark, source, str(tmp_path))
+    assert_matches_sql(result, job, source)
+    stored = spark.read.parquet(str(tmp_path / "readings"))
+    assert stored.count() == result.where("tier = 'raw'").count()
+
+
+SENSORS = {"temp": "station_id * 1.5", "state": "'red'", "date": "ts"}
+
+
+def small_catalog(folder):
+    network = Network()
+    network.station(2, "Alpha", "North")
+    network.station(3, None, "North")
+    return network.write(folder)
+
+
+def figures(results):
+    return {(row.report, row.field): row.n or row.temp for row in results.collect()}
+
+
+def test_the_service_runs_on_the_published_catalog(spark, tmp_path):
+    source, feed = small_catalog(tmp_path / "in"), str(tmp_path / "feed")
+    for seconds in (0, 0, 5):
+        catalog.station_catalog(spark, source, feed, poll_time=at(seconds))
+    results = figures(run_application(spark, feed, str(tmp_path / "out"), **SENSORS))
+    assert (results[1, "count"], results[11, "averageTemp"]) == (2, 3.0)
+    rejects = quarantine_table(Folder(spark, tmp_path / "out")).read().collect()
+    assert [row.reason for row in rejects] == ["missing_field"] * 2
+
+
+def test_a_later_poll_of_the_catalog_adds_to_the_reports(spark, tmp_path):
+    source, output = small_catalog(tmp_path / "in"), str(tmp_path / "out")
+    for times in ([at(0)], [at(0), at(60)]):
+        results = figures(run_from_catalog(spark, source, output, poll_times=times, **SENSORS))
+        assert results[1, "count"] == results[6, "count"] == len(times)
+
+
+def test_the_reports_run_on_the_published_topics(spark, sources, tmp_path):
+    for job in (derive.publish_readings, derive.publish_alerts):
+        job(spark, sources["awkward"], str(tmp_path))
+    for job in (stream_all_results, reports.backfill_all_results):
+        assert_matches_sql(job(spark, str(tmp_path)), run_application, sources["awkward"])
+
+
+def test_lost_records_are_recovered_once(spark, tmp_path):
+    network, output = Network(), tmp_path / "out"
+    network.poll(1, at(0), sensor_temp=4.25, sensor_state="red")
+    network.poll(1, at(0), sensor_temp=-9.0)
+    network.poll(1, at(60), sensor_temp=30.0, sensor_state=None)
+    network.reading(1, at(60), "31")
+    network.alert(1, at(0))
+    for _ in range(2):
+        files = sorted(output.rglob("*.parquet"))
+        results = figures(recover_lost_polls(spark, network.write(tmp_path / "in"), str(output)))
+        wanted = [(1, "count"), (6, "count"), (3, "maxTemp"), (9, "minTemp")]
+        assert [results[key] for key in wanted] == [2, 1, 31, 4.2]
+    assert sorted(output.rglob("*.parquet")) == files
