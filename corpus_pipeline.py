@@ -67,5 +67,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """What the operators read, and the whole row as ``document``, where no result can replace it."""
+    """What the operators read, and the whole row as ``document``, out of their results' way."""
     return docs.select("doc_id", "text", "lang", F.struct("*").alias("document"))

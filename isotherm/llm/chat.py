@@ -65,7 +65,7 @@ def rotate_perspectives(
 def _with_part(said: DataFrame, part_turns: int) -> tuple[DataFrame, Column]:
     """The part that each message falls into, worked out from counts without moving any text.
 
-    Messages with one turn number share its stretch of the conversation in the order of their hashes.
+    Messages with one turn number share its stretch of the conversation, ordered by hash.
     """
     counts = aggregate(said, ["conv_id", "turn"], "count(DISTINCT digest) AS n")
     places = Timeline.of(counts, ["conv_id"], ["turn"]).add(reach=running("sum", "n")).rows()
@@ -88,7 +88,8 @@ def _message(turn: Column, narrators: Sequence[str]) -> Column:
 
 
 def _heading(message: Column) -> Column:
-    return F.concat(F.lit(OPEN), F.concat_ws(" name=", message["role"], message["name"]), F.lit("\n"))
+    speaker = F.concat_ws(" name=", message["role"], message["name"])
+    return F.concat(F.lit(OPEN), speaker, F.lit("\n"))
 
 
 def _rendered(message: Column) -> Column:

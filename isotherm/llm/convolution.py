@@ -116,12 +116,12 @@ class ConvolutionalClassifier:
         """Windows of word vectors, with blank vectors between texts so that none sees another."""
         gaps = np.repeat(bounds, SPAN - 1)
         ratios, rows = (np.insert(part, [*gaps, len(part)], 0, axis=0) for part in (ratios, rows))
-        trained = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
+        trained = np.add(*(self.embeddings.take(own, axis=0) for own in rows.T))
         windows = sliding_window_view(np.hstack([ratios, trained]).ravel(), SPAN * CHANNELS)
         return windows[::CHANNELS], rows, bounds + (SPAN - 1) * np.arange(len(bounds))
 
     def _pool(self, windows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text and filter, the windows that respond most, and their rectified responses."""
+        """For each text and filter, the strongest windows and their rectified responses."""
         responses = self.filters.astype(np.float32) @ np.ascontiguousarray(windows).T
         best = np.zeros((len(bounds) - 1, MAXIMA, len(responses)), np.intp)
         for rank in range(MAXIMA):

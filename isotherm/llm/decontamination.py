@@ -96,7 +96,7 @@ def find_contamination(
 
 
 def _tokens(text: Column) -> Column:
-    """A text's tokens as two arrays: hashes of their ``values`` without case, and their ``kinds``."""
+    """A text's tokens as two arrays: hashes of their caseless ``values``, and their ``kinds``."""
 
     def kind(token: Column, capitals: Column) -> Column:
         return (

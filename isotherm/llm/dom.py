@@ -105,7 +105,8 @@ class _Builder:
             self._close()
         node = Node(tag, tag, tag in FURNITURE and not (tag == "header" and self.open["article"]))
         if attributes:
-            values = {key: value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes.lower())}
+            pairs = ATTRIBUTE.findall(attributes.lower())
+            values = {key: value.strip("\"'") for key, value in pairs}
             names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
             node.label = ".".join([tag, *(re.sub(r"\d+", "", name) for name in names[:1])])
             node.furniture |= "hidden" in values or bool(FURNITURE_NAME.search(" ".join(names)))

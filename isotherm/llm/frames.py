@@ -92,8 +92,8 @@ def look_up(
 ) -> tuple[DataFrame, Column]:
     """Like :func:`attach`, but a table that is measured to be small is broadcast.
 
-    Where many rows may share a key, give ``spread_by``. A larger table is then also joined on a salt
-    taken from it, so a key that holds a third of the rows is still shared among many tasks.
+    Where many rows may share a key, give ``spread_by``. A larger table is then also joined on a
+    salt taken from it, so a key that holds a third of the rows is still shared among many tasks.
     """
     table = materialize(table)
     if fits_broadcast(table):

@@ -61,9 +61,10 @@ def _is_ip(value: str) -> bool:
 
 
 def _is_card(value: str) -> bool:
+    """Whether the length fits and the Luhn sum ends in zero."""
     digits = _digits(value)
-    weighted = (sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(digits[::-1]))
-    return 14 <= len(digits) <= 19 and sum(weighted) % 10 == 0
+    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
+    return 14 <= len(digits) <= 19 and sum(n // 10 + n % 10 for n in weighted) % 10 == 0
 
 
 def _is_phone(value: str) -> bool:

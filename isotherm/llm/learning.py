@@ -94,7 +94,8 @@ class Adam:
     def step(self, gradients: Sequence[np.ndarray]) -> None:
         self.steps += 1
         debias = (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        for values, mean, square, slope in zip(self.parameters, self.means, self.squares, gradients):
+        states = zip(self.parameters, self.means, self.squares)
+        for (values, mean, square), slope in zip(states, gradients):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             values -= self.rate * (debias * mean / (np.sqrt(square) + 1e-8) + self.decay * values)

@@ -51,7 +51,7 @@ class Mixture:
     """A mix: the ``quotas`` of blocks per ``shard`` and ``source``, and the ``documents``.
 
     Each document has its ``size`` in words, its source's ``source_size`` and ``target``, the words
-    ``taken`` from it, and these as ``pieces`` with a ``shard``, ``seat``, ``start`` and ``n_words``.
+    ``taken`` from it, and these as ``pieces`` with ``shard``, ``seat``, ``start`` and ``n_words``.
     """
 
     quotas: DataFrame
@@ -68,7 +68,9 @@ class Mixture:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str | None, float] | Sequence[float], recipe: Recipe = Recipe()
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | Sequence[float],
+    recipe: Recipe = Recipe(),
 ) -> Mixture:
     """Mix ``docs`` into as many words as they hold, shared among sources by ``weights``.
 
@@ -99,8 +101,8 @@ def mix_sources(
     rows, lane = look_up(rows, lanes, number=source["number"], lane=own["lane"])
     in_lane = Window.partitionBy(source["number"], own["lane"]).orderBy(own["order"], own["size"])
     before = F.sum(own["size"]).over(in_lane.rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("taken", lane["start"] + F.coalesce(before, F.lit(0)))
-    rows, pieces = once(rows, _pieces(F.col("taken"), own["size"], source, recipe))
+    rows, offset = once(rows, lane["start"] + F.coalesce(before, F.lit(0)))
+    rows, pieces = once(rows, _pieces(offset, own["size"], source, recipe))
     documents = with_results(
         rows,
         size=own["size"],

@@ -179,7 +179,7 @@ class _Linker:
         """The nodes of ``members`` in new buckets, one for each shingle that could open a link.
 
         Only shingles that occur in several groups matter. If one of them is the rarest that a node
-        shares with another, the two have at ``most`` that one and the node's commoner ones in common.
+        shares with another, the two have at ``most`` that one and its commoner ones in common.
         """
         hashing = self.hashing
 
@@ -191,8 +191,8 @@ class _Linker:
         nodes = members.selectExpr("node", "size", "company", "xxhash64(component) AS owner")
         sets = self.texts.join(nodes.distinct(), "node").withColumn("text", shingles_of("text"))
         entries = materialize(sets).selectExpr("* EXCEPT (text)", "explode(text) AS bucket")
-        uses = aggregate(entries, ["bucket"], "count(*) AS n", "min(owner) != max(owner) AS several")
-        contested = materialize(uses.where("several").drop("several"))
+        uses = aggregate(entries, ["bucket"], "count(*) AS n", "min(owner) != max(owner) AS shared")
+        contested = materialize(uses.where("shared").drop("shared"))
         most = "row_number() OVER (PARTITION BY node ORDER BY n DESC, bucket) AS most"
         ranked = balanced_join(entries.drop("owner"), contested, ["bucket"]).selectExpr("*", most)
         return ranked.where(f"100 * most >= {self.percent} * size").drop("n")

@@ -88,7 +88,7 @@ class Wrapper:
         return " ".join(self._towards_article(page, declared=False))
 
     def _align(self, slot: Slot, node: Node, matches: Matches) -> None:
-        """Place ``node`` in ``slot``. Children without a match become new slots where they stand."""
+        """Place ``node`` in ``slot``. Unmatched children become new slots where they stand."""
         self.slots[node] = slot
         if not node.children:
             return

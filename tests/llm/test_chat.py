@@ -31,7 +31,7 @@ def test_three_parties_by_hand(spark):
         "<|im_start|>user name=cy_lu\nYo<|im_end|>\n"
         "<|im_start|>user name=ann\nBye<|im_end|>\n"
     )
-    assert [masked(each) for each in (ann, bob, cy)] == [["Hi \N{THERMOMETER}", "Bye"], ["Hey"], ["Yo"]]
+    assert [*map(masked, (ann, bob, cy))] == [["Hi \N{THERMOMETER}", "Bye"], ["Hey"], ["Yo"]]
     assert bob.n_trained == len("Hey<|im_end|>")
 
 

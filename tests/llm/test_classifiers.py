@@ -38,11 +38,12 @@ def insulting(seed):
 def test_held_out_accuracy_of_the_query(spark, sources, query, label, folds, fold):
     source = sources["medium"]
     result = {row.doc_id: row for row in query(spark, source).collect()}
-    assert len(result) == read_count(spark, source)
+    assert len(result) == queries.read_table(spark, source, "documents").count()
     for row in result.values():
         assert row.held_out == (crc32(str(row.doc_id).encode()) % folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
-    assert not any(result[r.doc_id].held_out for r in queries.training_labels(spark, source, label).collect())
+    learned = queries.training_labels(spark, source, label).collect()
+    assert not any(result[row.doc_id].held_out for row in learned)
 
     known = queries.read_table(spark, source, "labels").collect()
     for value in (0, 1):
@@ -50,10 +51,6 @@ def test_held_out_accuracy_of_the_query(spark, sources, query, label, folds, fol
         assert np.mean([row.predicted == value for row in rows if row.held_out]) >= 0.85
 
 
-def read_count(spark, source):
-    return queries.read_table(spark, source, "documents").count()
-
-
 def test_insults_are_found_at_the_far_end_of_a_very_long_text(spark):
     texts = [insulting(n) if n % 4 == 0 else prose(n, 60) for n in range(200)]
     unseen = [prose("long", 30_000), f"{prose('long', 30_000)} GROBNIK! Zwarf.", "", None]
@@ -118,7 +115,8 @@ def test_odd_rows(spark, operator):
     result = operator(corpora.odd_documents(spark), known, Training(steps=3, batch_size=4))
     rows = result.select("text", "score").collect()
     assert len(rows) == len(corpora.odd_rows()) and all(0 <= row.score <= 1 for row in rows)
-    assert len({(row.text or "", row.score) for row in rows}) == len({row.text or "" for row in rows})
+    scored = {(row.text or "", row.score) for row in rows}
+    assert len(scored) == len(dict(scored))
 
 
 @pytest.mark.parametrize("operator", [score_toxicity, score_quality])

@@ -32,7 +32,7 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, sources):
         return f" {' '.join(re.findall(r'\w+', text.upper()))} "
 
     source = sources["medium"]
-    items = [(item.item_id, plain(item.text)) for item in read_table(spark, source, "benchmark").collect()]
+    items = [(key, plain(text)) for key, text in read_table(spark, source, "benchmark").collect()]
     texts = map(plain, by_id(read_table(spark, source, "documents"), "text"))
     expected = [sorted(key for key, item in items if item in text) for text in texts]
     assert any(expected) and by_id(benchmark_leaks(spark, source), "item_ids") == expected
@@ -71,10 +71,11 @@ def test_a_benchmark_too_large_to_broadcast(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    leaking = [(None, QUESTION, None, None), (13, f"{prose('far', 30_000)} {QUESTION}", "en", "web")] * 2
+    at_the_far_end = f"{prose('far', 30_000)} {QUESTION}"
+    leaking = [(None, QUESTION, None, None), (13, at_the_far_end, "en", "web")] * 2
     docs = corpora.with_clashing_columns(table(spark, corpora.odd_rows() + leaking))
-    items = benchmark(spark, [(1, None), (2, ""), (3, "one"), (None, QUESTION), *[(7, QUESTION)] * 2])
-    result = find_contamination(docs, corpora.with_clashing_columns(items))
+    items = [(1, None), (2, ""), (3, "one"), (None, QUESTION), (7, QUESTION), (7, QUESTION)]
+    result = find_contamination(docs, corpora.with_clashing_columns(benchmark(spark, items)))
     expected = [(row[0], False, [], 0.0) for row in corpora.odd_rows()]
     expected += [(row[0], True, [7], 1.0) for row in leaking]
     rows = result.select("doc_id", "contaminated", "item_ids", "coverage").collect()

@@ -16,13 +16,13 @@ from tests.llm.corpora import prose, unordered
 
 SCHEMA = "page_id long, url string, html string"
 
-FORESTS = st.recursive(
-    st.just([]),
-    lambda forests: st.lists(
-        st.builds(lambda tag, below: Node(tag, tag, children=below), st.sampled_from("ab"), forests),
-        max_size=4,
-    ),
-)
+
+def forests_of(children):
+    labels = st.sampled_from("ab")
+    return st.lists(st.builds(Node, st.just("div"), labels, children=children), max_size=4)
+
+
+FORESTS = st.recursive(st.just([]), forests_of, max_leaves=12)
 
 
 def extracted(*pages):
@@ -110,11 +110,12 @@ def test_furniture_is_left_out_of_a_lone_page():
     [
         ("", ""),
         ("just text", "just text"),
-        ("<P>a<B>b</b>c<br>d\n\t e</P><p>&lt;f&gt; &amp;amp; &#233;&#x1F321;", "abc d e <f> &amp; é🌡"),
+        ("<P>a<B>b</b>c<br>d\n\t e</P><p>f", "abc d e f"),
+        ("&lt;f&gt; &amp;amp; &#233;&#x1F321;", "<f> &amp; é\N{THERMOMETER}"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p>a', "a"),
         ("<p title='a>b' id=\"c>d\">1 < 2 > 0<p>cut <a href=\"off", "1 < 2 > 0 cut"),
         ("<div>a<p>b</p>c</div></div></span>d", "a b c d"),
-        ("<article><ul><li>a<li><a>b</a></ul><table><tr><td>c<td>d<tr><td>e</table>f", "a b c d e f"),
+        ("<article><ul><li>a<li><a>b</a></ul><table><tr><td>c<tr><td>d</table>e", "a b c d e"),
         ("<form><h1>Whole page</h1><p>in a form</form>", "Whole page in a form"),
         ("<p>a<script>never closed<p>b", "a"),
     ],
@@ -134,7 +135,8 @@ def test_a_large_host_is_split_and_hosts_do_not_mix(spark):
     rows = [(n, f"http{'s' * (n % 2)}://Big.example:80/{n}", unmarked_page(n)) for n in range(300)]
     rows.append((300, "https://other.example/", "<div class=e>All rights reserved</div>"))
     result = sorted(extract_main_text(corpora.table(spark, rows, SCHEMA), 30).collect())
-    assert [row.text for row in result] == [*(article(n)[1] for n in range(300)), "All rights reserved"]
+    assert result.pop().text == "All rights reserved"
+    assert [row.text for row in result] == [article(n)[1] for n in range(300)]
 
 
 def test_odd_rows(spark):

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def test_a_look_up_is_the_same_by_broadcast_and_by_shuffle(spark, monkeypatch, l
 
     result = with_results(joined, name=found["name"])
     assert result.columns == ["id", "key", "name"]
-    counts = {(row.key, row.name): row["count"] for row in result.groupBy("key", "name").count().collect()}
+    counts = Counter((row.key, row.name) for row in result.collect())
     assert counts == {(0, "hot"): 375, (1, "one"): 75, (2, None): 75, (None, "none"): 75}
 
 

@@ -28,9 +28,11 @@ def targets_by_resharing(rows):
 
 def assert_meets_targets(result, rows, block):
     (sizes, targets), taken = targets_by_resharing(rows), Counter()
-    assert unordered((r.doc_id, r.size) for r in result) == unordered((r[0], len(words(r[1]))) for r in rows)
+    measured = unordered((row[0], len(words(row[1]))) for row in rows)
+    assert unordered((row.doc_id, row.size) for row in result) == measured
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 2 * block for source, target in targets.items())
@@ -38,7 +40,7 @@ def assert_meets_targets(result, rows, block):
 
 def uneven_rows():
     """A hot source, two that are too small for their weight, and names that UTF-16 misorders."""
-    sources = ["b"] * 40 + ["a", "c", "c", "c", "\N{THERMOMETER}", "\N{HALFWIDTH WHITE CIRCLE}", None]
+    sources = ["b"] * 40 + [*"accc", "\N{THERMOMETER}", "\N{HALFWIDTH WHITE CIRCLE}", None]
     return [(n, prose(n, 30 + 7 * n), "en", source) for n, source in enumerate(sources)]
 
 
@@ -57,7 +59,8 @@ def test_seats_are_those_of_handing_them_out_one_by_one(spark, seed):
         with_room = (n for n in range(len(votes)) if seats[n] < capacities[n])
         seats[max(with_room, key=lambda n: votes[n] / (2 * seats[n] + 1))] += 1
 
-    parties = table(spark, list(zip(range(25), votes, capacities)), "number int, votes double, capacity long")
+    rows = list(zip(range(25), votes, capacities))
+    parties = table(spark, rows, "number int, votes double, capacity long")
     assert [row.seats for row in sorted(sainte_lague(parties).collect())] == seats
 
 

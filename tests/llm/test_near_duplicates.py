@@ -2,7 +2,6 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from isotherm.llm import near_duplicates as module

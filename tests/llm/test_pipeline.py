@@ -12,9 +12,7 @@ def write_source(spark, folder, rows):
     tables = {
         "documents": table(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars"),
         "benchmark": table(spark, [(1, ITEM)], "item_id long, text string"),
-        "labels": table(
-            spark, [(n, 1, int(n % 4 == 0)) for n in range(100, 300)], "doc_id long, quality int, toxic int"
-        ),
+        "labels": spark.range(100, 300).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic"),
     }
     for name, frame in tables.items():
         frame.write.parquet(str(folder / f"{name}.parquet"))
@@ -23,10 +21,12 @@ def write_source(spark, folder, rows):
 
 def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_on(spark, tmp_path):
     texts = {n: prose(n, 60) + " grobnik zwarf" * (n % 4 == 0) for n in range(100, 301)}
-    texts |= {401: f"{texts[101]} more", 402: f"{prose(402)} {ITEM}", 403: "Mail ann@example.com now"}
+    texts |= {401: f"{texts[101]} more", 402: f"{prose(402)} {ITEM}"}
+    texts[403] = "It is ann@example.com"
     rows = corpora.odd_rows() + [(n, text, "en", f"site{n % 3}") for n, text in texts.items()]
     docs = write_source(spark, tmp_path, rows)
-    docs = docs.selectExpr("*", *(f"'extra' AS {name}" for name in ("toxic", "kept", "spans", "document")))
+    clashing = ("toxic", "kept", "spans", "document")
+    docs = docs.selectExpr("*", *(f"'extra' AS {name}" for name in clashing))
 
     schema, ids, dropped = docs.dtypes, [row[0] for row in rows], []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -38,7 +38,7 @@ def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_on(spark, tmp_path
         ids = left
     assert dropped == [set(range(100, 301, 4)), {401}, {402}, set()]
     hidden = docs.where("doc_id = 403").first()
-    assert (hidden.text, hidden.n_chars, hidden.spans) == ("Mail [EMAIL] now", 16, "extra")
+    assert (hidden.text, hidden.n_chars, hidden.spans) == ("It is [EMAIL]", 13, "extra")
 
     mix = corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()
     size = sum(len(corpora.words(row.text)) for row in docs.collect())

@@ -27,11 +27,13 @@ def assert_equals_brute_force(result, rows, width):
 
 def test_the_query_equals_brute_force(spark, sources):
     docs = read_table(spark, sources["medium"], "documents").collect()
+    figures = kept_by_brute_force([doc.text for doc in docs], 35)
     expected = [
         (doc.doc_id, n_words, n_removed, sha256(" ".join(kept).encode()).hexdigest())
-        for doc, (n_words, n_removed, kept) in zip(docs, kept_by_brute_force([d.text for d in docs], 35))
+        for doc, (n_words, n_removed, kept) in zip(docs, figures)
     ]
-    assert sorted(repeated_passages(spark, sources["medium"]).drop("spans").collect()) == sorted(expected)
+    result = repeated_passages(spark, sources["medium"]).drop("spans")
+    assert sorted(result.collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("width", [1, 2, 7, 10])

@@ -43,7 +43,8 @@ def identifiers_by_brute_force(text):
     return sorted(found, key=lambda span: span[1])
 
 
-PIECES = [*"a.@+- (é7٣", "@b.c", "1.2", ".255", ".256", "4111 1111", "1111-1111", "+1 555 0100", "000"]
+PIECES = [*"a.@+- (é7٣", "@b.c", "1.2", ".255", ".256", "000"]
+PIECES += ["4111 1111", "1111-1111", "+1 555 0100"]
 
 # "Quillon" and "Xq" are only ever seen beside one address, whereas "quiet" is common.
 LETTERS = ["Write to Quillon, ann@example.com, Xq", "Xq says: ANN@example.com is Quillon"]
@@ -104,7 +105,7 @@ def test_a_protected_word_is_hidden_with_what_implies_it(spark):
     assert by_id(result, "text")[:2] == ["[PROTECTED] is why qui*", "qui* is for [PROTECTED]"]
 
 
-@pytest.mark.parametrize("texts", [[LETTERS[0]] * 3 + LETTERS[2:], LETTERS[:2]], ids=["copies", "all"])
+@pytest.mark.parametrize("texts", [[LETTERS[0]] * 3 + LETTERS[2:], LETTERS[:2]])
 def test_copies_are_one_text_and_an_entity_in_all_documents_is_no_secret(spark, texts):
     spans = by_id(sanitise(documents(spark, texts), Policy(min_texts=2)), "spans")
     assert {span.kind for own in spans for span in own} == {"email"}
