@@ -92,7 +92,7 @@ def match_paired(
 def match_retained(
     readings: DataFrame, alerts: DataFrame, window: timedelta, counts: dict[str, str], **options
 ) -> DataFrame:
-    """:func:`match_paired` on whole topics. Readings at times without alerts are not even parsed."""
+    """:func:`match_paired` on whole topics. Readings at times without alerts are never parsed."""
     flags = {name: f"is_{name}" for name in counts}
     flagged = (f"{counts[name]} AS {flag}" for name, flag in flags.items())
     alerts = materialize(alerts.where(_qualifies(counts)).selectExpr("station_id", "ts", *flagged))

@@ -92,8 +92,8 @@ def concurrent_red_stations(
     """
     alerts = load_alerts(spark, source, rules).where(KEYED)
     alerts = alerts.selectExpr("station_id", "ts", "seq", "struct(location, is_red) AS state")
-    changes = Timeline.of(alerts, ["station_id"], ["ts", "seq"]).add(before=previous("state")).rows()
-    moves = fan_out(changes, ["state AS side, 1 AS step", "before AS side, -1 AS step"])
+    changes = Timeline.of(alerts, ["station_id"], ["ts", "seq"]).add(before=previous("state"))
+    moves = fan_out(changes.rows(), ["state AS side, 1 AS step", "before AS side, -1 AS step"])
     steps = aggregate(moves.where("side.is_red"), ["side.location", "ts"], "sum(step) AS step")
     opens = f"int(on_red >= {fewest} AND on_red - step < {fewest})"
     timeline = Timeline.of(steps, ["location"], ["ts"]).add(on_red=running("sum", "step"))
@@ -109,7 +109,7 @@ def concurrent_red_stations(
 
 
 def station_clock_skew(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How far each station's clock runs ahead, and how many alerts that makes wrongly recent or old.
+    """How far each station's clock runs ahead, and how many alerts are misjudged for it.
 
     The median is exact. It is taken from running counts, so a hot station needs no single task.
     """

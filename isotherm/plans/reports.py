@@ -153,7 +153,8 @@ def published_result_drift(
     figure = f"IF({is_float}, double(float({text})), double({text}))"
     key = ("report", "record_key AS group_key", "field")
     rebuilt = _all_records(spark, source, rules).selectExpr(*key, f"{figure} AS rebuilt")
-    both = live.selectExpr(*key, f"{figure} AS published").join(rebuilt, rebuilt.columns[:3], "full")
+    last = live.selectExpr(*key, f"{figure} AS published")
+    both = last.join(rebuilt, ["report", "group_key", "field"], "full")
     allowed = f"IF(field = 'count', 0, {TOLERANCE} * (1 + abs(rebuilt)))"
     return both.where(f"(published = rebuilt OR abs(published - rebuilt) <= {allowed}) IS NOT TRUE")
 

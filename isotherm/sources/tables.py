@@ -98,8 +98,8 @@ class Table:
 
     def stream(self, **options: object) -> DataFrame:
         """The table as a stream, to which every later batch is added."""
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.options(recursiveFileLookup=True, **options).parquet(self.folder.create().path)
+        reader = self.folder.spark.readStream.schema(self.schema).options(**options)
+        return reader.option("recursiveFileLookup", True).parquet(self.folder.create().path)
 
     def batches(self) -> set[int]:
         """The numbers of the batches written so far."""

@@ -114,7 +114,8 @@ class Past:
         self, readings: DataFrame, alerts: DataFrame, window: timedelta, **options
     ) -> DataFrame:
         """Like :meth:`match_new`, but counting only the pairs with a late record."""
-        return _where_either("is_late", partial(self.match_new, readings, alerts, window), **options)
+        match = partial(self.match_new, readings, alerts, window)
+        return _where_either("is_late", match, **options)
 
 
 def _where_either(

@@ -223,7 +223,7 @@ def add_report_stages(
     rules: Rules,
     quarantine: Table | None = None,
 ) -> None:
-    """Add to ``job`` the three queries that keep the ``wanted`` reports current from ``records``."""
+    """Add to ``job`` the three queries that keep the ``wanted`` reports of ``records`` current."""
     journal = Journal(job.folder, rules.window)
     schema = f"report int, group_key string, {tally_schema(measures_for(wanted))}"
     increments = Table(job.folder / "increments", schema)

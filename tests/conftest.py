@@ -10,6 +10,8 @@ from isotherm.session import build_session
 from tests import side_by_side
 from tests.networks import Network, awkward_network, network_by_hand
 
+SAMPLES = {"small": "sf0.001", "medium": "sf0.01"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -39,15 +41,14 @@ class Sources(dict):
     def __missing__(self, name: str) -> str:
         if "TEST_DATA_DIR" not in os.environ:
             pytest.skip("TEST_DATA_DIR is not set")
-        return str(Path(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "medium": "sf0.01"}[name]))
+        return str(Path(os.environ["TEST_DATA_DIR"], SAMPLES[name]))
 
 
 @pytest.fixture(scope="session")
 def sources(tmp_path_factory: pytest.TempPathFactory) -> Sources:
     networks = {"awkward": awkward_network(), "by hand": network_by_hand(), "empty": Network()}
-    return Sources(
-        (name, network.write(tmp_path_factory.mktemp("network"))) for name, network in networks.items()
-    )
+    new_folder = tmp_path_factory.mktemp
+    return Sources({name: rows.write(new_folder("network")) for name, rows in networks.items()})
 
 
 def pytest_configure(config: pytest.Config) -> None:

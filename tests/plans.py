@@ -38,7 +38,8 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
 
 def pushed_filters(rows: DataFrame, column: str) -> str:
     """The filters that reach the scans which read ``column``."""
-    return " ".join(re.findall(rf"PushedFilters: (.*)\nReadSchema: .*\b{column}:", _formatted(rows)))
+    pattern = rf"PushedFilters: (.*)\nReadSchema: .*\b{column}:"
+    return " ".join(re.findall(pattern, _formatted(rows)))
 
 
 def rows_scanned(rows: DataFrame) -> int:

@@ -55,8 +55,8 @@ def test_concurrent_red_stations(spark, tmp_path):
     network = Network()
     # At 20 one station relieves another, at 40 one moves away, and at 70 a red is overruled.
     changes = [(1, 0, "red"), (2, 10, "red"), (1, 20, "green"), (3, 20, "red"), (1, 30, "red")]
-    changes += [(1, 50, "green"), (1, 60, "red"), (4, 70, "red"), (4, 70, "green"), (None, 5, "red")]
-    for key, seconds, kind in changes:
+    changes += [(1, 50, "green"), (1, 60, "red"), (4, 70, "red"), (4, 70, "green")]
+    for key, seconds, kind in [*changes, (None, 5, "red")]:
         network.alert(key, at(seconds), kind)
     network.alert(2, at(40), location="South")
     expected = [("North", at(10), at(50), 3, at(30)), ("North", at(60), None, 2, at(60))]
@@ -65,7 +65,8 @@ def test_concurrent_red_stations(spark, tmp_path):
 
 def test_station_clock_skew(spark, tmp_path):
     network, cutoff = Network(), -3600
-    for key, seconds, skew in [(1, cutoff, 1), (1, cutoff + 4, -4), (1, 0, 2), (1, 0, 90), (2, 0, 7)]:
+    skews = [(1, cutoff, 1), (1, cutoff + 4, -4), (1, 0, 2), (1, 0, 90), (2, 0, 7)]
+    for key, seconds, skew in skews:
         network.alert(key, at(seconds), date=at(seconds + skew).replace(tzinfo=None).isoformat())
     expected = [(1, 4, 1.5, 1, 1), (2, 1, 7.0, 0, 0)]
     check(spark, tmp_path, alerts.station_clock_skew, network, expected)
@@ -112,7 +113,8 @@ def test_suspect_readings(spark, tmp_path):
             network.reading(key, at(seconds), temperature)
     network.reading(1, at(0.5), -10.1)
     expected = [(1, 10.1, "spike"), (4, 51.1, "out_of_range"), (1, -10.1, "out_of_range")]
-    check(spark, tmp_path, sensors.suspect_readings, network, expected, "station_id", "temp", "flag")
+    columns = ("station_id", "temp", "flag")
+    check(spark, tmp_path, sensors.suspect_readings, network, expected, *columns)
 
 
 def test_stuck_sensors(spark, tmp_path):
@@ -127,7 +129,8 @@ def test_stuck_sensors(spark, tmp_path):
 
 def test_station_bias_by_location(spark, tmp_path):
     network = Network()
-    for key, seconds, temperature in [(1, 0, 8), (1, 1, 12), (2, 0, 4), (3, 3599, 1), (3, 3600, 40)]:
+    readings = [(1, 0, 8), (1, 1, 12), (2, 0, 4), (3, 3599, 1), (3, 3600, 40)]
+    for key, seconds, temperature in readings:
         network.reading(key, at(seconds), temperature)
     network.reading(2, at(2), 999.9)
     expected = [("North", 1, 1, 7.5), ("North", 2, 1, -1.5), ("North", 3, 1, -6.0)]
@@ -169,7 +172,8 @@ def test_late_record_profile(spark, tmp_path):
 
 def test_resend_inflation_by_station(spark, tmp_path):
     network = Network()
-    for key, seconds, text in [(1, 0, "9"), (1, 0, "9"), (1, 0, "9.0"), (1, TICK, "9"), (None, 0, "1")]:
+    readings = [(1, 0, "9"), (1, 0, "9"), (1, 0, "9.0"), (1, TICK, "9"), (None, 0, "1")]
+    for key, seconds, text in readings:
         network.reading(key, at(seconds), text)
     for _ in range(2):
         network.alert(None, at(0), station="Beta")
@@ -182,10 +186,10 @@ def test_daily_temp_rollup(spark, tmp_path):
     for seconds, temperature, name in [(0, 1, "A"), (midnight - TICK, 3, "B"), (midnight, 8, "A")]:
         network.reading(1, at(seconds), temperature, name)
     first, second = date(2024, 1, 30), date(2024, 1, 31)
-    expected = [("station", first, "A", 1.0), ("station", first, "B", 3.0), ("total", None, None, 4.0)]
+    expected = [("station", first, "A", 1.0), ("station", first, "B", 3.0)]
     expected += [(level, first, None, 2.0) for level in ("location", "day")]
     expected += [(level, second, None, 8.0) for level in ("location", "day")]
-    expected += [("station", second, "A", 8.0)]
+    expected += [("station", second, "A", 8.0), ("total", None, None, 4.0)]
     columns = ("level", "day", "station", "avg_temp")
     check(spark, tmp_path, temperatures.daily_temp_rollup, network, expected, *columns)
 

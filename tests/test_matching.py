@@ -107,8 +107,8 @@ def test_a_burst_within_one_bucket_is_shared_among_tasks(spark, ts):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     burst = session.range(40_000).selectExpr("id AS seq", "1L AS station_id", f"{ts} ts", "2D temp")
     matched = match_tallies(burst, burst.where("seq < 3"), WINDOWS[2], {"alerts": "true"})
-    tasks = matched.selectExpr("spark_partition_id() AS task", "alerts").groupBy("task").sum("alerts")
-    pairs = [row[1] for row in tasks.collect()]
+    tasks = matched.selectExpr("spark_partition_id() AS task", "alerts").groupBy("task")
+    pairs = [row[1] for row in tasks.sum("alerts").collect()]
     assert sum(pairs) == 120_000 and max(pairs) < sum(pairs) / 3
 
 
@@ -117,4 +117,5 @@ def test_many_stretches_become_a_short_filter_that_loses_no_row(spark):
     condition = Stretches.near(rows, timedelta(seconds=1)).condition()
     assert condition.count(" OR ") == MAX_RANGES - 1
     assert rows.where(condition).count() == 100
-    assert rows.selectExpr("ts - INTERVAL 2 SECONDS AS ts").where(condition).count() == 100 - MAX_RANGES
+    just_before = rows.selectExpr("timestamp_seconds(unix_seconds(ts) - 2) AS ts")
+    assert just_before.where(condition).count() == 100 - MAX_RANGES

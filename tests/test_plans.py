@@ -22,7 +22,8 @@ def frames_of(spark, sources, name):
     ],
 )
 def test_readings_are_thinned_by_time_and_station_before_any_shuffle(spark, sources, name):
-    (scan,) = [rows for rows in frames_of(spark, sources, name) if "reading_" in str(rows.inputFiles())]
+    frames = frames_of(spark, sources, name)
+    (scan,) = [rows for rows in frames if "reading_records" in str(rows.inputFiles())]
     assert "GreaterThanOrEqual(ts" in pushed_filters(scan, "record_value")
     assert "LeftSemi" in plan_of(scan)
     assert not any("temp" in columns for columns in shuffled_columns(scan))
@@ -44,4 +45,5 @@ def test_ingest_reads_its_topic_once_and_caches_nothing(spark, sources, name):
 
 
 def test_the_writes_of_a_stream_are_watched_too(spark, sources):
-    assert any("Window" in plan_of(rows) for rows in frames_of(spark, sources, "stream_all_results"))
+    frames = frames_of(spark, sources, "stream_all_results")
+    assert any("Window" in plan_of(rows) for rows in frames)

@@ -129,12 +129,12 @@ def test_pairs_follow_the_current_rules(spark, sources, tmp_path):
 
 
 def test_a_record_that_turns_up_below_the_last_seq_is_ingested(spark, tmp_path):
-    network = Network()
+    network, output = Network(), str(tmp_path / "out")
     for seq, temperature in ((5, "1"), (3, "2"), (4, "n/a")):
         network.reading(1, at(0), temperature, seq=seq)
-        stored = ingest.ingest_readings(spark, network.write(tmp_path / "in"), str(tmp_path / "out"))
+        stored = ingest.ingest_readings(spark, network.write(tmp_path / "in"), output)
     assert sorted(stored.select("seq", "temp").collect()) == [(3, 2), (5, 1)]
-    assert [row.seq for row in ingest.open_quarantine(spark, str(tmp_path / "out")).collect()] == [4]
+    assert [row.seq for row in ingest.open_quarantine(spark, output).collect()] == [4]
 
 
 def test_an_interrupted_expiry_is_completed(spark, sources, tmp_path, monkeypatch):
