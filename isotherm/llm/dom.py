@@ -25,8 +25,8 @@ BLOCKS = PROSE | LAYOUT | FURNITURE
 # The words by which sites name their furniture in classes, ids and roles.
 FURNITURE_NAME = re.compile(
     r"""(?:^|\s)(?!(?:has|with|no|tag|category)[-_])(?:\S*[-_])?
-    (?:nav|navbar|navigation|menu|breadcrumbs?|pagination|masthead|banner|footer|contentinfo
-    |sidebar|complementary|widget|related|share|social|newsletter|subscribe
+    (?:nav|navbar|navigation|menu|breadcrumbs?|pagination|masthead|site-header|topbar|banner
+    |footer|contentinfo|sidebar|complementary|widget|related|share|social|newsletter|subscribe
     |notice|cookies?|consent|popup|modal|ads?|advert\w*|sponsor\w*|promo\w*|comments?|replies)
     (?=$|[\s_-])""",
     re.VERBOSE,
@@ -111,9 +111,10 @@ class _Builder:
             node.label = ".".join([tag, *(re.sub(r"\d+", "", name) for name in names[:1])])
             node.furniture |= "hidden" in values or bool(FURNITURE_NAME.search(" ".join(names)))
             node.furniture |= "header" in names and not self.open["article"]
-        if tag == "main" or (tag == "h1" and self.open["form"]):
+        if tag == "main" or (tag == "h1" and (self.open["article"] or self.open["form"])):
+            # What wraps the main content is no furniture, whatever its class says.
             for wrapper in self.path[:MAX_DEPTH]:
-                wrapper.furniture &= tag == "h1" and wrapper.tag != "form"
+                wrapper.furniture &= wrapper.tag in FURNITURE - {"form"}
         self._attach(node)
         self.path.append(node)
         self.open[tag] += 1

@@ -21,6 +21,12 @@ CONSTANT_SHARE, MIN_PAGES, MIN_PAGES_FOR_PROSE = 0.75, 2, 5
 # The share of an element's varying text that makes one of its children the way to the article.
 DOMINANT_SHARE = 0.6
 
+# Text in a list of records, such as comments or teasers, counts so much towards the box around it.
+RECORD_WEIGHT = 0.1
+
+# Stands among the tags that an element holds if some of its text is not a link.
+OWN_TEXT = "#text"
+
 Matches = list[tuple[int, int, "Matches"]]
 
 
@@ -32,7 +38,7 @@ class Slot:
     children: list["Slot"] = field(default_factory=list)
     seen: Counter | None = None
     pages: int = 0
-    varying: int = 0
+    varying: float = 0
 
 
 def match_trees(slots: Sequence[Slot | Node], nodes: Sequence[Node]) -> tuple[int, Matches]:
@@ -90,6 +96,7 @@ class Wrapper:
     def _align(self, slot: Slot, node: Node, matches: Matches) -> None:
         """Place ``node`` in ``slot``. Unmatched children become new slots where they stand."""
         self.slots[node] = slot
+        slot.pages += 1
         if not node.children:
             return
         merged, next_slot, next_node = [], 0, 0
@@ -112,18 +119,23 @@ class Wrapper:
             if child.children:
                 self._count(child)
 
-    def _weigh(self, node: Node) -> int:
+    def _weigh(self, node: Node) -> float:
         """Add the varying text under ``node``, other than links, to its slot, and return it."""
-        slot, holds = self.slots[node], {node.tag}
-        varying = 0 if node.linked or self.support.get(node, 0) >= MIN_PAGES else len(node.text)
-        for child in _content(node):
+        slot, own = self.slots[node], 0 if node.linked else len(node.text)
+        holds = {node.tag, OWN_TEXT} if own else {node.tag}
+        varying = own if self.support.get(node, 0) < MIN_PAGES else 0
+        if children := _content(node):
             seen = slot.seen or Counter()
-            if seen[child.label, child.text] >= CONSTANT_SHARE * seen[child.label]:
-                self.support[child] = seen[child.label, child.text]
-            varying += self._weigh(child)
-            holds |= self.holds[child]
+            nested = {c.label for c in children if c.children and c.tag in ("div", "li")}
+            records = {label for label in nested if _repeats(slot, label)}
+            for child in children:
+                if seen[child.label, child.text] >= CONSTANT_SHARE * seen[child.label]:
+                    self.support[child] = seen[child.label, child.text]
+                weight = self._weigh(child)
+                is_record = child.label in records and "h1" not in self.holds[child]
+                varying += RECORD_WEIGHT * weight if is_record else weight
+                holds |= self.holds[child]
         self.holds[node] = holds
-        slot.pages += 1
         slot.varying += varying
         return varying
 
@@ -141,13 +153,11 @@ class Wrapper:
             yield from self._article(node, declared)
             return
 
-        # Boxes whose number differs from page to page, or may do, are sections of one article.
-        alike = [slot for slot in self.slots[node].children if slot.label == main.label]
-        fixed = all(1 < slot.pages == self.slots[node].pages for slot in alike)
-        fixed = fixed and main.label in ("div", "table", "tr", "td")
-        sections = [main] if fixed else [box for box in marked or boxes if box.label == main.label]
-        whole = len(node.text) + sum(map(self._weight, children))
-        if not marked and sum(map(self._weight, sections)) <= DOMINANT_SHARE * whole:
+        # Boxes like the main one are further sections of the article, unless they are a fixed grid.
+        grid = main.label in ("div", "table", "tr", "td") and self.slots[node].pages > 1
+        grid = grid and not _repeats(self.slots[node], main.label)
+        sections = [main] if grid else [box for box in marked or boxes if box.label == main.label]
+        if not marked and sum(map(self._weight, sections)) <= DOMINANT_SHARE * self._weight(node):
             yield from self._article(node, declared)
             return
         if node.text and not marked and self.support.get(node, 0) < MIN_PAGES:
@@ -165,10 +175,20 @@ class Wrapper:
         if node.text and self.support.get(node, 0) < needed:
             yield node.text
         for child in _content(node):
-            if declared or self._weight(child) or not (child.children or child.tag in LAYOUT):
+            if declared:
+                wanted = child.tag != "div" or OWN_TEXT in self.holds[child]
+            else:
+                wanted = self._weight(child) or not (child.children or child.tag == "div")
+            if wanted:
                 yield from self._article(child, declared)
 
 
+def _repeats(slot: Slot, label: str) -> bool:
+    """Whether the children with ``label`` are a list, whose length differs from page to page."""
+    pages = [child.pages for child in slot.children if child.label == label]
+    return len(pages) > 2 if slot.pages == 1 else len(pages) > 1 and min(pages) < slot.pages
+
+
 def _content(node: Node) -> list[Node]:
     return node.children and [child for child in node.children if not child.furniture]
 

@@ -89,6 +89,29 @@ def test_an_optional_box_does_not_shift_the_alignment():
     assert extracted(*pages) == [article(number)[1] for number in range(6)]
 
 
+@pytest.mark.parametrize("pages", [1, 8])
+@pytest.mark.parametrize("around", ["<div class=k>{}</div>", "{}"], ids=["boxed", "loose"])
+def test_unmarked_comments_are_left_out_though_they_are_longer_than_the_article(pages, around):
+    def page(number):
+        said = (f"<h4>Reader {n}</h4><p>{prose((n, number, 0), 25)}" for n in range(4 + number))
+        comments = around.format("".join(f"<div class=r>{each}</div>" for each in said))
+        return f"<div class=w><div class=m>{article(number)[0]}</div>{comments}</div>"
+
+    assert extracted(*map(page, range(pages))) == [article(number)[1] for number in range(pages)]
+
+
+def test_an_article_in_sections_or_in_a_layout_table_stays_whole():
+    def parts(number):
+        return [prose((number, n), 10 + 30 * n) for n in range(2 + number % 3)]
+
+    def sections(number):
+        return "".join(f"<div class=s><p>{p}</div><div class=x>Buy!</div>" for p in parts(number))
+
+    cells = "<table><tr><td><a>Menu</a><td>{}<td>Offer {}</table>"
+    pages = [cells.format(sections(number), number) for number in range(6)]
+    assert extracted(*pages) == [" ".join(parts(number)) for number in range(6)]
+
+
 def test_copies_of_a_page_and_a_shared_sentence_are_not_template():
     html, text = article(2)
     assert extracted(*[f"<div class=ad>{n}</div><div>{html}</div>" for n in range(9)]) == [text] * 9
@@ -117,6 +140,7 @@ def test_furniture_is_left_out_of_a_lone_page():
         ("<div>a<p>b</p>c</div></div></span>d", "a b c d"),
         ("<article><ul><li>a<li><a>b</a></ul><table><tr><td>c<tr><td>d</table>e", "a b c d e"),
         ("<form><h1>Whole page</h1><p>in a form</form>", "Whole page in a form"),
+        ("<div class=sidebar-left><article class=comments-open><h1>a</h1><p>b", "a b"),
         ("<p>a<script>never closed<p>b", "a"),
     ],
 )
