@@ -22,8 +22,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group. Texts without words all stay."""
-    return near_duplicates(_shielded(docs)).where("kept").select("document.*")
+    """Keep the document with the smallest id of each group, once. Texts without words all stay."""
+    kept = near_duplicates(_shielded(docs)).where("kept")
+    repeated = kept.where("n_rows > 1").selectExpr("doc_id", "document.text", "document")
+    once_each = repeated.dropDuplicates(["doc_id", "text"]).select("document")
+    return kept.where("n_rows = 1").select("document").union(once_each).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,14 +41,15 @@ TURN = "pmod(xxhash64(node), 1e9) / 1e9"
 def near_duplicates(
     docs: DataFrame, min_percent: int = 75, hashing: MinMaxHash = MinMaxHash()
 ) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``kept`` to ``docs``.
+    """Add ``n_shingles``, ``component_id``, ``kept`` and ``n_rows`` to ``docs``.
 
     Documents are linked if their full shingle sets have a Jaccard similarity of ``min_percent`` or
     more. ``component_id`` is the smallest id reachable over links, and that document is ``kept``.
 
     A text shorter than a shingle is one shingle. A null or blank text is linked with nothing.
-    Repeated rows all get the same result. A row with a null id takes part, but is kept only if its
-    whole group lacks ids. An empty table gives an empty result.
+    Rows with the same id and text all get the same result, and ``n_rows`` is their number. A row
+    with a null id takes part, but is kept only if its whole group lacks ids. An empty table gives
+    an empty result.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
@@ -67,13 +68,14 @@ def near_duplicates(
 
     rows, group = look_up(sketches, _first_ids(nodes, groups), F.col("row"), node=F.col("node"))
     component_id = F.coalesce(group["first_id"], "doc_id")
-    verdicts = rows.select("doc_id", "row", "size", component_id.alias("component_id")).distinct()
+    verdicts = rows.groupBy("doc_id", "row", "size", component_id.alias("component_id")).count()
     docs, verdict = attach(docs, verdicts, doc_id=F.col("doc_id"), row=row_digest())
     return with_results(
         docs,
         n_shingles=verdict["size"],
         component_id=verdict["component_id"],
         kept=F.col("doc_id").eqNullSafe(verdict["component_id"]),
+        n_rows=verdict["count"],
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.frames import once, whole_text, with_results
-from isotherm.llm.learning import Adam, Training, labelled_sample, sigmoid
+from isotherm.llm.learning import Adam, Training, known_labels, labelled_sample, sigmoid
 from isotherm.llm.random_indexing import POOLED_PARTS, WordVectors
 
 HIDDEN_UNITS = 32
@@ -30,10 +30,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
     vectors = WordVectors.learn(docs)
     texts, answers = labelled_sample(docs, labels, training)
     network = Network.fit(vectors.pool(texts), answers, training)
+    counts = dict(known_labels(labels).groupBy("label").count().collect())
+    odds = (counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)
 
     @F.arrow_udf("double")
     def scoring(texts: pa.Array) -> pa.Array:
-        return pa.array(network.probabilities(vectors.pool(texts)).round(6))
+        return pa.array(network.probabilities(vectors.pool(texts), odds).round(6))
 
     rows, score = once(docs, scoring(whole_text()))
     return with_results(rows, score=score)
@@ -67,15 +69,15 @@ class Network:
             errors = (sigmoid(logits) - answers[batch]) / len(batch)
             blame = np.outer(errors, layers[2]) * (hidden > 0)
             adam.step([noisy.T @ blame, blame.sum(0), errors @ hidden, errors.sum()])
-        # The batches were balanced. This puts the odds of the two labels back.
-        layers[3] += np.log((answers.sum() + 1) / ((1 - answers).sum() + 1))
 
         _, logits = network._forward(network._standardise(features[held]))
         network.temperature = best_temperature(logits, labels[held])
         return network
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return sigmoid(self._forward(self._standardise(features))[1] / self.temperature)
+    def probabilities(self, features: np.ndarray, odds: float) -> np.ndarray:
+        """The network learns as if both labels were equally common; ``odds`` are the true ones."""
+        _, logits = self._forward(self._standardise(features))
+        return sigmoid(logits / self.temperature + np.log(odds))
 
     def _standardise(self, features: np.ndarray) -> np.ndarray:
         return (features - self.centre) / self.scale
@@ -87,7 +89,7 @@ class Network:
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of ``logits`` with the least log loss, or 1 unless both labels occur.
+    """The divisor of balanced ``logits`` with the least log loss, or 1 unless both labels occur.
 
     The targets are smoothed as in Platt scaling, so labels that the logits separate perfectly do
     not drive the temperature to zero.
@@ -97,5 +99,5 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
         return 1.0
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     candidates = np.geomspace(0.1, 10, 201)
-    scaled = logits / candidates[:, None]
+    scaled = logits / candidates[:, None] + np.log(positives / negatives)
     return float(candidates[(np.logaddexp(0, scaled) - targets * scaled).sum(1).argmin()])

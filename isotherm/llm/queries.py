@@ -52,7 +52,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that is kept."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
-    return near_duplicates(docs).drop("text")
+    return near_duplicates(docs).drop("text", "n_rows")
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:

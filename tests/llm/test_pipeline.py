@@ -1,6 +1,9 @@
 """The corpus pipeline. The insults and the address here are made up for the tests."""
 
+from collections import Counter
+
 import corpus_pipeline
+from isotherm.llm import cli
 from isotherm.sources.storage import materialize
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
@@ -33,10 +36,10 @@ def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_on(spark, tmp_path
         docs = materialize(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == schema
         left = [row.doc_id for row in docs.select("doc_id").collect()]
-        dropped.append(set(ids) - set(left))
+        dropped.append(sorted((Counter(ids) - Counter(left)).elements()))
         assert len(ids) - len(left) == len(dropped[-1])
         ids = left
-    assert dropped == [set(range(100, 301, 4)), {401}, {402}, set()]
+    assert dropped == [list(range(100, 301, 4)), [12, 401], [402], []]
     hidden = docs.where("doc_id = 403").first()
     assert (hidden.text, hidden.n_chars, hidden.spans) == ("It is [EMAIL]", 13, "extra")
 
@@ -49,3 +52,10 @@ def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_on(spark, tmp_path
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_source(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    write_source(spark, tmp_path, [(n, prose("same"), "en", "web") for n in range(2)])
+    cli.main(["repeated_passages", "--source", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert corpora.by_id(spark.read.parquet(str(tmp_path / "out")), "n_removed") == [120, 120]
