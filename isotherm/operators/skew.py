@@ -75,18 +75,15 @@ def with_group_totals(
     """Add ``totals`` over each row's whole group, without bringing a group into one task.
 
     This replaces an unordered window over non-null ``keys``. A total is ``sum``, ``min`` or
-    ``max`` with the SQL to apply it to. Groups are salted by their ``member`` column, and only
-    the subtotals, at most ``SALTS`` per group, meet in a window. ``rows`` are read twice, so
-    they are materialized unless they are ``stored`` already.
+    ``max`` with the SQL to apply it to. Groups are salted by their ``member`` column, and the
+    totals go back to each salt that a group uses. ``rows`` are read twice, so they are
+    materialized unless they are ``stored`` already.
     """
     salted = with_salt(rows if stored else materialize(rows), member)
-    parts = [*keys, "_salt"]
-    subtotals = (f"{fold}({value}) AS {name}" for name, (fold, value) in totals.items())
-    whole_group = f"OVER (PARTITION BY {', '.join(keys)})"
-    per_part = aggregate(salted, parts, *subtotals).selectExpr(
-        *parts, *(f"{fold}({name}) {whole_group} AS {name}" for name, (fold, _) in totals.items())
-    )
-    return salted.join(per_part, parts).drop("_salt")
+    figures = (f"{fold}({value}) AS {name}" for name, (fold, value) in totals.items())
+    groups = aggregate(salted, keys, "collect_set(_salt) AS _salts", *figures)
+    per_part = groups.selectExpr(*keys, "explode(_salts) AS _salt", *totals)
+    return salted.join(per_part, [*keys, "_salt"]).drop("_salt")
 
 
 def _tasks(rows: DataFrame) -> int:

@@ -10,7 +10,7 @@ from isotherm.session import build_session
 from tests import side_by_side
 from tests.networks import Network, awkward_network, network_by_hand
 
-SAMPLES = {"small": "sf0.001", "medium": "sf0.01"}
+SAMPLES = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
 
 
 @pytest.fixture(scope="session")
