@@ -19,8 +19,8 @@ from isotherm.sources.storage import materialize
 class Training:
     """The bounds of the labelled sample that a classifier is fitted on, and how it is fitted.
 
-    The sample is all that reaches the Spark driver. Each label gets half of ``max_examples`` at
-    most, and the texts, which are never cut, add up to no more than ``max_bytes``.
+    No other text is ever collected. Each label gets half of ``max_examples`` at most,
+    and the texts, which are never cut, add up to no more than ``max_bytes``.
     """
 
     max_examples: int = 8_000

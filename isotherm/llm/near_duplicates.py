@@ -31,7 +31,7 @@ from isotherm.sources.storage import materialize
 
 SKETCH = "node binary, size long, buckets array<long>"
 
-# The first round of step 3 forms so many pairs per member, and each later one so many times more.
+# The first pass of step 3 forms so many pairs per member, and each later one so many times more.
 PAIRS_PER_MEMBER, GROWTH = 32, 8
 
 # A number from 0 up to 1 that says when a node takes its turn.
@@ -132,7 +132,11 @@ class _Linker:
         members = _unsettled(members.drop("centre"), groups)
         if members.isEmpty():
             return groups
-        members, done, allowed = self._by_rare_shingles(members), 0.0, PAIRS_PER_MEMBER
+        return self._in_turns(self._by_rare_shingles(members), links, groups)
+
+    def _in_turns(self, members: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+        """Step 3. The nodes whose turn is below ``done`` have met all their possible partners."""
+        done, allowed = 0.0, PAIRS_PER_MEMBER
         while done < 1:
             members = _unsettled(members, groups)
             probes = materialize(self._probes(members).where(F.col("turn") >= done))

@@ -36,7 +36,7 @@ def insulting(seed):
     ids=["toxicity", "quality"],
 )
 def test_held_out_accuracy_of_the_query(spark, sources, query, label, folds, fold):
-    source = sources["medium"]
+    source = sources["large"]
     result = {row.doc_id: row for row in query(spark, source).collect()}
     assert len(result) == queries.read_table(spark, source, "documents").count()
     for row in result.values():
@@ -48,7 +48,7 @@ def test_held_out_accuracy_of_the_query(spark, sources, query, label, folds, fol
     known = queries.read_table(spark, source, "labels").collect()
     for value in (0, 1):
         rows = [result[row.doc_id] for row in known if row[label] == value]
-        assert np.mean([row.predicted == value for row in rows if row.held_out]) >= 0.85
+        assert np.mean([row.predicted == value for row in rows if row.held_out]) >= 0.9
 
 
 def test_insults_are_found_at_the_far_end_of_a_very_long_text(spark):

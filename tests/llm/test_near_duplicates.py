@@ -53,7 +53,7 @@ def test_drifting_copies_equal_brute_force(spark):
     assert sorted(result.collect()) == groups_by_brute_force(texts)
 
 
-def test_a_crowded_bucket_loses_no_link_however_many_rounds_it_takes(spark, monkeypatch):
+def test_a_crowded_bucket_loses_no_link_however_many_passes_it_takes(spark, monkeypatch):
     monkeypatch.setattr(module, "PAIRS_PER_MEMBER", 0.3)
     texts = drifting_copies(2, 150)
     result = near_duplicates(documents(spark, texts)).select(*RESULT)

@@ -76,9 +76,9 @@ def test_the_query_equals_brute_force(spark, sources):
 
 
 def test_identifiers_are_replaced_even_where_they_overlap(spark):
-    texts = ["é\N{THERMOMETER} 192.0.2.1, +1 (555) 555-0100.", "4111111111111111@example.com!"]
+    texts = ["§\N{THERMOMETER} 192.0.2.1, +1 (555) 555-0100.", "4111111111111111@example.com!"]
     result = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [row.text for row in result] == ["é\N{THERMOMETER} [IP], [PHONE].", "[EMAIL]!"]
+    assert [row.text for row in result] == ["§\N{THERMOMETER} [IP], [PHONE].", "[EMAIL]!"]
     assert result[0].spans == [("ip", 3, 12), ("phone", 14, 31)]
     assert result[1].spans == [("email", 0, 28), ("card", 0, 16)]
 
@@ -102,7 +102,8 @@ def test_telling_terms_are_generalised_or_removed_everywhere(spark, monkeypatch,
 def test_a_protected_word_is_hidden_with_what_implies_it(spark):
     texts = ["Zorbitis is why quintavir", "quintavir is for zorbitis", *LETTERS[2:]]
     result = sanitise(documents(spark, texts), Policy(protected=frozenset({"zorbitis"})))
-    assert by_id(result, "text")[:2] == ["[PROTECTED] is why qui*", "qui* is for [PROTECTED]"]
+    hidden = ["[PROTECTED] is [REMOVED] qui*", "qui* is [REMOVED] [PROTECTED]"]
+    assert by_id(result, "text") == [*hidden, *LETTERS[2:]]
 
 
 @pytest.mark.parametrize("texts", [[LETTERS[0]] * 3 + LETTERS[2:], LETTERS[:2]])
