@@ -6,8 +6,10 @@ vocabulary. The static channels hold the log-count ratios of the word and its st
 pooling find a few telling words in a long text from the first step of training.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,16 @@ COUNT_ROWS = 1 << 20
 TRAINED_ROWS, TRAINED_CHANNELS = 1 << 18, 5
 CHANNELS = len(STEMS) + TRAINED_CHANNELS
 
+# All filters are stored at the greatest width. This mask gives each its own.
+IN_USE = np.arange(SPAN * CHANNELS) < CHANNELS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
+
 # The counts of a spelling are smoothed as if it also occurred in so many average texts.
 SMOOTHING = 4.0
 FILTER_RATE, EMBEDDING_RATE = 0.01, 0.1
 
+# For each word: its static channels, and its rows of the trained embeddings.
+Inputs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass
 class ConvolutionalClassifier:
@@ -48,26 +56,13 @@ class ConvolutionalClassifier:
     intercept: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training):
+    def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training) -> Self:
         """Train on ``texts``. Without any, every score is one half."""
-        model, shape = cls._untrained(texts, labels, training.seed)
-        spellings = (rows for chunk in chunks(texts) for rows in np.split(*_spellings(chunk))[1:-1])
-        examples = [model._inputs(rows, label) for rows, label in zip(spellings, labels)]
+        model = cls._untrained(texts, labels, training.seed)
+        examples = list(map(model._inputs, _spellings_by_text(texts), labels))
         adam = Adam([model.filters, model.biases, model.weights, model.intercept], FILTER_RATE)
         for batch in training.batches(labels):
-            ratios, rows = zip(*(examples[number] for number in batch))
-            bounds = np.cumsum([0, *map(len, rows)])
-            windows, rows, bounds = model._embed(np.vstack(ratios), np.vstack(rows), bounds)
-            best, pooled = model._pool(windows, bounds)
-
-            errors = (model._output(pooled) - labels[batch]) / len(batch)
-            blame = errors[:, None, None] * model.weights * (pooled > 0)
-            slopes = (blame[..., None] * model.filters).reshape(*best.shape, SPAN, 1, CHANNELS)
-            touched = rows[best[..., None] + np.arange(SPAN)]
-            np.subtract.at(model.embeddings, touched, EMBEDDING_RATE * slopes[..., len(STEMS) :])
-            model.embeddings[0] = 0
-            filters = np.einsum("tkf,tkfc->fc", blame, windows[best]) * shape
-            adam.step([filters, blame.sum((0, 1)), np.tensordot(errors, pooled, 1), errors.sum()])
+            model._learn([examples[number] for number in batch], labels[batch], adam)
         return model
 
     def scores(self, texts: pa.Array) -> pa.Array:
@@ -80,28 +75,41 @@ class ConvolutionalClassifier:
         return pa.array(self._output(np.concatenate(pooled)).round(6))
 
     @classmethod
-    def _untrained(cls, texts: pa.Array, labels: np.ndarray, seed: int):
-        """A model with its counts made, and the mask that gives each filter its width."""
+    def _untrained(cls, texts: pa.Array, labels: np.ndarray, seed: int) -> Self:
+        """A model that has only counted the texts of each label with each spelling."""
         counts = np.zeros((COUNT_ROWS, 2), np.float32)
-        spellings = (rows for chunk in chunks(texts) for rows in np.split(*_spellings(chunk))[1:-1])
-        for rows, label in zip(spellings, labels):
+        for rows, label in zip(_spellings_by_text(texts), labels):
             counts[rows.ravel(), label] += 1
         totals = counts.sum(0) + 1
 
         random = np.random.default_rng(seed)
-        widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
-        shape = np.arange(SPAN * CHANNELS) < CHANNELS * widths[:, None]
-        filters = random.normal(0, 0.2, shape.shape) * shape
+        filters = random.normal(0, 0.2, IN_USE.shape) * IN_USE
         embeddings = random.normal(0, 0.02, (TRAINED_ROWS, TRAINED_CHANNELS)).astype(np.float32)
         embeddings[0] = 0
-        biases, weights = np.zeros(len(widths)), np.zeros((MAXIMA, len(widths)))
+        biases, weights = np.zeros(len(filters)), np.zeros((MAXIMA, len(filters)))
         # The first filters start out as plain detectors, one for each static channel.
         filters[: len(STEMS)] = np.eye(len(STEMS), SPAN * CHANNELS)
         shares = totals / totals.sum()
-        return cls(counts, shares, embeddings, filters, biases, weights, np.zeros(1)), shape
-
-    def _inputs(self, spellings: np.ndarray, own_label: int | None = None):
-        """Each word's static channels and its rows of the trained embeddings.
+        return cls(counts, shares, embeddings, filters, biases, weights, np.zeros(1))
+
+    def _learn(self, examples: Sequence[Inputs], labels: np.ndarray, adam: Adam) -> None:
+        """One step down the log loss. Only the windows that pooling kept have a gradient."""
+        ratios, rows = zip(*examples)
+        bounds = np.cumsum([0, *map(len, rows)])
+        windows, rows, bounds = self._embed(np.vstack(ratios), np.vstack(rows), bounds)
+        best, pooled = self._pool(windows, bounds)
+
+        errors = (self._output(pooled) - labels) / len(labels)
+        blame = errors[:, None, None] * self.weights * (pooled > 0)
+        slopes = (blame[..., None] * self.filters).reshape(*best.shape, SPAN, 1, CHANNELS)
+        touched = rows[best[..., None] + np.arange(SPAN)]
+        np.subtract.at(self.embeddings, touched, EMBEDDING_RATE * slopes[..., len(STEMS) :])
+        self.embeddings[0] = 0
+        filters = np.einsum("tkf,tkfc->fc", blame, windows[best]) * IN_USE
+        adam.step([filters, blame.sum((0, 1)), np.tensordot(errors, pooled, 1), errors.sum()])
+
+    def _inputs(self, spellings: np.ndarray, own_label: int | None = None) -> Inputs:
+        """Look the words up.
 
         A count is the lesser of two hashed counters. A training text leaves itself out, so that it
         looks to the filters as an unseen text will.
@@ -135,6 +143,11 @@ class ConvolutionalClassifier:
         return sigmoid((pooled * self.weights).sum((1, 2)) + self.intercept)
 
 
+def _spellings_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
+    for chunk in chunks(texts):
+        yield from np.split(*_spellings(chunk))[1:-1]
+
+
 def _spellings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Two counter rows for each spelling of each word, and where each text's words begin."""
     words = split_words(pc.utf8_lower(texts), WITHOUT_PUNCTUATION)
