@@ -62,7 +62,6 @@ class Journal:
     def __init__(self, folder: Folder, window: timedelta):
         self.table = Table(folder / "journal", JOURNAL, "ts")
         self.window = window
-        self._announced = folder / "journal_batches"
 
     def record(self, checked: DataFrame, batch: int) -> DataFrame:
         """Store a micro-batch and return it as stored, so it is parsed once and needs no cache.
@@ -73,14 +72,6 @@ class Journal:
         self.table.append(checked.selectExpr("*", is_late), batch)
         return self.table.read_batch(batch)
 
-    def announce(self, batch: int) -> None:
-        self._announced.add_file(f"{batch}.txt", str(batch))
-
-    def announcements(self) -> DataFrame:
-        """A stream with the ``number`` of each announced batch."""
-        lines = self._announced.spark.readStream.text(self._announced.create().path)
-        return lines.selectExpr("bigint(value) AS number")
-
     def recall(self, new: DataFrame, batch: int, condition: str = "true") -> "Past":
         """The valid records from before ``batch`` that could match one of the ``new`` ones."""
         if not batch:

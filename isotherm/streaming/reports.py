@@ -4,8 +4,8 @@ Totals live in Spark's state store, without a watermark, so a late record always
 micro-batch publishes one update per changed key to the report's topic.
 
 Spark allows no unwindowed aggregate after a stream-stream match, so the reports over pairs take
-three queries. The first appends each micro-batch's tallies to the table ``increments``, and the
-last streams that table and adds them up. The first matches punctual records only, whose partners
+three queries. The first leaves each micro-batch's tallies in the folder ``increments``, and the
+last streams that folder and adds them up. The first matches punctual records only, whose partners
 lie in the last few minutes of the journal. Late records are scattered over days, so the second
 query finds their pairs at a slower pace, with one search of the past for many micro-batches.
 """
@@ -32,6 +32,7 @@ from isotherm.operators.tallies import merge_tallies, tally_schema
 from isotherm.reports import ALL_REPORTS, PAIRED_ALERTS, Over, Report
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import topics
+from isotherm.sources.handover import NumberHandover, RowHandover
 from isotherm.sources.results import ResultTopics
 from isotherm.sources.storage import together
 from isotherm.sources.tables import Table
@@ -226,7 +227,8 @@ def add_report_stages(
     """Add to ``job`` the three queries that keep the ``wanted`` reports of ``records`` current."""
     journal = Journal(job.folder, rules.window)
     schema = f"report int, group_key string, {tally_schema(measures_for(wanted))}"
-    increments = Table(job.folder / "increments", schema)
+    increments = RowHandover(job.folder / "increments", schema)
+    journalled = NumberHandover(job.folder / "journal_batches")
 
     def tally_batch(checked: DataFrame, batch: int) -> None:
         checked = journal.record(checked, batch)
@@ -240,21 +242,21 @@ def add_report_stages(
         with together(job.spark) as start:
             if quarantine:
                 start(quarantine.append, checked.where(f"NOT {IS_VALID}"), batch)
-            increments.append(tally_reports(wanted, *_sides(new), rules, match_punctual), 2 * batch)
+            increments.put(tally_reports(wanted, *_sides(new), rules, match_punctual), 2 * batch)
         if batch:
-            journal.announce(batch)
+            journalled.put(batch)
 
-    def tally_late(announced: DataFrame, batch: int) -> None:
-        first, last = announced.selectExpr("min(number)", "max(number)").first()
+    def tally_late(numbers: DataFrame, batch: int) -> None:
+        first, last = numbers.selectExpr("min(number)", "max(number)").first()
         if first is None:
             return
         new = journal.table.read_batch(*range(first, last + 1)).where(IS_VALID)
         paired = [report for report in wanted if report.is_over_pairs]
         tallies = tally_pairs(paired, *_sides(new), rules, journal.recall(new, first).match_late)
-        increments.append(tallies, 2 * batch + 1)
+        increments.put(tallies, 2 * batch + 1)
 
     job.add_stage("tally", records, tally_batch)
-    job.add_stage("late", journal.announcements(), tally_late, at_most_every=job.options.late_every)
+    job.add_stage("late", journalled.stream(), tally_late, at_most_every=job.options.late_every)
     _add_publishing_stage(job, wanted, merge_tallies(increments.stream(), TALLY_KEYS))
 
 

@@ -8,7 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from isotherm.operators.reporting import result_records
+from isotherm.reports import ALERT_COUNT_BY_TYPE
 from isotherm.sources.changes import COMPACT_EVERY
+from isotherm.sources.handover import WAITING, RowHandover
+from isotherm.sources.results import ResultTopics
 from isotherm.sources.storage import Folder, materialize, scratch_folder, scratch_scope, together
 from isotherm.sources.tables import KeyedTable, SnapshotTable, Table
 
@@ -123,6 +127,26 @@ def test_the_files_that_a_read_opens_do_not_grow_with_the_log(spark, tmp_path, d
     assert spark.read.parquet(str(tmp_path)).count() == batch + 2
 
 
+def test_current_results_start_from_a_compacted_state(spark, tmp_path):
+    results = ResultTopics(Folder(spark, tmp_path), [ALERT_COUNT_BY_TYPE])
+    for n in range(COMPACT_EVERY + 1):
+        tally = spark.sql(f"SELECT 6 AS report, IF({n} = 0, 'gone', 'red') AS group_key, {n}L AS n")
+        results.export(result_records([ALERT_COUNT_BY_TYPE], tally))
+    assert results.current().select("record_key", "n").collect() == [("red", COMPACT_EVERY)]
+    assert len(results.current().inputFiles()) == 2
+
+
+def test_a_handover_delivers_each_batch_once_and_keeps_its_folder_short(spark, tmp_path):
+    handover, received = RowHandover(Folder(spark, tmp_path / "rows"), SCHEMA), []
+    for batch in (1, 2, 3, 1, 4, 5):
+        handover.put(on_days(spark, batch), batch)
+        writer = handover.stream().writeStream.option("checkpointLocation", str(tmp_path / "state"))
+        writer = writer.foreachBatch(lambda rows, _: received.extend(ids(rows)))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert received == [1, 2, 3, 4, 5]
+    assert len(list((tmp_path / "rows" / WAITING).glob("part-*"))) <= 2
+
+
 def test_the_newest_change_of_a_key_wins(spark, folder):
     table = KeyedTable(folder, f"{SCHEMA}, note string", ["id"], dated_by="ts")
 
