@@ -18,7 +18,7 @@ from isotherm.operators.stretches import Stretches
 from isotherm.operators.tallies import BASIC, unit_tallies
 from isotherm.operators.timeline import Timeline, running
 from isotherm.sources.schemas import PAIRS, column_names
-from isotherm.sources.storage import materialize
+from isotherm.sources.storage import materialize, materialize_all
 
 KEYED = "station_id IS NOT NULL"
 
@@ -130,8 +130,10 @@ def list_pairs(
     readings of two buckets. A reading lies in just one, so no pair is found twice.
     """
     length = 2 * window + TICK
-    readings = materialize(readings.where(KEYED).selectExpr(*reading_columns))
-    alerts = materialize(alerts.where(KEYED).selectExpr(*alert_columns))
+    readings, alerts = materialize_all(
+        readings.where(KEYED).selectExpr(*reading_columns),
+        alerts.where(KEYED).selectExpr(*alert_columns),
+    )
     candidates = balanced_join(
         readings.selectExpr("*", f"{bucket('ts', length)} AS _bucket"),
         alerts.selectExpr("*", f"explode({buckets_within('alert_ts', window, length)}) AS _bucket"),

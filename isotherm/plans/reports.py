@@ -12,7 +12,7 @@ from isotherm import reports
 from isotherm.functions.temperature import fahrenheit
 from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import aggregate, stack
-from isotherm.operators.matching import match_tallies
+from isotherm.operators.matching import match_paired, match_tallies
 from isotherm.operators.records import accepted, rejected, without_valid_json
 from isotherm.operators.reporting import (
     report_table,
@@ -29,7 +29,7 @@ from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import kafka
 from isotherm.sources.inputs import ALERTS, READINGS, load_alerts, load_readings
 from isotherm.sources.results import ResultTopics
-from isotherm.sources.storage import Folder, materialize, output_folder, together
+from isotherm.sources.storage import Folder, materialize, materialize_all, output_folder, together
 from isotherm.sources.tables import SnapshotTable
 
 WIDE_RULES = Rules(window=timedelta(hours=1), lookback=timedelta(weeks=1))
@@ -107,8 +107,8 @@ def backfill_all_results(
     Each topic is parsed once. Its invalid records go to ``reports/quarantine``.
     """
     folder = output_folder(spark, output) / "reports"
-    readings = materialize(without_valid_json(READINGS.checked(spark, source)))
-    alerts = materialize(without_valid_json(ALERTS.checked(spark, source)))
+    checked = (without_valid_json(raw.checked(spark, source)) for raw in (READINGS, ALERTS))
+    readings, alerts = materialize_all(*checked)
     rejects = stack(rejected(readings, READINGS.topic.name), rejected(alerts, ALERTS.topic.name))
     flagged = flag_alerts(accepted(alerts), rules)
     tallies = materialize(tally_reports(ALL_REPORTS, accepted(readings), flagged, rules))
@@ -148,7 +148,7 @@ def published_result_drift(
     are taken from the JSON, as a consumer sees them, and a side that lacks the key gives null.
     """
     live = ResultTopics(Folder(spark, published or source), ALL_REPORTS).current()
-    text = "from_json(record_value, 'map<string, string>')[field]"
+    text = "replace(from_json(record_value, 'map<string, string>')[field], ',', '.')"
     is_float = f"report = {reports.TEMP_RANGE_F_BY_LOCATION.number}"
     figure = f"IF({is_float}, double(float({text})), double({text}))"
     key = ("report", "record_key AS group_key", "field")
@@ -229,9 +229,12 @@ def alert_type_report(spark: SparkSession, source: str, rules: Rules = DEFAULT_R
 
 
 def _all_records(spark: SparkSession, source: str, rules: Rules) -> DataFrame:
-    readings = materialize(load_readings(spark, source).drop("arrived_at"))
-    alerts = materialize(load_alerts(spark, source, rules).drop("arrived_at", "seq", "date"))
-    return result_records(ALL_REPORTS, tally_reports(ALL_REPORTS, readings, alerts, rules))
+    readings, alerts = materialize_all(
+        load_readings(spark, source).drop("arrived_at"),
+        load_alerts(spark, source, rules).drop("arrived_at", "seq", "date"),
+    )
+    tallies = tally_reports(ALL_REPORTS, readings, alerts, rules, match_paired)
+    return result_records(ALL_REPORTS, tallies)
 
 
 def _report(

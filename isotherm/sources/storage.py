@@ -143,6 +143,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side, so neither waits on the other's tail."""
+    spark = frames[0].sparkSession
+    folder = scratch_folder(spark)
+    paths = [(folder / f"rows-{number}").path for number in range(len(frames))]
+    with together(spark) as start:
+        for rows, path in zip(frames, paths):
+            start(rows.write.parquet, path)
+    return [spark.read.schema(rows.schema).parquet(path) for rows, path in zip(frames, paths)]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several writes. The lineage stays, so lost blocks are computed again."""

@@ -55,4 +55,5 @@ def pytest_configure(config: pytest.Config) -> None:
     os.environ[PINNED_TIME] = "2024-01-31T00:00"
     if not config.pluginmanager.is_registered(side_by_side):
         config.addinivalue_line("markers", "alone: must not run alongside other tests")
+        config.addinivalue_line("markers", "lengthy: starts early, so it does not finish alone")
         config.pluginmanager.register(side_by_side)

@@ -17,7 +17,7 @@ OUTCOME = pytest.StashKey[Future]()
 
 @pytest.hookimpl(trylast=True)
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
-    items.sort(key=_is_independent)
+    items.sort(key=lambda test: (_is_independent(test), not test.get_closest_marker("lengthy")))
     for test in filter(_is_independent, items):
         test.fixturenames.append("start_independent_tests")
 

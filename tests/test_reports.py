@@ -120,8 +120,8 @@ def test_recency_follows_the_clock_by_default(spark, tmp_path, monkeypatch, job)
 
 def test_drift_lists_what_a_live_job_has_not_seen_yet(spark, tmp_path):
     network, output = Network(), str(tmp_path / "out")
-    network.reading(1, at(0), "-9,8")
-    network.alert(1, at(60), "green")
+    network.reading(1, at(0), " -9,8")
+    network.alert(1, at(5), "green")
     stream_all_results(spark, inbox := network.write(tmp_path / "in"), output)
     assert jobs.published_result_drift(spark, inbox, output).collect() == []
 

@@ -212,6 +212,7 @@ def test_a_backlog_is_matched_in_bounded_steps_whatever_its_file_times(
     assert 0 < max(held) < readings / 3
 
 
+@pytest.mark.lengthy
 def test_a_punctual_micro_batch_reads_no_more_as_the_day_goes_on(spark, tmp_path):
     network, recalled, read_near = Network(), [], Table.read_near
 
