@@ -20,6 +20,7 @@ from isotherm.llm.frames import (
     with_results,
     words_of,
 )
+from isotherm.sources.storage import materialize
 
 # Small and caseless letters, white space, capitals, digits, and the punctuation of plain prose.
 # Whatever is left forms one more class.
@@ -50,8 +51,8 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     """The typical ``character_shares``, ``common_words`` and ``word_shares`` of each ``lang``.
 
     All of ``docs`` count. Character shares are medians over documents, which junk in the corpus
-    does not move. They are rounded first, so the median holds a thousand counters at most. A null
-    language has character shares but no common words.
+    does not move. They are rounded first, so the median holds a thousand counters at most. Common
+    words consist of letters and keep their case. A null language has none.
     """
     texts = docs.select("lang", whole_text().alias("text")).where("text != ''")
     texts, shares = once(texts, _shares(_character_counts(F.col("text"))))
@@ -61,9 +62,8 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     words = docs.where("lang IS NOT NULL").select("lang", F.explode(words_of(whole_text())))
     counts = words.toDF("lang", "word").groupBy("lang", "word").count()
     # Each word counts once more under the null word, which so holds its language's total.
-    spelling = F.when(F.col("word").rlike(r"^\p{L}{1,40}$"), F.lower("word"))
-    entries = F.array_append(F.array_compact(F.array(spelling)), None)
-    counts = counts.select("lang", F.explode(entries).alias("word"), "count")
+    entries = r"explode(IF(word RLIKE r'^\p{L}{1,40}$', array(word, NULL), array(NULL))) AS word"
+    counts = counts.selectExpr("lang", entries, "count")
     counts = counts.groupBy("lang", "word").agg(F.sum("count").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
@@ -89,10 +89,12 @@ def judge_quality(
     text strays from its language by chance alone, its limits are widened by its sampling error.
     Rows are judged one by one, so ids do not matter and an empty table gives an empty result.
     """
+    references = materialize(references)
+    n_common = references.agg(F.max(F.size("common_words"))).first()[0] or 0
     rows, reference = look_up(docs, references, F.col("doc_id"), lang=F.col("lang"))
     rows, text = once(rows, whole_text())
     rows, characters = once(rows, _character_counts(text))
-    rows, words = once(rows, let(words_of(text), lambda found: _word_counts(found, reference)))
+    rows, words = _with_word_counts(rows, text, reference["common_words"], n_common)
 
     n_words, n_characters = words["n_words"], total(characters)
     word_shares = F.transform(words["common"], lambda n: n / n_words)
@@ -141,49 +143,54 @@ def _beyond(distance: Column, limit: float, bins: Column, draws: Column) -> Colu
     return F.coalesce(distance * distance > limit**2 + 2 * by_chance, F.lit(False))
 
 
-def _character_counts(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
-    """Strip one class after the other, so that only the first pass reads the whole text."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"{classes[0]}+", ""),
-        lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), _character_counts(rest, classes[1:])
-        ),
-    )
-
+def _character_counts(text: Column) -> Column:
+    """Spaces and the letters a to z are cheap to strip, and leave little for the full classes."""
 
-def _word_counts(words: Column, reference: Column) -> Column:
-    def histogram(common: Column) -> Column:
-        ranks = F.transform(words, lambda word: F.array_position(common, F.xxhash64(F.lower(word))))
+    def stripping(rest: Column, classes: tuple[str, ...]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
         return let(
-            F.array_remove(ranks, 0),
-            lambda found: F.transform(
-                common, lambda _, i: F.size(found) - F.size(F.array_remove(found, i + 1))
+            F.regexp_replace(rest, f"{classes[0]}+", ""),
+            lambda left: F.array_prepend(
+                stripping(left, classes[1:]), F.length(rest) - F.length(left)
             ),
         )
 
-    common = F.transform(reference["common_words"], lambda word: F.xxhash64(word))
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-        let(_windows(hashes, REPEAT_WINDOW), _repeated_words).alias("n_repeat_words"),
-        let(common, histogram).alias("common"),
+    def merged(counts: Column) -> Column:
+        spaces = F.length(text) - total(counts, "int")
+        others = F.slice(counts, 4, len(CHARACTER_CLASSES) - 1)
+        return F.concat(F.array(counts[0] + counts[1], spaces + counts[2]), others)
+
+    classes = ("[a-z]", *CHARACTER_CLASSES)
+    return let(let(F.replace(text, F.lit(" ")), lambda rest: stripping(rest, classes)), merged)
+
+
+def _with_word_counts(
+    rows: DataFrame, text: Column, common_words: Column, n_common: int
+) -> tuple[DataFrame, Column]:
+    """Each array is a column of its own, so that all but the lambdas run as generated code."""
+    rows, words = once(rows, words_of(text))
+    rows, word_chars = once(rows, F.length(F.concat_ws("", words)))
+    rows, hashes = once(rows, F.transform(words, lambda word: F.xxhash64(word)))
+
+    # A window's key is the XOR of its words' hashes, each shifted by its place.
+    windows, width = hashes, 1
+    while width < REPEAT_WINDOW:
+        n = F.greatest(F.size(windows) - width, F.lit(0))
+        halves = F.slice(windows, 1, n), F.slice(windows, width + 1, n)
+        joined = F.zip_with(*halves, lambda a, b: a.bitwiseXOR(F.shiftleft(b, width)))
+        rows, windows = once(rows, joined)
+        width *= 2
+
+    without = (F.array_remove(hashes, F.xxhash64(F.get(common_words, i))) for i in range(n_common))
+    histogram = F.array(*(F.size(hashes) - F.size(rest) for rest in without)).cast("array<int>")
+    counts = F.struct(
+        F.size(hashes).cast("long").alias("n_words"),
+        word_chars.cast("long").alias("word_chars"),
+        _repeated_words(windows).alias("n_repeat_words"),
+        F.slice(histogram, 1, F.greatest(F.size(common_words), F.lit(0))).alias("common"),
     )
-
-
-def _windows(hashes: Column, width: int) -> Column:
-    """A hash of every run of ``width`` consecutive ``hashes``, built from its two halves."""
-    if width == 1:
-        return hashes
-
-    def joined(halves: Column) -> Column:
-        n = F.greatest(F.size(halves) - width // 2, F.lit(0))
-        first, second = F.slice(halves, 1, n), F.slice(halves, width // 2 + 1, n)
-        return F.zip_with(first, second, lambda a, b: F.xxhash64(a, b))
-
-    return let(_windows(hashes, (width + 1) // 2), joined)
+    return once(rows, counts)
 
 
 def _repeated_words(windows: Column) -> Column:
