@@ -32,6 +32,9 @@ TALLY = pa.schema({"entity": "int64", "term": "string", "witness": "int64", "n":
 # A task hands its counts on whenever it holds more than so many.
 MAX_PENDING_COUNTS = 250_000
 
+# Tasks are told so many of the commonest harmless terms, of so many bytes each at most.
+MAX_HARMLESS_TERMS, MAX_HARMLESS_BYTES = 250_000, 64
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -64,13 +67,15 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     matter. Repeated rows count as documents but as one text. An entity that every document names
     carries no information, so no term discloses it. An empty table gives an empty result.
     """
-    risky = disclosures(docs, policy).where(F.col("disclosure") > policy.max_disclosure)
-    risky = materialize(risky.select("term"))
+    counts = _document_counts(docs, policy)
+    risky = _disclosures(counts, docs.count(), policy)
+    risky = materialize(risky.where(F.col("disclosure") > policy.max_disclosure).select("term"))
     if fits_broadcast(risky):
         rows, everywhere = docs, frozenset(risky.toArrow()["term"].to_pylist())
         here = F.lit(None).cast("array<string>")
     else:
-        (rows, here), everywhere = _risky_terms_by_document(docs, risky, policy), frozenset()
+        harmless, everywhere = _commonest_harmless(counts, risky), frozenset()
+        rows, here = _risky_terms_by_document(docs, risky, harmless, policy)
 
     @F.arrow_udf(SANITISED)
     def rewrite(texts: pa.Array, own_terms: pa.Array) -> pa.Array:
@@ -86,29 +91,46 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The greatest ``disclosure`` of any entity by each ``term`` or stem, over all of ``docs``."""
+    return _disclosures(_document_counts(docs, policy), docs.count(), policy)
+
+
+def _document_counts(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The number ``n`` of documents with each ``entity``, each ``term``, and each pair of them."""
     tallies = docs.select(whole_text()).mapInArrow(
         lambda batches: _tally(batches, policy), "entity long, term string, witness long, n long"
     )
     figures = ("sum(n) AS n", "count(DISTINCT witness) AS texts")
     counts = aggregate(tallies, ["entity", "term"], *figures)
-    counts = materialize(counts.where(f"n >= {policy.min_texts}"))
+    return materialize(counts.where(f"n >= {policy.min_texts}"))
+
+
+def _disclosures(counts: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
     pairs = counts.where(f"texts >= {max(policy.min_texts, 1)}").select("entity", "term", "n")
     terms = counts.where("entity IS NULL").selectExpr("term", "n AS n_term")
     entities = counts.where("term IS NULL").selectExpr("entity", "n AS n_entity")
     pairs = balanced_join(materialize(balanced_join(pairs, terms, ["term"])), entities, ["entity"])
-    information = f"ln({docs.count()} / n_entity)"
+    information = f"ln({n_documents} / n_entity)"
     disclosure = f"max(1 + try_divide(ln(n / n_term), {information})) AS disclosure"
     return aggregate(pairs, ["term"], disclosure)
 
 
+def _commonest_harmless(counts: DataFrame, risky: DataFrame) -> frozenset[str]:
+    terms = counts.where(f"entity IS NULL AND octet_length(term) <= {MAX_HARMLESS_BYTES}")
+    ranked = terms.join(risky, "term", "left_anti").orderBy(F.desc("n"), "term")
+    return frozenset(ranked.limit(MAX_HARMLESS_TERMS).select("term").toArrow()["term"].to_pylist())
+
+
 def _risky_terms_by_document(
-    docs: DataFrame, risky: DataFrame, policy: Policy
+    docs: DataFrame, risky: DataFrame, harmless: Set[str], policy: Policy
 ) -> tuple[DataFrame, Column]:
-    """For when the risky terms are too many to broadcast: find each document's own by a join."""
+    """For when the risky terms are too many to broadcast: find each document's own by a join.
+
+    Terms that are known to be ``harmless`` make up most of a text, and stay out of the join.
+    """
 
     @F.arrow_udf("array<string>")
     def vocabulary(texts: pa.Array) -> pa.Array:
-        terms = [list(_vocabulary(text.as_py(), policy)) for text in texts]
+        terms = [list(_vocabulary(text.as_py(), policy) - harmless) for text in texts]
         return pa.array(terms, pa.list_(pa.string()))
 
     terms = docs.select(row_digest(), F.explode(vocabulary(whole_text()))).toDF("row", "term")

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from isotherm.llm import frames
+from isotherm.llm import frames, sanitisation
 from isotherm.llm.identifiers import find_identifiers
 from isotherm.llm.queries import personal_data, read_table
 from isotherm.llm.sanitisation import Policy, disclosures, sanitise
@@ -99,6 +99,15 @@ def test_telling_terms_are_generalised_or_removed_everywhere(spark, monkeypatch,
     assert by_id(result, "text") == [*hidden, *LETTERS[2:], "Ask qui*."]
 
 
+@pytest.mark.parametrize("known", [0, 5])
+def test_the_number_of_known_harmless_terms_changes_no_result(spark, monkeypatch, known):
+    docs = documents(spark, [*LETTERS, *corpora.ODD_TEXTS])
+    expected = unordered(sanitise(docs).collect())
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sanitisation, "MAX_HARMLESS_TERMS", known)
+    assert unordered(sanitise(docs).collect()) == expected
+
+
 def test_a_protected_word_is_hidden_with_what_implies_it(spark):
     texts = ["Zorbitis is why quintavir", "quintavir is for zorbitis", *LETTERS[2:]]
     result = sanitise(documents(spark, texts), Policy(protected=frozenset({"zorbitis"})))
