@@ -4,7 +4,7 @@ Both sides are reduced to *templates*, in which those three kinds of token are t
 case and punctuation are gone. Windows of the templates are joined by hash. Windows that lie at the
 same offset between a document and an item form an *alignment*, whose slots are then checked.
 
-Everything here is built-in SQL, and texts are never shuffled.
+Everything here is built-in SQL. Only the windows that hit are shuffled with their slots.
 """
 
 from dataclasses import dataclass
@@ -70,11 +70,7 @@ def find_contamination(
     is not listed. An empty benchmark flags nothing, and empty ``docs`` give an empty result.
     """
     index = materialize(_index(benchmark, matching.window))
-    keys = index.select("key")
-    keys = F.broadcast(keys) if index.count() <= MAX_BROADCAST_KEYS else keys.distinct()
-    texts, tokens = once(docs, _tokens(whole_text()))
-    texts = texts.select("doc_id", row_digest().alias("row"), tokens.alias("tokens"))
-    hits = _windows(texts, matching.window).join(keys, "key", "left_semi")
+    hits = _hits(docs, materialize(index.select("key").distinct()), matching.window)
     hits = materialize(hits.selectExpr("key", "doc_id", "row", "at AS found_at", "values AS found"))
 
     leaks = _leaks(balanced_join(hits, index, ["key"]), matching)
@@ -95,6 +91,29 @@ def find_contamination(
     )
 
 
+def _hits(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
+    """The windows of ``docs`` that have one of the ``keys``.
+
+    If these are too many to broadcast, each window travels as just its key and its place. The few
+    that hit are then read again from their texts.
+    """
+    texts = docs.select("doc_id", row_digest().alias("row"), whole_text().alias("text"))
+    windows = _windows(_tokenised(texts), width)
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return windows.join(F.broadcast(keys), "key", "left_semi")
+
+    places = balanced_join(materialize(windows.select("key", "row", "at")), keys, ["key"])
+    starts = aggregate(places, ["row"], "collect_set(at) AS starts")
+    texts, own = look_up(texts, starts, row=F.col("row"))
+    texts = with_results(texts.where(own.isNotNull()), starts=own["starts"])
+    return _windows(_tokenised(texts), width, "starts")
+
+
+def _tokenised(texts: DataFrame) -> DataFrame:
+    texts, tokens = once(texts, _tokens(F.col("text")))
+    return with_results(texts, tokens=tokens).drop("text")
+
+
 def _tokens(text: Column) -> Column:
     """A text's tokens as two arrays: hashes of their caseless ``values``, and their ``kinds``."""
 
@@ -119,10 +138,11 @@ def _tokens(text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(TOKEN), 0), described)
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
+def _windows(texts: DataFrame, width: int, starts: str | None = None) -> DataFrame:
     """Each window's position ``at``, its ``values`` and ``kinds``, and the ``key`` to join on.
 
     A window that is mostly slots would match any table of figures, so its key keeps the values.
+    ``starts`` names a column of positions, if only the windows there are wanted.
     """
     places = [f"[at + {offset}]" for offset in range(width)]
     slots = " + ".join(f"sign(tokens.kinds{place})" for place in places)
@@ -132,8 +152,8 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
         for place in places
     )
     long_enough = texts.where(f"size(tokens.values) >= {width}")
-    starts = f"explode(sequence(0, size(tokens.values) - {width})) AS at"
-    return long_enough.selectExpr("*", starts).selectExpr(
+    starts = starts or f"sequence(0, size(tokens.values) - {width})"
+    return long_enough.selectExpr("*", f"explode({starts}) AS at").selectExpr(
         "* EXCEPT (tokens)",
         f"IF(4 * ({slots}) > 3 * {width}, xxhash64({values}), xxhash64({template})) AS key",
         f"slice(tokens.values, at + 1, {width}) AS values",
@@ -145,14 +165,8 @@ def _index(benchmark: DataFrame, width: int) -> DataFrame:
     """The windows of each item as written, and as a copy in one case shows it, without names."""
     spelling = F.explode(F.array_distinct(F.array(whole_text(), F.lower(whole_text()))))
     items = benchmark.select("item_id", spelling.alias("text"))
-    items, tokens = once(items, _tokens(F.col("text")))
-    items = items.select(
-        "item_id",
-        F.xxhash64("text").alias("spelling"),
-        F.size(tokens["values"]).alias("length"),
-        tokens.alias("tokens"),
-    )
-    return _windows(items, width)
+    items = _tokenised(items.withColumn("spelling", F.xxhash64("text")))
+    return _windows(items.withColumn("length", F.size("tokens.values")), width)
 
 
 def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:

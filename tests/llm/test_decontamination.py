@@ -70,6 +70,18 @@ def test_a_benchmark_too_large_to_broadcast(spark, monkeypatch):
     assert leaks(spark, [QUESTION, "nothing"]) == ["verbatim", None]
 
 
+def test_a_shuffled_benchmark_finds_what_a_broadcast_one_does(spark, monkeypatch):
+    names = ("Zoë", "Uma")
+    variants = [TEMPLATE.format("Zoë", "5", "km", "Omar", name, "6", "km") for name in names]
+    texts = [QUESTION] * 40 + variants + [f"{QUESTION} {prose(1)} {QUESTION}", FIGURES]
+    rows = corpora.odd_rows() + [(n % 7 or None, text, "en", "web") for n, text in enumerate(texts)]
+    docs = corpora.with_clashing_columns(table(spark, rows))
+    expected = find_contamination(docs, benchmark(spark)).collect()
+    assert sum(row.contaminated for row in expected) == len(texts) - 1
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", 0)
+    assert unordered(find_contamination(docs, benchmark(spark)).collect()) == unordered(expected)
+
+
 def test_odd_rows(spark):
     at_the_far_end = f"{prose('far', 30_000)} {QUESTION}"
     leaking = [(None, QUESTION, None, None), (13, at_the_far_end, "en", "web")] * 2
