@@ -1,6 +1,8 @@
 """From raw documents to a mixed training corpus, in five stages.
 
 Each stage works on all that the one before it kept, and is written out before the next begins.
+In every stage, long texts are read whole and an empty table gives an empty one. All but the last
+pass extra columns on unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +18,21 @@ from isotherm.sources.storage import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity reaches their language's threshold."""
+    """Drop the documents whose toxicity reaches their language's threshold.
+
+    A null text scores as an empty one, and null is a language like any other. Each row is judged
+    by its own text, whether its id is null or repeated.
+    """
     scored = score_toxicity(_shielded(docs), training_labels(spark, sf_dir, "toxic"))
     return scored.where("NOT toxic").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, once. Texts without words all stay."""
+    """Keep the document with the smallest id of each group, once.
+
+    Null and blank texts are linked with nothing, so each id keeps its own. A row with a null id
+    stays only if its whole group lacks ids. Of rows with the same id and text, one stays.
+    """
     kept = near_duplicates(_shielded(docs)).where("kept")
     repeated = kept.where("n_rows > 1").selectExpr("doc_id", "document.text", "document")
     once_each = repeated.dropDuplicates(["doc_id", "text"]).select("document")
@@ -30,13 +40,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Each row is judged by its own text, so repeated rows go together.
+    """
     checked = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return checked.where("NOT contaminated").select("document.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite the texts without identifiers and the terms that give them away."""
+    """Rewrite the texts without identifiers and the terms that give them away.
+
+    Every row stays, repeated ones too. A text with nothing to hide, a null one included, is left
+    as it is. The others get a new ``n_chars``.
+    """
     text = F.col("text")
     length = F.when(F.size("spans") > 0, F.length(text)).otherwise(F.col("document.n_chars"))
     rewritten = F.col("document").withField("text", text).withField("n_chars", length)
@@ -44,7 +61,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the sources into equal blocks, and return the passages that fill each shard."""
+    """Cut the sources into equal blocks, and return the passages that fill each shard.
+
+    A null source comes last, and null or empty texts give no passage. Repeated rows are separate
+    documents, and a tie for a seat goes to the earlier source.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS).passages()
 
 
