@@ -4,6 +4,9 @@
 LOWEST_WORKING = -10
 HIGHEST_WORKING = 51
 
+# The bits of a double's significand, and the most digits that a double has before its point.
+SIGNIFICANT_BITS, MAX_DIGITS = 53, 309
+
 
 def is_finite(temp: str) -> str:
     """Whether a double is a real number: not null, NaN or infinite."""
@@ -27,7 +30,8 @@ def fahrenheit_float(celsius: str) -> str:
 
 def one_decimal(temp: str) -> str:
     """The exact binary value rounded half-even to one decimal, as text with a point."""
-    return f"format_number({temp}, '0.0')"
+    huge = f"concat(IF({temp} < 0, '-', ''), {_all_digits(f'abs({temp})')}, '.0')"
+    return f"IF(abs({temp}) >= {2**SIGNIFICANT_BITS}, {huge}, format_number({temp}, '0.0'))"
 
 
 def band_start(temp: str, width: int = 5) -> str:
@@ -36,3 +40,16 @@ def band_start(temp: str, width: int = 5) -> str:
     hottest = (HIGHEST_WORKING // width + 1) * width
     degrees = f"floor(least(greatest({temp}, {coldest}), {hottest}))"
     return f"int({degrees} - pmod({degrees}, {width}))"
+
+
+def _all_digits(whole: str) -> str:
+    """The exact digits of a huge double, which Spark would shorten and pad with zeros.
+
+    Its significand is doubled digit by digit. A digit gets a carry if the next one is 5 or more.
+    """
+    doublings = f"greatest(int(log2({whole})) - {SIGNIFICANT_BITS}, 0)"
+    significand = f"lpad(string(bigint({whole} / pow(2, {doublings}))), {MAX_DIGITS}, '0')"
+    digits = f"CAST(split({significand}, '') AS array<int>)"
+    doubled = "transform(row, (digit, i) -> 2 * digit % 10 + IF(get(row, i + 1) >= 5, 1, 0))"
+    product = f"aggregate(array_repeat(0, {doublings}), {digits}, (row, step) -> {doubled})"
+    return f"trim(LEADING '0' FROM array_join({product}, ''))"

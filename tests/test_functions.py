@@ -16,6 +16,12 @@ def test_one_decimal_rounds_the_exact_value_half_even(spark):
     assert evaluate(spark, temperature.one_decimal("x"), values) == [f"{x:.1f}" for x in values]
 
 
+def test_one_decimal_writes_every_digit_of_a_huge_value(spark):
+    values = [1e23, -1e23, 2.0**53 - 1, 2.0**53, 2.0**53 + 2, 2.0**63, 2.0**100 - 2.0**47]
+    values += [1.7976931348623157e308] + [1.1**n for n in range(200, 7400, 97)]
+    assert evaluate(spark, temperature.one_decimal("x"), values) == [f"{x:.1f}" for x in values]
+
+
 def test_published_fahrenheit_rounds_to_a_float_at_every_step(spark):
     values = [n / 10 for n in range(-200, 1000)]
     expected = np.array(values, dtype=np.float32) * 9 / 5 + 32
