@@ -54,7 +54,7 @@ def alert_reading_pairs(
         table.insert_missing(pairs, PAIR_KEY)
     else:
         with SnapshotTable(table.folder).replacing() as staging:
-            Table(staging, table.schema).insert_missing(pairs, PAIR_KEY)
+            Table(staging, table.schema, table.dated_by).insert_missing(pairs, PAIR_KEY)
             staging.add_file(ORIGIN_FILE, origin)
     return table.read()
 

@@ -18,7 +18,7 @@ def alerts_table(folder: Folder) -> Table:
 
 
 def pairs_table(folder: Folder) -> Table:
-    return Table(folder / "pairs", schemas.PAIRS)
+    return Table(folder / "pairs", schemas.PAIRS, dated_by="ts")
 
 
 def quarantine_table(folder: Folder) -> Table:

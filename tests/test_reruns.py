@@ -125,7 +125,9 @@ def test_pairs_follow_the_current_rules(spark, sources, tmp_path):
     for earlier in (Rules(as_of=datetime(2024, 1, 12)), Rules(window=timedelta(seconds=60))):
         job(spark, source, str(tmp_path), earlier)
         assert_matches_sql(job(spark, source, str(tmp_path)), job, source)
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "pairs")).drop("batch"), job, source)
+    stored = spark.read.parquet(str(tmp_path / "pairs"))
+    assert stored.columns[-2:] == ["day", "batch"]
+    assert_matches_sql(stored.drop("day", "batch"), job, source)
 
 
 def test_a_record_that_turns_up_below_the_last_seq_is_ingested(spark, tmp_path):
