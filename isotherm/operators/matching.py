@@ -5,7 +5,7 @@ and :func:`join_live` produce them, for jobs whose output is the pairs themselve
 else sorts both sides together and takes running totals, at a cost that is linear in the input.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,11 @@ KEYED = "station_id IS NOT NULL"
 READING_SIDE = ("station_id", "ts", "seq AS reading_seq", "station", "location", "temp")
 ALERT_SIDE = ("station_id", "ts AS alert_ts", "seq AS alert_seq", "type", "date", "is_recent")
 
+# A live join gives a station one lane for so many readings in its most crowded time bucket, as
+# measured on a sample. That only places rows in tasks, and is done for the busiest stations.
+LANE_READINGS, SAMPLES_PER_LANE = 2_000, 20
+MAX_LANES, MAX_BUSY_STATIONS = 1024, 256
+
 
 def count_nearby(
     probes: DataFrame,
@@ -142,17 +147,34 @@ def list_pairs(
     return candidates.where(_is_near(window)).drop("_bucket")
 
 
+def busy_lanes(readings: DataFrame, window: timedelta) -> dict[int, int]:
+    """The stations whose ``readings`` crowd a bucket of :func:`join_live`, and the lanes needed."""
+    sample = readings.where(KEYED).sample(SAMPLES_PER_LANE / LANE_READINGS, seed=0)
+    cell = f"{bucket('ts', _live_bucket(window))} AS _bucket"
+    crowds = aggregate(sample, ["station_id", cell], f"ceil(count(*) / {SAMPLES_PER_LANE}) AS n")
+    lanes = aggregate(crowds.where("n > 1"), ["station_id"], f"least(max(n), {MAX_LANES}) AS lanes")
+    return dict(lanes.orderBy(F.desc("lanes"), "station_id").take(MAX_BUSY_STATIONS))
+
+
 def join_live(
-    readings: DataFrame, alerts: DataFrame, window: timedelta, patience: timedelta, lanes: int
+    readings: DataFrame,
+    alerts: DataFrame,
+    window: timedelta,
+    patience: timedelta,
+    lanes: int,
+    busy: Mapping[int, int],
 ) -> DataFrame:
     """Pair two streams, holding each record only until the streams are ``patience`` past it.
 
     Streaming joins get no adaptive skew handling, so besides the time bucket, each reading goes
-    to one of a fixed number of ``lanes`` and each alert to all of them.
+    to one of its station's lanes and each alert to all of them. A station has so many ``lanes``,
+    or more if it is ``busy``. Neither may change while the state lives.
     """
     if lanes < 1:
         raise ValueError(f"lanes must be positive, not {lanes}")
-    width = 4 * window + TICK
+    listed = ", ".join(f"{station}L, {n}" for station, n in busy.items() if n > lanes)
+    own_lanes = f"coalesce(map({listed})[station_id], {lanes})" if listed else lanes
+    width = _live_bucket(window)
     delay = f"{-(-micros(patience) // 1000)} milliseconds"
     # Spark's first watermark is the start of 1970, and would drop anything older as late.
     event_time = "greatest(ts, timestamp_millis(1))"
@@ -160,13 +182,13 @@ def join_live(
         *READING_SIDE,
         f"{event_time} AS _read_at",
         f"{bucket('ts', width)} AS _bucket",
-        f"pmod(hash(seq), {lanes}) AS _lane",
+        f"pmod(hash(seq), {own_lanes}) AS _lane",
     )
     alerts = alerts.where(KEYED).selectExpr(
         *ALERT_SIDE,
         f"{event_time} AS _raised_at",
         f"explode({buckets_within('ts', window, width)}) AS _bucket",
-        f"explode(sequence(0, {lanes - 1})) AS _lane",
+        f"explode(sequence(0, {own_lanes} - 1)) AS _lane",
     )
     # The range between the event times is what tells Spark when it can drop a record.
     reach = f"make_interval(0, 0, 0, 0, 0, 0, {window.total_seconds():.6f})"
@@ -183,6 +205,10 @@ def join_live(
     return pairs.drop(F.col("a.station_id")).selectExpr(*column_names(PAIRS))
 
 
+def _live_bucket(window: timedelta) -> timedelta:
+    return 4 * window + TICK
+
+
 def _qualifies(counts: dict[str, str]) -> str:
     return f"{KEYED} AND ({' OR '.join(f'({condition})' for condition in counts.values())})"
 

@@ -1,5 +1,6 @@
 """Live tables about alerts: their pairs, bursts, a sliding last hour, and those without backing."""
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import aggregate, stack
 from isotherm.operators.incremental import add_to_stored
 from isotherm.operators.lateness import default_patience
-from isotherm.operators.matching import KEYED, join_live, near, unmatched_alerts
+from isotherm.operators.matching import KEYED, busy_lanes, join_live, near, unmatched_alerts
 from isotherm.operators.records import accepted, check_alerts
 from isotherm.operators.sessions import unite_bursts
 from isotherm.operators.tallies import merge_tallies, repeat_tallies, tally_schema
@@ -45,6 +46,9 @@ PAIRABLE = (
 BURSTS = "station_id bigint, start_ts timestamp, end_ts timestamp, alert_count bigint"
 UNMATCHED_ALERTS = f"seq bigint, ts timestamp, {schemas.STATIONS}, type string"
 
+# Keeps the lanes of the busy stations from one run of the live join to the next.
+LANES_FILE = "_lanes.json"
+
 LAST_HOUR_TOPIC = "red-alert-last-hour"
 LAST_HOUR_STEP = 15 * MINUTE
 LAST_HOUR_FIGURES = ("n AS pair_count", "highest AS max_temp", "total / n AS avg_temp")
@@ -57,27 +61,41 @@ def stream_alert_reading_pairs(
     rules: Rules = DEFAULT_RULES,
     options: StreamOptions | None = None,
     patience: timedelta | None = None,
-    lanes: int = 4,
+    lanes: int = 1,
     file_rows: int = 100_000,
 ) -> DataFrame:
     """Append alert-reading pairs to the table ``pairs`` as they form, with bounded state.
 
     A record that trails its topic by ``patience`` or more may be given up on;
-    ``backfill_late_pairs`` adds what was missed. A crowded moment of one station is shared among
-    ``lanes`` tasks, at the price of holding each alert that many times. A backlog is worked off
-    oldest first, in micro-batches of ``file_rows`` per core.
+    ``backfill_late_pairs`` adds what was missed. A backlog is worked off oldest first, in
+    micro-batches of ``file_rows`` per core.
+
+    A crowded moment of one station is shared among several tasks, at the price of holding that
+    station's alerts as many times. The first run measures how many each station needs. All get
+    at least ``lanes``, so raise that where stations are expected to grow busy later.
     """
-    job = StreamJob(spark, "ordered pairs", source, output, options, rules, f"lanes={lanes}")
+    job = StreamJob(spark, "ordered pairs", source, output, options, rules, f"lanes>={lanes}")
     arrived = topic_arrivals(job, rules, all_files=True).where(f"{IS_VALID} AND {KEYED}")
     records = in_time_order(job, arrived, PAIRABLE, file_rows)
     readings, alerts = records.where(IS_READING), records.where(IS_ALERT)
     patience = default_patience(rules.window) if patience is None else patience
     table = pairs_table(job.folder)
-    job.add_stage("match", join_live(readings, alerts, rules.window, patience, lanes), table.append)
+    busy = _lanes_of_first_run(job, source, rules.window)
+    pairs = join_live(readings, alerts, rules.window, patience, lanes, busy)
+    job.add_stage("match", pairs, table.append)
     job.run()
     return table.read().drop("ts", "date", "is_recent")
 
 
+def _lanes_of_first_run(job: StreamJob, source: str, window: timedelta) -> dict[int, int]:
+    """The lanes of the busy stations. Measuring them takes keys and times, but parses no JSON."""
+    if not (job.folder / LANES_FILE).exists():
+        records = topics.read_topic(job.folder.spark, source, topics.READINGS)
+        keys = records.selectExpr("try_cast(record_key AS bigint) AS station_id", "ts")
+        job.folder.add_file(LANES_FILE, json.dumps(list(busy_lanes(keys, window).items())))
+    return dict(json.loads((job.folder / LANES_FILE).read_text()))
+
+
 def stream_unmatched_alerts(
     spark: SparkSession,
     source: str,

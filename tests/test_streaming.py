@@ -182,6 +182,23 @@ def test_the_live_match_forgets_old_records_and_the_backfill_completes_it(spark,
     assert_matches_sql(pairs_table(Folder(spark, output)).read(), alert_reading_pairs, inbox)
 
 
+def test_only_a_crowded_station_gets_lanes_and_keeps_them_after_a_stop(spark, tmp_path):
+    network, output = Network(), str(tmp_path / "out")
+    for alert_time, crowd in [(1, 7_000), (2, 8_000)]:
+        for station, readings in [(-1, crowd), (2, 3)]:
+            network.alert(station, at(alert_time))
+            for number in range(readings):
+                network.reading(station, at(number / 1e6), 20)
+        inbox = network.write(tmp_path / "in")
+        stream_alert_reading_pairs(spark, inbox, output)
+    assert_matches_sql(pairs_table(Folder(spark, output)).read(), alert_reading_pairs, inbox)
+
+    state = spark.read.format("statestore").option("joinSide", "right")
+    held = state.load(f"{output}/_checkpoints/match").select("value.station_id", "value._lane")
+    lanes = dict(held.distinct().groupBy("station_id").count().collect())
+    assert 3 <= lanes[-1] <= 5 and lanes[2] == 1
+
+
 @pytest.mark.parametrize("reader", [{}, {"maxFilesPerTrigger": "6"}], ids=str)
 def test_a_backlog_is_matched_in_bounded_steps_whatever_its_file_times(
     spark, sources, tmp_path, reader
