@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.convolution import ConvolutionalClassifier
-from isotherm.llm.frames import look_up, once, whole_text, with_results
+from isotherm.llm.frames import fits_broadcast, look_up, once, whole_text, with_results
 from isotherm.llm.learning import Training, known_labels, labelled_sample
 from isotherm.operators.grouping import aggregate
+from isotherm.operators.skew import balanced_join
+from isotherm.sources.storage import materialize
 
 
 def score_toxicity(
@@ -28,10 +30,7 @@ def score_toxicity(
     """
     model = ConvolutionalClassifier.fit(*labelled_sample(docs, labels, training), training)
     scoring = F.arrow_udf(lambda texts: model.scores(texts), "double")(whole_text())
-
-    rows, known = look_up(docs, known_labels(labels), doc_id=F.col("doc_id"))
-    labelled = rows.where(known.isNotNull()).select("lang", known["label"], scoring)
-    labelled = labelled.toDF("lang", "label", "score")
+    labelled = labelled_scores(docs, labels, scoring)
     thresholds = language_thresholds(labelled, default_threshold, min_labels)
 
     rows, language = look_up(docs, thresholds, F.col("doc_id"), lang=F.col("lang"))
@@ -40,6 +39,20 @@ def score_toxicity(
     return with_results(rows, score=score, threshold=threshold, toxic=score >= threshold)
 
 
+def labelled_scores(docs: DataFrame, labels: DataFrame, scoring: Column) -> DataFrame:
+    """The ``lang``, ``label`` and ``score`` of each labelled document. No text is shuffled.
+
+    Labels that are few enough to broadcast pick the texts to score. Otherwise all texts are scored
+    where they lie, and only the scores are joined.
+    """
+    known, score = materialize(known_labels(labels)), scoring.alias("score")
+    texts = docs.select("doc_id", "lang", "text").where("doc_id IS NOT NULL")
+    if fits_broadcast(known):
+        return texts.join(F.broadcast(known), "doc_id").select("lang", "label", score)
+    scores = materialize(texts.select("doc_id", "lang", score))
+    return balanced_join(scores, known, ["doc_id"]).select("lang", "label", "score")
+
+
 def language_thresholds(labelled: DataFrame, default: float, min_labels: int) -> DataFrame:
     """The ``threshold`` on ``score``, in hundredths, that misjudges the fewest labels per ``lang``.
 

@@ -6,15 +6,17 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from isotherm.llm import queries
+from isotherm.llm import queries, toxicity
 from isotherm.llm.convolution import ConvolutionalClassifier
 from isotherm.llm.learning import Training, labelled_sample, sigmoid
 from isotherm.llm.quality import best_temperature, score_quality
 from isotherm.llm.random_indexing import DIMENSIONS, WordVectors
-from isotherm.llm.toxicity import language_thresholds, score_toxicity
+from isotherm.llm.toxicity import labelled_scores, language_thresholds, score_toxicity
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, junk, labels, prose, table
+from tests.plans import shuffled_columns
 
 INSULTS = ["grobnik", "zwarf", "plunkett"]
 
@@ -76,6 +78,16 @@ def test_each_language_gets_the_best_threshold_nearest_the_default(spark):
     assert thresholds == {"low": 0.4, "high": 0.81, "clear": 0.7, None: 0.3}
 
 
+@pytest.mark.parametrize("few", [True, False], ids=["few labels", "many labels"])
+def test_labels_meet_their_scores_without_moving_a_text(spark, monkeypatch, few):
+    monkeypatch.setattr(toxicity, "fits_broadcast", lambda _: few)
+    rows = [(1, "hot", "en", "web")] * 300 + [(2, "rare", None, None), (3, "x", "en", "web")]
+    docs = corpora.with_clashing_columns(table(spark, [*rows, (None, "x", "en", "web")]))
+    scored = labelled_scores(docs, labels(spark, [0, 1, 0]), F.length("text"))
+    assert not any("text" in columns for columns in shuffled_columns(scored))
+    assert corpora.unordered(scored.collect()) == [("en", 1, 3)] * 300 + [(None, 0, 4)]
+
+
 def test_quality_is_learned_for_every_kind_of_junk(spark):
     texts = [junk(n // 3) if n % 3 == 0 else prose(n) for n in range(360)]
     scores = by_id(score_quality(documents(spark, texts), labels(spark, [0, 1, 1] * 80)), "score")
