@@ -1,8 +1,10 @@
 """Finding benchmark items in documents, even with other numbers, names and units.
 
 Both sides are reduced to *templates*, in which those three kinds of token are typed *slots*, and
-case and punctuation are gone. Windows of the templates are joined by hash. Windows that lie at the
-same offset between a document and an item form an *alignment*, whose slots are then checked.
+case and punctuation are gone. A name or number of several words fills one slot, so "Tom has 5" and
+"Mary Ann has twenty-five" have the same template. Windows of the templates are joined by hash.
+Windows that lie at the same offset between a document and an item form an *alignment*, whose slots
+are then checked.
 
 Everything here is built-in SQL. Only the windows that hit are shuffled with their slots.
 """
@@ -17,7 +19,6 @@ from isotherm.operators.grouping import aggregate
 from isotherm.operators.skew import balanced_join
 from isotherm.sources.storage import materialize
 
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
 # Numbers as English words.
@@ -38,6 +39,23 @@ UNIT_WORDS = """
     percent degree degrees mph watt watts volt volts
 """.split()
 
+LETTER = r"[\p{L}\p{M}]"
+CAPITAL = r"\p{Lu}\p{Ll}"
+
+# A number in figures or words. It runs on before a scale word, and after a scale or tens word.
+SCALE = "hundred|thousand|million|billion"
+SPELLED = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{LETTER})"
+CONTINUED = f"(?= {SPELLED})(?i:(?= (?:{SCALE}))|(?<=ty|{SCALE})) {SPELLED}"
+NUMERAL = f"(?:[0-9]++(?:[.,/:][0-9]++)*+|{SPELLED})(?:{CONTINUED})*+"
+
+# Up to four capitalised words in a row are one name, known by its last word. That also holds where
+# the first merely opens a sentence. A longer row is a title, whose words stay apart.
+LEADING = f"{CAPITAL}{LETTER}*+ (?={CAPITAL})"
+FORENAMES = f"(?={LEADING})(?<!{CAPITAL}{LETTER}{{0,30}} )(?:{LEADING}){{1,3}}+(?!{LEADING})"
+
+TOKEN = f"(?={LETTER}|[0-9])(?:{FORENAMES})?+({NUMERAL}|{LETTER}++)"
+BETWEEN_TOKENS = r"[^\p{L}\p{M}0-9]+"
+
 # The most 64-bit window keys that are broadcast. A larger benchmark is joined by a shuffle.
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -120,9 +138,10 @@ def _tokens(text: Column) -> Column:
     def kind(token: Column, capitals: Column) -> Column:
         return (
             F.when((token < "A") | capitals.isin(*map(str.upper, NUMBER_WORDS)), NUMBER)
+            .when(token.contains(" "), NUMBER)
             .when(capitals.isin(*map(str.upper, UNIT_WORDS)), UNIT)
             .when(token.between("a", "zz"), LITERAL)
-            .when(token.rlike(r"^\p{Lu}\p{Ll}"), NAME)
+            .when(token.rlike(f"^{CAPITAL}"), NAME)
             .otherwise(LITERAL)
         )
 
@@ -135,7 +154,8 @@ def _tokens(text: Column) -> Column:
             ),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(TOKEN), 0), described)
+    unhyphenated = F.replace(text, F.lit("-"), F.lit(" "))
+    return let(F.regexp_extract_all(unhyphenated, F.lit(TOKEN), 1), described)
 
 
 def _windows(texts: DataFrame, width: int, starts: str | None = None) -> DataFrame:
@@ -162,10 +182,17 @@ def _windows(texts: DataFrame, width: int, starts: str | None = None) -> DataFra
 
 
 def _index(benchmark: DataFrame, width: int) -> DataFrame:
-    """The windows of each item as written, and as a copy in one case shows it, without names."""
-    spelling = F.explode(F.array_distinct(F.array(whole_text(), F.lower(whole_text()))))
-    items = benchmark.select("item_id", spelling.alias("text"))
-    items = _tokenised(items.withColumn("spelling", F.xxhash64("text")))
+    """The windows of each item as written, and in each other ``spelling`` that a copy may have.
+
+    A copy in one case shows no names. One that is ``respaced`` joins or parts the words of a slot,
+    so its slots cannot be checked and must be unchanged.
+    """
+    text = whole_text()
+    respaced = (F.regexp_replace(text, BETWEEN_TOKENS, " "), F.regexp_replace(text, "[ -]", "\n"))
+    spellings = F.posexplode(F.array(text, F.lower(text), *respaced)).alias("number", "text")
+    items = _tokenised(benchmark.select("item_id", spellings))
+    items = aggregate(items, ["item_id", "tokens"], "min(number) > 1 AS respaced")
+    items = items.withColumn("spelling", F.xxhash64("tokens"))
     return _windows(items.withColumn("length", F.size("tokens.values")), width)
 
 
@@ -175,7 +202,7 @@ def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
     slots = f"filter(arrays_zip(kinds, values, found), slot -> slot.kinds IN {bound})"
     alignments = aggregate(
         matches,
-        ["doc_id", "row", "item_id", "spelling", "length", "found_at - at AS shift"],
+        ["doc_id", "row", "item_id", "spelling", "respaced", "length", "found_at - at AS shift"],
         "collect_set(at) AS matched",
         "collect_set(IF(found = values, at, NULL)) AS unchanged",
         f"array_distinct(flatten(collect_set({slots}))) AS bindings",
@@ -190,7 +217,8 @@ def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
 
     names = F.filter("bindings", lambda slot: slot["kinds"] == NAME)
     consistent = all_differ(F.col("bindings.values")) & all_differ(names["found"])
-    return alignments.where(enough("unchanged") | (enough("matched") & consistent)).select(
+    reparameterised = enough("matched") & consistent & ~F.col("respaced")
+    return alignments.where(enough("unchanged") | reparameterised).select(
         "doc_id",
         "row",
         "item_id",

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from isotherm.llm import decontamination
-from isotherm.llm.decontamination import Matching, find_contamination
+from isotherm.llm.decontamination import NUMBER_WORDS, Matching, find_contamination
 from isotherm.llm.queries import benchmark_leaks, read_table
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, prose, table, unordered
@@ -54,6 +54,32 @@ def test_new_parameters_must_be_consistent(spark):
     assert leaks(spark, [TEMPLATE.format(*slots) for slots in variants]) == list(variants.values())
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(spark):
+    variants = {
+        ("Mary Ann", "twenty-five", "km", "Jean-Luc", "Mary Ann", "3/4", "km"): 1.0,
+        ("Ana Maria Lopez", "2 million", "m", "Omar", "Ana Maria Lopez", "six", "m"): 1.0,
+        ("Zoë", "one hundred forty two", "km", "Omar Said", "Zoë", "5", "km"): 1.0,
+        ("Mary Ann", "5", "km", "Omar", "Uma Devi", "5", "km"): 0.0,
+    }
+    texts = [f"{prose(1)} {TEMPLATE.format(*slots)} {prose(2)}" for slots in variants]
+    result = find_contamination(documents(spark, texts), benchmark(spark))
+    assert by_id(result, "coverage") == list(variants.values())
+
+
+def test_a_copy_is_covered_whole_however_its_names_are_joined_or_parted(spark):
+    item = "Did Mary Ann give Bob, Carl and Jean-Luc twenty-five of the pears that she got from Sue"
+    copies = [item, item.replace(",", ""), re.sub("[ -]", "\n", item), f"{item}? Answer: no"]
+    result = find_contamination(documents(spark, copies), benchmark(spark, [(1, item)]))
+    assert unordered(result.select("leak", "coverage").collect()) == [("verbatim", 1.0)] * 4
+
+
+def test_a_title_or_a_count_is_not_one_slot(spark):
+    items = ["which river runs through the oldest town of the north", " ".join(NUMBER_WORDS[:12])]
+    docs = documents(spark, [items[0].title(), items[1], "Aa " * 50_000 + "million " * 50_000])
+    result = find_contamination(docs, benchmark(spark, enumerate(items)))
+    assert by_id(result, "item_ids") == [[0], [1], []]
+
+
 def test_numbers_can_be_bound_too(spark):
     passages = [TEMPLATE.format("Zoë", "5", "km", "Omar", "Zoë", second, "km") for second in "56"]
     assert leaks(spark, passages, Matching(bind_numbers=True)) == ["reparameterised", None]
