@@ -8,7 +8,8 @@ and those confirmed to occur twice are joined into maximal repeats.
 Documents are dealt into *shards* by id and fingerprints into *buckets* by value, both of bounded
 size. A shard sends a bucket one packed message, with at most two copies of any fingerprint. So a
 passage that a third of the corpus shares costs two entries per shard, and its occurrences are
-never paired with each other.
+never paired with each other. A row that is repeated too often for one shard stays where it lies,
+and a single *stand-in* takes part in the search.
 """
 
 from collections.abc import Iterator
@@ -16,11 +17,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.frames import row_digest, whole_text
-from isotherm.llm.words import GOLDEN, Words, among, at_most, split_words, window_hashes
+from isotherm.llm.frames import look_up, row_digest, whole_text
+from isotherm.llm.words import GOLDEN, Words, among, at_most, chunks, split_words, window_hashes
+from isotherm.operators.grouping import aggregate
+from isotherm.sources.storage import materialize
 
 MESSAGE = "shard long, bucket long, keys binary, anchors binary"
 REPLY = "shard long, keys binary"
@@ -46,12 +50,25 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    size = docs.agg(F.sum(F.octet_length(whole_text()) + 16)).first()[0] or 0
+    rows = docs.select("doc_id", whole_text().alias("text"), row_digest().alias("row"))
+    sizes = aggregate(rows, ["row"], "count(*) AS copies", "sum(octet_length(text) + 16) AS size")
+    sizes = materialize(sizes.selectExpr("*", f"copies > 1 AND size > {shard_bytes} AS crowded"))
+    size, crowded = sizes.selectExpr("coalesce(sum(size), 0)", "any(crowded)").first()
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     search = _Search(window, buckets=max(size // bucket_bytes, tasks))
-    shard = F.pmod(row_digest(), F.lit(max(size // shard_bytes, tasks)))
-    shards = docs.select(shard.alias("shard"), "doc_id", whole_text().alias("text"))
+    shard = F.pmod("row", F.lit(max(size // shard_bytes, tasks)))
+    columns = (shard.alias("shard"), "doc_id", "text", F.lit(False).alias("stand_in"))
+    if not crowded:
+        return _searched(rows.select(*columns), search)
 
+    rows, crowd = look_up(rows, sizes.where("crowded").select("row"), row=F.col("row"))
+    copies, others = (rows.where(crowd.isNull() == rare).select(*columns) for rare in (False, True))
+    stand_ins = copies.distinct().withColumn("stand_in", F.lit(True))
+    emptied = copies.mapInArrow(lambda batches: search.cut_copies(batches), _result_schema(rows))
+    return _searched(others.union(stand_ins), search).union(emptied)
+
+
+def _searched(shards: DataFrame, search: "_Search") -> DataFrame:
     def with_replies(replies: DataFrame):
         return shards.groupBy("shard").cogroup(replies.groupBy("shard"))
 
@@ -60,9 +77,14 @@ def remove_repeats(
     windows = with_replies(hits).applyInArrow(lambda rows, hit: search.extend(rows, hit), MESSAGE)
     repeats = windows.groupBy("bucket").applyInArrow(_repeated_windows, REPLY)
     return with_replies(repeats).applyInArrow(
-        lambda rows, repeated: search.cut(rows, repeated),
-        f"doc_id {dict(shards.dtypes)['doc_id']}, n_words long, n_removed long, "
-        "spans array<struct<start: long, end: long>>, text string",
+        lambda rows, repeated: search.cut(rows, repeated), _result_schema(shards)
+    )
+
+
+def _result_schema(rows: DataFrame) -> str:
+    return (
+        f"doc_id {dict(rows.dtypes)['doc_id']}, n_words long, n_removed long, "
+        "spans array<struct<start: long, end: long>>, text string"
     )
 
 
@@ -104,11 +126,24 @@ class _Search:
         starts = words.window_starts(self.window)
         keys = window_hashes(words.hashes(), self.window)[starts]
         starts = starts[among(keys, _unpack(repeated["keys"], np.uint64))]
+        return self._without(shard, words, starts).filter(pc.invert(shard["stand_in"]))
+
+    def cut_copies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows that are known to be repeated lose all their windows, and need no search."""
+        for batch in filter(len, batches):
+            for texts in chunks(batch["text"]):
+                rows, batch, words = batch[: len(texts)], batch[len(texts) :], split_words(texts)
+                yield from self._without(rows, words, words.window_starts(self.window)).to_batches()
+
+    def _without(
+        self, rows: pa.Table | pa.RecordBatch, words: Words, starts: np.ndarray
+    ) -> pa.Table:
+        """The results of ``rows``, whose repeated windows begin at ``starts``."""
         removed = _inside(starts, starts + self.window, len(words.starts))
-        spans, texts = zip(*_cut_texts(shard["text"], words, removed))
+        spans, texts = zip(*_cut_texts(rows["text"], words, removed))
         return pa.table(
             {
-                "doc_id": shard["doc_id"],
+                "doc_id": rows["doc_id"],
                 "n_words": words.counts(),
                 "n_removed": np.diff(np.append(0, np.cumsum(removed))[words.bounds]),
                 "spans": pa.array(spans, SPANS),

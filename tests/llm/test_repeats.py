@@ -8,6 +8,7 @@ from isotherm.llm.queries import read_table, repeated_passages
 from isotherm.llm.repeats import remove_repeats
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, prose, unordered, words
+from tests.plans import plan_of
 
 
 def kept_by_brute_force(texts, width):
@@ -65,6 +66,16 @@ def test_a_passage_in_every_document(spark):
     assert set(by_id(remove_repeats(documents(spark, texts)), "n_removed")) == {40}
 
 
+def test_a_row_repeated_beyond_a_shard_is_searched_once_and_still_cuts_others(spark):
+    copied = prose("copied", 50)
+    rows = [(1, copied, "en", "web"), (None, "too short", "en", "web"), (None,) * 4] * 400
+    rows += [(2, f"before {copied} after", "en", "web"), *corpora.odd_rows()]
+    docs = corpora.with_clashing_columns(corpora.table(spark, rows))
+    result = remove_repeats(docs, shard_bytes=5000)
+    assert "MapInArrow" in plan_of(result)
+    assert_equals_brute_force(result, rows, 35)
+
+
 def test_odd_rows(spark):
     assert_equals_brute_force(remove_repeats(corpora.odd_documents(spark)), corpora.odd_rows(), 35)
 
