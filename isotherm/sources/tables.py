@@ -6,11 +6,13 @@ Nothing is overwritten or deleted, so a failed run cannot damage a table.
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import lru_cache
 from math import inf
 
 from pyspark.sql import DataFrame
 
 from isotherm.functions.clock import DAY, bucket, micros
+from isotherm.operators.grouping import aggregate
 from isotherm.operators.stretches import Stretches
 from isotherm.sources.batches import adopt_batches, batch_numbers, unused_batch_number, write_batch
 from isotherm.sources.changes import compact, compaction_is_due, newest_changes
@@ -19,6 +21,9 @@ from isotherm.sources.storage import Folder
 
 EPOCH = date(1970, 1, 1)
 
+# A stream measures the times in a day's batches once so many are new, and remembers so many days.
+MEASURE_EVERY, REMEMBERED_DAYS = 8, 16
+
 
 class Table:
     """An append-only table, which any Parquet reader can open.
@@ -36,6 +41,7 @@ class Table:
         self.dated_by = dated_by
         self.columns = column_names(schema)
         self._batch_prefix = "day=*/batch=" if dated_by else "batch="
+        self._batch_times = lru_cache(REMEMBERED_DAYS)(lambda day: {})
 
     def append(self, rows: DataFrame, batch: int | None) -> None:
         """Add ``rows`` as batch number ``batch``, unless that batch is there already.
@@ -87,9 +93,16 @@ class Table:
     def read_near(
         self, rows: DataFrame, reach: timedelta = timedelta(0), before: int | None = None
     ) -> DataFrame:
-        """The stored rows within ``reach`` of the time of one of ``rows``, and a few more."""
-        days, condition = self.locate(rows, reach)
-        return self.read(days, before).where(condition)
+        """The stored rows within ``reach`` of the time of one of ``rows``, and a few more.
+
+        A stream gives its micro-batch as ``before``. It then opens only the earlier batches that
+        may hold such times, however many the day has.
+        """
+        days, stretches = self._touched(rows, reach)
+        parts = self.parts(days)
+        if before is not None:
+            parts = [part for day in parts for part in self._batches_near(day, stretches, before)]
+        return self._scan(parts).drop("batch").where(stretches.condition(self.dated_by))
 
     def read_batch(self, *batches: int) -> DataFrame:
         """The rows of some batches, found without listing the files of the others."""
@@ -116,9 +129,7 @@ class Table:
 
     def locate(self, rows: DataFrame, reach: timedelta = timedelta(0)) -> tuple[list[date], str]:
         """The stored days, and a condition on the time, that cover all within reach of ``rows``."""
-        stored = self.days()
-        stretches = Stretches.near(rows, reach, self.dated_by) if stored else Stretches([])
-        days = [day for day in stored if stretches.touch(*_filed_under(day))]
+        days, stretches = self._touched(rows, reach)
         return days, stretches.condition(self.dated_by)
 
     def days_from(self, rows: DataFrame, ts: str) -> list[date]:
@@ -128,6 +139,22 @@ class Table:
         (first,) = rows.selectExpr(f"min({_filing_day(ts)})").first()
         return [day for day in stored if first is not None and day >= first]
 
+    def _touched(self, rows: DataFrame, reach: timedelta) -> tuple[list[date], Stretches]:
+        stored = self.days()
+        stretches = Stretches.near(rows, reach, self.dated_by) if stored else Stretches([])
+        return [day for day in stored if stretches.touch(*_filed_under(day))], stretches
+
+    def _batches_near(self, day: Folder, stretches: Stretches, before: int) -> list[Folder]:
+        """A batch never changes, so its first and last time need measuring only once per start."""
+        folders = {n: day / f"batch={n}" for n in sorted(batch_numbers(day)) if n < before}
+        known, ts = self._batch_times(day.path), self.dated_by
+        unknown = [folder for n, folder in folders.items() if n not in known]
+        if len(unknown) >= MEASURE_EVERY:
+            span = f"array(unix_micros(min({ts})), unix_micros(max({ts})))"
+            timed = self._scan(unknown).where(f"{ts} IS NOT NULL")
+            known.update(aggregate(timed, ["batch"], span).collect())
+        return [part for n, part in folders.items() if stretches.touch(*known.get(n, (-inf, inf)))]
+
     def _scan(self, parts: Sequence[Folder]) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint")
         if not parts:

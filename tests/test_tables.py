@@ -14,7 +14,7 @@ from isotherm.sources.changes import COMPACT_EVERY
 from isotherm.sources.handover import WAITING, RowHandover
 from isotherm.sources.results import ResultTopics
 from isotherm.sources.storage import Folder, materialize, scratch_folder, scratch_scope, together
-from isotherm.sources.tables import KeyedTable, SnapshotTable, Table
+from isotherm.sources.tables import MEASURE_EVERY, KeyedTable, SnapshotTable, Table
 
 SCHEMA = "id bigint, ts timestamp"
 
@@ -79,6 +79,23 @@ def test_only_the_days_near_a_batch_are_opened(spark, folder):
     assert len(table.read(days).inputFiles()) == 2
 
 
+def test_a_stream_opens_only_the_batches_near_its_own(spark, tmp_path):
+    def in_minute(minute):
+        return spark.range(minute, minute + 1).selectExpr("id", "timestamp_seconds(id * 60) AS ts")
+
+    table, opened = Table(Folder(spark, tmp_path), SCHEMA, "ts"), []
+    for batch in range(1, 2 * MEASURE_EVERY + 1):
+        table.append(in_minute(batch - 1), batch - 1)
+        found = table.read_near(in_minute(batch), timedelta(minutes=1), before=batch)
+        assert ids(found) == [batch - 1]
+        opened.append(len(found.inputFiles()))
+    assert max(opened) < MEASURE_EVERY and opened[-1] == 1
+
+    for reader in (table, Table(table.folder, SCHEMA, "ts")):
+        late = reader.read_near(in_minute(9), timedelta(minutes=2), before=11)
+        assert ids(late) == [7, 8, 9, 10] and len(late.inputFiles()) == 4
+
+
 def test_absurd_times_are_filed_and_found_again(spark, folder):
     table = Table(folder, SCHEMA, "ts")
     absurd = spark.range(-1, 2, 2).selectExpr("id", "timestamp_seconds(id * 1700000000000) AS ts")
