@@ -33,6 +33,7 @@ CHARACTER_CLASSES = (
 )
 NOT_A_SYMBOL = r"[^#*$%&|<>]+"
 REPEAT_WINDOW = 8
+WORD_BUCKETS = 128
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,16 @@ class QualityRules:
     min_words_to_compare: int = 50
 
 
-def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
+def language_references(
+    docs: DataFrame, common_words: int = 16, coverage: float = 0.5
+) -> DataFrame:
     """The typical ``character_shares``, ``common_words`` and ``word_shares`` of each ``lang``.
 
+    A few words are too small a part of a language for a text to stand out by lacking them. So the
+    next commonest are added as ``pooled_words``, until ``coverage`` of the language's running words
+    is reached or no word that recurs is left. They form one bin, of ``pooled_share``, since each
+    alone is too rare to be expected in a text.
+
     All of ``docs`` count. Character shares are medians over documents, which junk in the corpus
     does not move. They are rounded first, so the median holds a thousand counters at most. Common
     words consist of letters and keep their case. A null language has none.
@@ -64,13 +72,19 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     # Each word counts once more under the null word, which so holds its language's total.
     entries = r"explode(IF(word RLIKE r'^\p{L}{1,40}$', array(word, NULL), array(NULL))) AS word"
     counts = counts.selectExpr("lang", entries, "count")
-    counts = counts.groupBy("lang", "word").agg(F.sum("count").alias("n"))
+    counts = materialize(counts.groupBy("lang", "word").agg(F.sum("count").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
     entry = F.when(F.col("word").isNotNull(), F.struct("rank", "word", "n"))
     listed = top.groupBy("lang").agg(F.sort_array(F.collect_list(entry)), F.max("n"))
-    vocabulary = listed.toDF("lang", "top", "n_words").selectExpr(
-        "lang", "top.word AS common_words", "transform(top.n, n -> n / n_words) AS word_shares"
+    listed = listed.toDF("lang", "top", "n_words").join(_covering(counts, coverage), "lang", "left")
+    pool = "filter(coalesce(covering, array()), entry -> NOT array_contains(top.word, entry.word))"
+    vocabulary = listed.withColumn("pool", F.expr(pool)).selectExpr(
+        "lang",
+        "top.word AS common_words",
+        "transform(top.n, n -> n / n_words) AS word_shares",
+        "pool.word AS pooled_words",
+        "aggregate(pool.n, 0L, (so_far, n) -> so_far + n) / n_words AS pooled_share",
     )
     return characters.join(vocabulary, "lang", "left")
 
@@ -89,22 +103,23 @@ def judge_quality(
     text strays from its language by chance alone, its limits are widened by its sampling error.
     Rows are judged one by one, so ids do not matter and an empty table gives an empty result.
     """
-    references = materialize(references)
+    references = materialize(references.withColumn("pooled_words", _buckets(F.col("pooled_words"))))
     n_common = references.agg(F.max(F.size("common_words"))).first()[0] or 0
     rows, reference = look_up(docs, references, F.col("doc_id"), lang=F.col("lang"))
     rows, text = once(rows, whole_text())
     rows, characters = once(rows, _character_counts(text))
-    rows, words = _with_word_counts(rows, text, reference["common_words"], n_common)
+    rows, words = _with_word_counts(rows, text, reference, n_common)
 
     n_words, n_characters = words["n_words"], total(characters)
     word_shares = F.transform(words["common"], lambda n: n / n_words)
+    usual_shares = F.array_append(reference["word_shares"], reference["pooled_share"])
     character_distance = F.when(
         n_characters >= max(rules.min_characters_to_compare, 1),
         jensen_shannon(_shares(characters), reference["character_shares"]),
     )
     word_distance = F.when(
         n_words >= max(rules.min_words_to_compare, 1),
-        jensen_shannon(_with_rest(word_shares), _with_rest(reference["word_shares"])),
+        jensen_shannon(_with_rest(word_shares), _with_rest(usual_shares)),
     )
     rows, distances = once(rows, F.array(character_distance, word_distance))
 
@@ -137,6 +152,35 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(total(terms, "double")) / 2)
 
 
+def _covering(counts: DataFrame, coverage: float) -> DataFrame:
+    """The commonest words that make up ``coverage`` of each language, and those tied with them.
+
+    The running sum goes over the distinct counts, so no task sorts a whole vocabulary.
+    """
+    recurring = counts.where("n > 1")
+    levels = recurring.groupBy("lang", "n").agg((F.count("word") * F.col("n")).alias("mass"))
+    downwards = Window.partitionBy("lang").orderBy(F.desc("n"))
+    above = F.sum("mass").over(downwards) - F.col("mass")
+    needed = levels.withColumn("needed", above < coverage * F.max("n").over(downwards))
+    floors = needed.where("needed").groupBy("lang").agg(F.min("n").alias("n"))
+    words = recurring.where("word IS NOT NULL")
+    words, floor = look_up(words, floors, F.col("word"), lang=F.col("lang"))
+    listed = F.sort_array(F.collect_list(F.struct("word", "n"))).alias("covering")
+    return words.where(F.col("n") >= floor["n"]).groupBy("lang").agg(listed)
+
+
+def _buckets(words: Column) -> Column:
+    """The hashes of ``words`` by their remainder, as Spark searches arrays and maps linearly."""
+
+    def dealt(hashes: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(WORD_BUCKETS - 1)),
+            lambda bucket: F.filter(hashes, lambda key: F.pmod(key, WORD_BUCKETS) == bucket),
+        )
+
+    return let(F.transform(words, lambda word: F.xxhash64(word)), dealt)
+
+
 def _beyond(distance: Column, limit: float, bins: Column, draws: Column) -> Column:
     """Whether a histogram diverges by more than the limit plus twice what chance would give."""
     by_chance = F.try_divide(F.size(bins), 8 * math.log(2) * draws)
@@ -166,7 +210,7 @@ def _character_counts(text: Column) -> Column:
 
 
 def _with_word_counts(
-    rows: DataFrame, text: Column, common_words: Column, n_common: int
+    rows: DataFrame, text: Column, reference: Column, n_common: int
 ) -> tuple[DataFrame, Column]:
     """Each array is a column of its own, so that all but the lambdas run as generated code."""
     rows, words = once(rows, words_of(text))
@@ -182,13 +226,16 @@ def _with_word_counts(
         rows, windows = once(rows, joined)
         width *= 2
 
+    common_words, buckets = reference["common_words"], reference["pooled_words"]
     without = (F.array_remove(hashes, F.xxhash64(F.get(common_words, i))) for i in range(n_common))
     histogram = F.array(*(F.size(hashes) - F.size(rest) for rest in without)).cast("array<int>")
+    histogram = F.slice(histogram, 1, F.greatest(F.size(common_words), F.lit(0)))
+    pooled = F.filter(hashes, lambda key: F.array_contains(buckets[F.pmod(key, WORD_BUCKETS)], key))
     counts = F.struct(
         F.size(hashes).cast("long").alias("n_words"),
         word_chars.cast("long").alias("word_chars"),
         _repeated_words(windows).alias("n_repeat_words"),
-        F.slice(histogram, 1, F.greatest(F.size(common_words), F.lit(0))).alias("common"),
+        F.array_append(histogram, F.size(pooled)).alias("common"),
     )
     return once(rows, counts)
 

@@ -65,6 +65,31 @@ def test_junk_and_text_in_another_language_diverge(spark):
     assert not any(by_id(result, "base_failed"))
 
 
+def test_good_texts_are_rejected_under_the_wrong_language(spark, sources):
+    docs = read_table(spark, sources["medium"], "documents").select("doc_id", "text", "lang")
+    known = language_references(docs)
+    good = judge_quality(docs, known).where("kept AND word_distance IS NOT NULL")
+    others = F.array_remove(F.lit(["de", "en", "es", "fr"]), F.col("lang"))
+    mislabelled = good.select("doc_id", "text", F.explode(others).alias("lang"))
+    kept = by_id(judge_quality(mislabelled, known), "kept")
+    assert len(kept) > 1000 and sum(kept) <= 0.1 * len(kept)
+
+
+def test_a_text_without_its_languages_words_is_rejected_at_every_length(spark, sources):
+    known = language_references(read_table(spark, sources["medium"], "documents"))
+    # Keyword lists that are made up for the test.
+    texts = [" ".join(corpora.CONTENT_WORDS[:length]) for length in (50, 200, 1500)]
+    for row in judge_quality(documents(spark, texts), known).collect():
+        assert row.word_distance > 0.5 and not row.kept and not row.base_failed
+
+
+def test_words_are_pooled_until_they_cover_their_share(spark):
+    docs = documents(spark, ["a a a a b b b c c c d d e e f f g h i j"])
+    (reference,) = language_references(docs, common_words=1).collect()
+    assert (reference.common_words, reference.pooled_words) == (["a"], ["b", "c"])
+    assert reference.pooled_share == pytest.approx(6 / 20)
+
+
 def test_short_texts_and_unknown_languages_are_not_compared(spark):
     rows = [(0, " ".join("ABCDEFGHIJKLMNOPQRSTUV"), "en", None), (1, junk(0), "xx", None)]
     result = judge_quality(corpora.table(spark, rows), references(spark))
