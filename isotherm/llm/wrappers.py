@@ -11,8 +11,8 @@ from dataclasses import dataclass, field
 
 from isotherm.llm.dom import LAYOUT, Node
 
-# Siblings further apart than this are not matched, which keeps long lists from costing n * n.
-BAND = 32
+# The search for partners among siblings starts this wide, and widens until it can miss nothing.
+FIRST_BAND = 32
 
 # Text is constant if this share of the pages have it, and at least so many. Within the article,
 # plain paragraphs need more pages, since two articles may well share a sentence.
@@ -41,27 +41,94 @@ class Slot:
     varying: float = 0
 
 
+@dataclass(slots=True, eq=False)
+class _Shape:
+    """Stands for all subtrees with the same labels in the same places, and keeps its matchings."""
+
+    label: str
+    children: tuple["_Shape", ...]
+    size: int
+    below: dict["_Shape", tuple[int, Matches]] = field(default_factory=dict)
+
+
 def match_trees(slots: Sequence[Slot | Node], nodes: Sequence[Node]) -> tuple[int, Matches]:
     """The largest top-down, order-keeping matching of two forests (Yang, 1991).
 
     Returns its size, and for each matched pair of roots their places and the matching below them.
     """
-    same = 0
-    for slot, node in zip(slots, nodes):
-        if slot.label != node.label or slot.children or node.children:
-            break
-        same += 1
-
-    best: list[tuple[int, tuple]] = [(same, ())] * (len(nodes) + 1)
-    for i in range(same, min(len(slots), len(nodes) + BAND) if same < len(nodes) else 0):
-        first = max(same, i - BAND)
+    shapes: dict[tuple, _Shape] = {}
+
+    def shape(tree: Slot | Node) -> _Shape:
+        children = tuple(map(shape, tree.children))
+        if (key := (tree.label, children)) not in shapes:
+            shapes[key] = _Shape(*key, 1 + sum(child.size for child in children))
+        return shapes[key]
+
+    return _match([*map(shape, slots)], [*map(shape, nodes)])
+
+
+def _match(slots: Sequence[_Shape], nodes: Sequence[_Shape]) -> tuple[int, Matches]:
+    """Equal trees at either end can have no better partners, so only the middle is searched."""
+    start, slots_end, nodes_end = 0, len(slots), len(nodes)
+    while start < min(slots_end, nodes_end) and slots[start] is nodes[start]:
+        start += 1
+    while start < min(slots_end, nodes_end) and slots[slots_end - 1] is nodes[nodes_end - 1]:
+        slots_end, nodes_end = slots_end - 1, nodes_end - 1
+
+    middle = _best_pairs(slots[start:slots_end], nodes[start:nodes_end])
+    pairs = [(i, i) for i in range(start)] + [(start + i, start + j) for i, j in middle]
+    pairs += zip(range(slots_end, len(slots)), range(nodes_end, len(nodes)))
+    total, matches = 0, []
+    for i, j in pairs:
+        size, below = _below(slots[i], nodes[j])
+        total += 1 + size
+        matches.append((i, j, below))
+    return total, matches
+
+
+def _below(slot: _Shape, node: _Shape) -> tuple[int, Matches]:
+    if node not in slot.below:
+        slot.below[node] = _match(slot.children, node.children)
+    return slot.below[node]
+
+
+def _best_pairs(slots: Sequence[_Shape], nodes: Sequence[_Shape]) -> list[tuple[int, int]]:
+    """The places of the roots in a largest matching.
+
+    A matching that leaves the band skips more than ``band`` roots of the shorter forest. It is thus
+    no larger than the largest of the remaining trees together, on either side.
+    """
+    if not slots or not nodes:
+        return []
+    band = FIRST_BAND
+    while True:
+        size, pairs = _pairs_within(slots, nodes, band)
+        roots = min(len(slots), len(nodes)) - band - 1
+        if roots <= 0 or size >= min(_most(slots, nodes, roots), _most(nodes, slots, roots)):
+            return pairs
+        band = 2 * band + 1
+
+
+def _most(trees: Sequence[_Shape], others: Sequence[_Shape], roots: int) -> int:
+    labels = {other.label for other in others}
+    return sum(sorted(tree.size for tree in trees if tree.label in labels)[-roots:])
+
+
+def _pairs_within(
+    slots: Sequence[_Shape], nodes: Sequence[_Shape], band: int
+) -> tuple[int, list[tuple[int, int]]]:
+    """The largest matching that shifts no root by over ``band`` plus the difference in length."""
+    back, ahead = band + max(len(slots) - len(nodes), 0), band + max(len(nodes) - len(slots), 0)
+    best: list[tuple[int, tuple]] = [(0, ())] * (len(nodes) + 1)
+    for i, slot in enumerate(slots):
+        first = max(0, i - back)
         before = best[first]
-        for j in range(first, min(len(nodes), i + BAND + 1)):
+        for j in range(first, min(len(nodes), i + ahead + 1)):
             choice = best[j] if best[j][0] > best[j + 1][0] else best[j + 1]
-            if slots[i].label == nodes[j].label:
-                size, below = match_trees(slots[i].children, nodes[j].children)
-                if before[0] + 1 + size > choice[0]:
-                    choice = (before[0] + 1 + size, ((i, j, below), before[1]))
+            if slot.label == nodes[j].label:
+                size = before[0] + 1 + _below(slot, nodes[j])[0]
+                if size > choice[0]:
+                    choice = (size, ((i, j), before[1]))
             before, best[j + 1] = best[j + 1], choice
 
     size, chain = max(best, key=lambda entry: entry[0])
@@ -69,7 +136,7 @@ def match_trees(slots: Sequence[Slot | Node], nodes: Sequence[Node]) -> tuple[in
     while chain:
         pair, chain = chain
         backwards.append(pair)
-    return size, [(i, i, []) for i in range(same)] + backwards[::-1]
+    return size, backwards[::-1]
 
 
 class Wrapper:

@@ -2,11 +2,13 @@
 
 import re
 from html import unescape
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from isotherm.llm import wrappers
 from isotherm.llm.dom import Node, parse
 from isotherm.llm.extraction import extract_main_text
 from isotherm.llm.queries import page_texts, read_table
@@ -69,6 +71,32 @@ def test_tree_matching_equals_brute_force(left, right):
     assert score == size(matches) == largest_matching(left, right)
 
 
+@settings(deadline=None, max_examples=300)
+@given(FORESTS, FORESTS)
+def test_the_narrowest_band_widens_to_the_largest_matching(left, right):
+    with patch.object(wrappers, "FIRST_BAND", 0):
+        assert match_trees(left, right)[0] == largest_matching(left, right)
+
+
+def test_a_large_box_finds_its_partner_at_the_other_end():
+    box, paragraphs = f"<div>{'<p>a' * 150}</div>", "<p>b</p>" * 100
+    size, matches = match_trees(parse(box + paragraphs).children, parse(paragraphs + box).children)
+    assert (size, [match[:2] for match in matches]) == (151, [(0, 100)])
+
+
+@pytest.mark.parametrize("ending", ["", "<h{0}></h{0}>"], ids=["last", "followed"])
+def test_one_long_page_does_not_turn_a_shared_box_into_content(ending):
+    lengths = [6, 6, 6, 100, 6, 6, 6, 6]
+    stories = [[prose((page, n), 10) for n in range(size)] for page, size in enumerate(lengths)]
+    box = "<div class=bio><p>About the author</p></div>"
+    pages = [
+        f"<article><h1>{'<p>'.join(story).replace('<p>', '</h1><p>', 1)}{box}"
+        f"{ending.format(2 + number % 4)}</article>"
+        for number, story in enumerate(stories)
+    ]
+    assert extracted(*pages) == [" ".join(story) for story in stories]
+
+
 def test_the_query_gives_each_pages_article(spark, sources):
     expected = []
     for page in read_table(spark, sources["medium"], "pages").collect():
