@@ -83,12 +83,16 @@ def find_contamination(
     slots suffice. Otherwise it is ``reparameterised``, and its slots must be consistent: each of
     the item's values has one replacement, and different names stay different.
 
-    Texts shorter than a window, null and empty ones included, match nothing on either side. Rows
+    An item shorter than a window is found whole and with its slots unchanged, since so short a
+    template also fits unrelated sentences. An item of one word thus flags each text with that word.
+
+    Texts without tokens, null and empty ones included, match nothing on either side. Rows
     with null or repeated ids are judged by their own text. An item with a null id contaminates but
     is not listed. An empty benchmark flags nothing, and empty ``docs`` give an empty result.
     """
     index = materialize(_index(benchmark, matching.window))
-    hits = _hits(docs, materialize(index.select("key").distinct()), matching.window)
+    widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [matching.window]
+    hits = _hits(docs, materialize(index.select("key").distinct()), matching.window, widths)
     hits = materialize(hits.selectExpr("key", "doc_id", "row", "at AS found_at", "values AS found"))
 
     leaks = _leaks(balanced_join(hits, index, ["key"]), matching)
@@ -109,14 +113,15 @@ def find_contamination(
     )
 
 
-def _hits(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """The windows of ``docs`` that have one of the ``keys``.
+def _hits(docs: DataFrame, keys: DataFrame, window: int, widths: list[int]) -> DataFrame:
+    """The windows of ``docs``, in each of the ``widths``, that have one of the ``keys``.
 
     If these are too many to broadcast, each window travels as just its key and its place. The few
     that hit are then read again from their texts.
     """
     texts = docs.select("doc_id", row_digest().alias("row"), whole_text().alias("text"))
-    windows = _windows(_tokenised(texts), width)
+    width = F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0])
+    windows = _windows(_tokenised(texts).withColumn("width", width), window)
     if keys.count() <= MAX_BROADCAST_KEYS:
         return windows.join(F.broadcast(keys), "key", "left_semi")
 
@@ -124,7 +129,7 @@ def _hits(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
     starts = aggregate(places, ["row"], "collect_set(at) AS starts")
     texts, own = look_up(texts, starts, row=F.col("row"))
     texts = with_results(texts.where(own.isNotNull()), starts=own["starts"])
-    return _windows(_tokenised(texts), width, "starts")
+    return _windows(_tokenised(texts).withColumn("width", width), window, "starts")
 
 
 def _tokenised(texts: DataFrame) -> DataFrame:
@@ -158,30 +163,33 @@ def _tokens(text: Column) -> Column:
     return let(F.regexp_extract_all(unhyphenated, F.lit(TOKEN), 1), described)
 
 
-def _windows(texts: DataFrame, width: int, starts: str | None = None) -> DataFrame:
+def _windows(texts: DataFrame, window: int, starts: str | None = None) -> DataFrame:
     """Each window's position ``at``, its ``values`` and ``kinds``, and the ``key`` to join on.
 
     A window that is mostly slots would match any table of figures, so its key keeps the values.
+    So does that of a window whose column ``width`` is less than the full ``window``.
     ``starts`` names a column of positions, if only the windows there are wanted.
     """
-    places = [f"[at + {offset}]" for offset in range(width)]
+    places = [f"[at + {offset}]" for offset in range(window)]
     slots = " + ".join(f"sign(tokens.kinds{place})" for place in places)
     values = ", ".join(f"tokens.values{place}" for place in places)
     template = ", ".join(
         f"IF(tokens.kinds{place} = {LITERAL}, tokens.values{place}, tokens.kinds{place})"
         for place in places
     )
-    long_enough = texts.where(f"size(tokens.values) >= {width}")
-    starts = starts or f"sequence(0, size(tokens.values) - {width})"
+    key = f"IF(4 * ({slots}) > 3 * {window}, xxhash64({values}), xxhash64({template}))"
+    last = "size(tokens.values) - width"
+    starts = f"filter({starts}, start -> start <= {last})" if starts else f"sequence(0, {last})"
+    long_enough = texts.where("size(tokens.values) >= width")
     return long_enough.selectExpr("*", f"explode({starts}) AS at").selectExpr(
         "* EXCEPT (tokens)",
-        f"IF(4 * ({slots}) > 3 * {width}, xxhash64({values}), xxhash64({template})) AS key",
-        f"slice(tokens.values, at + 1, {width}) AS values",
-        f"slice(tokens.kinds, at + 1, {width}) AS kinds",
+        f"IF(width < {window}, xxhash64(slice(tokens.values, at + 1, width)), {key}) AS key",
+        "slice(tokens.values, at + 1, width) AS values",
+        "slice(tokens.kinds, at + 1, width) AS kinds",
     )
 
 
-def _index(benchmark: DataFrame, width: int) -> DataFrame:
+def _index(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item as written, and in each other ``spelling`` that a copy may have.
 
     A copy in one case shows no names. One that is ``respaced`` joins or parts the words of a slot,
@@ -193,7 +201,8 @@ def _index(benchmark: DataFrame, width: int) -> DataFrame:
     items = _tokenised(benchmark.select("item_id", spellings))
     items = aggregate(items, ["item_id", "tokens"], "min(number) > 1 AS respaced")
     items = items.withColumn("spelling", F.xxhash64("tokens"))
-    return _windows(items.withColumn("length", F.size("tokens.values")), width)
+    items = items.withColumn("length", F.size("tokens.values")).where("length > 0")
+    return _windows(items.withColumn("width", F.least("length", F.lit(window))), window)
 
 
 def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
@@ -208,9 +217,12 @@ def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
         f"array_distinct(flatten(collect_set({slots}))) AS bindings",
     )
 
+    def n_covered(starts: str) -> Column:
+        return F.least(covered(F.col(starts), matching.window), "length")
+
     def enough(starts: str) -> Column:
         needed = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("length"))
-        return covered(F.col(starts), matching.window) >= needed
+        return n_covered(starts) >= needed
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
@@ -223,5 +235,5 @@ def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
         "row",
         "item_id",
         enough("unchanged").alias("verbatim"),
-        (covered(F.col("matched"), matching.window) / F.col("length")).alias("coverage"),
+        (n_covered("matched") / F.col("length")).alias("coverage"),
     )

@@ -91,6 +91,21 @@ def test_a_short_overlap_or_other_figures_are_no_leak(spark):
     assert leaks(spark, passages) == [None, "verbatim", None]
 
 
+@pytest.mark.parametrize("limit", [0, decontamination.MAX_BROADCAST_KEYS])
+def test_items_shorter_than_a_window_are_found_whole(spark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", limit)
+    film, moon = "Who directed Moon Raft Episode Four in 1977?", "name the largest moon"
+    copies = [film, film.lower(), film.upper(), moon, QUESTION]
+    others = ["name the largest", "Omar directed Two in 1980."]
+    texts = [f"{prose(1)} {passage} {prose(2)}" for passage in copies + others] + [moon]
+    items = benchmark(spark, enumerate([film, moon, QUESTION]))
+    result = find_contamination(documents(spark, texts), items).orderBy("doc_id")
+    expected = [([key], 1.0, "verbatim") for key in (0, 0, 0, 1, 2)]
+    expected += [([], 0.0, None)] * 2 + [([1], 1.0, "verbatim")]
+    assert result.select("item_ids", "coverage", "leak").collect() == expected
+    corpora.assert_native(result)
+
+
 def test_a_benchmark_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", 0)
     assert leaks(spark, [QUESTION, "nothing"]) == ["verbatim", None]
@@ -114,7 +129,8 @@ def test_odd_rows(spark):
     docs = corpora.with_clashing_columns(table(spark, corpora.odd_rows() + leaking))
     items = [(1, None), (2, ""), (3, "one"), (None, QUESTION), (7, QUESTION), (7, QUESTION)]
     result = find_contamination(docs, corpora.with_clashing_columns(benchmark(spark, items)))
-    expected = [(row[0], False, [], 0.0) for row in corpora.odd_rows()]
+    expected = [(row[0], False, [], 0.0) for row in corpora.odd_rows() if row[1] != "one"]
+    expected += [(row[0], True, [3], 1.0) for row in corpora.odd_rows() if row[1] == "one"]
     expected += [(row[0], True, [7], 1.0) for row in leaking]
     rows = result.select("doc_id", "contaminated", "item_ids", "coverage").collect()
     assert unordered(rows) == unordered(expected)
