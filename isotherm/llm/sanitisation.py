@@ -43,7 +43,8 @@ class Policy:
     Besides direct identifiers, the lower-case words in ``protected`` are entities. A term occurs
     *with* an entity if it is among the ``reach`` terms before or after it. That counts as evidence
     once it is seen in ``min_texts`` different texts. One is the safe choice, since a rare name
-    may well appear just once, beside its owner's address.
+    may well appear just once, beside its owner's address. A term that shares two or more different
+    texts with an entity occurs with it in all of them, however far apart the two stand.
     """
 
     protected: frozenset[str] = frozenset()
@@ -68,7 +69,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     carries no information, so no term discloses it. An empty table gives an empty result.
     """
     counts = _document_counts(docs, policy)
-    risky = _disclosures(counts, docs.count(), policy)
+    risky = _disclosures(docs, counts, policy)
     risky = materialize(risky.where(F.col("disclosure") > policy.max_disclosure).select("term"))
     if fits_broadcast(risky):
         rows, everywhere = docs, frozenset(risky.toArrow()["term"].to_pylist())
@@ -91,7 +92,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The greatest ``disclosure`` of any entity by each ``term`` or stem, over all of ``docs``."""
-    return _disclosures(_document_counts(docs, policy), docs.count(), policy)
+    return _disclosures(docs, _document_counts(docs, policy), policy)
 
 
 def _document_counts(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -104,16 +105,58 @@ def _document_counts(docs: DataFrame, policy: Policy) -> DataFrame:
     return materialize(counts.where(f"n >= {policy.min_texts}"))
 
 
-def _disclosures(counts: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
+def _disclosures(docs: DataFrame, counts: DataFrame, policy: Policy) -> DataFrame:
     pairs = counts.where(f"texts >= {max(policy.min_texts, 1)}").select("entity", "term", "n")
+    pairs = pairs.unionByName(_recurring_pairs(docs, policy))
     terms = counts.where("entity IS NULL").selectExpr("term", "n AS n_term")
     entities = counts.where("term IS NULL").selectExpr("entity", "n AS n_entity")
     pairs = balanced_join(materialize(balanced_join(pairs, terms, ["term"])), entities, ["entity"])
-    information = f"ln({n_documents} / n_entity)"
+    information = f"ln({docs.count()} / n_entity)"
     disclosure = f"max(1 + try_divide(ln(n / n_term), {information})) AS disclosure"
     return aggregate(pairs, ["term"], disclosure)
 
 
+def _recurring_pairs(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The number ``n`` of documents with an ``entity`` and a ``term`` that share several texts.
+
+    Entities that occur in the very same texts are disclosed alike, so one stands for them all.
+    That keeps a list of addresses from pairing each of them with each of its terms.
+    """
+
+    @F.arrow_udf("array<long>")
+    def entities_of(texts: pa.Array) -> pa.Array:
+        found = [list(_entities(text.as_py(), policy)) for text in texts]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    several = f"texts >= {max(policy.min_texts, 2)}"
+    texts, entities = once(docs.select(whole_text().alias("text")), entities_of("text"))
+    texts = texts.where(F.size(entities) > 0)
+    texts = materialize(with_results(texts, witness=F.xxhash64("text"), entities=entities))
+    named = texts.selectExpr("witness", "explode(entities) AS entity")
+    named = materialize(aggregate(named, ["entity", "witness"], "count(*) AS copies"))
+
+    spread = aggregate(named, ["entity"], "count(*) AS texts", "bit_xor(witness) AS witnesses")
+    recurring = aggregate(spread.where(several), ["texts", "witnesses"], "min(entity) AS entity")
+    named = materialize(balanced_join(named, materialize(recurring), ["entity"]))
+
+    wanted = named.select("witness").distinct()
+    texts, own = look_up(texts, wanted, witness=F.col("witness"))
+    texts = texts.where(own.isNotNull()).select("witness", "text").distinct()
+    terms = texts.select("witness", F.explode(_terms_of(F.col("text"), policy)).alias("term"))
+    pairs = balanced_join(materialize(terms), named, ["witness"])
+    pairs = aggregate(pairs, ["entity", "term"], "sum(copies) AS n", "count(*) AS texts")
+    return materialize(pairs.where(several).drop("texts"))
+
+
+def _terms_of(text: Column, policy: Policy, without: Set[str] = frozenset()) -> Column:
+    @F.arrow_udf("array<string>")
+    def vocabulary(texts: pa.Array) -> pa.Array:
+        terms = [list(_vocabulary(text.as_py(), policy) - without) for text in texts]
+        return pa.array(terms, pa.list_(pa.string()))
+
+    return vocabulary(text)
+
+
 def _commonest_harmless(counts: DataFrame, risky: DataFrame) -> frozenset[str]:
     terms = counts.where(f"entity IS NULL AND octet_length(term) <= {MAX_HARMLESS_BYTES}")
     ranked = terms.join(risky, "term", "left_anti").orderBy(F.desc("n"), "term")
@@ -127,13 +170,8 @@ def _risky_terms_by_document(
 
     Terms that are known to be ``harmless`` make up most of a text, and stay out of the join.
     """
-
-    @F.arrow_udf("array<string>")
-    def vocabulary(texts: pa.Array) -> pa.Array:
-        terms = [list(_vocabulary(text.as_py(), policy) - harmless) for text in texts]
-        return pa.array(terms, pa.list_(pa.string()))
-
-    terms = docs.select(row_digest(), F.explode(vocabulary(whole_text()))).toDF("row", "term")
+    vocabulary = _terms_of(whole_text(), policy, harmless)
+    terms = docs.select(row_digest(), F.explode(vocabulary)).toDF("row", "term")
     found = balanced_join(materialize(terms), risky, ["term"])
     listed = aggregate(found, ["row"], "collect_set(term) AS terms")
     rows, own = look_up(docs, listed, row=row_digest())
@@ -203,6 +241,10 @@ def _mentions(text: str, policy: Policy) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
+def _entities(text: str, policy: Policy) -> set[int]:
+    return {_digest(identity(text, mention)) for mention in _mentions(text, policy)}
+
+
 def _terms_outside(text: str, spans: list[Span]) -> Iterator[re.Match]:
     hidden = bytearray(len(text))
     for span in spans:

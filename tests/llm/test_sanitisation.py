@@ -99,6 +99,17 @@ def test_telling_terms_are_generalised_or_removed_everywhere(spark, monkeypatch,
     assert by_id(result, "text") == [*hidden, *LETTERS[2:], "Ask qui*."]
 
 
+@pytest.mark.parametrize("limit", [0, frames.BROADCAST_BYTES])
+def test_a_name_that_recurs_far_from_its_address_is_hidden(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
+    gap = "it is free " * 20
+    texts = [f"Zorvath {gap}ann@example.com"] * 2 + [f"ann@example.com {gap}Zorvath"]
+    texts += [f"Yelmor {gap}bob@example.com"] * 2
+    hidden = [f"Zor* {gap}[EMAIL]"] * 2 + [f"[EMAIL] {gap}Zor*"] + [f"Yelmor {gap}[EMAIL]"] * 2
+    others = [f"{letter} zorn" for letter in LETTERS[2:]]
+    assert by_id(sanitise(documents(spark, texts + others)), "text") == hidden + others
+
+
 @pytest.mark.parametrize("known", [0, 5])
 def test_the_number_of_known_harmless_terms_changes_no_result(spark, monkeypatch, known):
     docs = documents(spark, [*LETTERS, *corpora.ODD_TEXTS])
