@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.frames import look_up, once, total, whole_text
 from isotherm.operators.grouping import aggregate
+from isotherm.operators.skew import balanced_join
 from isotherm.operators.timeline import Timeline, running
+from isotherm.sources.storage import materialize
 
 # The markers of the ChatML format.
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
@@ -31,7 +33,8 @@ def rotate_perspectives(
     with the closing marker. ``n_trained`` is their number. Markers within a message are defused.
 
     A conversation longer than ``part_turns`` continues in a further ``part``, which is rendered for
-    those who speak in it. So no turn is lost, and no conversation is too long for a task.
+    those who speak in it. It opens with all earlier system messages, outside the mask, and each
+    once where it last stood. So no turn or instruction is lost, and only these add to a part.
 
     A null speaker is named ``unknown``, a null text is empty, and a null ``conv_id`` is an id like
     any other. Null turn numbers come first, and ties are ordered by a hash of the message. Repeated
@@ -43,7 +46,9 @@ def rotate_perspectives(
     said = turns.select("conv_id", "turn", name.alias("speaker"), whole_text().alias("text"))
     said = said.withColumn("digest", F.xxhash64("speaker", "text"))
     said, part = _with_part(said, part_turns)
-    dialogues = said.groupBy("conv_id", part.alias("part")).agg(
+    said = said.select("conv_id", part.alias("part"), "turn", "digest", "speaker", "text")
+    said = _with_earlier_narration(said, narrators)
+    dialogues = said.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_set(F.struct("turn", "digest", "speaker", "text"))).alias("said")
     )
 
@@ -77,6 +82,19 @@ def _with_part(said: DataFrame, part_turns: int) -> tuple[DataFrame, Column]:
     return said, F.floor(position / part_turns)
 
 
+def _with_earlier_narration(said: DataFrame, narrators: Sequence[str]) -> DataFrame:
+    """Copy the system messages into all later parts, where their turn numbers put them first."""
+    # Within a struct, null ids join like any other.
+    conversation = F.struct("conv_id").alias("conversation")
+    later = materialize(said.where("part > 0").select(conversation, "part").distinct())
+    if later.isEmpty():
+        return said
+    narrated = said.where(F.col("speaker").isin(*narrators)).withColumnRenamed("part", "origin")
+    copies = balanced_join(materialize(narrated.select("*", conversation)), later, ["conversation"])
+    keys = ["conv_id", "part", "digest", "speaker", "text"]
+    return said.unionByName(aggregate(copies.where("origin < part"), keys, "max(turn) AS turn"))
+
+
 def _message(turn: Column, narrators: Sequence[str]) -> Column:
     own, narrated = turn["speaker"] == F.col("assistant"), turn["speaker"].isin(*narrators)
     name = F.regexp_replace(turn["speaker"], r"[\s<|>]+", "_")

@@ -52,6 +52,17 @@ def test_a_long_conversation_continues_in_parts(spark):
     assert [m.content for each in examples for m in each.messages] == [row[3] for row in rows]
 
 
+def test_later_parts_open_with_the_earlier_system_messages(spark):
+    said = [("system", "Be kind."), ("a", "1"), ("a", "2"), ("a", "3")]
+    said += [("system", "Be brief."), ("system", "Be kind."), ("a", "4"), ("system", "Stop.")]
+    rows = [(key, turn, *message) for key in (None, 1) for turn, message in enumerate(said)]
+    examples = rotated(spark, [*rows, (2, 0, "system", "Elsewhere.")], part_turns=2)
+    contents = [["Be kind.", "1"], ["Be kind.", "2", "3"], ["Be brief.", "Be kind.", "4", "Stop."]]
+    assert [[m.content for m in each.messages] for each in examples] == contents * 2
+    assert [*map(masked, examples)] == [["1"], ["2", "3"], ["4"]] * 2
+    assert {each.messages[0].role for each in examples} == {"system"}
+
+
 def test_a_crowd_of_ties_is_split_too(spark):
     examples = rotated(spark, [(1, 7, "a", str(n)) for n in range(2000)], part_turns=100)
     assert max(len(each.messages) for each in examples) < 150
