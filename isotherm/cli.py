@@ -47,6 +47,7 @@ OPTION_TYPES = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     timedelta: {"type": duration},
     timedelta | None: {"type": duration},

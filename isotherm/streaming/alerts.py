@@ -63,6 +63,7 @@ def stream_alert_reading_pairs(
     patience: timedelta | None = None,
     lanes: int = 1,
     file_rows: int = 100_000,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append alert-reading pairs to the table ``pairs`` as they form, with bounded state.
 
@@ -73,6 +74,10 @@ def stream_alert_reading_pairs(
     A crowded moment of one station is shared among several tasks, at the price of holding that
     station's alerts as many times. The first run measures how many each station needs. All get
     at least ``lanes``, so raise that where stations are expected to grow busy later.
+
+    The state has one partition per core, as a micro-batch has one file per core. Each task of the
+    join reports metrics for all partitions, so a micro-batch costs the square of their number.
+    The first run fixes it, so give ``state_partitions`` where the cluster is expected to grow.
     """
     job = StreamJob(spark, "ordered pairs", source, output, options, rules, f"lanes>={lanes}")
     arrived = topic_arrivals(job, rules, all_files=True).where(f"{IS_VALID} AND {KEYED}")
@@ -82,7 +87,8 @@ def stream_alert_reading_pairs(
     table = pairs_table(job.folder)
     busy = _lanes_of_first_run(job, source, rules.window)
     pairs = join_live(readings, alerts, rules.window, patience, lanes, busy)
-    job.add_stage("match", pairs, table.append)
+    conf = {"spark.sql.shuffle.partitions": str(state_partitions or job.cores)}
+    job.add_stage("match", pairs, table.append, conf=conf)
     job.run()
     return table.read().drop("ts", "date", "is_recent")
 

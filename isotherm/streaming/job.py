@@ -74,7 +74,7 @@ class StreamJob:
         self.cores = spark.sparkContext.defaultParallelism
         reader = self.options.reader
         self.file_limits = {key: reader[key] for key in reader if key.lower() in FILE_LIMITS}
-        self._stages: list[DataStreamWriter] = []
+        self._stages: list[tuple[DataStreamWriter, dict[str, str]]] = []
         self._claim_folder(" ".join([name, *map(str, settings)]))
 
     def topic(self, topic: topics.Topic, all_files: bool = False) -> DataFrame:
@@ -90,8 +90,12 @@ class StreamJob:
         write: Callable[[DataFrame, int], None],
         mode: str = "append",
         at_most_every: timedelta = timedelta(0),
+        conf: dict[str, str] | None = None,
     ) -> None:
-        """Hand each micro-batch of ``rows`` to ``write``, which must be safe to repeat."""
+        """Hand each micro-batch of ``rows`` to ``write``, which must be safe to repeat.
+
+        ``conf`` holds Spark options for this query alone, which beat those of the session.
+        """
         checkpoint = (self.folder / CHECKPOINTS / name).path
         writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(write))
         writer = writer.queryName(f"{name} to {self.folder.path}")
@@ -100,7 +104,7 @@ class StreamJob:
         else:
             pause = max(self.options.every, at_most_every) // timedelta(milliseconds=1)
             writer = writer.trigger(processingTime=f"{pause} milliseconds")
-        self._stages.append(writer.option("checkpointLocation", checkpoint))
+        self._stages.append((writer.option("checkpointLocation", checkpoint), conf or {}))
 
     def publish(self, records: DataFrame, batch: int) -> None:
         """Append records to their topics exactly once, and to Kafka at least once if asked."""
@@ -115,8 +119,8 @@ class StreamJob:
         """Run all stages. If one fails, the others are stopped and its error is raised."""
         queries: list[StreamingQuery] = []
         try:
-            for stage in self._stages:
-                queries.append(self._start(stage))
+            for stage, conf in self._stages:
+                queries.append(self._start(stage, conf))
                 if self.options.every is None:
                     queries[-1].awaitTermination()
             if self.options.every is None:
@@ -129,12 +133,12 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
-    def _start(self, stage: DataStreamWriter) -> StreamingQuery:
+    def _start(self, stage: DataStreamWriter, conf: dict[str, str]) -> StreamingQuery:
         defaults = dict(QUERY_DEFAULTS)
         if self.spark.sparkContext.master.startswith("local"):
             # Spark's 200 state stores would take one machine many seconds per micro-batch.
             defaults["spark.sql.shuffle.partitions"] = str(self.cores)
-        with _STARTING, _session_defaults(self.spark, defaults):
+        with _STARTING, _session_options(self.spark, defaults, conf):
             return stage.start()
 
     def _claim_folder(self, owner: str) -> None:
@@ -148,13 +152,19 @@ class StreamJob:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset options for the moment. A query copies the session's options as it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _session_options(
+    spark: SparkSession, defaults: dict[str, str], chosen: dict[str, str]
+) -> Iterator[None]:
+    """Set the ``chosen`` and any unset options for the moment. A query copies them as it starts."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    before = {key: spark.conf.get(key, None) for key in unset | chosen}
+    for key, value in (unset | chosen).items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

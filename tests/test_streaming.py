@@ -199,6 +199,22 @@ def test_only_a_crowded_station_gets_lanes_and_keeps_them_after_a_stop(spark, tm
     assert 3 <= lanes[-1] <= 5 and lanes[2] == 1
 
 
+@pytest.mark.parametrize("chosen", [None, 3])
+def test_the_live_match_sizes_its_state_apart_from_the_session(spark, tmp_path, chosen):
+    cores, session = spark.sparkContext.defaultParallelism, spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    network, output = Network(), tmp_path / "out"
+    network.alert(1, at(0))
+    network.reading(1, at(5), 20)
+    inbox = network.write(tmp_path / "in")
+    sizing = {"state_partitions": chosen} if chosen else {}
+    pairs = stream_alert_reading_pairs(session, inbox, str(output), **sizing)
+
+    assert [row.temp for row in pairs.collect()] == [20]
+    assert len(list(output.glob("_checkpoints/match/state/0/[0-9]*"))) == (chosen or cores)
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+
+
 @pytest.mark.parametrize("reader", [{}, {"maxFilesPerTrigger": "6"}], ids=str)
 def test_a_backlog_is_matched_in_bounded_steps_whatever_its_file_times(
     spark, sources, tmp_path, reader
