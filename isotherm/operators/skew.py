@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.grouping import aggregate
+from isotherm.operators.grouping import aggregate, stack
 from isotherm.sources.storage import materialize
 
 # An input is measured in equal shares, a few per task. A key that outgrows one share is hot, so
@@ -21,6 +21,9 @@ SAMPLES_PER_SHARE = 32
 
 SALTS = 1024
 
+# Where nearly every row is a group of its own, a task holds about so many groups.
+GROUPS_PER_TASK = 300_000
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -28,6 +31,7 @@ class Sample:
 
     rows: DataFrame
     stride: int
+    input_rows: int
 
 
 def sample_shares(rows: DataFrame) -> Sample:
@@ -35,7 +39,7 @@ def sample_shares(rows: DataFrame) -> Sample:
     count = max(rows.count(), 1)
     shares = min(max(SHARES_PER_TASK * _tasks(rows), count // ROWS_PER_SHARE), MAX_SHARES)
     size = min(count, SAMPLES_PER_SHARE * shares)
-    return Sample(rows.sample(size / count, seed=0), -(-size // shares))
+    return Sample(rows.sample(size / count, seed=0), -(-size // shares), count)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,6 +64,31 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.join(right, [*keys, *lanes]).drop(*lanes)
 
 
+def balanced_aggregate(
+    rows: DataFrame, keys: Sequence[str], *figures: str, placed_by: DataFrame
+) -> DataFrame:
+    """``GROUP BY`` columns that seldom repeat, in tasks whose memory does not grow with the input.
+
+    Combining such rows before the shuffle saves nothing, and makes a task hold all that it reads.
+    So they are shuffled first, to as many tasks as their number needs. Only hot keys are combined
+    where they are read, which keeps their rows from meeting in one task.
+
+    ``placed_by`` is measured in place of ``rows``. It holds those of the ``keys`` that tell the
+    groups apart, for about the same rows, and should come straight from files.
+    """
+    mark = f"xxhash64({', '.join(placed_by.columns)})"
+    sample = sample_shares(placed_by)
+    sizes = aggregate(sample.rows, [mark], "count(*) AS n")
+    hot = ", ".join(f"{key}L" for key, _ in sizes.where(f"n > {sample.stride}").collect())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-sample.input_rows // GROUPS_PER_TASK))
+    rare = rows.where(f"{mark} NOT IN ({hot})") if hot else rows
+    parts = [rare.repartition(tasks, *placed_by.columns)]
+    if hot:
+        parts.append(rows.where(f"{mark} IN ({hot})"))
+    return stack(*(aggregate(part, keys, *figures) for part in parts))
+
+
 def with_salt(rows: DataFrame, member: str) -> DataFrame:
     """Add ``_salt``, which divides a group into up to ``SALTS`` parts by the column ``member``."""
     return rows.selectExpr("*", f"pmod(xxhash64({member}), {SALTS}) AS _salt")

@@ -7,6 +7,7 @@ from isotherm.operators.grouping import aggregate, stack
 from isotherm.operators.lateness import lags
 from isotherm.operators.matching import KEYED
 from isotherm.operators.records import accepted
+from isotherm.operators.skew import balanced_aggregate
 from isotherm.sources.inputs import ALERTS, FEED, READINGS, load_alerts, load_feed, load_readings
 from isotherm.sources.topics import partition_of, read_topic
 
@@ -24,11 +25,14 @@ def ingest_quality_by_day(spark: SparkSession, source: str) -> DataFrame:
     for raw in (FEED, READINGS, ALERTS):
         name = f"'{raw.topic.name}' AS source"
         records = raw.checked(spark, source).selectExpr(name, day, "seq", "reason", "1L AS copies")
+        sent = read_topic(spark, source, raw.topic).selectExpr(CONTENT, "seq", day)
         if raw.topic.redelivers:
-            records = aggregate(records, ["source", "day", "seq", "reason"], "count(*) AS copies")
-        contents = read_topic(spark, source, raw.topic)
-        originals = aggregate(contents, [CONTENT], "min_by(arrived_at, seq) AS arrived_at")
-        parts += [records, originals.selectExpr(name, day, "true AS is_original")]
+            keys, seqs = ["source", "day", "seq", "reason"], sent.select("seq")
+            records = balanced_aggregate(records, keys, "count(*) AS copies", placed_by=seqs)
+        originals = balanced_aggregate(
+            sent, ["content"], "min_by(day, seq) AS day", placed_by=sent.select("content")
+        )
+        parts += [records, originals.selectExpr(name, "day", "true AS is_original")]
     return aggregate(
         stack(*parts),
         ["source", "day"],
@@ -55,10 +59,14 @@ def late_record_profile(spark: SparkSession, source: str) -> DataFrame:
 def resend_inflation_by_station(spark: SparkSession, source: str) -> DataFrame:
     """How much resent records inflate each station's counts and shift its mean."""
     readings, alerts = (
-        accepted(raw.checked(spark, source).selectExpr("*", CONTENT)) for raw in (READINGS, ALERTS)
+        balanced_aggregate(
+            accepted(raw.checked(spark, source).selectExpr("*", CONTENT)),
+            ["content", "station", *fields],
+            f"count(*) AS {copies}",
+            placed_by=read_topic(spark, source, raw.topic).selectExpr(CONTENT),
+        )
+        for raw, fields, copies in ((READINGS, ["temp"], "readings"), (ALERTS, [], "alerts"))
     )
-    readings = aggregate(readings, ["content", "station", "temp"], "count(*) AS readings")
-    alerts = aggregate(alerts, ["content", "station"], "count(*) AS alerts")
     return aggregate(
         stack(readings, alerts),
         ["station"],

@@ -1,8 +1,11 @@
 """What the costly jobs shuffle, and what they leave unread."""
 
+import re
+
 import pytest
 
 from isotherm.jobs import all_jobs
+from tests.networks import Network, at
 from tests.plans import plan_of, pushed_filters, shuffled_columns, watched_session
 
 
@@ -37,6 +40,17 @@ def test_raw_json_is_not_shuffled(spark, sources, name):
     assert shuffles and not any("record_value" in columns for columns in shuffles)
 
 
+@pytest.mark.parametrize("name", ["ingest_quality_by_day", "resend_inflation_by_station"])
+def test_the_tasks_that_read_a_topic_do_not_hold_its_distinct_records(spark, tmp_path, name):
+    network = Network()
+    for seconds in range(50):
+        network.reading(1, at(seconds), 20)
+        network.alert(1, at(seconds))
+    plan = plan_of(all_jobs()[name](spark, network.write(tmp_path)))
+    shuffled = re.findall(r"Exchange hashpartitioning\(.*\b(?:content|seq|_grouping).*\n(.*)", plan)
+    assert shuffled and not any("Aggregate" in step for step in shuffled)
+
+
 @pytest.mark.parametrize("name", ["ingest_readings", "ingest_alerts", "ingest_station_feed"])
 def test_ingest_reads_its_topic_once_and_caches_nothing(spark, sources, name):
     frames = frames_of(spark, sources, name)

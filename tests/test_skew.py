@@ -1,4 +1,9 @@
-from isotherm.operators.skew import balanced_join, with_group_totals
+from isotherm.operators.skew import (
+    GROUPS_PER_TASK,
+    balanced_aggregate,
+    balanced_join,
+    with_group_totals,
+)
 
 
 def test_a_balanced_join_equals_a_plain_one(spark):
@@ -18,6 +23,23 @@ def test_a_balanced_join_spreads_the_output_of_one_key(spark):
     assert max(counts) < sum(counts) / 3
 
 
+def test_a_balanced_aggregate_equals_a_plain_one(spark):
+    rows = spark.range(5000).selectExpr("nullif(IF(id < 3000, id % 2, id DIV 2), 0) AS key", "id")
+    totals = balanced_aggregate(rows, ["key"], "sum(id)", placed_by=rows.select("key"))
+    plain = rows.groupBy("key").sum("id")
+    assert sorted(totals.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_a_balanced_aggregate_takes_more_tasks_for_more_groups(spark):
+    size = 2 * spark.sparkContext.defaultParallelism * GROUPS_PER_TASK
+    rows = spark.range(size)
+    groups = balanced_aggregate(rows, ["id"], "count(*)", placed_by=rows)
+    per_task = groups.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [row["count"] for row in per_task.collect()]
+    assert sum(counts) == size
+    assert max(counts) < 1.1 * GROUPS_PER_TASK
+
+
 def test_group_totals_equal_a_window(spark):
     rows = spark.range(5000).selectExpr("IF(id < 3000, 0, id DIV 7) AS key", "id")
     totals = with_group_totals(rows, ["key"], "id", size=("sum", "1"), least=("min", "id"))
