@@ -18,7 +18,7 @@ from isotherm.operators.stretches import Stretches
 from isotherm.operators.tallies import BASIC, unit_tallies
 from isotherm.operators.timeline import Timeline, running
 from isotherm.sources.schemas import PAIRS, column_names
-from isotherm.sources.storage import materialize, materialize_all
+from isotherm.sources.storage import BULK, materialize, materialize_all
 
 KEYED = "station_id IS NOT NULL"
 
@@ -51,6 +51,8 @@ def count_nearby(
         [*keys, f"{shift('ts', -window)} AS _from"],
         *(f"count_if({condition}) AS _{name}" for name, condition in counts.items()),
     )
+    # Measuring takes several passes. Steps and buckets are cheap to derive, so they are not stored.
+    probes, instants = materialize_all(probes, instants, **BULK)
     # A reach spans two buckets at most. Stepping up in both lets each bucket start from zero.
     first = bucket("_from", length)
     up, down = "1 AS _step, _from AS ts", f"-1 AS _step, {shift('_from', length)} AS ts"
@@ -59,7 +61,7 @@ def count_nearby(
     placed = probes.selectExpr("*", f"{bucket('ts', length)} AS _bucket")
     rows = stack(placed, fan_out(instants, steps).drop("_from"))
     # Steps have no seq, so they come before the probes of their instant.
-    timeline = Timeline.of(rows, [*keys, "_bucket"], ["ts", "seq"])
+    timeline = Timeline.of(rows, [*keys, "_bucket"], ["ts", "seq"], stored=True)
     sums = {name: running("sum", f"coalesce(_step * _{name}, 0)") for name in counts}
     return timeline.add(**sums).rows().where("_step IS NULL").selectExpr(*probes.columns, *counts)
 

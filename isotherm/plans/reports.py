@@ -29,7 +29,14 @@ from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import kafka
 from isotherm.sources.inputs import ALERTS, READINGS, load_alerts, load_readings
 from isotherm.sources.results import ResultTopics
-from isotherm.sources.storage import Folder, materialize, materialize_all, output_folder, together
+from isotherm.sources.storage import (
+    BULK,
+    Folder,
+    materialize,
+    materialize_all,
+    output_folder,
+    together,
+)
 from isotherm.sources.tables import SnapshotTable
 
 WIDE_RULES = Rules(window=timedelta(hours=1), lookback=timedelta(weeks=1))
@@ -232,6 +239,7 @@ def _all_records(spark: SparkSession, source: str, rules: Rules) -> DataFrame:
     readings, alerts = materialize_all(
         load_readings(spark, source).drop("arrived_at"),
         load_alerts(spark, source, rules).drop("arrived_at", "seq", "date"),
+        **BULK,
     )
     tallies = tally_reports(ALL_REPORTS, readings, alerts, rules, match_paired)
     return result_records(ALL_REPORTS, tallies)

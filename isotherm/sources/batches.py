@@ -28,6 +28,7 @@ def write_batch(
     batch: int | None,
     filed_by: Sequence[str] = (),
     sorted_by: str | None = None,
+    **options: str,
 ) -> None:
     """Write ``rows`` to a folder ``batch=N`` below the folders of the columns ``filed_by``.
 
@@ -35,7 +36,7 @@ def write_batch(
     """
     rows = rows if batch is None else rows.selectExpr("*", f"{batch}L AS batch")
     rows = rows.sortWithinPartitions(*filed_by, "batch", sorted_by) if sorted_by else rows
-    rows.write.partitionBy(*filed_by, "batch").parquet(staging.path)
+    rows.write.options(**options).partitionBy(*filed_by, "batch").parquet(staging.path)
 
 
 def adopt_batches(staging: Folder, target: Folder) -> None:

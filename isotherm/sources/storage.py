@@ -17,6 +17,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Names the streaming job that an output folder belongs to.
 OWNER_FILE = "_job.txt"
 
+# Writer options for copies of whole topics. Small row groups let readers cut them into small tasks.
+BULK = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -132,25 +135,25 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
     return scratch_folder(spark) if output is None else Folder(spark, output).create()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Write ``rows`` to shared scratch space, with the writer's ``options``, and read them back.
 
     This cuts the lineage in a way that survives lost executors. Later passes read only the
     columns they need, and Spark learns the true size when it picks a join.
     """
     path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+def materialize_all(*frames: DataFrame, **options: str) -> list[DataFrame]:
     """:func:`materialize` independent frames side by side, so neither waits on the other's tail."""
     spark = frames[0].sparkSession
     folder = scratch_folder(spark)
     paths = [(folder / f"rows-{number}").path for number in range(len(frames))]
     with together(spark) as start:
         for rows, path in zip(frames, paths):
-            start(rows.write.parquet, path)
+            start(rows.write.options(**options).parquet, path)
     return [spark.read.schema(rows.schema).parquet(path) for rows, path in zip(frames, paths)]
 
 

@@ -43,17 +43,22 @@ class Table:
         self._batch_prefix = "day=*/batch=" if dated_by else "batch="
         self._batch_times = lru_cache(REMEMBERED_DAYS)(lambda day: {})
 
-    def append(self, rows: DataFrame, batch: int | None) -> None:
+    def append(
+        self, rows: DataFrame, batch: int | None, gather: bool = True, **options: str
+    ) -> None:
         """Add ``rows`` as batch number ``batch``, unless that batch is there already.
 
-        Without a number, each row goes by its own column ``batch``.
+        Without a number, each row goes by its own column ``batch``. A dated table shuffles each
+        day's rows together to get few files. Without ``gather`` nothing is shuffled, and each task
+        writes a sorted file for every day that it holds. ``options`` go to Spark's writer.
         """
         rows = rows.selectExpr(*self.columns, *(["batch"] if batch is None else []))
         if self.dated_by:
             rows = rows.selectExpr("*", f"{_filing_day(self.dated_by)} AS day")
-            rows = rows.hint("rebalance", "day")
+            rows = rows.hint("rebalance", "day") if gather else rows
+        filed_by = ["day"] if self.dated_by else []
         with self.folder.staging() as staging:
-            write_batch(rows, staging, batch, ["day"] if self.dated_by else [], self.dated_by)
+            write_batch(rows, staging, batch, filed_by, self.dated_by, **options)
             adopt_batches(staging, self.folder)
 
     @contextmanager

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.sources import kafka, schemas
 from isotherm.sources.batches import adopt_batches, unused_batch_number, write_batch
-from isotherm.sources.storage import Folder, materialize
+from isotherm.sources.storage import BULK, Folder, materialize, together
 from isotherm.sources.tables import Table
 
 # By default a file stream skips a new file that was last modified a week before the newest one.
@@ -77,6 +77,14 @@ def stream_topic(
     return reader.parquet(topic.found_in(spark, source).path)
 
 
+def deliver(spark: SparkSession, source: str, inbox: str, condition: str) -> None:
+    """Add the readings and alerts of ``source`` that meet ``condition`` to an input folder."""
+    with together(spark) as start:
+        for topic in (READINGS, ALERTS):
+            records = read_topic(spark, source, topic).where(condition)
+            start(records.write.mode("append").options(**BULK).parquet, topic.path(inbox))
+
+
 def publish(records: DataFrame, folder: Folder, batch: int) -> None:
     """Append each record to the table in ``folder`` that its ``topic`` column names.
 

@@ -21,7 +21,7 @@ from isotherm.operators.matching import KEYED, match_paired, near
 from isotherm.operators.records import check_alerts, check_readings, without_valid_json
 from isotherm.rules import Rules
 from isotherm.sources import schemas, topics
-from isotherm.sources.storage import Folder
+from isotherm.sources.storage import BULK, Folder
 from isotherm.sources.tables import Table
 from isotherm.streaming.job import StreamJob
 
@@ -63,13 +63,16 @@ class Journal:
         self.table = Table(folder / "journal", JOURNAL, "ts")
         self.window = window
 
-    def record(self, checked: DataFrame, batch: int) -> DataFrame:
+    def record(self, checked: DataFrame, batch: int, gather: bool = True) -> DataFrame:
         """Store a micro-batch and return it as stored, so it is parsed once and needs no cache.
 
-        The first has no past to search, so none of its records counts as late.
+        The first has no past to search, so none of its records counts as late. Only rejects keep
+        their raw key and time of arrival, for quarantine. ``gather`` is as in ``Table.append``.
         """
         is_late = f"{batch} > 0 AND {shift('ts', GRACE)} < arrived_at AS is_late"
-        self.table.append(checked.selectExpr("*", is_late), batch)
+        raw = (f"IF({IS_VALID}, NULL, {name}) AS {name}" for name in ("record_key", "arrived_at"))
+        rows = checked.selectExpr("* EXCEPT (record_key, arrived_at)", is_late, *raw)
+        self.table.append(rows, batch, gather, **BULK)
         return self.table.read_batch(batch)
 
     def recall(self, new: DataFrame, batch: int, condition: str = "true") -> "Past":

@@ -47,6 +47,9 @@ from isotherm.streaming.arrivals import (
 )
 from isotherm.streaming.job import StreamJob, StreamOptions
 
+# A task that journals a backlog sorts all that it reads, so it is given little.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def stream_all_results(
     spark: SparkSession,
@@ -224,14 +227,20 @@ def add_report_stages(
     rules: Rules,
     quarantine: Table | None = None,
 ) -> None:
-    """Add to ``job`` the three queries that keep the ``wanted`` reports of ``records`` current."""
+    """Add to ``job`` the three queries that keep the ``wanted`` reports of ``records`` current.
+
+    A backlog of files is journalled by the tasks that read it, which saves a shuffle of every
+    record. Live micro-batches are too small for a file per task, and Kafka's partitions may be too
+    long for one task to sort, so both are gathered by day first.
+    """
+    gather = job.options.every is not None or topics.is_kafka(job.source)
     journal = Journal(job.folder, rules.window)
     schema = f"report int, group_key string, {tally_schema(measures_for(wanted))}"
     increments = RowHandover(job.folder / "increments", schema)
     journalled = NumberHandover(job.folder / "journal_batches")
 
     def tally_batch(checked: DataFrame, batch: int) -> None:
-        checked = journal.record(checked, batch)
+        checked = journal.record(checked, batch, gather)
         new = checked.where(IS_VALID)
 
         def match_punctual(readings: DataFrame, alerts: DataFrame, *window, **options) -> DataFrame:
@@ -255,7 +264,7 @@ def add_report_stages(
         tallies = tally_pairs(paired, *_sides(new), rules, journal.recall(new, first).match_late)
         increments.put(tallies, 2 * batch + 1)
 
-    job.add_stage("tally", records, tally_batch)
+    job.add_stage("tally", records, tally_batch, conf=None if gather else SMALL_SPLITS)
     job.add_stage("late", journalled.stream(), tally_late, at_most_every=job.options.late_every)
     _add_publishing_stage(job, wanted, merge_tallies(increments.stream(), TALLY_KEYS))
 

@@ -61,3 +61,14 @@ def test_ingest_reads_its_topic_once_and_caches_nothing(spark, sources, name):
 def test_the_writes_of_a_stream_are_watched_too(spark, sources):
     frames = frames_of(spark, sources, "stream_all_results")
     assert any("Window" in plan_of(rows) for rows in frames)
+
+
+def test_a_backlog_is_journalled_without_a_shuffle_or_raw_fields(spark, sources, tmp_path):
+    with watched_session(spark) as (session, written):
+        all_jobs()["stream_all_results"](session, sources["awkward"], str(tmp_path))
+    (journalled,) = [rows for rows in written if {"is_late", "day"} <= set(rows.columns)]
+    assert shuffled_columns(journalled) == []
+    assert not any("_step" in rows.columns for rows in written)
+
+    valid = spark.read.parquet(str(tmp_path / "journal")).where("reason IS NULL")
+    assert valid.select("record_key", "arrived_at").distinct().collect() == [(None, None)]
