@@ -19,9 +19,10 @@ from isotherm.operators.alerts import flag_alerts
 from isotherm.operators.grouping import stack
 from isotherm.operators.matching import KEYED, match_paired, near
 from isotherm.operators.records import check_alerts, check_readings, without_valid_json
+from isotherm.operators.stretches import Stretches
 from isotherm.rules import Rules
 from isotherm.sources import schemas, topics
-from isotherm.sources.storage import BULK, Folder
+from isotherm.sources.storage import BULK, Folder, materialize_all
 from isotherm.sources.tables import Table
 from isotherm.streaming.job import StreamJob
 
@@ -81,9 +82,11 @@ class Journal:
             return Past(new.limit(0), new.limit(0))
         stored = self.table.read_near(new.where(KEYED), self.window, before=batch)
         stored = stored.where(f"{IS_VALID} AND {KEYED} AND {condition}")
+        # Most of a large batch lies long after the past, and need not be shuffled to search it.
+        reaching = new.where(Stretches.near(stored, self.window).condition())
         return Past(
-            near(stored.where(IS_READING), new.where(IS_ALERT), self.window),
-            near(stored.where(IS_ALERT), new.where(IS_READING), self.window),
+            near(stored.where(IS_READING), reaching.where(IS_ALERT), self.window),
+            near(stored.where(IS_ALERT), reaching.where(IS_READING), self.window),
         )
 
 
@@ -107,9 +110,20 @@ class Past:
     def match_late(
         self, readings: DataFrame, alerts: DataFrame, window: timedelta, **options
     ) -> DataFrame:
-        """Like :meth:`match_new`, but counting only the pairs with a late record."""
-        match = partial(self.match_new, readings, alerts, window)
-        return _where_either("is_late", match, **options)
+        """Like :meth:`match_new`, but counting only the pairs with a late record.
+
+        A punctual record takes part only if it is near a late one. The late ones are stored first,
+        so that Spark sees when they are few enough to spare the others a shuffle.
+        """
+        sides = stack(readings, self.readings), stack(alerts, self.alerts)
+        late_readings, late_alerts = materialize_all(
+            *(side.where("is_late").select("station_id", "ts") for side in sides)
+        )
+        involved = (
+            stack(own.where("is_late"), near(own.where(IS_PUNCTUAL), late_partners, window))
+            for own, late_partners in ((readings, late_alerts), (alerts, late_readings))
+        )
+        return _where_either("is_late", partial(self.match_new, *involved, window), **options)
 
 
 def _where_either(

@@ -8,7 +8,7 @@ from isotherm.functions.clock import days_ago, instant
 from isotherm.operators.grouping import stack
 from isotherm.rules import DEFAULT_RULES, Rules
 from isotherm.sources import topics
-from isotherm.sources.storage import materialize, scratch_folder, together
+from isotherm.sources.storage import materialize, scratch_folder
 from isotherm.streaming.reports import stream_all_results
 
 # Unless told otherwise, the drill stops half a month back.
@@ -31,16 +31,10 @@ def resume_results_after_stop(
     stop_at, drill = stop_at or days_ago(DAYS_SINCE_STOP), scratch_folder(spark)
     inbox, output = (drill / "inbox").path, (drill / "output").path
 
-    def deliver(condition: str) -> None:
-        with together(spark) as start:
-            for topic in (topics.READINGS, topics.ALERTS):
-                records = topics.read_topic(spark, source, topic).where(condition)
-                start(records.write.mode("append").parquet, topic.path(inbox))
-
-    deliver(f"arrived_at < {instant(stop_at)}")
+    topics.deliver(spark, source, inbox, f"arrived_at < {instant(stop_at)}")
     # Left lazy, both results would scan the same folders and Spark would reuse one for the other.
     at_the_stop = materialize(stream_all_results(spark, inbox, output, rules))
-    deliver(f"arrived_at >= {instant(stop_at)}")
+    topics.deliver(spark, source, inbox, f"arrived_at >= {instant(stop_at)}")
     stream_all_results(spark, inbox, output, rules)
     at_the_end = stream_all_results(spark, inbox, output, rules)
     return stack(at_the_stop.selectExpr("1 AS run", "*"), at_the_end.selectExpr("2 AS run", "*"))

@@ -29,6 +29,7 @@ from isotherm.streaming.alerts import (
     stream_unmatched_alerts,
 )
 from isotherm.streaming.application import run_application
+from isotherm.streaming.arrivals import Past
 from isotherm.streaming.job import StreamJob
 from isotherm.streaming.reports import stream_alert_count_by_type, stream_all_results
 from tests.comparing import assert_matches_sql, query_valid
@@ -275,6 +276,30 @@ def test_a_punctual_micro_batch_reads_no_more_as_the_day_goes_on(spark, tmp_path
     assert_matches_sql(results, stream_all_results, inbox)
 
 
+def test_the_late_match_leaves_out_records_that_are_far_from_late_ones(spark, tmp_path):
+    network, output = Network(), str(tmp_path / "out")
+    network.reading(1, at(-2), -5)
+    stream_all_results(spark, network.write(tmp_path / "in"), output)
+    for seconds in range(0, 2000, 100):
+        network.reading(1, at(seconds), seconds)
+        network.alert(1, at(seconds + 1))
+    network.alert(1, at(3), arrived_at=at(2000))
+    network.reading(1, at(1003), -7, arrived_at=at(2000))
+    inbox = network.write(tmp_path / "in")
+
+    matched, match_new = [], Past.match_new
+
+    def counting(past, readings, alerts, *arguments, **options):
+        if f"{tmp_path}/" in str(readings.inputFiles()):
+            matched.append((readings.count(), alerts.count()))
+        return match_new(past, readings, alerts, *arguments, **options)
+
+    with patch.object(Past, "match_new", counting):
+        results = stream_all_results(spark, inbox, output)
+    assert matched == [(20, 20), (2, 2)]
+    assert_matches_sql(results, stream_all_results, inbox)
+
+
 def test_a_late_alert_unites_two_stored_bursts(spark, tmp_path):
     network, midnight, sizes = Network(), 3600, []
     for delivery in ([midnight - 600, midnight + 600], [midnight]):
